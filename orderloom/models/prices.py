@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.parallel import run_together
-from orderloom.scaling.quantiles import exact_quantiles
+from orderloom.scaling.quantiles import group_quantiles, overall_quantiles
 from orderloom.scaling.staging import SizedTable, checkpoint
 
 # Prices more than this factor from their product's median are taken for typing errors.
@@ -56,14 +56,13 @@ def fit_price_model(orders: DataFrame) -> PriceModel:
     """Fit the model to the positive prices among standardized, unfilled orders."""
     price = F.col("unit_price")
     priced = orders.where(price > 0).select("product", "region", "order_date", "unit_price")
-    medians, overall = run_together(
-        orders.sparkSession,
-        [
-            lambda: checkpoint(
-                exact_quantiles(priced, ["product"], price, {"_median": 0.5}, group_rows=priced.count())
-            ),
-            lambda: exact_quantiles(priced, [], price, {"median": 0.5}).first().median,
-        ],
+
+    def product_levels() -> SizedTable:
+        levels = group_quantiles(priced, ["product"], {"level": price}, [0.5], group_rows=priced.count())
+        return checkpoint(levels.selectExpr("product", "level[0] AS _median"))
+
+    medians, (overall,) = run_together(
+        orders.sparkSession, [product_levels, lambda: overall_quantiles(priced, price, [0.5])]
     )
     deviation = F.log(price) - F.log("_median")
     plausible = F.abs(deviation) < math.log(_PLAUSIBLE_FACTOR)

@@ -13,7 +13,7 @@ from orderloom.functions.numbers import cents, total_money
 from orderloom.functions.text import template
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.joins import attach
-from orderloom.scaling.quantiles import exact_quantiles
+from orderloom.scaling.quantiles import group_quantiles
 from orderloom.scaling.ranking import with_running_totals
 from orderloom.scaling.staging import checkpoint
 
@@ -103,8 +103,10 @@ def region_box_stats(orders: DataFrame, reach: float = WHISKER_REACH) -> DataFra
     """
     amounts = with_keys(orders, "region", "revenue").select("region", cents("revenue").alias("_cents"))
     amount, q1, q3 = F.col("_cents"), F.col("q1"), F.col("q3")
-    boxes = exact_quantiles(amounts, ["region"], amount, _QUARTILES).withColumns(
-        {"fence_low": q1 - reach * (q3 - q1), "fence_high": q3 + reach * (q3 - q1)}
+    boxes = (
+        group_quantiles(amounts, ["region"], {"box": amount}, list(_QUARTILES.values()))
+        .select("region", *[F.col("box")[index].alias(name) for index, name in enumerate(_QUARTILES)])
+        .withColumns({"fence_low": q1 - reach * (q3 - q1), "fence_high": q3 + reach * (q3 - q1)})
     )
     too_low, too_high = amount < F.col("fence_low"), amount > F.col("fence_high")
     levels = {name: F.max(name) for name in (*_QUARTILES, "fence_low", "fence_high")}

@@ -8,16 +8,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES
 from orderloom.scaling.joins import attach, lookup
-from orderloom.scaling.quantiles import exact_quantiles
+from orderloom.scaling.quantiles import group_quantiles, overall_quantiles
 from orderloom.scaling.staging import SizedTable, checkpoint, stage
 
 SOURCE_COLUMNS = ("_price_source", "_discount_source")
-_MEDIAN = {"median": 0.5}
+_MEDIAN = [0.5]
 
 
 @dataclass(frozen=True)
@@ -37,24 +38,21 @@ def product_medians(
     kept: DataFrame, by: Sequence[str] = (), row_bound: float = math.inf
 ) -> DataFrame:
     """Per product: exact median price and discount, and how many values are known and missing."""
-    keys = [*by, "product"]
-    # Gaps go in as a third field of constant value, so that the same pass counts them.
-    fields = kept.withColumn("_gap", F.when(F.isnull("unit_price"), 0.0)).unpivot(
-        keys, ["unit_price", "discount", "_gap"], "_field", "_number"
-    )
-    medians = exact_quantiles(
-        fields, [*keys, "_field"], F.col("_number"), _MEDIAN, group_rows=row_bound
-    )
-
-    def of_field(field: str, column: str) -> Column:
-        return F.max(F.when(F.col("_field") == field, F.col(column)))
-
-    return medians.groupBy(*keys).agg(
-        F.zeroifnull(of_field("unit_price", "value_count")).alias("known_prices"),
-        F.zeroifnull(of_field("_gap", "value_count")).alias("missing_prices"),
-        of_field("unit_price", "median").alias("median_price"),
-        F.zeroifnull(of_field("discount", "value_count")).alias("known_discounts"),
-        of_field("discount", "median").alias("median_discount"),
+    # Gaps go in as a third column of constant value, so that the same pass counts them.
+    columns = {
+        "price": F.col("unit_price"),
+        "discount": F.col("discount"),
+        "gap": F.when(F.isnull("unit_price"), 0),
+    }
+    medians = group_quantiles(kept, [*by, "product"], columns, _MEDIAN, group_rows=row_bound)
+    return medians.selectExpr(
+        *by,
+        "product",
+        "price_count AS known_prices",
+        "gap_count AS missing_prices",
+        "price[0] AS median_price",
+        "discount_count AS known_discounts",
+        "discount[0] AS median_discount",
     )
 
 
@@ -65,15 +63,16 @@ def learn_fills(kept: DataFrame, by: Sequence[str] = (), row_bound: float = math
     prices = kept.select(*by, "unit_price", F.lit(1).alias("_times")).union(
         products.frame.select(*by, "median_price", "missing_prices")
     )
-    overall = exact_quantiles(
-        prices,
-        by,
-        F.col("unit_price"),
-        {"overall_price": 0.5},
-        weight=F.col("_times"),
-        group_rows=row_bound if by else math.inf,
-    )
-    return FillValues(products, checkpoint(overall.drop("value_count")).frame, tuple(by))
+    price, times = F.col("unit_price"), F.col("_times")
+    if by:
+        medians = group_quantiles(
+            prices, by, {"price": price}, _MEDIAN, weight=times, group_rows=row_bound
+        )
+        overall = medians.selectExpr(*by, "price[0] AS overall_price")
+    else:
+        median = pa.array(overall_quantiles(prices, price, _MEDIAN, times), pa.float64())
+        overall = kept.sparkSession.createDataFrame(pa.table({"overall_price": median}))
+    return FillValues(products, overall, tuple(by))
 
 
 def fill_gaps(

@@ -12,7 +12,7 @@ from orderloom.functions.numbers import cents, total_money
 from orderloom.functions.text import or_empty, template
 from orderloom.operators.summaries import region_summary, top_product_by
 from orderloom.scaling.joins import attach
-from orderloom.scaling.quantiles import exact_quantiles
+from orderloom.scaling.quantiles import overall_quantiles
 from orderloom.scaling.staging import checkpoint
 from orderloom.schema import ORDER_COLUMNS
 
@@ -45,14 +45,11 @@ def with_tiers(
 
     The rest is orange. A total on both cut-offs, as when all totals are equal, is green.
     """
-    saved = checkpoint(regions)
+    regions = checkpoint(regions).frame
     total = cents("total_revenue")
-    cut_offs = exact_quantiles(
-        saved.frame, [], total, dict(zip(("_lower", "_upper"), quantiles)), group_rows=saved.rows
-    )
-    color = F.when(total <= F.col("_lower"), "green").when(total >= F.col("_upper"), "red")
-    tiered = attach(saved.frame, cut_offs.select("_lower", "_upper"), [])
-    return tiered.withColumn("color", color.otherwise("orange")).drop("_lower", "_upper")
+    lower, upper = overall_quantiles(regions, total, quantiles)
+    color = F.when(total <= F.lit(lower), "green").when(total >= F.lit(upper), "red")
+    return regions.withColumn("color", color.otherwise("orange"))
 
 
 def region_markers(

@@ -2,16 +2,19 @@
 
 Spark's ``percentile`` gathers all values of a group in one task. Here the values are first counted
 in narrow ranges ("cells"), which shuffles only counts. The counts show which cells hold the wanted
-ranks. Everything outside those cells is replaced by weights on their edges, which leaves the
-quantiles as they were, and the step is repeated with finer cells until little enough is left to
-sort.
+ranks, and only those cells are looked at again, cut finer each time, until little enough is left.
+
+The quantile for ``p`` lies at position ``p * (n - 1)`` of the sorted values, interpolated linearly.
+A row stands for ``weight`` equal values, and null values are left out.
 """
 
 import math
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,136 +22,191 @@ from orderloom.scaling.joins import lookup
 from orderloom.scaling.limits import task_rows
 from orderloom.scaling.staging import SizedTable, checkpoint
 
-# Cells per factor of e. The coarsest cut all doubles into fewer than 750,000 cells; a cell of the
-# finest holds about 8,000 different doubles.
-_RESOLUTIONS = (2**8, 2**19, 2**30, 2**40)
-_LOG_OF_SMALLEST_DOUBLE = -745.0
+# Cells per factor of e. The coarsest cut all doubles into fewer than 750,000 cells, each further
+# step cuts a cell into 2,048, and a cell of the finest holds about 4,000 different doubles.
+_RESOLUTIONS = (2**8, 2**19, 2**30, 2**41)
+
 
+def overall_quantiles(
+    frame: DataFrame, value: Column, probabilities: Sequence[float], weight: Column | None = None
+) -> list[float | None]:
+    """The quantiles of a whole column; None for each if it has no values.
 
-def exact_quantiles(
+    Each pass fetches one row per cell, and later passes filter on a range that a scan can push down.
+    """
+    values = _weighted(frame, [], {"_value": value}, weight).where("_value IS NOT NULL")
+
+    def histogram(rows: DataFrame, cell: Column) -> pd.DataFrame:
+        return _count_cells(rows, [], cell).toArrow().to_pandas()
+
+    cells = histogram(values, _cell_number(_RESOLUTIONS[0]))
+    if cells.empty:
+        return [None] * len(probabilities)
+    positions = np.array(probabilities) * (cells["_weight"].sum() - 1)
+    ranks = np.concatenate([np.floor(positions), np.ceil(positions)])
+
+    finer_resolutions = iter(_RESOLUTIONS[1:])
+    while True:
+        cells = cells.sort_values("_low", ignore_index=True)
+        wanted = cells.iloc[np.searchsorted(cells["_weight"].cumsum(), ranks, side="right")]
+        unresolved = wanted[wanted["_low"] < wanted["_high"]].drop_duplicates()
+        if unresolved.empty:
+            below, above = np.split(wanted["_low"].to_numpy(), 2)
+            return list(map(_interpolate, below.tolist(), above.tolist(), (positions % 1).tolist()))
+
+        few_left = unresolved["_rows"].sum() <= min(task_rows(frame.sparkSession), 10_000)
+        resolution = None if few_left else next(finer_resolutions, None)
+        cell = F.col("_value") if resolution is None else _cell_number(resolution)
+        ranges = map(F.col("_value").between, unresolved["_low"], unresolved["_high"])
+        finer = histogram(values.where(reduce(operator.or_, ranges)), cell)
+        cells = pd.concat([cells.drop(unresolved.index), finer])
+
+
+def group_quantiles(
     frame: DataFrame,
     keys: Sequence[str],
-    value: Column,
-    probabilities: Mapping[str, float],
+    columns: Mapping[str, Column],
+    probabilities: Sequence[float],
     *,
     weight: Column | None = None,
     group_rows: float = math.inf,
 ) -> DataFrame:
-    """One row per group: its keys, ``value_count`` and a column for each named probability.
+    """Per group and named column: its quantiles as an array, and their basis in ``<name>_count``.
 
-    The quantile for ``p`` lies at position ``p * (n - 1)`` of the sorted values and is interpolated
-    linearly. A row stands for ``weight`` equal values. Rows with a null key or value are left out.
-    ``group_rows`` is an upper bound on a group's rows, if one is known; a small one saves a pass.
+    Rows with a null key are left out. ``group_rows`` is an upper bound on the rows of a group, if
+    one is known; no narrowing is needed when a single task can take that many.
     """
+    values = _weighted(frame, keys, columns, weight)
+    if group_rows > task_rows(frame.sparkSession):
+        stacked = values.unpivot([*keys, "_weight"], list(columns), "_column", "_value")
+        known = stacked.where("_value IS NOT NULL")
+        values = _narrow_to_task_size(known, [*keys, "_column"], probabilities).withColumns(
+            {name: F.when(F.col("_column") == name, F.col("_value")) for name in columns}
+        )
+    else:
+        values = values.where(F.coalesce(*columns).isNotNull())
+
+    levels = ", ".join(f"{float(probability)}D" for probability in probabilities)
+    return values.groupBy(*keys).agg(
+        *[F.expr(f"percentile({name}, array({levels}), _weight) AS {name}") for name in columns],
+        *[F.expr(f"sum(if({name} IS NULL, 0, _weight)) AS {name}_count") for name in columns],
+    )
+
+
+def _interpolate(below: float, above: float, fraction: float) -> float:
+    return below if below == above else below * (1 - fraction) + above * fraction
+
+
+def _weighted(
+    frame: DataFrame, keys: Sequence[str], columns: Mapping[str, Column], weight: Column | None
+) -> DataFrame:
     values = frame.select(
         *keys,
-        value.cast("double").alias("_value"),
+        *[value.cast("double").alias(name) for name, value in columns.items()],
         (F.lit(1) if weight is None else weight).cast("long").alias("_weight"),
-    ).where(reduce(operator.and_, map(F.isnotnull, [*keys, "_value"]), F.col("_weight") > 0))
-
-    limit = task_rows(frame.sparkSession)
-    for resolution in _RESOLUTIONS:
-        if group_rows <= limit:
-            break
-        values, group_rows = _narrow(values, keys, probabilities.values(), resolution)
-        if group_rows > limit:
-            remaining = checkpoint(_tally(values, keys))
-            values, group_rows = remaining.frame, min(group_rows, remaining.rows)
-
-    ranked = _wanted_cells(values, keys, probabilities.values(), F.col("_value"))
-    return ranked.groupBy(*keys).agg(
-        F.coalesce(F.max("_total"), F.lit(0)).alias("value_count"),
-        *[_interpolate(probability).alias(name) for name, probability in probabilities.items()],
     )
+    return reduce(DataFrame.where, map(F.isnotnull, keys), values.where("_weight > 0"))
+
 
+def _cell_number(resolution: int) -> Column:
+    """A number that never falls as ``_value`` rises; its cells are equally wide in relative terms.
 
-def _position(probability: float) -> Column:
-    return (F.col("_total") - 1) * float(probability)
+    Adding 745 makes the logarithm of even the smallest double positive.
+    """
+    return F.expr(f"coalesce(signum(_value) * rint((ln(abs(_value)) + 745) * {resolution}), 0)")
 
 
-def _interpolate(probability: float) -> Column:
-    position = _position(probability)
-    below = F.min(F.when(F.col("_end") > F.floor(position), F.col("_cell")))
-    above = F.min(F.when(F.col("_end") > F.ceil(position), F.col("_cell")))
-    fraction = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    return values.groupBy(*keys, cell.alias("_cell")).agg(
+        F.sum("_weight").alias("_weight"),
+        F.count("*").alias("_rows"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    )
 
 
 def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
 
 
-def _cell_of_value(resolution: int) -> Column:
-    """A cell number that never falls as the value rises; cells are equally wide in relative terms."""
-    steps = F.rint((F.log(F.abs("_value")) - _LOG_OF_SMALLEST_DOUBLE) * float(resolution))
-    return F.coalesce(F.signum("_value") * steps, F.lit(0.0))
+def _narrow_to_task_size(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Weighted values with the same quantiles, of which no group has more than a task can take."""
+    limit = task_rows(values.sparkSession)
+    for resolution in _RESOLUTIONS:
+        cell = _cell_number(resolution)
+        cells = checkpoint(
+            _wanted_cells(_count_cells(values, keys, cell), keys, probabilities),
+            most_rows=F.max("_open_rows"),
+        )
+        edges = _edge_weights(cells.frame, keys)
+        if cells.measures["most_rows"] is None:
+            return edges
+        open_cells = cells.where("_open").select(*keys, "_cell")
+        values = edges.unionByName(_values_inside(values, keys, cell, open_cells))
+        if cells.measures["most_rows"] <= limit:
+            break
+        distinct = checkpoint(_tally(values, keys))
+        values = distinct.frame
+        if distinct.rows <= limit:
+            break
+    return values
 
 
 def _wanted_cells(
-    values: DataFrame, keys: Sequence[str], probabilities: Iterable[float], cell: Column
+    cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """The cells that hold a wanted rank. A cell covers the ranks from ``_start`` to ``_end - 1``."""
-    cells = values.groupBy(*keys, cell.alias("_cell")).agg(
-        F.sum("_weight").alias("_weight"),
-        F.count("*").alias("_rows"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-    )
+    """The cells that hold a wanted rank, with the weight of the others below and above each.
+
+    A cell is "open" if its values have to be read again. One that holds a single repeated value, or
+    just two values, is fully described by its edges.
+    """
     in_order = Window.partitionBy(*keys).orderBy("_cell")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = cells.withColumns(
-        {"_end": F.sum("_weight").over(so_far), "_total": F.sum("_weight").over(whole_group)}
-    ).withColumn("_start", F.col("_end") - F.col("_weight"))
-    holds_rank = [
-        (F.col("_start") <= F.ceil(position)) & (F.col("_end") > F.floor(position))
-        for position in map(_position, probabilities)
-    ]
-    return ranked.where(reduce(operator.or_, holds_rank))
-
-
-def _narrow(
-    values: DataFrame, keys: Sequence[str], probabilities: Iterable[float], resolution: int
-) -> tuple[DataFrame, int]:
-    """Fewer weighted values with the same quantiles, and the most rows that a group has kept."""
-    cell = _cell_of_value(resolution)
-    group = Window.partitionBy(*keys)
-    in_order = group.orderBy("_cell")
+    weight, end, total = F.col("_weight"), F.col("_end"), F.col("_total")
+    start = end - weight
+
+    positions = [(total - 1) * float(probability) for probability in probabilities]
+    holds_rank = [(start <= F.ceil(position)) & (end > F.floor(position)) for position in positions]
+    is_open = (F.col("_low") < F.col("_high")) & (weight > 2)
     is_last = F.lead("_cell").over(in_order).isNull()
-    # A cell of one repeated value, or of just two values, is fully described by its edges.
-    is_open = (F.col("_low") < F.col("_high")) & (F.col("_weight") > 2)
-    cells = checkpoint(
-        _wanted_cells(values, keys, probabilities, cell).select(
+    return (
+        cells.withColumns(
+            {"_end": F.sum(weight).over(so_far), "_total": F.sum(weight).over(whole_group)}
+        )
+        .where(reduce(operator.or_, holds_rank))
+        .select(
             *keys,
             *("_cell", "_low", "_high", "_weight"),
             is_open.alias("_open"),
-            (F.col("_start") - F.lag("_end", default=0).over(in_order)).alias("_skipped_below"),
-            F.when(is_last, F.col("_total") - F.col("_end")).otherwise(0).alias("_skipped_above"),
-            F.sum(F.when(is_open, F.col("_rows"))).over(group).alias("_kept_rows"),
-        ),
-        most_rows=F.max("_kept_rows"),
+            F.sum(F.when(is_open, F.col("_rows"))).over(whole_group).alias("_open_rows"),
+            (start - F.lag(end, default=0).over(in_order)).alias("_skipped_below"),
+            F.when(is_last, total - end).otherwise(0).alias("_skipped_above"),
+        )
     )
-    edges = _edge_weights(cells.frame, keys)
-    if not cells.measures["most_rows"]:
-        return edges, 0
-    inside = _values_inside(values, keys, cell, cells.where("_open").select(*keys, "_cell"))
-    return edges.unionByName(inside), cells.measures["most_rows"]
 
 
 def _edge_weights(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each cell's lowest and highest value, weighted for all values that are not read again."""
-    own_low = F.when(F.col("_open"), 0).otherwise(F.col("_weight") - 1)
-    own_high = F.when(F.col("_open"), 0).otherwise(1)
-    low = (F.col("_low"), F.col("_skipped_below") + own_low)
-    high = (F.col("_high"), F.col("_skipped_above") + own_high)
-    edges = cells.select(*keys, F.stack(F.lit(2), *low, *high).alias("_value", "_weight"))
-    return edges.where("_weight > 0")
+    """Each cell's lowest and highest value, weighted for all values that are not read again.
+
+    Moving the skipped values onto these edges leaves every wanted rank with the value it had.
+    """
+    edges = F.expr(
+        """stack(2,
+            _low, _skipped_below + if(_open, 0, _weight - 1),
+            _high, _skipped_above + if(_open, 0, 1)
+        )"""
+    )
+    return cells.select(*keys, edges.alias("_value", "_weight")).where("_weight > 0")
 
 
 def _values_inside(
     values: DataFrame, keys: Sequence[str], cell: Column, cells: SizedTable
 ) -> DataFrame:
     if not cells.broadcastable:
+        # The bound still includes the closed cells; measured alone, the open ones may well fit.
         cells = checkpoint(cells.frame)
     if not cells.broadcastable:
         # Salting cannot split copies of one value, so they are counted before the shuffle.

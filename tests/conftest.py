@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.operators.cleaning import Cleaning
+from orderloom.scaling.limits import broadcast_bytes, task_rows
 from orderloom.session import local_session
+from tests.odd_shop import odd_tables, write_shop
 from tests.support import LARGE_DATA_SETTINGS, settings
 
 
@@ -38,3 +41,36 @@ def large_data_plans(spark):
 def either_plan(request, spark):
     with settings(spark, LARGE_DATA_SETTINGS if request.param.startswith("large") else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("odd-shop"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty-shop"), {})
+
+
+@pytest.fixture(scope="session")
+def shop(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def cleaning_runs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def shared_cleaning(spark, cleaning_runs, monkeypatch):
+    """Let queries over the same files and under the same limits share one cleaning run."""
+
+    def run_for(raw):
+        key = (*raw.inputFiles(), task_rows(spark), broadcast_bytes(spark))
+        if key not in cleaning_runs:
+            cleaning_runs[key] = Cleaning(raw)
+        return cleaning_runs[key]
+
+    monkeypatch.setattr("orderloom.queries.inputs.Cleaning", run_for)
