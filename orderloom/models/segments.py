@@ -4,7 +4,6 @@ import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,9 @@ def product_segments(
         .where(F.col("avg_unit_price") > 0)
     ).frame
     size = products.count()
-    if size < 2:
-        return products.withColumn("segment", F.lit(1))
+    unsegmented = products.withColumn("segment", F.lit(1))
+    if not size:
+        return unsegmented
 
     # k-means draws its first centres per partition, so the layout is made to depend on the data alone.
     placed = checkpoint(
@@ -46,7 +46,11 @@ def product_segments(
         .sortWithinPartitions("product")
         .withColumn("features", _position(products))
     ).frame
-    settings = [KMeans(k=segments, seed=seed + start, maxIter=100, tol=1e-3) for start in range(starts)]
+    k = min(segments, placed.select("features").distinct().count())
+    if k < 2:
+        return unsegmented
+
+    settings = [KMeans(k=k, initSteps=k, maxIter=100, tol=1e-3, seed=seed + n) for n in range(starts)]
     models = run_together(spark, [partial(kmeans.fit, placed) for kmeans in settings])
     best = min(models, key=lambda model: model.summary.trainingCost)
 
@@ -64,4 +68,4 @@ def _position(products: DataFrame) -> Column:
         round_half_even((axis - mean) / deviation, 6) if deviation > 0 else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, scales)
     ]
-    return array_to_vector(F.array(*standardized))
+    return F.array(*standardized)

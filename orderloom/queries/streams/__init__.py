@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.cleaning import Cleaning
-from orderloom.operators.outliers import revenue_thresholds
 from orderloom.queries.inputs import history
 from orderloom.scaling.staging import scratch_path
 from orderloom.sources.tables import table_path
@@ -15,36 +13,27 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "order_feed"))
 
 
-def _threshold(run: Cleaning) -> float | None:
-    return revenue_thresholds(run.priced).first().threshold
-
-
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders as they arrive, filling gaps with the medians of the history."""
-    fills = history(spark, data_dir).fills
-    job = orders.CleanOrderStream(spark, scratch_path(spark, "clean-stream"), fills)
+    job = orders.CleanOrderStream(spark, scratch_path(spark, "clean"), history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving order above the history's fraud threshold."""
-    run = history(spark, data_dir)
-    job = orders.FraudAlertStream(spark, scratch_path(spark, "alerts"), run.fills, _threshold(run))
+    job = orders.FraudAlertStream(spark, scratch_path(spark, "alerts"), history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue, order and fraud totals per region and hour of ordering."""
-    run = history(spark, data_dir)
-    job = orders.HourlyRevenueStream(spark, scratch_path(spark, "hourly"), run.fills, _threshold(run))
+    job = orders.HourlyRevenueStream(spark, scratch_path(spark, "hourly"), history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_restock_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the restock ranking current, starting from the history."""
-    run = history(spark, data_dir)
-    job = orders.RestockStream(spark, scratch_path(spark, "restock"), run.fills)
-    job.initialize(run.priced)
+    job = orders.RestockStream(spark, scratch_path(spark, "restock"), history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 

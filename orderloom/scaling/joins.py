@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -27,9 +28,13 @@ def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which a hot key's rows are split and its table row is copied to each part.
 
-    The salt is a hash of the row's content, so a retried task sends every row where it went before.
+    The salt is a hash of the row's content and input partition. So copies of one row are spread too,
+    and a retried task sends every row where it went before, in whatever order it reads them.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    listed = _hot_keys(rows, keys)
+    if not listed.num_rows:
+        return rows.join(table, list(keys), how)
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(frame: DataFrame) -> DataFrame:
@@ -41,7 +46,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         if isinstance(declared.dataType, AtomicType)
     ]
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    split = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*content), salts))
+    spread = F.xxhash64(F.spark_partition_id(), *content)
+    split = with_salts(rows).withColumn("_salt", F.pmod(spread, salts))
     copied = with_salts(table.withColumns(same_types)).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
@@ -49,7 +55,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The hash of each hot key and the number of parts to split it into.
 
     A fixed budget of parts is dealt out by share of the rows and only keys that get two or more
@@ -59,7 +65,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     total = counts.agg(F.sum("count")).scalar()
     parts = F.floor(F.try_divide("count", total) * budget)
-    return counts.select("_key_hash", parts.alias("_salts")).where("_salts > 1")
+    return counts.select("_key_hash", parts.alias("_salts")).where("_salts > 1").toArrow()
 
 
 def attach(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions for the command line and for tests. The library works with any session."""
 
 from collections.abc import Mapping
 
@@ -14,10 +14,15 @@ _LOCAL_SETTINGS = {
 }
 
 
+def cluster_session() -> SparkSession:
+    """The session that ``spark-submit`` configured."""
+    return SparkSession.builder.appName("orderloom").getOrCreate()
+
+
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a single-machine session. On a cluster, pass the jobs your own."""
+    """Start or reuse a single-machine session."""
     options = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from orderloom.config import STANDARD_REGIONS
 from orderloom.schema import require_columns
 
+ORDER_FORMATS = ("parquet", "orc", "csv", "json")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a data folder."""
@@ -31,7 +33,7 @@ def read_orders(spark: SparkSession, path: str, file_format: str = "parquet") ->
     elif file_format == "json":
         raw = spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
     else:
-        raise ValueError(f"unknown format {file_format!r}; use parquet, orc, csv or json")
+        raise ValueError(f"unknown format {file_format!r}; use one of {', '.join(ORDER_FORMATS)}")
     return require_columns(raw).withColumn("order_date", F.col("order_date").cast("timestamp_ntz"))
 
 

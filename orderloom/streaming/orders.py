@@ -5,15 +5,15 @@ moves with the stream, so results do not depend on arrival order or on where bat
 Messages that are equal in the eight order columns count once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.functions.dates import hour_start
 from orderloom.functions.numbers import total_money
 from orderloom.operators import inventory, rows
-from orderloom.operators.fills import FillValues, fill_gaps
-from orderloom.operators.outliers import exceeds
+from orderloom.operators.cleaning import Cleaning
+from orderloom.operators.fills import fill_gaps
+from orderloom.operators.outliers import exceeds, overall_threshold
 from orderloom.operators.summaries import with_keys
 from orderloom.schema import FEED_SCHEMA, ORDER_COLUMNS, TYPED_ORDER_SCHEMA
 from orderloom.sources.commits import BatchTable
@@ -25,10 +25,10 @@ class CleaningJob(FeedJob):
 
     identity = ORDER_COLUMNS
 
-    def __init__(self, spark: SparkSession, output: str, fills: FillValues, rules: CleaningRules):
+    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
         super().__init__(spark, output)
-        self._fills = fills
-        self._rules = rules
+        self._fills = history.fills
+        self._rules = history.rules
 
     def clean(self, messages: DataFrame) -> DataFrame:
         """The messages with a positive quantity as standardized, filled and priced orders."""
@@ -37,17 +37,11 @@ class CleaningJob(FeedJob):
         return rows.with_revenue(filled).select(*ORDER_COLUMNS, "revenue")
 
 
-def _constant(threshold: float | None) -> Column:
-    return F.lit(threshold).cast("double")
-
-
 class CleanOrderStream(CleaningJob):
     """Appends clean orders to a table, and messages with a bad quantity to ``quarantine``."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, fills: FillValues, rules: CleaningRules = DEFAULT_RULES
-    ):
-        super().__init__(spark, output, fills, rules)
+    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
+        super().__init__(spark, output, history)
         self.orders = BatchTable(spark, f"{output}/orders", f"{TYPED_ORDER_SCHEMA}, revenue double")
         self.quarantine = BatchTable(spark, f"{output}/quarantine", FEED_SCHEMA)
 
@@ -60,18 +54,11 @@ class CleanOrderStream(CleaningJob):
 
 
 class FraudAlertStream(CleaningJob):
-    """Appends an alert for each order whose revenue is above ``threshold``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        fills: FillValues,
-        threshold: float | None,
-        rules: CleaningRules = DEFAULT_RULES,
-    ):
-        super().__init__(spark, output, fills, rules)
-        self._threshold = threshold
+    """Appends an alert for each order whose revenue is above the history's threshold."""
+
+    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
+        super().__init__(spark, output, history)
+        self._threshold = overall_threshold(history.priced, history.rules.fraud_multiplier)
         self.alerts = BatchTable(
             spark,
             f"{output}/alerts",
@@ -80,8 +67,8 @@ class FraudAlertStream(CleaningJob):
         )
 
     def route(self, messages: DataFrame) -> dict[BatchTable, DataFrame]:
-        judged = self.clean(messages).withColumn("threshold", _constant(self._threshold))
-        return {self.alerts: judged.where(exceeds(F.col("threshold")))}
+        alerts = self.clean(messages).where(exceeds(self._threshold))
+        return {self.alerts: alerts.withColumn("threshold", self._threshold)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -90,16 +77,9 @@ class FraudAlertStream(CleaningJob):
 class HourlyRevenueStream(CleaningJob):
     """Keeps totals per region and hour of ordering. A late order revises its hour, however old."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        fills: FillValues,
-        threshold: float | None,
-        rules: CleaningRules = DEFAULT_RULES,
-    ):
-        super().__init__(spark, output, fills, rules)
-        self._threshold = threshold
+    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
+        super().__init__(spark, output, history)
+        self._threshold = overall_threshold(history.priced, history.rules.fraud_multiplier)
         self.totals = BatchTable(
             spark,
             f"{output}/hourly_totals",
@@ -122,7 +102,7 @@ class HourlyRevenueStream(CleaningJob):
             hour_start(F.col("order_date")).alias("hour_start"),
             F.isnotnull("order_id").cast("long").alias("order_count"),
             "revenue",
-            exceeds(_constant(self._threshold)).cast("long").alias("fraud_count"),
+            exceeds(self._threshold).cast("long").alias("fraud_count"),
         )
         return {self.totals: self._add_up(contributions)}
 
@@ -131,23 +111,18 @@ class HourlyRevenueStream(CleaningJob):
 
 
 class RestockStream(CleaningJob):
-    """Keeps the per-product totals from which the restock ranking is read."""
+    """Keeps the per-product totals, begun with the history's, that the restock ranking needs."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, fills: FillValues, rules: CleaningRules = DEFAULT_RULES
-    ):
-        super().__init__(spark, output, fills, rules)
+    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
+        super().__init__(spark, output, history)
         self.totals = BatchTable(
             spark,
             f"{output}/product_totals",
             "product string, order_rows bigint, total_qty double, total_price double",
             inventory.merge_stock_totals,
         )
-
-    def initialize(self, history: DataFrame) -> None:
-        """Start the totals from the clean order history, unless that has been done."""
         if not self.totals.log.has("history"):
-            self.totals.add("history", inventory.stock_totals(history))
+            self.totals.add("history", inventory.stock_totals(history.priced))
 
     def route(self, messages: DataFrame) -> dict[BatchTable, DataFrame]:
         return {self.totals: inventory.stock_totals(self.clean(messages))}

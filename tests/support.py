@@ -1,19 +1,24 @@
 """Builders of small order tables, and comparisons of results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.queries.checking import checking_sql
 from orderloom.scaling.limits import TASK_ROWS_SETTING
-from orderloom.schema import FEED_SCHEMA, RAW_ORDER_SCHEMA
+from orderloom.schema import CLEAN_ORDER_SCHEMA, FEED_SCHEMA, RAW_ORDER_SCHEMA
+from orderloom.sources.commits import Commit, CommitLog
 
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,6 +79,12 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that noise in the last bits of a double cannot reorder rows."""
     exact = [(0,) if isinstance(cell, float) or cell is None else (1, cell) for cell in row]
@@ -128,3 +139,33 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
 
 def expected_table(name: str, data_dir: Path | str) -> pa.Table:
     return run_sql(checking_sql(name), data_dir)
+
+
+def sales(spark: SparkSession, *changes: dict) -> DataFrame:
+    """Made-up clean orders: one unit at the price of its revenue, unless stated otherwise."""
+    rows = []
+    for number, change in enumerate(changes):
+        row = {"order_id": f"o{number:02d}", **ORDER, "qty": 1, "discount": 0, "revenue": 10, **change}
+        moment = row["order_date"]
+        derived = {"order_month": moment and moment.month, "order_hour": moment and moment.hour}
+        rows.append(row | {"unit_price": row["revenue"], "is_fraud": False} | derived | change)
+    return table(spark, CLEAN_ORDER_SCHEMA, rows)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table_suffix: str = "", name: str | None = None):
+    """Stop the job inside the block after it has written a commit but before it publishes it."""
+    publish = CommitLog.publish
+
+    def publish_or_stop(log: CommitLog, draft: Commit) -> None:
+        if log.path.endswith(table_suffix) and name in (None, draft.name):
+            raise Stopped("stopped by the test")
+        publish(log, draft)
+
+    with patch.object(CommitLog, "publish", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
