@@ -37,7 +37,7 @@ def month_start(moment: Column) -> Column:
 
 def month_text(moment: Column) -> Column:
     """Year and month, like "2024-03"."""
-    return F.regexp_replace(moment.cast("date").cast("string"), r"-\d\d$", "")
+    return F.substring_index(moment.cast("date").cast("string"), "-", 2)
 
 
 def minute_text(moment: Column) -> Column:

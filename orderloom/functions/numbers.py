@@ -25,7 +25,10 @@ def finite(value: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """Read a finite ASCII decimal with optional sign, exponent and padding; else null."""
-    return finite(F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double"))
+    text = _column(text)
+    only_digits = F.btrim(text, F.lit("0123456789.")) == ""
+    decimal = F.when(only_digits, text).otherwise(F.regexp_extract(text, _PADDED_DECIMAL, 1))
+    return finite(decimal.try_cast("double"))
 
 
 def parse_money(text: Column | str, symbol: str) -> Column:

@@ -1,98 +1,113 @@
-"""A fraud probability for every order, learned from manual reviews."""
+"""A fraud probability for every order, learned from manual reviews.
 
+Spark ML fits a logistic regression. Its weights are then applied as one column expression, so
+scoring costs no more than any other projection and works on streams as well.
+"""
+
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import timestamp_literal
 from orderloom.scaling.staging import checkpoint
-from orderloom.schema import all_columns
 from orderloom.sources.commits import CommitLog
 
-_INPUTS = ("qty", "unit_price", "discount", "is_fraud", "order_hour", "region", "category")
-
-# Features are SQL so that they are saved with the model. The numeric ones are brought to a spread of
-# about 1 and are never null or infinite.
-_NUMERIC_FEATURES = {
-    "_log_qty": "ln(coalesce(qty, 1))",
-    "_log_price": "log10(1 + greatest(unit_price, 0))",
-    "_discount": "greatest(coalesce(discount, 0), -100) / 10",
-    "_outlier": "if(is_fraud, 1, 0)",
-}
-_CATEGORICAL_FEATURES = {
-    "_hour": "string(order_hour)",
-    "_three_hours": "string(order_hour div 3)",
-    "_six_hours": "string(order_hour div 6)",
-    "_region": "region",
-    "_category": "category",
-}
-# Hashing fixes the model's size and needs no vocabulary, so unseen values can be scored.
-_HASHED_FEATURES = 2**12
-# The precision of a normal prior on each coefficient; its pull fades as reviews accumulate.
+# Names are hashed to this many slots, which fixes the model's size and needs no vocabulary.
+_SLOTS_PER_NAME = 2048
+# The precision of a normal prior on each weight; its pull fades as reviews accumulate.
 _PRIOR_PRECISION = 8.0
 
 
+def _measures() -> dict[str, Column]:
+    """Numeric features, brought to a spread of about 1 and never null or infinite."""
+    return {
+        "log_qty": F.log(F.coalesce("qty", F.lit(1))),
+        "log_price": F.log10(1 + F.greatest("unit_price", F.lit(0))),
+        "discount": F.greatest(F.zeroifnull("discount"), F.lit(-100)) / 10,
+        "outlier": F.zeroifnull(F.col("is_fraud").cast("double")),
+    }
+
+
+def _slots() -> dict[str, Column]:
+    """Categorical features as small whole numbers. Hours come in three widths, to share evidence."""
+    hours = {
+        f"hours_by_{width}": F.zeroifnull(F.floor(F.col("order_hour") / width) + 1)
+        for width in (1, 3, 6)
+    }
+    names = {name: F.pmod(F.xxhash64(name), _SLOTS_PER_NAME) for name in ("region", "category")}
+    return {name: slot.cast("int") for name, slot in (hours | names).items()}
+
+
+@dataclass(frozen=True)
+class FraudModel:
+    """Log-odds of fraud: the intercept, a weight per numeric feature and a weight per slot."""
+
+    intercept: float
+    weights: dict[str, float]
+    slot_weights: dict[str, list[float]]
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add ``score``, the probability that a review would find the clean order fraudulent."""
+        log_odds = F.lit(self.intercept)
+        for name, measure in _measures().items():
+            log_odds += self.weights[name] * measure
+        for name, slot in _slots().items():
+            weights = F.from_json(F.lit(json.dumps(self.slot_weights[name])), "array<double>")
+            log_odds += F.coalesce(F.get(weights, slot), F.lit(0.0))
+        return orders.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the newest version at ``path``."""
+        log = CommitLog(spark, path)
+        draft = log.draft("model")
+        draft.write("weights", spark.createDataFrame(pa.Table.from_pylist([asdict(self)])))
+        log.publish(draft)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FraudModel":
+        """The newest model published at ``path``."""
+        saved = spark.read.parquet(CommitLog(spark, path).latest().part("weights"))
+        return cls(**saved.first().asDict(recursive=True))
+
+
 def with_split(labelled: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add ``split``: labelled orders are "train" before the cutoff and "test" from it, others "none"."""
+    """Add ``split``: labelled orders are "train" before the cutoff, then "test"; others "none"."""
     early = F.col("order_date") < timestamp_literal(cutoff)
     by_date = F.when(early, "train").when(~early, "test")
-    return labelled.withColumn("split", F.coalesce(F.when(F.isnotnull("label"), by_date), F.lit("none")))
-
-
-def train(labelled: DataFrame, path: str) -> PipelineModel:
-    """Fit a logistic regression to clean orders with a boolean ``label`` and publish it at ``path``.
-
-    The model is returned as loaded from there. Unlike a freshly fitted one, it holds no training
-    summary, which would tie it to the session and keep it from being sent to executors.
-    """
-    model = _fit(labelled)
-    log = CommitLog(labelled.sparkSession, path)
-    draft = log.draft(model.uid)
-    model.save(draft.folder)
-    log.publish(draft)
-    return load_model(labelled.sparkSession, path)
-
-
-def _fit(labelled: DataFrame) -> PipelineModel:
-    examples = labelled.select(*_INPUTS, F.col("label").cast("double").alias("_label"))
-    # Laplace's rule: one featureless example of each class, so that any set of reviews can be fitted.
-    prior = labelled.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("_label")
+    split = F.coalesce(F.when(F.isnotnull("label"), by_date), F.lit("none"))
+    return labelled.withColumn("split", split)
+
+
+def train(labelled: DataFrame) -> FraudModel:
+    """Fit the model to clean orders with a boolean ``label``."""
+    # Laplace's rule: one featureless example of each class, so any set of reviews can be fitted.
+    prior = labelled.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"))
+    measures, slots = _measures(), _slots()
+    examples = checkpoint(
+        labelled.unionByName(prior, allowMissingColumns=True)
+        .select(
+            F.col("label").cast("double"),
+            *[feature.alias(name) for name, feature in (measures | slots).items()],
+        )
+        .hint("rebalance")
+    ).frame
+
+    indicators = [f"{name}_indicators" for name in slots]
+    encoder = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False).fit(examples)
+    assembler = VectorAssembler(inputCols=[*measures, *indicators], outputCol="features")
+    regression = LogisticRegression(regParam=_PRIOR_PRECISION / examples.count(), standardization=False)
+    fitted = regression.fit(assembler.transform(encoder.transform(examples)))
+
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    return FraudModel(
+        fitted.intercept,
+        {name: next(coefficients) for name in measures},
+        {name: list(islice(coefficients, size)) for name, size in zip(slots, encoder.categorySizes)},
     )
-    training = checkpoint(examples.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
-
-    features = _NUMERIC_FEATURES | _CATEGORICAL_FEATURES
-    derived = ", ".join(f"{expression} AS {name}" for name, expression in features.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        FeatureHasher(
-            inputCols=list(_CATEGORICAL_FEATURES), outputCol="_hashed", numFeatures=_HASHED_FEATURES
-        ),
-        VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "_hashed"], outputCol="_features"),
-        LogisticRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            probabilityCol="_probability",
-            rawPredictionCol="",
-            predictionCol="",
-            regParam=_PRIOR_PRECISION / training.frame.count(),
-            standardization=False,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training.frame)
-
-
-def score(orders: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the probability that a review would find the order fraudulent."""
-    probability = vector_to_array(F.col("_probability"))[1]
-    return model.transform(orders).select(*all_columns(orders), probability.alias("score"))
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The newest model published at ``path``."""
-    return PipelineModel.load(CommitLog(spark, path).latest().folder)

@@ -4,6 +4,7 @@ import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def product_segments(
     placed = checkpoint(
         products.repartition(math.ceil(size / task_rows(spark)), "product")
         .sortWithinPartitions("product")
-        .withColumn("features", _position(products))
-    ).frame
-    k = min(segments, placed.select("features").distinct().count())
+        .withColumn("position", _position(products))
+    ).frame.withColumn("features", array_to_vector(F.col("position")))
+    k = min(segments, placed.select("position").distinct().count())
     if k < 2:
         return unsegmented
 

@@ -51,7 +51,8 @@ class Cleaning:
         observation = Observation()
         parsed = rows.parse_numbers(rows.count_copies(raw, "_copies"), rules=rules)
         observed = parsed.observe(observation, *self._progress_counts())
-        self._distinct = stage(rows.standardize(observed, rules), "distinct-orders")
+        standardized = rows.standardize(observed, rules, rows.common_spellings(raw))
+        self._distinct = stage(standardized, "distinct-orders")
         self._progress = observation.get
         self._report(strict)
 
@@ -139,4 +140,4 @@ def clean_orders(
 def kept_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows of ``Cleaning.kept`` as a lazy plan, for jobs that read them once and need no fills."""
     distinct = rows.drop_duplicate_rows(require_columns(raw))
-    return rows.standardize(rows.filter_positive_qty(distinct), rules)
+    return rows.standardize_valid(distinct, rules, rows.common_spellings(raw))

@@ -14,6 +14,9 @@ from orderloom.config import DEFAULT_RULES, HOUR_EDGES, CleaningRules
 from orderloom.functions.dates import hour_bin
 from orderloom.functions.numbers import finite, parse_money, parse_number, round_half_even
 from orderloom.functions.text import title_case
+from orderloom.scaling.joins import frequent_values
+from orderloom.scaling.limits import looks_large
+from orderloom.scaling.staging import keep_filters_above
 from orderloom.schema import NUMBER_COLUMNS, all_columns
 
 
@@ -61,9 +64,29 @@ def filter_positive_qty(orders: DataFrame) -> DataFrame:
     return parse_numbers(orders.where(has_positive_qty(orders)), ["qty"])
 
 
-def normalize_product(orders: DataFrame) -> DataFrame:
-    """Title-case product names, so that "LAPTOP" and "Laptop" are one product."""
-    return orders.withColumn("product", title_case(F.col("product")))
+def common_spellings(raw: DataFrame) -> DataFrame | None:
+    """The title-case name of each frequent product text, or None if ``raw`` is too small to gain.
+
+    Title-casing is the dearest step per row, and a few texts make up most rows. The table holds at
+    most 10,000 texts of at most 200 bytes, so it can always be broadcast.
+    """
+    if not looks_large(raw):
+        return None
+    short_text = F.when(F.octet_length("product") <= 200, F.col("product"))
+    frequent = frequent_values(raw, short_text, 10_000)
+    return frequent.select(F.col("value").alias("_text"), title_case(F.col("value")).alias("_name"))
+
+
+def normalize_product(orders: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+    """Title-case product names, so that "LAPTOP" and "Laptop" are one product.
+
+    Texts listed in ``spellings``, from ``common_spellings``, are looked up instead of computed.
+    """
+    computed = title_case(F.col("product"))
+    if spellings is None:
+        return orders.withColumn("product", computed)
+    known = orders.join(F.broadcast(spellings), F.col("product") == F.col("_text"), "left")
+    return known.withColumn("product", F.coalesce("_name", computed)).drop("_text", "_name")
 
 
 def normalize_region(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -80,16 +103,25 @@ def null_invalid_discount(orders: DataFrame, rules: CleaningRules = DEFAULT_RULE
     return parse_numbers(orders, ["discount"]).withColumn("discount", valid)
 
 
-def standardize(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def standardize(
+    orders: DataFrame, rules: CleaningRules = DEFAULT_RULES, spellings: DataFrame | None = None
+) -> DataFrame:
     """Give every row its typed numbers and final names. No row is dropped and no gap is filled."""
     return (
         parse_numbers(orders, ["qty", "unit_price"], rules)
         .transform(null_invalid_discount, rules)
         .transform(normalize_region, rules)
-        .transform(normalize_product)
+        .transform(normalize_product, spellings)
     )
 
 
+def standardize_valid(
+    orders: DataFrame, rules: CleaningRules = DEFAULT_RULES, spellings: DataFrame | None = None
+) -> DataFrame:
+    """The standardized rows that have a positive quantity."""
+    return filter_positive_qty(keep_filters_above(standardize(orders, rules, spellings)))
+
+
 def with_revenue(orders: DataFrame) -> DataFrame:
     """Add ``revenue``: quantity times price, less the percent discount, to the cent."""
     net = F.col("qty") * F.col("unit_price") * (1.0 - F.col("discount") / 100.0)

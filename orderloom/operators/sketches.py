@@ -1,6 +1,4 @@
-"""One-pass estimates in fixed memory, for a quick look at very large inputs."""
-
-import math
+"""One-pass estimates, for a quick look at very large inputs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +6,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_start
 from orderloom.operators import rows
 from orderloom.operators.summaries import with_blank_row, with_keys
+from orderloom.scaling.joins import attach
+from orderloom.scaling.staging import checkpoint, keep_filters_above
 
 # A quantile's rank is off by at most 1 / accuracy of its group.
 QUANTILE_ACCURACY = 2000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# A frequent-items sketch with this many counters is off by at most 0.05% of the rows.
-_TRACKED_PRODUCTS = 8192
 
 
 def approx_fill_medians(kept: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -87,21 +85,18 @@ def approx_distinct_overview(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_products(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The products on about ``min_share`` or more of the raw rows with a positive quantity.
+def frequent_products(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The products on at least ``min_share`` of the raw rows that have a positive quantity.
 
-    Repeats are not removed and only sketches are shuffled, so this is one scan of two columns. The
-    cut lies a tenth below ``min_share``, so the sketch's error cannot hide a product above it.
+    The counts only estimate those after cleaning, because repeats are not removed. Raw texts are
+    counted first, so this is one scan of two columns, and each text is parsed once, not once per row.
     """
-    cut = 0.9 * min_share
-    most = math.ceil(1 / cut)
-    named = with_keys(raw.select("product", "qty"), "product")
-    products = rows.normalize_product(rows.filter_positive_qty(named))
-    sketch = F.call_function(
-        "approx_top_k", F.col("product"), F.lit(most), F.lit(max(_TRACKED_PRODUCTS, 64 * most))
-    )
-    return (
-        products.agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent").alias("product", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= cut * F.col("total_rows"))
+    texts = with_keys(raw, "product").groupBy("product", "qty").count()
+    products = (
+        rows.normalize_product(rows.filter_positive_qty(keep_filters_above(texts)))
+        .groupBy("product")
+        .agg(F.sum("count").alias("estimated_rows"))
     )
+    counted = checkpoint(products).frame
+    total = counted.agg(F.sum("estimated_rows").alias("total_rows"))
+    return attach(counted, total, []).where(F.col("estimated_rows") / F.col("total_rows") >= min_share)

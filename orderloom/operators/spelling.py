@@ -8,6 +8,7 @@ from orderloom.functions.winners import key_of_most
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.components import connected_components
 from orderloom.scaling.joins import attach
+from orderloom.scaling.limits import shuffle_partitions
 from orderloom.scaling.staging import checkpoint
 
 
@@ -47,21 +48,34 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     or into one of its gaps. Two texts share a pattern exactly if they are one such edit apart. So no
     texts need comparing, and linking each to the first of its pattern connects them all. A pattern
     holds at most one text per character of the alphabet.
+
+    A pattern is known by hashes of the text before and after its wildcard. Each is the XOR of one
+    hash per character and place, so all patterns of a text cost time in proportion to its length.
     """
-    text, cut = F.col("folded"), F.col("cut")
-    cuts = forms.select(
-        "node", "folded", F.explode(F.sequence(F.lit(0), F.length(text))).alias("cut")
-    ).select("node", F.left(text, cut).alias("head"), F.substr(text, cut + 1).alias("tail"))
-    tail = F.col("tail")
-    replaced = F.when(tail.rlike(r"\A[^0-9]"), F.substr(tail, F.lit(2)))
+    text, place, character = F.col("folded"), F.col("place"), F.col("character")
+    # The appended digit stands for the gap at the end: like any digit, it is never replaced.
+    characters = forms.repartition(shuffle_partitions(forms.sparkSession), "node").select(
+        "node",
+        F.length(text).alias("length"),
+        F.xxhash64(F.regexp_replace(text, "[^0-9]+", "")).alias("digits"),
+        F.split(F.concat(text, F.lit("0")), "").alias("characters"),
+    )
+    from_start = F.xxhash64(place, character)
+    from_end = F.xxhash64(F.col("length") - place, character)
+
+    in_order = Window.partitionBy("node").orderBy("place")
+    through_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(from_start).over(through_here).bitwiseXOR(from_start)
+    after = F.bit_xor(from_end).over(whole_text).bitwiseXOR(F.bit_xor(from_end).over(through_here))
+
+    in_place_of_character = F.when(~character.between("0", "9"), F.col("after"))
+    in_gap_before_character = F.col("after").bitwiseXOR(from_end)
     patterns = (
-        cuts.withColumn("tail", F.explode(F.array(tail, replaced)))
+        characters.select("node", "length", "digits", F.posexplode("characters").alias("place", "character"))
+        .withColumns({"head": before, "after": after})
+        .withColumn("tail", F.explode(F.array(in_place_of_character, in_gap_before_character)))
         .where(F.isnotnull("tail"))
-        .select(
-            "node",
-            F.xxhash64("head", "tail").alias("pattern_high"),
-            F.xxhash64(F.length("head"), "tail", "head").alias("pattern_low"),
-        )
     )
-    same_pattern = Window.partitionBy("pattern_high", "pattern_low")
+    same_pattern = Window.partitionBy("head", "tail", "digits")
     return patterns.select("node", F.min("node").over(same_pattern).alias("first"))

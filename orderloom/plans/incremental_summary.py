@@ -45,10 +45,11 @@ class IncrementalSummary:
         arriving = require_columns(raw).to(StructType.fromDDL(RAW_ORDER_SCHEMA)).distinct()
         if earlier:
             arriving = unseen_rows(arriving, self._log.read("rows", _ROW_SCHEMA).select("raw.*"))
-        valid = rows.filter_positive_qty(arriving.withColumn("raw", F.struct(*ORDER_COLUMNS)))
+        with_raw = arriving.withColumn("raw", F.struct(*ORDER_COLUMNS))
+        valid = rows.standardize_valid(with_raw, self._rules, rows.common_spellings(raw))
 
         draft = self._log.draft(name)
-        draft.write("rows", rows.standardize(valid, self._rules).select("raw", *_PARSED))
+        draft.write("rows", valid.select("raw", *_PARSED))
         kept = self._log.read("rows", _ROW_SCHEMA, [*earlier, draft]).select(*_PARSED)
         draft.write("summary", self._summarize(kept))
         self._log.publish(draft)

@@ -26,8 +26,8 @@ def approx_distinct_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products on at least about 1% of the raw rows, without a cleaning run."""
-    return sketches.approx_top_products(raw_orders(spark, data_dir))
+    """The products on at least 1% of the raw rows, without a cleaning run."""
+    return sketches.frequent_products(raw_orders(spark, data_dir))
 
 
 def map_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:

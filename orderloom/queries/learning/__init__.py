@@ -20,10 +20,9 @@ def fraud_classifier(
     """Learn from the reviews of orders placed before ``cutoff``, save the model, score every order."""
     reviews = read_table(spark, data_dir, "fraud_reviews")
     labelled = classifier.with_split(with_verdicts(history(spark, data_dir).orders, reviews), cutoff)
-    training = labelled.where(F.col("split") == "train")
-    model = classifier.train(training, scratch_path(spark, "fraud-model"))
-    scored = classifier.score(labelled, model)
-    return scored.select("order_id", "order_date", "revenue", "label", "split", "score")
+    model = classifier.train(labelled.where(F.col("split") == "train"))
+    model.save(spark, scratch_path(spark, "fraud-model"))
+    return model.score(labelled).select("order_id", "order_date", "revenue", "label", "split", "score")
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -55,17 +55,22 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The hash of each hot key and the number of parts to split it into.
+def frequent_values(rows: DataFrame, value: Column, parts: int) -> DataFrame:
+    """Each ``value`` that is on at least one of every ``parts`` rows, with its whole ``parts``.
 
-    A fixed budget of parts is dealt out by share of the rows and only keys that get two or more
-    are listed. So there are at most half as many 16-byte rows as parts, whatever the data.
+    Whatever the data, the result has at most ``parts`` rows.
     """
-    budget = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    counts = rows.groupBy(value.alias("value")).count()
     total = counts.agg(F.sum("count")).scalar()
-    parts = F.floor(F.try_divide("count", total) * budget)
-    return counts.select("_key_hash", parts.alias("_salts")).where("_salts > 1").toArrow()
+    share = F.floor(F.try_divide("count", total) * parts)
+    return counts.select("value", share.alias("parts")).where("parts > 0")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The hash of each key that would fill a quarter of a task, and how many salts it gets."""
+    budget = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
+    frequent = frequent_values(rows, F.xxhash64(*keys), budget)
+    return frequent.where("parts > 1").toDF("_key_hash", "_salts").toArrow()
 
 
 def attach(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.orderloom.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
+_STORED_BYTES_PER_ORDER = 32
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -13,6 +14,15 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def looks_large(orders: DataFrame) -> bool:
+    """Whether Spark's size estimate suggests more than ``task_rows`` orders. Starts no job.
+
+    This is a guess, fit only for choosing between plans that are both safe at any size.
+    """
+    estimate = orders._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) > task_rows(orders.sparkSession) * _STORED_BYTES_PER_ORDER
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

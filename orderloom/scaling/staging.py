@@ -86,6 +86,15 @@ def checkpoint(frame: DataFrame, **measures: Column) -> SizedTable:
     return SizedTable(saved, observed.pop("rows"), observed.pop("size") or 0, observed)
 
 
+def keep_filters_above(frame: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into ``frame``, without saving it.
+
+    A filter that is pushed through a projection computes the projected columns a second time, which
+    for parsed and title-cased text costs more than it saves. Spark pushes none past an observation.
+    """
+    return frame.observe(f"rows-{uuid.uuid4().hex}", F.count("*"))
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     size = F.lit(8 * (1 + len(frame.columns))).cast("long")
     for column, declared in zip(all_columns(frame), frame.schema):

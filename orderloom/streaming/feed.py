@@ -12,12 +12,14 @@ from orderloom.sources import files
 from orderloom.sources.commits import BatchTable
 
 # Repeats must be recognised however late they come, so no watermark may expire the state. RocksDB
-# keeps it on disk rather than on the heap, and uploads only what each batch changed.
+# keeps it on disk rather than on the heap, uploads only what each batch changed, and writes
+# faster when it need not count its rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -32,7 +32,7 @@ class CleaningJob(FeedJob):
 
     def clean(self, messages: DataFrame) -> DataFrame:
         """The messages with a positive quantity as standardized, filled and priced orders."""
-        kept = rows.standardize(rows.filter_positive_qty(messages), self._rules)
+        kept = rows.standardize_valid(messages, self._rules)
         filled = fill_gaps(kept, self._fills, self._rules.fallback_discount)
         return rows.with_revenue(filled).select(*ORDER_COLUMNS, "revenue")
 

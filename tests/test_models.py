@@ -50,10 +50,10 @@ def test_held_out_labels_do_not_move_the_scores(spark, odd_shop, tmp_path):
 
 def test_a_saved_model_scores_orders_unlike_any_it_saw(spark, tmp_path):
     reviewed = sales(spark, *[{"qty": qty} for qty in [1, 9] * 40]).withColumn("label", F.col("qty") > 1)
-    classifier.train(reviewed, str(tmp_path))
+    classifier.train(reviewed).save(spark, str(tmp_path))
     blank = dict.fromkeys(["product", "category", "region", "order_date", "unit_price", "revenue"])
     later = sales(spark, blank, {"qty": 9, "region": "New"}, {"qty": 1e300, "discount": -1e300})
-    small, large, absurd = by_id(classifier.score(later, classifier.load_model(spark, str(tmp_path))), "score")
+    small, large, absurd = by_id(classifier.FraudModel.load(spark, str(tmp_path)).score(later), "score")
     assert 0 < small < 0.5 < large <= absurd <= 1
 
 
