@@ -24,7 +24,7 @@ _SHARE_HALF_LIFE = 182
 def demand_forecast(orders: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
     """Per product sold before ``cutoff``: ``forecast_qty`` for the ``horizon`` days from that date.
 
-    ``recent_qty`` (the days before) and ``actual_qty`` (the days forecast) are there to judge it by.
+    ``recent_qty`` (the days before) and ``actual_qty`` (the days forecast) are there to compare it with.
     Only orders before the cutoff enter the forecast.
     """
     if not 0 < horizon <= _YEAR:

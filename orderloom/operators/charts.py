@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.config import HOT_CELL_RATIO, HOUR_EDGES, WHISKER_REACH
@@ -21,7 +21,7 @@ MONTHS = range(1, 13)
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _by_dated_product(orders: DataFrame):
+def _by_dated_product(orders: DataFrame) -> GroupedData:
     return with_keys(orders, "product", "order_date").groupBy("product")
 
 
@@ -40,6 +40,17 @@ def monthly_pivot(orders: DataFrame) -> DataFrame:
     return _by_dated_product(orders).agg(*_month_totals())
 
 
+def monthly_pivot_of(orders: DataFrame, products: Sequence[str]) -> DataFrame:
+    """``monthly_pivot`` turned on its side: a row per month and a column per listed product."""
+    months = with_keys(orders, "product", "order_month").groupBy("order_month")
+    return months.agg(
+        *[
+            total_money(F.when(F.col("product") == product, F.col("revenue"))).alias(product)
+            for product in products
+        ]
+    )
+
+
 def monthly_stack(orders: DataFrame) -> DataFrame:
     """Each product's band, stacked in name order, in every month in which anything was sold."""
     month_bit = F.call_function("shiftleft", F.lit(1), F.col("order_month"))

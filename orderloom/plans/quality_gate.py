@@ -31,7 +31,7 @@ class QualityGate:
         self._rules = rules
 
     def run(self, feed: DataFrame) -> None:
-        """Judge the feed's unpublished batches. All of a run's results appear together."""
+        """Check the feed's unpublished batches. All of a run's results appear together."""
         messages = require_columns(feed, FEED_COLUMNS).select(
             F.col("received_at").cast("date").alias("batch_date"), *FEED_COLUMNS
         )

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from orderloom.scaling.limits import broadcast_bytes
 from orderloom.schema import all_columns
+from orderloom.sources import files
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -62,10 +63,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
-    """Write a large result once as Parquet, so that later passes read only their own columns."""
+    """Write a large result once as Parquet, so that later passes read only their own columns.
+
+    The folder is new, since the write would fail otherwise, and is removed when the application ends.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    file_system, folder = files.resolve(spark, path)
+    file_system.deleteOnExit(folder)
     return spark.read.schema(frame.schema).parquet(path)
 
 

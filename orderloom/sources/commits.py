@@ -45,12 +45,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._markers = f"{path}/_published"
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """Everything published so far, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/_published")
-        pairs = (marker.split("-", 1) for marker in markers)
-        return [self._commit(int(number), name) for number, name in pairs]
+        if files.count_entries(self.spark, self._markers) != len(self._known):
+            pairs = (name.split("-", 1) for name in files.list_names(self.spark, self._markers))
+            self._known = [self._commit(int(number), name) for number, name in pairs]
+        return list(self._known)
 
     def latest(self) -> Commit:
         """The newest published commit."""
@@ -73,7 +76,8 @@ class CommitLog:
     def publish(self, draft: Commit) -> None:
         """Make a filled folder visible to readers."""
         label = draft.folder.rpartition("/")[2]
-        files.create_marker(self.spark, f"{self.path}/_published/{label}")
+        files.create_marker(self.spark, f"{self._markers}/{label}")
+        self._known.append(draft)
 
     def read(
         self, part: str, schema: StructType | str, commits: Sequence[Commit] | None = None

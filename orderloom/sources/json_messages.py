@@ -1,5 +1,8 @@
 """Orders posted as JSON objects, held as ``message_id, payload`` rows."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +36,10 @@ def parse_messages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     number or as text; one that cannot be read becomes null without spoiling the record.
     """
     record = F.col("record")
-    missing = F.array_except(F.lit(list(ORDER_COLUMNS)), F.map_keys(record))
+    complete = reduce(operator.and_, (F.map_contains_key(record, name) for name in ORDER_COLUMNS))
     status = (
         F.when(record.isNull(), "malformed")
-        .when(F.size(missing) > 0, "missing_columns")
+        .when(~complete, "missing_columns")
         .when(record["order_date"].isNotNull() & F.isnull("moment"), "bad_date")
         .otherwise("ok")
     )

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_orders(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Raw orders from Parquet, ORC, CSV or JSON-lines files of one layout, extra columns included.
 
-    Text formats keep their numbers as text, for cleaning to judge. A broken record or date fails
+    Text formats keep their numbers as text, for cleaning to read. A broken record or date fails
     the job; the loaders in ``orderloom.plans.loading`` quarantine them instead.
     """
     if file_format in ("parquet", "orc"):

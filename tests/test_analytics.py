@@ -110,6 +110,14 @@ def test_the_stack_pairs_every_product_with_every_month_that_has_sales(spark):
     ]
 
 
+def test_listed_products_can_be_the_columns_of_the_monthly_matrix(spark):
+    orders = sales(spark, {"product": "A.1"}, {"product": "B", "order_date": datetime(2024, 3, 1)})
+    assert records(charts.monthly_pivot_of(orders, ["A.1", "C"]).orderBy("order_month")) == [
+        {"order_month": 1, "A.1": 10.0, "C": 0.0},
+        {"order_month": 3, "A.1": 0.0, "C": 0.0},
+    ]
+
+
 @pytest.mark.parametrize(
     ("revenues", "expected"),
     [

@@ -118,7 +118,8 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, shop):
         units = orders[day.between(*days)].groupby("product").qty.sum()
         assert forecast[name].tolist() == units.reindex(forecast.index, fill_value=0).tolist()
 
-    error, naive_error = ((forecast[name] - forecast.actual_qty).abs().sum() for name in ("forecast_qty", "recent_qty"))
+    error = (forecast.forecast_qty - forecast.actual_qty).abs().sum()
+    naive_error = (forecast.recent_qty - forecast.actual_qty).abs().sum()
     assert (forecast.forecast_qty >= 0).all() and error <= 0.9 * naive_error
 
 
@@ -150,7 +151,7 @@ def test_segments_are_tight_ordered_by_price_and_repeatable(spark, data_root, sc
     data_dir = str(data_root / scale)
     result = learning.product_segments(spark, data_dir)
     products = result.toPandas()
-    axes = np.column_stack([np.log(products.total_qty), np.log(products.avg_unit_price), products.avg_discount])
+    axes = np.column_stack([np.log(products[["total_qty", "avg_unit_price"]]), products.avg_discount])
     positions = (axes - axes.mean(0)) / axes.std(0)
     centres = np.array([positions[products.segment == segment].mean(0) for segment in range(1, 6)])
     distances = ((positions[:, None] - centres) ** 2).sum(2)
@@ -159,8 +160,8 @@ def test_segments_are_tight_ordered_by_price_and_repeatable(spark, data_root, sc
     assert (np.diff(centres[:, 1]) > 0).all()
     assert (own == distances.min(1)).mean() >= 0.95
     assert own.sum() <= 0.55 * (positions**2).sum()
-    reordered = inputs.history(spark, data_dir).priced.repartition(3)
-    assert values(segments.product_segments(reordered), "product", "segment") == values(result, "product", "segment")
+    again = segments.product_segments(inputs.history(spark, data_dir).priced.repartition(3))
+    assert values(again, "product", "segment") == values(result, "product", "segment")
 
 
 @pytest.mark.parametrize(("price_list", "expected"), [([5], [1]), ([5, 5], [1, 1]), ([900, 5, 0], [2, 1])])
