@@ -141,10 +141,13 @@ def enforce(checks: DataFrame) -> None:
 def order_id_conflicts(orders: DataFrame) -> DataFrame:
     """Ids that are on several clean rows: what differs, and the revenue that may count twice.
 
-    The repeated ids are found first, from the id column alone; only their rows are compared.
+    The repeated ids are found first, from the id column alone. If they are few enough to broadcast,
+    only their rows are shuffled.
     """
-    ids = with_keys(orders, "order_id").groupBy("order_id").count()
-    repeated = checkpoint(ids.where("count > 1").select("order_id"))
+    candidates = with_keys(orders, "order_id")
+    repeated = checkpoint(candidates.groupBy("order_id").count().where("count > 1").drop("count"))
+    if repeated.broadcastable:
+        candidates = lookup(candidates, repeated, ["order_id"], "semi")
 
     def varies(name: str) -> Column:
         partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
@@ -153,14 +156,14 @@ def order_id_conflicts(orders: DataFrame) -> DataFrame:
     differing = [F.when(varies(name), name) for name in ORDER_COLUMNS if name != "order_id"]
     excess_cents = F.sum(cents("revenue")) - F.max(cents("revenue"))
     return (
-        lookup(with_keys(orders, "order_id"), repeated, ["order_id"], "semi")
-        .groupBy("order_id")
+        candidates.groupBy("order_id")
         .agg(
             F.count("*").alias("order_rows"),
             F.concat_ws(",", *differing).alias("differing"),
             total_money("revenue").alias("total_revenue"),
             (F.zeroifnull(excess_cents) / 100.0).alias("excess_revenue"),
         )
+        .where("order_rows > 1")
     )
 
 

@@ -73,7 +73,7 @@ def common_spellings(raw: DataFrame) -> DataFrame | None:
     if not looks_large(raw):
         return None
     short_text = F.when(F.octet_length("product") <= 200, F.col("product"))
-    frequent = frequent_values(raw, short_text, 10_000)
+    frequent = frequent_values(raw, short_text, more_than=50)
     return frequent.select(F.col("value").alias("_text"), title_case(F.col("value")).alias("_name"))
 
 

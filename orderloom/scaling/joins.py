@@ -1,5 +1,6 @@
 """Joins of order rows to per-key tables, safe when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -7,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from orderloom.scaling.limits import shuffle_partitions
+from orderloom.scaling.limits import shuffle_partitions, task_rows
 from orderloom.scaling.staging import SizedTable, checkpoint
 from orderloom.schema import all_columns
 
-_SALTS_PER_PARTITION = 8
+_PARTS_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,22 +56,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
-def frequent_values(rows: DataFrame, value: Column, parts: int) -> DataFrame:
-    """Each ``value`` that is on at least one of every ``parts`` rows, with its whole ``parts``.
+def frequent_values(rows: DataFrame, value: Column, more_than: int) -> DataFrame:
+    """The ``value`` and ``count`` of the 10,000 commonest values that occur ``more_than`` times.
 
-    Whatever the data, the result has at most ``parts`` rows.
+    A value that misses the list only for lack of room is on less than one row in 10,000.
     """
     counts = rows.groupBy(value.alias("value")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    share = F.floor(F.try_divide("count", total) * parts)
-    return counts.select("value", share.alias("parts")).where("parts > 0")
+    return counts.where(F.col("count") > more_than).orderBy(F.desc("count")).limit(10_000)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The hash of each key that would fill a quarter of a task, and how many salts it gets."""
-    budget = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
-    frequent = frequent_values(rows, F.xxhash64(*keys), budget)
-    return frequent.where("parts > 1").toDF("_key_hash", "_salts").toArrow()
+    """The hash of each hot key, and enough salts to make its parts small or fill every task."""
+    spark = rows.sparkSession
+    part_rows = math.ceil(task_rows(spark) / _PARTS_PER_TASK)
+    most_parts = shuffle_partitions(spark) * _PARTS_PER_TASK
+    salts = F.least(F.ceil(F.col("count") / part_rows), F.lit(most_parts))
+    hot = frequent_values(rows, F.xxhash64(*keys), more_than=part_rows)
+    return hot.select(F.col("value").alias("_key_hash"), salts.alias("_salts")).toArrow()
 
 
 def attach(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:

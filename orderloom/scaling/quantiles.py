@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.limits import task_rows
-from orderloom.scaling.staging import SizedTable, checkpoint
+from orderloom.scaling.staging import checkpoint
 
 # Cells per factor of e. The coarsest cut all doubles into fewer than 750,000 cells, each further
 # step cuts a cell into 2,048, and a cell of the finest holds about 4,000 different doubles.
@@ -125,29 +125,30 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFr
     )
 
 
-def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
-
-
 def _narrow_to_task_size(
     values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Weighted values with the same quantiles, of which no group has more than a task can take."""
+    """Weighted values with the same quantiles, of which no group has more than a task can take.
+
+    Small groups are left as they are. The table of cells to read again then follows the number of
+    large groups, not the long tail, and can usually be broadcast.
+    """
     limit = task_rows(values.sparkSession)
     for resolution in _RESOLUTIONS:
         cell = _cell_number(resolution)
         cells = checkpoint(
-            _wanted_cells(_count_cells(values, keys, cell), keys, probabilities),
+            _wanted_cells(_count_cells(values, keys, cell), keys, probabilities, limit // 100),
             most_rows=F.max("_open_rows"),
         )
-        edges = _edge_weights(cells.frame, keys)
-        if cells.measures["most_rows"] is None:
-            return edges
-        open_cells = cells.where("_open").select(*keys, "_cell")
-        values = edges.unionByName(_values_inside(values, keys, cell, open_cells))
+        if not cells.rows:
+            break
+        large_groups = cells.where("_last").select(*keys, "_open_cells")
+        still_needed = F.isnull("_open_cells") | F.array_contains("_open_cells", cell)
+        kept = lookup(values, large_groups, keys).where(still_needed).drop("_open_cells")
+        values = kept.unionByName(_edge_weights(cells.frame, keys))
         if cells.measures["most_rows"] <= limit:
             break
-        distinct = checkpoint(_tally(values, keys))
+        distinct = checkpoint(values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight")))
         values = distinct.frame
         if distinct.rows <= limit:
             break
@@ -155,36 +156,38 @@ def _narrow_to_task_size(
 
 
 def _wanted_cells(
-    cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+    cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float], small_group_rows: int
 ) -> DataFrame:
-    """The cells that hold a wanted rank, with the weight of the others below and above each.
+    """The cells of large groups that hold a wanted rank, with the weight skipped around each.
 
-    A cell is "open" if its values have to be read again. One that holds a single repeated value, or
-    just two values, is fully described by its edges.
+    A cell is "open" if it holds different values, which have to be read again.
     """
     in_order = Window.partitionBy(*keys).orderBy("_cell")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight, end, total = F.col("_weight"), F.col("_end"), F.col("_total")
-    start = end - weight
-
+    ranked = cells.withColumns(
+        {
+            "_end": F.sum("_weight").over(so_far),
+            "_total": F.sum("_weight").over(whole_group),
+            "_group_rows": F.sum("_rows").over(whole_group),
+            "_open": F.col("_low") < F.col("_high"),
+        }
+    )
+    end, total, is_open = F.col("_end"), F.col("_total"), F.col("_open")
+    start = end - F.col("_weight")
     positions = [(total - 1) * float(probability) for probability in probabilities]
     holds_rank = [(start <= F.ceil(position)) & (end > F.floor(position)) for position in positions]
-    is_open = (F.col("_low") < F.col("_high")) & (weight > 2)
+    wanted = ranked.where(F.col("_group_rows") > small_group_rows).where(reduce(operator.or_, holds_rank))
+
     is_last = F.lead("_cell").over(in_order).isNull()
-    return (
-        cells.withColumns(
-            {"_end": F.sum(weight).over(so_far), "_total": F.sum(weight).over(whole_group)}
-        )
-        .where(reduce(operator.or_, holds_rank))
-        .select(
-            *keys,
-            *("_cell", "_low", "_high", "_weight"),
-            is_open.alias("_open"),
-            F.sum(F.when(is_open, F.col("_rows"))).over(whole_group).alias("_open_rows"),
-            (start - F.lag(end, default=0).over(in_order)).alias("_skipped_below"),
-            F.when(is_last, total - end).otherwise(0).alias("_skipped_above"),
-        )
+    return wanted.select(
+        *keys,
+        *("_low", "_high", "_weight", "_open"),
+        is_last.alias("_last"),
+        (start - F.lag(end, default=0).over(in_order)).alias("_skipped_below"),
+        F.when(is_last, total - end).otherwise(0).alias("_skipped_above"),
+        F.collect_list(F.when(is_open, F.col("_cell"))).over(whole_group).alias("_open_cells"),
+        F.sum(F.when(is_open, F.col("_rows")).otherwise(0)).over(whole_group).alias("_open_rows"),
     )
 
 
@@ -200,15 +203,3 @@ def _edge_weights(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         )"""
     )
     return cells.select(*keys, edges.alias("_value", "_weight")).where("_weight > 0")
-
-
-def _values_inside(
-    values: DataFrame, keys: Sequence[str], cell: Column, cells: SizedTable
-) -> DataFrame:
-    if not cells.broadcastable:
-        # The bound still includes the closed cells; measured alone, the open ones may well fit.
-        cells = checkpoint(cells.frame)
-    if not cells.broadcastable:
-        # Salting cannot split copies of one value, so they are counted before the shuffle.
-        values = _tally(values, keys)
-    return lookup(values.withColumn("_cell", cell), cells, [*keys, "_cell"], "semi").drop("_cell")

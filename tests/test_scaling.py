@@ -1,5 +1,6 @@
 """The distributed building blocks against brute force."""
 
+import math
 import random
 import sys
 from collections import Counter
@@ -41,14 +42,19 @@ def closely(expected):
     return pytest.approx(expected, rel=4e-16, abs=0)
 
 
-@pytest.mark.parametrize("group_rows", [4000, float("inf")])
-def test_group_quantiles_are_exact(spark, either_plan, group_rows):
+@pytest.mark.parametrize(
+    ("task_rows", "group_rows"),
+    [(4, math.inf), (60_000, math.inf), (60_000, 4000)],
+    ids=["all groups narrowed", "large groups narrowed", "none narrowed"],
+)
+def test_group_quantiles_are_exact(spark, either_plan, task_rows, group_rows):
     groups = awkward_groups()
     rows = [(key, *entry) for key, entries in groups.items() for entry in entries]
     frame = table(spark, "k string, v double, w long", [*rows, (None, 1.0, 1), ("pair", None, 5)])
-    found = quantiles.group_quantiles(
-        frame, ["k"], {"v": F.col("v")}, PROBABILITIES, weight=F.col("w"), group_rows=group_rows
-    ).collect()
+    with settings(spark, {limits.TASK_ROWS_SETTING: str(task_rows)}):
+        found = quantiles.group_quantiles(
+            frame, ["k"], {"v": F.col("v")}, PROBABILITIES, weight=F.col("w"), group_rows=group_rows
+        ).collect()
     assert {row.k for row in found} == set(groups)
     for row in found:
         assert row.v == closely(numpy_quantiles(groups[row.k]))
