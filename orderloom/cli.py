@@ -23,7 +23,7 @@ from orderloom.sources.csv_lines import read_lines
 from orderloom.sources.report_store import SECTION_SCHEMAS, Report, ReportNotFoundError
 from orderloom.sources.tables import ORDER_FORMATS, read_orders
 from orderloom.streaming import messages, orders
-from orderloom.streaming.feed import read_feed
+from orderloom.streaming.feed import FILES_PER_BATCH, read_feed
 
 _HISTORY_STREAMS = {
     "clean": orders.CleanOrderStream,
@@ -166,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output")
     stream.add_argument("--history", help="raw orders to take medians and the threshold from")
     stream.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
-    stream.add_argument("--files-per-batch", type=_count)
+    stream.add_argument("--files-per-batch", type=_count, default=FILES_PER_BATCH)
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

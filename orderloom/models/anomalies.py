@@ -12,8 +12,9 @@ splits into parts that say why.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.winners import key_of_most
 from orderloom.operators.fills import FillValues
-from orderloom.scaling.joins import lookup
+from orderloom.scaling.joins import attach, lookup
 from orderloom.scaling.ranking import with_position
 from orderloom.scaling.staging import checkpoint
 
@@ -38,19 +39,27 @@ def _bins() -> dict[str, Column]:
     return {f"_{trait}": F.xxhash64(value) for trait, value in bins.items()}
 
 
-def _context(trait: str) -> Column:
-    given = _GIVEN[trait]
-    return F.xxhash64(F.lit(trait), *([f"_{given}"] if given else []))
+def _score_combinations(binned: DataFrame) -> DataFrame:
+    """The score and main reason of each ``_combination`` of bins that occurs, from one scan."""
 
+    def factor(trait: str) -> Column:
+        context = F.col(f"_{_GIVEN[trait]}") if _GIVEN[trait] else F.lit(0).cast("long")
+        own_bin = F.col(f"_{trait}")
+        return F.struct(F.lit(trait).alias("trait"), context.alias("context"), own_bin.alias("bin"))
 
-def _surprises(binned: DataFrame) -> DataFrame:
-    """The surprise of each bin within each context, from one scan."""
-    cells = [F.struct(_context(trait).alias("context"), F.col(f"_{trait}").alias("bin")) for trait in _GIVEN]
-    counts = binned.select(F.inline(F.array(*cells))).groupBy("context", "bin").count()
-    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    return counts.join(totals, "context").select(
-        F.xxhash64("context", "bin").alias("_cell"),
-        F.log2(F.col("total") / F.col("count")).alias("surprise"),
+    combinations = checkpoint(binned.groupBy("_combination", *_bins()).count()).frame
+    factors = combinations.select("_combination", "count", F.inline(F.array(*map(factor, _GIVEN))))
+    bins = factors.groupBy("trait", "context", "bin").agg(F.sum("count").alias("in_bin"))
+    contexts = factors.groupBy("trait", "context").agg(F.sum("count").alias("in_context"))
+    surprises = bins.join(contexts, ["trait", "context"]).select(
+        "trait", "context", "bin", F.log2(F.col("in_context") / F.col("in_bin")).alias("bits")
+    )
+    # Whole millionths add up the same in any order, so equal scores are equal to the last bit.
+    score = F.sum(F.rint(F.col("bits") * 1e6)) / 1e6
+    return (
+        attach(factors, surprises, ["trait", "context", "bin"])
+        .groupBy("_combination")
+        .agg(score.alias("anomaly_score"), key_of_most(F.col("trait"), F.col("bits")).alias("main_reason"))
     )
 
 
@@ -61,19 +70,9 @@ def order_anomaly_scores(orders: DataFrame, fills: FillValues) -> DataFrame:
         lookup(orders.select(*_SHOWN, "order_hour"), medians, ["product"])
         .withColumn("_usual_price", F.coalesce("median_price", "unit_price"))
         .withColumns(_bins())
+        .withColumn("_combination", F.xxhash64(*_bins()))
     )
-    surprises = checkpoint(_surprises(binned))
-    for trait in _GIVEN:
-        table = surprises.select("_cell", F.col("surprise").alias(f"{trait}_surprise"))
-        cell = F.xxhash64(_context(trait), f"_{trait}")
-        binned = lookup(binned.withColumn("_cell", cell), table, ["_cell"])
-
-    parts = {trait: F.col(f"{trait}_surprise") for trait in _GIVEN}
-    reasons = [F.struct(part.alias("bits"), F.lit(trait).alias("trait")) for trait, part in parts.items()]
-    scored = binned.select(
-        *_SHOWN,
-        sum(parts.values()).alias("anomaly_score"),
-        F.greatest(*reasons)["trait"].alias("main_reason"),
-    )
+    columns = (*_SHOWN, "anomaly_score", "main_reason")
+    scored = attach(binned, _score_combinations(binned), ["_combination"]).select(*columns)
     order = [F.desc("anomaly_score"), *map(F.asc_nulls_last, _SHOWN)]
-    return with_position(scored, order, "rank").select("rank", *scored.columns)
+    return with_position(scored, order, "rank").select("rank", *columns)

@@ -1,6 +1,5 @@
 """Segments of the catalogue by volume, price and discount."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 from orderloom.config import SEED
 from orderloom.functions.numbers import round_half_even, stable_mean, stable_sum
 from orderloom.operators.summaries import with_keys
-from orderloom.scaling.limits import task_rows
 from orderloom.scaling.parallel import run_together
 from orderloom.scaling.staging import checkpoint
 
 _PRICE_AXIS = 1
+_MIN_PARTITIONS = 8
+_PRODUCTS_PER_PARTITION = 200_000
 
 
 def product_segments(
@@ -43,7 +43,7 @@ def product_segments(
 
     # k-means draws its first centres per partition, so the layout is made to depend on the data alone.
     placed = checkpoint(
-        products.repartition(math.ceil(size / task_rows(spark)), "product")
+        products.repartition(_MIN_PARTITIONS + size // _PRODUCTS_PER_PARTITION, "product")
         .sortWithinPartitions("product")
         .withColumn("position", _position(products))
     ).frame.withColumn("features", array_to_vector(F.col("position")))

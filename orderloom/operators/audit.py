@@ -150,8 +150,8 @@ def order_id_conflicts(orders: DataFrame) -> DataFrame:
         candidates = lookup(candidates, repeated, ["order_id"], "semi")
 
     def varies(name: str) -> Column:
-        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return partly_null | (F.min(name) != F.max(name))
+        # Hashes have a fixed width, so the rows need no sorting, and they make null a value.
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
     differing = [F.when(varies(name), name) for name in ORDER_COLUMNS if name != "order_id"]
     excess_cents = F.sum(cents("revenue")) - F.max(cents("revenue"))

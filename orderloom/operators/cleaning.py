@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
@@ -95,7 +95,7 @@ class Cleaning:
             final_rows.alias("final_rows"),
         )
 
-    def _progress_counts(self) -> list:
+    def _progress_counts(self) -> list[Column]:
         kept = F.coalesce(F.col("qty") > 0, F.lit(False))
         conditions = {
             "rows removed for their quantity": ~kept,

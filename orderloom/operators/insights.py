@@ -79,7 +79,7 @@ def _measure(name: str) -> Column:
     return F.sum(F.when(F.col("is_fraud"), 1))
 
 
-def _totals_per_key(orders: DataFrame, facts: Sequence[Fact], within: Sequence[str] = ()):
+def _totals_per_key(orders: DataFrame, facts: Sequence[Fact], within: Sequence[str] = ()) -> DataFrame:
     """The totals behind the facts, from one scan. Each row fills the key in ``_grouped_by``."""
     keys = sorted({fact.key for fact in facts})
     measures = sorted({fact.measure for fact in facts})

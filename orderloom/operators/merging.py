@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.staging import checkpoint
-from orderloom.schema import ORDER_COLUMNS
+from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
+VERSION_SCHEMA = (
+    f"{RAW_ORDER_SCHEMA}, origin string, received_at timestamp_ntz, feed_id bigint, pending boolean"
+)
 _ARRIVAL = ("received_at", "feed_id")
 _ORDER_DETAILS = tuple(name for name in ORDER_COLUMNS if name != "order_id")
 
@@ -48,41 +51,40 @@ def latest_messages(messages: DataFrame, *aggregates: Column) -> DataFrame:
     return orders.select("*", "_latest.*").drop("_latest")
 
 
-def as_versions(rows: DataFrame) -> DataFrame:
-    """Stored rows or feed messages in the common layout that ``resolve_versions`` takes."""
-    if "feed_id" in rows.columns:
-        return rows.select(*ORDER_COLUMNS, F.lit("inserted").alias("origin"), *_ARRIVAL)
-    return rows.select(
+def settled_versions(stored: DataFrame) -> DataFrame:
+    """Stored orders in the layout of ``VERSION_SCHEMA``. They count as older than any message."""
+    return stored.select(
         *ORDER_COLUMNS,
         F.lit("kept").alias("origin"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("long").alias("feed_id"),
+        F.lit(False).alias("pending"),
+    )
+
+
+def pending_versions(feed: DataFrame) -> DataFrame:
+    """The latest message of each order id in the layout of ``VERSION_SCHEMA``."""
+    return latest_messages(feed).select(
+        *ORDER_COLUMNS, F.lit("inserted").alias("origin"), *_ARRIVAL, F.lit(True).alias("pending")
     )
 
 
 def resolve_versions(versions: DataFrame) -> DataFrame:
-    """Let the latest message of each order id replace every other row with that id.
+    """For each order id with a pending version, keep only its latest version; leave the rest alone.
 
-    A message that replaces a stored row gets the ``origin`` "updated". The result can be resolved
-    again with further messages, in any order. The stored rows are not shuffled as long as the
-    changed ids are few enough to broadcast.
+    An order that was stored before its first message gets the ``origin`` "updated". The result can
+    be resolved again with further messages, in any order. The untouched rows are not shuffled as
+    long as the pending ids are few enough to broadcast.
     """
-    stored = versions.where(F.isnull("feed_id"))
-    messages = versions.where(F.isnotnull("feed_id"))
-    replaced_earlier = F.bool_or(F.col("origin") == "updated").alias("_replaced_earlier")
-    latest = latest_messages(messages, replaced_earlier)
-
-    changed_ids = checkpoint(latest.select("order_id"))
-    replaced = lookup(stored, changed_ids, ["order_id"], "semi").select("order_id").distinct()
-    is_update = F.col("_replaced_earlier") | F.isnotnull("_replaced_now")
-    merged = (
-        latest.join(replaced.withColumn("_replaced_now", F.lit(True)), "order_id", "left")
-        .withColumn("origin", F.when(is_update, "updated").otherwise("inserted"))
-        .select(versions.columns)
-    )
-    return merged.unionByName(lookup(stored, changed_ids, ["order_id"], "anti"))
+    pending, settled = versions.where("pending"), versions.where("NOT pending")
+    pending_ids = checkpoint(pending.select("order_id").distinct())
+    contenders = pending.union(lookup(settled, pending_ids, ["order_id"], "semi"))
+    origin = F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated")
+    winners = latest_messages(contenders, origin.alias("origin")).withColumn("pending", F.lit(False))
+    return lookup(settled, pending_ids, ["order_id"], "anti").unionByName(winners)
 
 
 def upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The stored rows after the feed's corrections and new orders; see ``resolve_versions``."""
-    return resolve_versions(as_versions(stored.select(*ORDER_COLUMNS)).union(as_versions(feed)))
+    """The stored orders after the feed's corrections and new orders."""
+    versions = settled_versions(stored).union(pending_versions(feed))
+    return resolve_versions(versions).select(*ORDER_COLUMNS)

@@ -43,24 +43,25 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, path: str, max_batches: int = 8):
-        schema = f"{RAW_ORDER_SCHEMA}, origin string, received_at timestamp_ntz, feed_id bigint"
-        self.table = BatchTable(spark, f"{path}/orders", schema, merging.resolve_versions, max_batches)
+        self.table = BatchTable(
+            spark, f"{path}/orders", merging.VERSION_SCHEMA, merging.resolve_versions, max_batches
+        )
         self._quarantine = BatchTable(spark, f"{path}/quarantine", FEED_SCHEMA, DataFrame.distinct)
 
     def initialize(self, raw: DataFrame) -> None:
         """Start the table with the distinct rows of ``raw``, unless that has been done."""
         if not self.table.log.has(_HISTORY):
-            self.table.add(_HISTORY, merging.as_versions(_distinct_orders(raw)))
+            self.table.add(_HISTORY, merging.settled_versions(_distinct_orders(raw)))
 
     def merge(self, feed: DataFrame) -> None:
         """Merge messages in any order and any number of times; those without an id are set aside."""
         require_columns(feed, FEED_COLUMNS)
         self._quarantine.add("merge", feed.where(F.isnull("order_id")))
-        self.table.add("merge", merging.as_versions(merging.latest_messages(feed)))
+        self.table.add("merge", merging.pending_versions(feed))
 
     def read(self) -> DataFrame:
         """All rows, with their ``origin`` and the ``feed_id`` of the message that won, if any."""
-        return self.table.read().drop("received_at")
+        return self.table.read().drop("received_at", "pending")
 
     def quarantine(self) -> DataFrame:
         """The messages that named no order."""

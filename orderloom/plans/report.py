@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, SEED, CleaningRules
@@ -141,7 +141,7 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
 def headline(report: Report) -> DataFrame:
     """One row: a report's stated totals beside the numbers of records that it really holds."""
 
-    def records(section: str):
+    def records(section: str) -> Column:
         return report.section(section).agg(F.count("*")).scalar()
 
     return (

@@ -67,7 +67,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How merging the feed changes each product's revenue, fraud count and restock rank."""
     raw = raw_orders(spark, data_dir)
-    merged = merging.upsert(raw, order_feed(spark, data_dir)).select(*ORDER_COLUMNS)
+    merged = merging.upsert(raw, order_feed(spark, data_dir))
     before, after = run_together(
         spark,
         [

@@ -21,12 +21,8 @@ _ROW_IN_PARTITION = 2**33 - 1
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that counts the rows from 1 in the given order."""
     row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    sliced = stage(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: row_in_slice}),
-        "sorted",
-    )
+    in_order = _cut_into_slices(frame, order).sortWithinPartitions(*order)
+    sliced = stage(in_order.withColumn(name, row_in_slice), "sorted")
     return _shift_by_earlier_slices(sliced, sliced, {name: F.lit(1)})
 
 
@@ -34,9 +30,7 @@ def with_running_totals(
     frame: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null amount over the rows up to and with this one."""
-    sliced = stage(
-        frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "sliced"
-    )
+    sliced = stage(_cut_into_slices(frame, order), "sliced")
     so_far = (
         Window.partitionBy("_slice")
         .orderBy(*order)
@@ -46,6 +40,12 @@ def with_running_totals(
     return _shift_by_earlier_slices(within, sliced, amounts)
 
 
+def _cut_into_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Ties are broken by input partition, so that a long run of equal rows can be cut as well."""
+    ranges = frame.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return ranges.drop("_source").withColumn("_slice", F.spark_partition_id())
+
+
 def _shift_by_earlier_slices(
     within: DataFrame, sliced: DataFrame, amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -122,8 +122,11 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as last published."""
-        rows = self.log.read("rows", self.schema, self._live())
-        return self.fold(rows).select(rows.columns) if self.fold else rows
+        live = self._live()
+        rows = self.log.read("rows", self.schema, live)
+        if self.fold is None or all(commit.name == _SNAPSHOT for commit in live):
+            return rows
+        return self.fold(rows).select(rows.columns)
 
     def compact(self) -> None:
         """Save the whole table in one folder, which supersedes all earlier ones."""

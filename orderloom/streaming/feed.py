@@ -11,6 +11,8 @@ from orderloom.schema import FEED_SCHEMA
 from orderloom.sources import files
 from orderloom.sources.commits import BatchTable
 
+FILES_PER_BATCH = 1000
+
 # Repeats must be recognised however late they come, so no watermark may expire the state. RocksDB
 # keeps it on disk rather than on the heap, uploads only what each batch changed, and writes
 # faster when it need not count its rows.
@@ -23,11 +25,12 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, a folder or a single file, as a stream of messages."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files at ``path``, a folder or a single file, as a stream of messages.
+
+    A backlog is worked off ``files_per_batch`` files at a time.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,9 +15,11 @@ from tests.support import LARGE_DATA_SETTINGS, settings
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which zone-less timestamps must not notice."""
     session = local_session(
-        cores=4,
+        cores=8,
         settings={
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -63,8 +66,8 @@ def cleaning_runs() -> dict:
     return {}
 
 
-@pytest.fixture
-def shared_cleaning(spark, cleaning_runs, monkeypatch):
+@pytest.fixture(scope="module")
+def shared_cleaning(spark, cleaning_runs):
     """Let queries over the same files and under the same limits share one cleaning run."""
 
     def run_for(raw):
@@ -73,4 +76,5 @@ def shared_cleaning(spark, cleaning_runs, monkeypatch):
             cleaning_runs[key] = Cleaning(raw)
         return cleaning_runs[key]
 
-    monkeypatch.setattr("orderloom.queries.inputs.Cleaning", run_for)
+    with patch("orderloom.queries.inputs.Cleaning", run_for):
+        yield

@@ -73,6 +73,26 @@ def test_anomalies_are_rare_values_and_rare_combinations(spark, either_plan):
     assert by_key(ranked.where("rank <= 5"), "order_id", "main_reason") == {name: name for name in planted}
 
 
+def test_anomaly_scores_equal_counting_by_hand(spark, odd_shop):
+    orders = expected_table("cleaned_history", odd_shop).to_pandas()
+    relative = orders.unit_price / orders.median_price.fillna(orders.unit_price)
+    usable = (orders.unit_price > 0) & (relative > 0) & np.isfinite(relative)
+    bins = pd.DataFrame(
+        {
+            "qty": np.rint(2 * np.log2(orders.qty)),
+            "price": np.rint(2 * np.log2(relative.where(usable))),
+            "discount": np.rint(orders.discount / 5),
+            "hour": orders.order_hour,
+            "region": orders.region,
+            "share": 1 / len(orders),
+        }
+    )
+    factors = (["region", "hour"], ["discount", "qty"], ["price"])
+    bits = sum(-np.log2(bins.groupby(traits, dropna=False).share.transform("sum")) for traits in factors)
+    scores = values(learning.order_anomaly_scores(spark, odd_shop), "anomaly_score")
+    assert scores == pytest.approx(sorted(bits), abs=1e-5)
+
+
 def test_anomaly_scores_point_at_fraud_without_seeing_reviews(spark, shop):
     ranked = learning.order_anomaly_scores(spark, shop).toPandas().sort_values("rank")
     labelled = expected_table("labelled_orders", shop).to_pandas()
@@ -109,6 +129,14 @@ def test_the_price_model_ignores_held_out_prices_and_typing_errors(spark, either
     assert by_id(prices.price_model_fill(sales(spark, *wanted)), "predicted_price") == [None] * 3
 
 
+def test_odd_rows_get_a_positive_price_and_their_products_a_segment(spark, odd_shop):
+    predicted = np.array(values(learning.price_model_fill(spark, odd_shop), "predicted_price"))
+    assert len(predicted) > 100 and np.isfinite(np.log(predicted)).all()
+    assigned = by_key(learning.product_segments(spark, odd_shop), "product", "segment")
+    assert set(assigned) == set(expected_table("restock_scores", odd_shop)["product"].to_pylist())
+    assert set(assigned.values()) == {1, 2, 3, 4, 5}
+
+
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, shop):
     forecast = learning.demand_forecast(spark, shop).toPandas().set_index("product")
     orders = expected_table("dated_orders", shop).to_pandas()

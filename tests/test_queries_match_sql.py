@@ -1,37 +1,42 @@
 """Every query with a fixed result, against the same result stated in DuckDB's SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.queries.catalog import QUERIES
 from orderloom.queries.checking import SQL_FILES
-from tests.support import assert_same_table, expected_table
-
-pytestmark = pytest.mark.usefixtures("shared_cleaning")
+from tests.support import LARGE_DATA_SETTINGS, assert_same_table, expected_table, settings
 
 WITH_SQL = [name for name in QUERIES if name in SQL_FILES]
 WITHOUT_SQL = [name for name in QUERIES if name not in SQL_FILES]
+# The odd rows also take the plans that are meant for large data.
+SETTINGS = {"shop": {}, "odd_shop": LARGE_DATA_SETTINGS, "empty_shop": {}}
 
 
-def check(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected_table(name, data_dir))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_shop_tables(spark, shop, name):
-    check(spark, name, shop)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark, shared_cleaning):
+    """The finished comparisons of the selected queries on one data set, run a few at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames and test.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name):
+        assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected_table(name, data_dir))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_shop, large_data_plans, name):
-    check(spark, name, odd_shop)
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_shop, name):
-    check(spark, name, empty_shop)
+def test_the_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_open_ended_queries_accept_empty_tables(spark, empty_shop, name):
+def test_open_ended_queries_accept_empty_tables(spark, shared_cleaning, empty_shop, name):
     grand_totals = 1 if name == "approx_distinct_overview" else 0
     assert QUERIES[name](spark, empty_shop).toArrow().num_rows == grand_totals

@@ -26,9 +26,10 @@ def largest_cdf_gap(sample, population) -> float:
     return np.abs(shares[0] - shares[1]).max()
 
 
-def test_each_defect_changes_only_its_own_column_at_its_rate(spark, shop):
-    distinct = cleaning.drop_duplicate_rows(spark, shop)
-    damaged = records(defects.inject_defects(distinct.withColumn("was", F.struct(*ORDER_COLUMNS))))
+def test_each_defect_changes_only_its_own_column(spark, odd_shop):
+    remembered = inputs.raw_orders(spark, odd_shop).withColumn("was", F.struct(*ORDER_COLUMNS))
+    damaged = records(defects.inject_defects(remembered, dict.fromkeys(defects.DEFECT_RATES, 0.15)))
+    assert {row["defect"] for row in damaged} == {None, *defects.DEFECT_RATES}
     for row in damaged:
         was = row["was"]
         change = {
@@ -42,9 +43,12 @@ def test_each_defect_changes_only_its_own_column_at_its_rate(spark, shop):
         }[row["defect"]]
         assert {name: row[name] for name in ORDER_COLUMNS} == was | change
 
+
+def test_defects_come_at_their_rates(spark, shop):
     counts = Counter(values(cleaning.inject_defects(spark, shop), "defect"))
+    assert counts.total() == expected_table("drop_duplicate_rows", shop).num_rows
     for name, per_600 in zip(defects.DEFECT_RATES, [12, 10, 10, 10, 8, 5], strict=True):
-        assert_near_expectation(counts[name], len(damaged) * per_600 / 600)
+        assert_near_expectation(counts[name], counts.total() * per_600 / 600)
 
 
 def test_copies_are_exact_numbered_and_at_their_rate(spark, shop):
