@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.config import PAGE_SIZE
-from orderloom.operators.cleaning import Cleaning, DataQualityError
+from orderloom.operators.cleaning import DataQualityError
 from orderloom.operators.exports import orders_page
 from orderloom.plans import report
 from orderloom.plans.incremental_summary import IncrementalSummary
@@ -108,7 +108,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.job in _MESSAGE_STREAMS:
         job = _MESSAGE_STREAMS[options.job](spark, options.output)
     else:
-        history = Cleaning(read_orders(spark, options.history))
+        history = read_orders(spark, options.history)
         job = _HISTORY_STREAMS[options.job](spark, options.output, history)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(read_feed(spark, options.feed, options.files_per_batch), **trigger).awaitTermination()

@@ -23,13 +23,6 @@ def revenue_thresholds(
     return moments.withColumn("threshold", threshold)
 
 
-def overall_threshold(
-    orders: DataFrame, multiplier: float = DEFAULT_RULES.fraud_multiplier
-) -> Column:
-    """The threshold of all the orders as a constant; null if there are fewer than two."""
-    return F.lit(revenue_thresholds(orders, multiplier=multiplier).first().threshold).cast("double")
-
-
 def exceeds(threshold: Column) -> Column:
     """Whether revenue is strictly above the threshold; false if either is unknown."""
     return F.coalesce(F.col("revenue") > threshold, F.lit(False))

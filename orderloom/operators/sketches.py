@@ -10,7 +10,7 @@ from orderloom.scaling.joins import attach
 from orderloom.scaling.staging import checkpoint, keep_filters_above
 
 # A quantile's rank is off by at most 1 / accuracy of its group.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 500
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 

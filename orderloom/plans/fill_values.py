@@ -1,24 +1,43 @@
 """Saving the fill values of an order history, to fill the gaps of later orders."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.operators.fills import FillValues
+from orderloom.config import DEFAULT_RULES
+from orderloom.operators.fills import FillValues, describe_fills
 from orderloom.scaling.staging import checkpoint
 from orderloom.sources.commits import CommitLog
 
 
-def save_fill_values(fills: FillValues, path: str) -> None:
-    """Publish the product medians and the overall median price together, as the newest version."""
-    log = CommitLog(fills.overall.sparkSession, path)
+def save_fill_values(
+    fills: FillValues, path: str, fallback_discount: float = DEFAULT_RULES.fallback_discount
+) -> DataFrame:
+    """Publish each product's fill values with the overall median price; return the former as saved."""
+    products = describe_fills(fills, fallback_discount)
+    log = CommitLog(products.sparkSession, path)
     draft = log.draft("fills")
-    draft.write("products", fills.products.frame)
+    draft.write("products", products)
     draft.write("overall", fills.overall)
     log.publish(draft)
+    return log.read("products", products.schema, [draft])
+
+
+def has_fill_values(spark: SparkSession, path: str) -> bool:
+    """Whether fill values have been published at ``path``."""
+    return bool(CommitLog(spark, path).commits())
 
 
 def load_fill_values(spark: SparkSession, path: str) -> FillValues:
     """The newest saved fill values."""
     newest = CommitLog(spark, path).latest()
     overall = spark.read.parquet(newest.part("overall"))
-    products = checkpoint(spark.read.parquet(newest.part("products")))
-    return FillValues(products, overall, tuple(overall.drop("overall_price").columns))
+    medians = {
+        "median_price": F.when(F.col("known_prices") > 0, F.col("price_fill")),
+        "median_discount": F.when(F.col("known_discounts") > 0, F.col("discount_fill")),
+    }
+    products = spark.read.parquet(newest.part("products")).withColumns(medians)
+    return FillValues(
+        checkpoint(products.drop("price_fill", "price_source", "discount_fill")),
+        overall,
+        tuple(overall.drop("overall_price").columns),
+    )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import audit, defects, outliers, rows
 from orderloom.operators.cleaning import Cleaning
-from orderloom.operators.fills import describe_fills
 from orderloom.plans.fill_values import save_fill_values
 from orderloom.queries.inputs import history, raw_orders
 from orderloom.scaling.staging import scratch_path
@@ -93,9 +92,7 @@ def hour_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the price and discount that fill each product's gaps, for use on new orders."""
-    fills = history(spark, data_dir).fills
-    save_fill_values(fills, scratch_path(spark, "fill-values"))
-    return describe_fills(fills)
+    return save_fill_values(history(spark, data_dir).fills, scratch_path(spark, "fill-values"))
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.queries.inputs import history
+from orderloom.queries.inputs import raw_orders
 from orderloom.scaling.staging import scratch_path
 from orderloom.sources.tables import table_path
 from orderloom.streaming import messages, orders
@@ -15,25 +15,25 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders as they arrive, filling gaps with the medians of the history."""
-    job = orders.CleanOrderStream(spark, scratch_path(spark, "clean"), history(spark, data_dir))
+    job = orders.CleanOrderStream(spark, scratch_path(spark, "clean"), raw_orders(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving order above the history's fraud threshold."""
-    job = orders.FraudAlertStream(spark, scratch_path(spark, "alerts"), history(spark, data_dir))
+    job = orders.FraudAlertStream(spark, scratch_path(spark, "alerts"), raw_orders(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue, order and fraud totals per region and hour of ordering."""
-    job = orders.HourlyRevenueStream(spark, scratch_path(spark, "hourly"), history(spark, data_dir))
+    job = orders.HourlyRevenueStream(spark, scratch_path(spark, "hourly"), raw_orders(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_restock_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the restock ranking current, starting from the history."""
-    job = orders.RestockStream(spark, scratch_path(spark, "restock"), history(spark, data_dir))
+    job = orders.RestockStream(spark, scratch_path(spark, "restock"), raw_orders(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 

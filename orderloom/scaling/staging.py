@@ -49,11 +49,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if current is None or current.rpartition("/")[0] != files.qualified(spark, shared).rstrip("/"):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="orderloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()
 
 

@@ -1,10 +1,11 @@
 """The order feed as a stream, and the frame that all jobs over it share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import FEED_SCHEMA
@@ -37,6 +38,17 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
     return reader.parquet(path)
 
 
+def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row of ``columns``, in the micro-batch that brings it first. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a much-repeated message to one task. An aggregate
+    merges copies before the shuffle. ``current_timestamp`` is fixed for a micro-batch, also when it
+    is replayed, so a row is new exactly if its first and last sighting have the same time.
+    """
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*columns)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
@@ -58,7 +70,7 @@ class FeedJob(ABC):
     """
 
     identity: Sequence[str]
-    """The columns in which two messages must agree to count as one."""
+    """The columns that the job reads. Messages that agree in all of them count as one."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -75,8 +87,9 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` takes the arguments of Spark's ``trigger``."""
         writer = (
-            feed.dropDuplicates(list(self.identity))
-            .writeStream.foreachBatch(self._add_batch)
+            first_sightings(feed, self.identity)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._add_batch)
             .option("checkpointLocation", f"{self.output}/checkpoint")
         )
         with _state_on_disk(self.spark):
@@ -87,6 +100,11 @@ class FeedJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.result()
 
+    def _table(
+        self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output}/{name}", schema, fold)
+
     def _add_batch(self, messages: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         messages.persist()

@@ -9,7 +9,7 @@ from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.functions.dates import hour_start
 from orderloom.operators import rows
 from orderloom.operators.merging import latest_messages
-from orderloom.schema import RAW_ORDER_SCHEMA
+from orderloom.schema import FEED_COLUMNS, RAW_ORDER_SCHEMA
 from orderloom.sources.commits import BatchTable
 from orderloom.streaming.feed import FeedJob
 
@@ -17,13 +17,12 @@ from orderloom.streaming.feed import FeedJob
 class LatestOrderStream(FeedJob):
     """Keeps the current version of each order while corrections arrive in any order."""
 
-    identity = ("feed_id",)
+    identity = FEED_COLUMNS
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.orders = BatchTable(
-            spark,
-            f"{output}/current_orders",
+        self.orders = self._table(
+            "current_orders",
             f"{RAW_ORDER_SCHEMA}, feed_id bigint, received_at timestamp_ntz, "
             "first_received_at timestamp_ntz, messages bigint",
             self._keep_latest,
@@ -50,7 +49,7 @@ class LatestOrderStream(FeedJob):
 class QualityMonitorStream(FeedJob):
     """Counts defective and late messages per hour of arrival."""
 
-    identity = ("feed_id",)
+    identity = FEED_COLUMNS
     _COUNTS = (
         "messages",
         "bad_qty",
@@ -72,7 +71,7 @@ class QualityMonitorStream(FeedJob):
         self._late_after = late_after
         self._rules = rules
         schema = ", ".join(["hour_start timestamp_ntz", *[f"{name} bigint" for name in self._COUNTS]])
-        self.counts = BatchTable(spark, f"{output}/hourly_counts", schema, self._add_up)
+        self.counts = self._table("hourly_counts", schema, self._add_up)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS]

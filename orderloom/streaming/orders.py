@@ -5,30 +5,65 @@ moves with the stream, so results do not depend on arrival order or on where bat
 Messages that are equal in the eight order columns count once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.functions.dates import hour_start
 from orderloom.functions.numbers import total_money
 from orderloom.operators import inventory, rows
 from orderloom.operators.cleaning import Cleaning
 from orderloom.operators.fills import fill_gaps
-from orderloom.operators.outliers import exceeds, overall_threshold
+from orderloom.operators.outliers import exceeds, revenue_thresholds
 from orderloom.operators.summaries import with_keys
-from orderloom.schema import FEED_SCHEMA, ORDER_COLUMNS, TYPED_ORDER_SCHEMA
+from orderloom.plans.fill_values import has_fill_values, load_fill_values, save_fill_values
+from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA, TYPED_ORDER_SCHEMA
 from orderloom.sources.commits import BatchTable
 from orderloom.streaming.feed import FeedJob
 
+_HISTORY = "history"
+
 
 class CleaningJob(FeedJob):
-    """A feed job that works on cleaned orders."""
+    """A feed job that works on cleaned orders.
+
+    What it learns from the raw ``history`` is saved with its output when it is first set up. A
+    restart uses that, so it does not read the history again and is not swayed if that has grown.
+    """
 
     identity = ORDER_COLUMNS
 
-    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
+    def __init__(
+        self, spark: SparkSession, output: str, history: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    ):
         super().__init__(spark, output)
-        self._fills = history.fills
-        self._rules = history.rules
+        self._raw_history = history
+        self._rules = rules
+        fills_path = f"{output}/fill_values"
+        if has_fill_values(spark, fills_path):
+            self._fills = load_fill_values(spark, fills_path)
+        else:
+            self._fills = self._history.fills
+            save_fill_values(self._fills, fills_path, rules.fallback_discount)
+        self._set_up()
+
+    @abstractmethod
+    def _set_up(self) -> None:
+        """Open the job's tables and learn whatever else it needs from the history."""
+
+    @cached_property
+    def _history(self) -> Cleaning:
+        return Cleaning(self._raw_history, rules=self._rules)
+
+    def _saved_threshold(self) -> Column:
+        saved = self._table("threshold", "threshold double")
+        if not saved.log.has(_HISTORY):
+            multiplier = self._rules.fraud_multiplier
+            saved.add(_HISTORY, revenue_thresholds(self._history.priced, multiplier=multiplier))
+        return F.lit(saved.read().first().threshold).cast("double")
 
     def clean(self, messages: DataFrame) -> DataFrame:
         """The messages with a positive quantity as standardized, filled and priced orders."""
@@ -40,10 +75,9 @@ class CleaningJob(FeedJob):
 class CleanOrderStream(CleaningJob):
     """Appends clean orders to a table, and messages with a bad quantity to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
-        super().__init__(spark, output, history)
-        self.orders = BatchTable(spark, f"{output}/orders", f"{TYPED_ORDER_SCHEMA}, revenue double")
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", FEED_SCHEMA)
+    def _set_up(self) -> None:
+        self.orders = self._table("orders", f"{TYPED_ORDER_SCHEMA}, revenue double")
+        self.quarantine = self._table("quarantine", RAW_ORDER_SCHEMA)
 
     def route(self, messages: DataFrame) -> dict[BatchTable, DataFrame]:
         dropped = messages.where(~rows.has_positive_qty(messages))
@@ -56,12 +90,10 @@ class CleanOrderStream(CleaningJob):
 class FraudAlertStream(CleaningJob):
     """Appends an alert for each order whose revenue is above the history's threshold."""
 
-    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
-        super().__init__(spark, output, history)
-        self._threshold = overall_threshold(history.priced, history.rules.fraud_multiplier)
-        self.alerts = BatchTable(
-            spark,
-            f"{output}/alerts",
+    def _set_up(self) -> None:
+        self._threshold = self._saved_threshold()
+        self.alerts = self._table(
+            "alerts",
             "order_id string, product string, region string, revenue double, "
             "order_date timestamp_ntz, threshold double",
         )
@@ -77,12 +109,10 @@ class FraudAlertStream(CleaningJob):
 class HourlyRevenueStream(CleaningJob):
     """Keeps totals per region and hour of ordering. A late order revises its hour, however old."""
 
-    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
-        super().__init__(spark, output, history)
-        self._threshold = overall_threshold(history.priced, history.rules.fraud_multiplier)
-        self.totals = BatchTable(
-            spark,
-            f"{output}/hourly_totals",
+    def _set_up(self) -> None:
+        self._threshold = self._saved_threshold()
+        self.totals = self._table(
+            "hourly_totals",
             "region string, hour_start timestamp_ntz, order_count bigint, revenue double, "
             "fraud_count bigint",
             self._add_up,
@@ -113,16 +143,14 @@ class HourlyRevenueStream(CleaningJob):
 class RestockStream(CleaningJob):
     """Keeps the per-product totals, begun with the history's, that the restock ranking needs."""
 
-    def __init__(self, spark: SparkSession, output: str, history: Cleaning):
-        super().__init__(spark, output, history)
-        self.totals = BatchTable(
-            spark,
-            f"{output}/product_totals",
+    def _set_up(self) -> None:
+        self.totals = self._table(
+            "product_totals",
             "product string, order_rows bigint, total_qty double, total_price double",
             inventory.merge_stock_totals,
         )
-        if not self.totals.log.has("history"):
-            self.totals.add("history", inventory.stock_totals(history.priced))
+        if not self.totals.log.has(_HISTORY):
+            self.totals.add(_HISTORY, inventory.stock_totals(self._history.priced))
 
     def route(self, messages: DataFrame) -> dict[BatchTable, DataFrame]:
         return {self.totals: inventory.stock_totals(self.clean(messages))}

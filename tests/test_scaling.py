@@ -145,10 +145,13 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert found == {node: min(part) for part in parts for node in part if node != min(part)}
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    staged = staging.stage(spark.range(3))
-    folder = staging.checkpoint_folder(spark).removeprefix("file:")
-    assert all(folder in name for name in staged.inputFiles())
+def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, allowed), settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/"}):
+        staging.stage(spark.range(3))
+        staging.checkpoint(spark.range(3))
+    (application,) = tmp_path.iterdir()
+    assert sorted(path.name.split("-")[0] for path in application.iterdir()) == ["rdd", "stage"]
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])

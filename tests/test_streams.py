@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom.queries.inputs import history
+from orderloom.queries.inputs import raw_orders
 from orderloom.streaming import messages, orders
 from orderloom.streaming.feed import read_feed
 from tests.support import assert_same_table, expected_table, run_sql, stopped_before_publishing
@@ -22,7 +22,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def odd_history(spark, odd_shop):
-    return history(spark, odd_shop)
+    return raw_orders(spark, odd_shop)
 
 
 @pytest.fixture
@@ -43,13 +43,14 @@ def deliver(spark, odd_shop, tmp_path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_resumes_without_loss_or_repeat(spark, odd_shop, odd_history, deliver, tmp_path, name):
-    def restarted():
-        extra = [odd_history] if issubclass(JOBS[name], orders.CleaningJob) else []
+    def started(history):
+        extra = [history] if issubclass(JOBS[name], orders.CleaningJob) else []
         return JOBS[name](spark, str(tmp_path / "job"), *extra)
 
     with stopped_before_publishing(name="batch-1"):
-        restarted().catch_up(deliver(0, 1))
-    result = restarted().catch_up(deliver(2))
+        started(odd_history).catch_up(deliver(0, 1))
+    changed_history = odd_history.where("region = 'East'")
+    result = started(changed_history).catch_up(deliver(2))
     assert_same_table(result.toArrow(), expected_table(name, odd_shop))
 
 
@@ -70,3 +71,10 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, t
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_copies_of_a_message_are_merged_before_the_shuffle(spark, deliver, tmp_path, capsys):
+    query = messages.LatestOrderStream(spark, str(tmp_path / "job")).start(deliver(0), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
