@@ -4,7 +4,8 @@ WITH judged AS (
         revenue,
         is_fraud,
         count(*) OVER earlier_days AS history_rows,
-        avg(revenue) OVER earlier_days + 3 * stddev_samp(revenue) OVER earlier_days AS threshold
+        avg(round(revenue * 100)) OVER earlier_days / 100
+            + 3 * stddev_samp(revenue) OVER earlier_days AS threshold
     FROM {{clean_orders}}
     WHERE order_date IS NOT NULL
     WINDOW earlier_days AS (

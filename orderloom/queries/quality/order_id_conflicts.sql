@@ -12,7 +12,7 @@ SELECT
         CASE WHEN count(DISTINCT [order_date]) > 1 THEN 'order_date' END
     ) AS differing,
     {{money_sum revenue}} AS total_revenue,
-    (sum(round(revenue * 100)) - round(max(revenue) * 100)) / 100 AS excess_revenue
+    coalesce(sum(round(revenue * 100)) - round(max(revenue) * 100), 0) / 100 AS excess_revenue
 FROM {{clean_orders}}
 WHERE order_id IS NOT NULL
 GROUP BY order_id

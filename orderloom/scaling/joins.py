@@ -13,6 +13,7 @@ from orderloom.scaling.staging import SizedTable, checkpoint
 from orderloom.schema import all_columns
 
 _PARTS_PER_TASK = 8
+_HASH_TABLE_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,10 +24,12 @@ def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "
     """
     if table.broadcastable:
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    return salted_join(rows, table.frame, keys, how)
+    # Hashing a task's share of the table saves sorting the rows, but only sorting can spill.
+    fits_in_tasks = table.size <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession)
+    return _salted_join(rows, table.frame, keys, how, "shuffle_hash" if fits_in_tasks else "merge")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, method: str) -> DataFrame:
     """A shuffle join in which a hot key's rows are split and its table row is copied to each part.
 
     The salt is a hash of the row's content and input partition. So copies of one row are spread too,
@@ -34,7 +37,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     listed = _hot_keys(rows, keys)
     if not listed.num_rows:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint(method), list(keys), how)
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -52,8 +55,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     copied = with_salts(table.withColumns(same_types)).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    helpers = ("_key_hash", "_salts")
-    return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+    split, copied = (side.drop("_key_hash", "_salts") for side in (split, copied))
+    return split.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
 def frequent_values(rows: DataFrame, value: Column, more_than: int) -> DataFrame:

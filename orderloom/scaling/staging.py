@@ -85,7 +85,10 @@ def checkpoint(frame: DataFrame, **measures: Column) -> SizedTable:
     """
     checkpoint_folder(frame.sparkSession)
     observation = Observation()
-    saved = frame.observe(
+    # Renaming gives the columns new identities. Spark can fail to tell a checkpoint's columns from
+    # those of its source when the two are joined.
+    renamed = frame.toDF(*frame.columns)
+    saved = renamed.observe(
         observation,
         F.count("*").alias("rows"),
         F.sum(_row_bytes(frame)).alias("size"),

@@ -145,6 +145,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert found == {node: min(part) for part in parts for node in part if node != min(part)}
 
 
+def test_a_checkpoint_can_be_joined_to_its_source_without_adaptive_execution(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = connected_components(table(spark, "a long, b long", [(1, 2), (2, 3), (3, 4)]))
+        assert values(found) == [(2, 1), (3, 1), (4, 1)]
+
+
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, allowed), settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/"}):
