@@ -50,7 +50,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _section(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read one section of a published report."""
-    return Report(spark, options.report).section(options.name)
+    section = Report(spark, options.report).section(options.name)
+    return section.orderBy(section.columns)
 
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -68,7 +68,6 @@ def inject_duplicates(orders: DataFrame, rate: float = COPY_RATE, seed: int = SE
     if not 0 <= rate <= 1:
         raise ValueError(f"rate must lie between 0 and 1, got {rate}")
     chances = (math.exp(-rate) * rate**copies / math.factorial(copies) for copies in range(20))
-    limits = F.lit(list(accumulate(chances)))
-    copies = F.size(F.filter(limits, lambda limit: limit <= F.col("_draw")))
+    copies = sum((F.col("_draw") >= limit).cast("int") for limit in accumulate(chances))
     numbered = F.explode(F.sequence(F.lit(0), copies))
     return _draw(orders, seed, "copies").withColumn("copy_no", numbered).drop("_draw")

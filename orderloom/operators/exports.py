@@ -43,17 +43,27 @@ def _page_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in EXPORT_COLUMNS]
 
 
+def _require_not_negative(limit: int, offset: int) -> None:
+    if limit < 0 or offset < 0:
+        raise ValueError(f"limit and offset must not be negative, got {limit} and {offset}")
+
+
 def orders_page(exported: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """One page of exported orders, with each row's ``position`` and the ``total`` of all rows.
 
     Rows are ordered by all their columns, so consecutive pages neither overlap nor skip any.
     """
-    if limit < 0 or offset < 0:
-        raise ValueError(f"limit and offset must not be negative, got {limit} and {offset}")
+    _require_not_negative(limit, offset)
     leading = first_rows(exported, _page_order(), offset + limit, "position")
-    return leading.where(F.col("position") > offset).select(
+    return cut_page(leading, exported, limit, offset)
+
+
+def cut_page(numbered: DataFrame, all_orders: DataFrame, limit: int, offset: int) -> DataFrame:
+    """A page out of orders that have their ``position`` among ``all_orders`` already."""
+    _require_not_negative(limit, offset)
+    return numbered.where(F.col("position").between(offset + 1, offset + limit)).select(
         "position",
-        exported.agg(F.count("*")).scalar().alias("total"),
+        all_orders.agg(F.count("*")).scalar().alias("total"),
         F.lit(offset).cast("long").alias("page_offset"),
         F.lit(limit).cast("int").alias("page_limit"),
         *EXPORT_COLUMNS,

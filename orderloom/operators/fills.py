@@ -6,7 +6,7 @@ A missing discount takes its product's median, or else a fixed fallback.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -100,6 +100,25 @@ def fill_gaps(
     return joined.withColumns(filled).drop("_price", "_discount", "_overall")
 
 
+def _has_gap() -> Column:
+    return F.isnull("unit_price") | F.isnull("discount")
+
+
+def fill_batch(
+    kept: DataFrame, fills: FillValues, fallback_discount: float = DEFAULT_RULES.fallback_discount
+) -> DataFrame:
+    """``fill_gaps`` for a few orders against the medians of many.
+
+    A catalogue that is too large to broadcast is first sifted, where it lies, for the products that
+    the batch needs.
+    """
+    if not fills.products.broadcastable:
+        keys = [*fills.by, "product"]
+        needed = checkpoint(kept.where(_has_gap()).select(*keys).distinct())
+        fills = replace(fills, products=checkpoint(lookup(fills.products.frame, needed, keys, "semi")))
+    return fill_gaps(kept, fills, fallback_discount)
+
+
 def fill_table(
     kept: DataFrame, fills: FillValues, fallback_discount: float = DEFAULT_RULES.fallback_discount
 ) -> DataFrame:
@@ -110,10 +129,9 @@ def fill_table(
     """
     if fills.products.broadcastable:
         return fill_gaps(kept, fills, fallback_discount)
-    has_gap = F.isnull("unit_price") | F.isnull("discount")
-    repaired = stage(fill_gaps(kept.where(has_gap), fills, fallback_discount), "filled")
+    repaired = stage(fill_gaps(kept.where(_has_gap()), fills, fallback_discount), "filled")
     no_source = dict.fromkeys(SOURCE_COLUMNS, F.lit(None).cast("string"))
-    return repaired.unionByName(kept.where(~has_gap).withColumns(no_source))
+    return repaired.unionByName(kept.where(~_has_gap()).withColumns(no_source))
 
 
 def describe_fills(

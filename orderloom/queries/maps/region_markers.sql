@@ -9,5 +9,5 @@ SELECT
         region, {{nearest_even total_revenue}}::BIGINT, coalesce(top_product, ''), fraud_count
     ) AS label
 FROM {{region_profile}}
-JOIN {{region_tiers}} USING (region, total_revenue)
+JOIN (SELECT region, color FROM {{region_tiers}}) USING (region)
 LEFT JOIN region_coords USING (region)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.config import PAGE_SIZE
 from orderloom.operators import exports, summaries, trends
+from orderloom.plans.pages import save_pages
 from orderloom.queries.inputs import history
 from orderloom.scaling.staging import scratch_path
-from orderloom.sources.outputs import save_summary_csv, save_table
+from orderloom.sources.outputs import save_summary_csv
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +80,4 @@ def orders_page(
 
 def orders_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all exported orders with page numbers, so that any page can be read directly."""
-    pages = exports.number_pages(orders_export(spark, data_dir))
-    return exports.page_index(save_table(pages, scratch_path(spark, "pages"), "order_pages"))
+    return save_pages(orders_export(spark, data_dir), scratch_path(spark, "pages"))

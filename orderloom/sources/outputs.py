@@ -44,8 +44,8 @@ def save_summary_csv(summary: DataFrame, output: str) -> DataFrame:
         else F.col(name)
         for name, kind in _SUMMARY_TYPES.items()
     ]
-    writer = summary.select(*columns).write.mode("overwrite").options(**_CSV_DIALECT)
-    writer.csv(f"{output}/{SUMMARY_CSV}")
+    writer = summary.select(*columns).sortWithinPartitions("product").write.options(**_CSV_DIALECT)
+    writer.mode("overwrite").csv(f"{output}/{SUMMARY_CSV}")
     return read_summary_csv(summary.sparkSession, output)
 
 

@@ -16,7 +16,7 @@ from orderloom.functions.dates import hour_start
 from orderloom.functions.numbers import total_money
 from orderloom.operators import inventory, rows
 from orderloom.operators.cleaning import Cleaning
-from orderloom.operators.fills import fill_gaps
+from orderloom.operators.fills import fill_batch
 from orderloom.operators.outliers import exceeds, revenue_thresholds
 from orderloom.operators.summaries import with_keys
 from orderloom.plans.fill_values import has_fill_values, load_fill_values, save_fill_values
@@ -68,7 +68,7 @@ class CleaningJob(FeedJob):
     def clean(self, messages: DataFrame) -> DataFrame:
         """The messages with a positive quantity as standardized, filled and priced orders."""
         kept = rows.standardize_valid(messages, self._rules)
-        filled = fill_gaps(kept, self._fills, self._rules.fallback_discount)
+        filled = fill_batch(kept, self._fills, self._rules.fallback_discount)
         return rows.with_revenue(filled).select(*ORDER_COLUMNS, "revenue")
 
 

@@ -158,5 +158,5 @@ def test_the_csv_is_replaced_and_other_programs_can_read_it(spark, tmp_path):
     with part.open(encoding="utf-8", newline="") as text:
         header, *rows = csv.reader(text)
     assert header == summary_of(spark, []).columns
-    assert rows == [[name, "19542664.02", "1000000000000000.00", "0.01", "0", "1"] for name in names]
+    assert rows == [[name, "19542664.02", "1000000000000000.00", "0.01", "0", "1"] for name in sorted(names)]
     assert (tmp_path / "notes.txt").exists()

@@ -1,4 +1,4 @@
-"""Column expressions against Python's and NumPy's own behaviour."""
+"""Column expressions against Python's and NumPy's own behaviour, on text made up for the tests."""
 
 import math
 import random

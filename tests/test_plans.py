@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import charts, exports, insights, inventory, sampling, summaries
 from orderloom.operators.merging import upsert
+from orderloom.plans.pages import read_page, save_pages
 from orderloom.queries import inputs, learning
 from orderloom.queries.catalog import QUERIES
 from orderloom.sources.monthly_orders import MonthlyOrders
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, values
 
 pytestmark = pytest.mark.usefixtures("shared_cleaning")
 
@@ -55,6 +56,14 @@ def test_a_shallow_page_needs_no_sort_of_all_orders(orders):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_deep_page_is_read_from_the_saved_pages_by_position(spark, orders, tmp_path):
+    exported = exports.orders_export(orders)
+    save_pages(exported, str(tmp_path))
+    page = read_page(spark, str(tmp_path), limit=20, offset=400)
+    assert "GreaterThanOrEqual(position,401), LessThanOrEqual(position,420)" in physical_plan(page)
+    assert values(page) == values(exports.orders_page(exported, 20, 400)) != []
+
+
 @pytest.mark.parametrize("operator", [inventory.inventory_priority, exports.number_pages])
 def test_whole_rankings_use_no_single_partition(orders, operator):
     assert "SinglePartition" not in physical_plan(operator(orders))
