@@ -11,9 +11,19 @@ from orderloom.operators.cleaning import Cleaning, DataQualityError
 from orderloom.operators.outliers import flag_fraud
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.joins import lookup
-from orderloom.scaling.staging import checkpoint
+from orderloom.scaling.staging import checkpoint, keep_filters_above
 from orderloom.schema import ORDER_COLUMNS, all_columns, require_columns
 
+_AUDITED_COUNTS = (
+    "raw_rows",
+    "duplicates_removed",
+    "qty_rows_removed",
+    "unknown_regions",
+    "missing_prices",
+    "impossible_discounts",
+    "final_rows",
+)
+
 
 def _remember_raw(raw: DataFrame, *names: str) -> DataFrame:
     """Copy columns to ``raw_<name>``, which cleaning passes through untouched."""
@@ -28,17 +38,16 @@ def _as_rows(frame: DataFrame, label: str, value: str, measures: dict[str, Colum
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """The distinct raw rows of which cleaning drops a copy, with the reason and the counts."""
-    counted = rows.count_copies(require_columns(raw))
-    sign = F.coalesce(F.signum(rows.number(raw, "qty")), F.lit(float("nan")))
+    counted = rows.count_copies(require_columns(raw)).withColumn("_qty", rows.number(raw, "qty"))
     reason = (
         F.when(F.isnull("qty"), "qty_missing")
-        .when(F.isnan("_sign"), "qty_unreadable")
-        .when(F.col("_sign") <= 0, "qty_not_positive")
+        .when(F.isnull("_qty"), "qty_unreadable")
+        .when(F.col("_qty") <= 0, "qty_not_positive")
         .otherwise("duplicate")
     )
-    dropped = F.col("copies") - (F.col("_sign") == 1).cast("long")
+    dropped = F.col("copies") - F.when(F.col("_qty") > 0, 1).otherwise(0)
     return (
-        counted.withColumn("_sign", sign)
+        keep_filters_above(counted)
         .select(*all_columns(raw), reason.alias("reason"), "copies", dropped.alias("dropped"))
         .where(F.col("dropped") > 0)
     )
@@ -85,23 +94,14 @@ def repaired_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Ten ``metric, value`` rows that count what each stage removed or repaired."""
-    run = Cleaning(_remember_raw(raw, "product", "region", "discount"), rules=rules)
-    stages = run.row_counts()
-    impossible = rows.number(run.kept, "raw_discount") > rules.max_discount
-    repairs = {
-        "unknown_regions": F.count_if(F.col("raw_region") == rules.unknown_region),
-        "missing_prices": F.count_if(F.isnull("unit_price")),
-        "impossible_discounts": F.count_if(F.isnull("discount") & impossible),
-    }
+    run = Cleaning(_remember_raw(raw, "product"), rules=rules)
+    counts = {name: F.lit(run.counts[name]).cast("long") for name in _AUDITED_COUNTS}
+    counts["fraud_rows"] = F.count_if("is_fraud")
     # Wrapped in a struct, a null name counts as one more value.
     names = {"products_before": F.count("*"), "products_after": F.count_distinct(F.struct("product"))}
     spellings = run.kept.select("raw_product", "product").distinct()
-    return (
-        stages.unpivot([], stages.columns, "metric", "value")
-        .union(_as_rows(spellings, "metric", "value", names))
-        .union(_as_rows(run.kept, "metric", "value", repairs))
-        .union(_as_rows(run.orders, "metric", "value", {"fraud_rows": F.count_if("is_fraud")}))
-    )
+    per_stage = _as_rows(run.orders, "metric", "value", counts)
+    return per_stage.union(_as_rows(spellings, "metric", "value", names))
 
 
 def quality_checks(run: Cleaning, min_removed: int = 0) -> DataFrame:
@@ -117,17 +117,11 @@ def quality_checks(run: Cleaning, min_removed: int = 0) -> DataFrame:
         "discount_at_most_100": F.col("discount") > 100,
         "region_known": F.col("region") == run.rules.unknown_region,
     }
-    removed = {"min_duplicates": "duplicates_removed", "min_bad_qty": "qty_rows_removed"}
-    counts = {rule: F.count_if(offends) for rule, offends in offenders.items()}
-    shortfalls = {
-        rule: F.greatest(min_removed - F.zeroifnull(F.sum(count)), F.lit(0))
-        for rule, count in removed.items()
-    }
-    return (
-        _as_rows(run.priced, "rule", "violations", counts)
-        .union(_as_rows(run.row_counts(), "rule", "violations", shortfalls))
-        .withColumn("passed", F.col("violations") == 0)
-    )
+    violations = {rule: F.count_if(offends) for rule, offends in offenders.items()}
+    for rule, removed in {"min_duplicates": "duplicates_removed", "min_bad_qty": "qty_rows_removed"}.items():
+        violations[rule] = F.lit(max(min_removed - run.counts[removed], 0)).cast("long")
+    checks = _as_rows(run.priced, "rule", "violations", violations)
+    return checks.withColumn("passed", F.col("violations") == 0)
 
 
 def enforce(checks: DataFrame) -> None:

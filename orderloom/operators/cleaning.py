@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
@@ -22,6 +22,19 @@ log = logging.getLogger(__name__)
 
 DERIVED_COLUMNS = ("revenue", "is_fraud", "order_month", "order_hour")
 
+# Aggregates over the distinct rows. Those after ``final_rows`` count only rows that are kept.
+STAGE_COUNTS = {
+    "raw_rows": "coalesce(sum(_copies), 0)",
+    "duplicates_removed": "coalesce(sum(_copies - 1), 0)",
+    "qty_rows_removed": "count_if(qty IS NULL OR qty <= 0)",
+    "final_rows": "count_if(qty > 0)",
+    "unknown_regions": "count_if(qty > 0 AND _unknown_region)",
+    "missing_prices": "count_if(qty > 0 AND unit_price IS NULL)",
+    "prices_not_positive": "count_if(qty > 0 AND unit_price <= 0)",
+    "impossible_discounts": "count_if(qty > 0 AND _impossible_discount)",
+    "discounts_filled": "count_if(qty > 0 AND discount IS NULL)",
+}
+
 
 class DataQualityError(ValueError):
     """Strict mode found orders that break a quality rule."""
@@ -48,23 +61,28 @@ class Cleaning:
         self.rules = rules
         self._extra_columns = all_columns(raw.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS))
 
-        observation = Observation()
         parsed = rows.parse_numbers(rows.count_copies(raw, "_copies"), rules=rules)
-        observed = parsed.observe(observation, *self._progress_counts())
-        standardized = rows.standardize(observed, rules, rows.common_spellings(raw))
+        marks = {
+            "_unknown_region": F.col("region") == rules.unknown_region,
+            "_impossible_discount": F.col("discount") > rules.max_discount,
+        }
+        standardized = rows.standardize(parsed.withColumns(marks), rules, rows.common_spellings(raw))
         self._distinct = stage(standardized, "distinct-orders")
-        self._progress = observation.get
+
+        self.counts: dict[str, int] = self.stage_counts().first().asDict()
+        """What each stage removed or found, over the whole input; see ``STAGE_COUNTS``."""
         self._report(strict)
 
     @cached_property
     def kept(self) -> DataFrame:
         """The distinct rows with a positive quantity, standardized but not yet filled."""
-        return self._distinct.where(F.col("qty") > 0).drop("_copies")
+        only_counted = ("_copies", "_unknown_region", "_impossible_discount")
+        return self._distinct.where(F.col("qty") > 0).drop(*only_counted)
 
     @cached_property
     def fills(self) -> FillValues:
         """The medians that fill the gaps."""
-        return learn_fills(self.kept, self.by, self._progress["rows kept"])
+        return learn_fills(self.kept, self.by, self.counts["final_rows"])
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -84,40 +102,19 @@ class Cleaning:
         filled = fill_table(self.kept, self.fills, self.rules.fallback_discount)
         return rows.with_calendar_parts(rows.with_revenue(filled))
 
-    def row_counts(self) -> DataFrame:
-        """Per group: ``raw_rows``, ``duplicates_removed``, ``qty_rows_removed``, ``final_rows``."""
-        raw_rows = F.zeroifnull(F.sum("_copies"))
-        final_rows = F.count_if(F.col("qty") > 0)
-        return self._distinct.groupBy(*self.by).agg(
-            raw_rows.alias("raw_rows"),
-            (raw_rows - F.count("*")).alias("duplicates_removed"),
-            (F.count("*") - final_rows).alias("qty_rows_removed"),
-            final_rows.alias("final_rows"),
+    def stage_counts(self, *keys: str) -> DataFrame:
+        """``STAGE_COUNTS`` for each group of the input."""
+        return self._distinct.groupBy(*keys).agg(
+            *[F.expr(count).alias(name) for name, count in STAGE_COUNTS.items()]
         )
 
-    def _progress_counts(self) -> list[Column]:
-        kept = F.coalesce(F.col("qty") > 0, F.lit(False))
-        conditions = {
-            "rows removed for their quantity": ~kept,
-            "rows kept": kept,
-            "unknown regions recoded": kept & (F.col("region") == self.rules.unknown_region),
-            "missing prices": kept & F.isnull("unit_price"),
-            "missing discounts": kept & F.isnull("discount"),
-            "impossible discounts": kept & (F.col("discount") > self.rules.max_discount),
-            "prices not positive": kept & (F.col("unit_price") <= 0),
-        }
-        return [
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates removed"),
-            *[F.count(F.when(holds, 1)).alias(name) for name, holds in conditions.items()],
-        ]
-
     def _report(self, strict: bool) -> None:
-        counts = self._progress
+        counts = self.counts
         for name, count in counts.items():
             log.info("%s: %d", name, count)
-        if counts["prices not positive"]:
-            problem = f"price_positive: {counts['prices not positive']} given prices are 0 or less"
-        elif counts["rows kept"] and counts["missing prices"] == counts["rows kept"]:
+        if counts["prices_not_positive"]:
+            problem = f"price_positive: {counts['prices_not_positive']} given prices are 0 or less"
+        elif counts["missing_prices"] == counts["final_rows"] > 0:
             problem = "price_present: no order has a readable price"
         else:
             return

@@ -23,7 +23,7 @@ def clean_each_file(
     run = Cleaning(require_columns(loaded, columns).select(*columns), by=["file_name"], rules=rules)
     save_table(product_summary(run.orders, run.by), output, "file_product_summaries")
 
-    sizes = run.row_counts().select(
+    sizes = run.stage_counts("file_name").select(
         "file_name", F.col("raw_rows").alias("loaded_rows"), F.col("final_rows").alias("clean_rows")
     )
     totals = run.orders.groupBy("file_name").agg(

@@ -144,12 +144,12 @@ def test_each_stage_is_logged(spark, caplog):
     with caplog.at_level(logging.INFO, "orderloom"):
         Cleaning(raw)
     assert {
-        "duplicates removed: 1",
-        "rows removed for their quantity: 1",
-        "rows kept: 3",
-        "missing prices: 1",
-        "impossible discounts: 1",
-        "prices not positive: 1",
+        "duplicates_removed: 1",
+        "qty_rows_removed: 1",
+        "final_rows: 3",
+        "missing_prices: 1",
+        "impossible_discounts: 1",
+        "prices_not_positive: 1",
     } <= set(caplog.messages)
 
 
