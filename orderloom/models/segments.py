@@ -55,10 +55,11 @@ def product_segments(
     models = run_together(spark, [partial(kmeans.fit, placed) for kmeans in settings])
     best = min(models, key=lambda model: model.summary.trainingCost)
 
-    prices = [centre[_PRICE_AXIS] for centre in best.clusterCenters()]
-    cheapest_first = sorted(range(len(prices)), key=prices.__getitem__)
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return best.transform(placed).select(*products.columns, segment.alias("segment"))
+    assigned = best.transform(placed)
+    prices = assigned.groupBy("prediction").agg(F.avg(F.col("position")[_PRICE_AXIS]).alias("price"))
+    cheapest_first = prices.agg(F.sort_array(F.collect_list(F.struct("price", "prediction")))).scalar()
+    segment = F.array_position(cheapest_first["prediction"], F.col("prediction")).cast("int")
+    return assigned.select(*products.columns, segment.alias("segment"))
 
 
 def _position(products: DataFrame) -> Column:

@@ -22,12 +22,14 @@ log = logging.getLogger(__name__)
 
 DERIVED_COLUMNS = ("revenue", "is_fraud", "order_month", "order_hour")
 
+_MARKS = ("_copies", "_recased", "_unknown_region", "_impossible_discount")
 # Aggregates over the distinct rows. Those after ``final_rows`` count only rows that are kept.
 STAGE_COUNTS = {
     "raw_rows": "coalesce(sum(_copies), 0)",
     "duplicates_removed": "coalesce(sum(_copies - 1), 0)",
     "qty_rows_removed": "count_if(qty IS NULL OR qty <= 0)",
     "final_rows": "count_if(qty > 0)",
+    "products_recased": "count_if(qty > 0 AND _recased)",
     "unknown_regions": "count_if(qty > 0 AND _unknown_region)",
     "missing_prices": "count_if(qty > 0 AND unit_price IS NULL)",
     "prices_not_positive": "count_if(qty > 0 AND unit_price <= 0)",
@@ -40,6 +42,19 @@ class DataQualityError(ValueError):
     """Strict mode found orders that break a quality rule."""
 
 
+def _standardize_distinct(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The distinct rows, standardized, with ``_MARKS`` that record what that changed."""
+    marked = rows.parse_numbers(rows.count_copies(raw, "_copies"), rules=rules).withColumns(
+        {
+            "_spelling": F.col("product"),
+            "_unknown_region": F.col("region") == rules.unknown_region,
+            "_impossible_discount": F.col("discount") > rules.max_discount,
+        }
+    )
+    standardized = rows.standardize(marked, rules, rows.common_spellings(raw))
+    return standardized.withColumn("_recased", F.col("product") != F.col("_spelling")).drop("_spelling")
+
+
 class Cleaning:
     """One cleaning run. Each later stage is computed when first asked for, and then only once.
 
@@ -60,15 +75,7 @@ class Cleaning:
         self.by = tuple(by)
         self.rules = rules
         self._extra_columns = all_columns(raw.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS))
-
-        parsed = rows.parse_numbers(rows.count_copies(raw, "_copies"), rules=rules)
-        marks = {
-            "_unknown_region": F.col("region") == rules.unknown_region,
-            "_impossible_discount": F.col("discount") > rules.max_discount,
-        }
-        standardized = rows.standardize(parsed.withColumns(marks), rules, rows.common_spellings(raw))
-        self._distinct = stage(standardized, "distinct-orders")
-
+        self._distinct = stage(_standardize_distinct(raw, rules), "distinct-orders")
         self.counts: dict[str, int] = self.stage_counts().first().asDict()
         """What each stage removed or found, over the whole input; see ``STAGE_COUNTS``."""
         self._report(strict)
@@ -76,8 +83,7 @@ class Cleaning:
     @cached_property
     def kept(self) -> DataFrame:
         """The distinct rows with a positive quantity, standardized but not yet filled."""
-        only_counted = ("_copies", "_unknown_region", "_impossible_discount")
-        return self._distinct.where(F.col("qty") > 0).drop(*only_counted)
+        return self._distinct.where(F.col("qty") > 0).drop(*_MARKS)
 
     @cached_property
     def fills(self) -> FillValues:

@@ -33,15 +33,15 @@ def unseen_rows(
     If the hashes of the arriving rows are few enough to broadcast, they sift the stored table where
     it lies, and only its few likely matches are shuffled for the exact comparison.
     """
-    content_hash = F.xxhash64(*columns).alias("_hash")
-    arriving = checkpoint(arriving).frame
-    hashes = checkpoint(arriving.select(content_hash))
-    known = stored.select(*columns)
+    compared = ["_hash", *columns]
+    arriving = checkpoint(arriving.withColumn("_hash", F.xxhash64(*columns))).frame
+    known = stored.withColumn("_hash", F.xxhash64(*columns))
+    hashes = checkpoint(arriving.select("_hash"))
     if hashes.broadcastable:
-        known = lookup(known.select("*", content_hash), hashes, ["_hash"], "semi")
-    known = known.select(*[F.col(name).alias(f"_stored_{name}") for name in columns])
-    equal = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in columns]
-    return arriving.join(known, reduce(operator.and_, equal), "anti")
+        known = lookup(known, hashes, ["_hash"], "semi")
+    known = known.select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
+    equal = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in compared]
+    return arriving.join(known, reduce(operator.and_, equal), "anti").drop("_hash")
 
 
 def latest_messages(messages: DataFrame, *aggregates: Column) -> DataFrame:

@@ -139,7 +139,7 @@ def test_the_result_does_not_depend_on_row_order_or_repeats(spark, odd_shop):
 
 
 def test_each_stage_is_logged(spark, caplog):
-    twice = {"order_id": "o", "unit_price": None}
+    twice = {"order_id": "o", "product": "LAMP", "unit_price": None}
     raw = raw_orders(spark, twice, twice, {"qty": "0"}, {"discount": "150"}, {"unit_price": "-1"})
     with caplog.at_level(logging.INFO, "orderloom"):
         Cleaning(raw)
@@ -147,6 +147,7 @@ def test_each_stage_is_logged(spark, caplog):
         "duplicates_removed: 1",
         "qty_rows_removed: 1",
         "final_rows: 3",
+        "products_recased: 1",
         "missing_prices: 1",
         "impossible_discounts: 1",
         "prices_not_positive: 1",
