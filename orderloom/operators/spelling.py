@@ -7,7 +7,7 @@ from orderloom.functions.text import fold_name
 from orderloom.functions.winners import key_of_most
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.components import connected_components
-from orderloom.scaling.joins import attach
+from orderloom.scaling.joins import attach, lookup
 from orderloom.scaling.limits import shuffle_partitions
 from orderloom.scaling.staging import checkpoint
 
@@ -53,11 +53,16 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     hash per character and place, so all patterns of a text cost time in proportion to its length.
     """
     text, place, character = F.col("folded"), F.col("place"), F.col("character")
+    # Most model numbers belong to a single text, which then has nothing to be linked to.
+    numbered = forms.withColumn("digits", F.xxhash64(F.regexp_replace(text, "[^0-9]+", "")))
+    shared = checkpoint(numbered.groupBy("digits").count().where("count > 1").drop("count"))
+    candidates = lookup(numbered, shared, ["digits"], "semi")
+
     # The appended digit stands for the gap at the end: like any digit, it is never replaced.
-    characters = forms.repartition(shuffle_partitions(forms.sparkSession), "node").select(
+    characters = candidates.repartition(shuffle_partitions(forms.sparkSession), "node").select(
         "node",
+        "digits",
         F.length(text).alias("length"),
-        F.xxhash64(F.regexp_replace(text, "[^0-9]+", "")).alias("digits"),
         F.split(F.concat(text, F.lit("0")), "").alias("characters"),
     )
     from_start = F.xxhash64(place, character)

@@ -1,4 +1,4 @@
-"""The order feed as a stream, and the frame that all jobs over it share."""
+"""The order feed as a stream, and the base class of all jobs over it."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
