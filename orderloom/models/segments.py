@@ -19,11 +19,11 @@ _PRODUCTS_PER_PARTITION = 200_000
 
 
 def product_segments(
-    orders: DataFrame, segments: int = 5, seed: int = SEED, starts: int = 4
+    orders: DataFrame, segments: int = 5, seed: int = SEED, starts: int = 2
 ) -> DataFrame:
     """Each product with a positive mean price, and its ``segment``, numbered from cheap to dear.
 
-    The best of several k-means runs on standardized log volume, log price and discount.
+    The best of ``starts`` k-means runs on standardized log volume, log price and discount.
     """
     spark = orders.sparkSession
     products = checkpoint(
