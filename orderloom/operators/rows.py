@@ -14,7 +14,6 @@ from orderloom.config import DEFAULT_RULES, HOUR_EDGES, CleaningRules
 from orderloom.functions.dates import hour_bin
 from orderloom.functions.numbers import finite, parse_money, parse_number, round_half_even
 from orderloom.functions.text import title_case
-from orderloom.scaling.joins import frequent_values
 from orderloom.scaling.limits import looks_large
 from orderloom.scaling.staging import keep_filters_above
 from orderloom.schema import NUMBER_COLUMNS, all_columns
@@ -73,8 +72,9 @@ def common_spellings(raw: DataFrame) -> DataFrame | None:
     if not looks_large(raw):
         return None
     short_text = F.when(F.octet_length("product") <= 200, F.col("product"))
-    frequent = frequent_values(raw, short_text, more_than=50)
-    return frequent.select(F.col("value").alias("_text"), title_case(F.col("value")).alias("_name"))
+    counts = raw.groupBy(short_text.alias("_text")).count()
+    frequent = counts.where("count > 50").orderBy(F.desc("count")).limit(10_000)
+    return frequent.select("_text", title_case(F.col("_text")).alias("_name"))
 
 
 def normalize_product(orders: DataFrame, spellings: DataFrame | None = None) -> DataFrame:

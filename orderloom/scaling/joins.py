@@ -12,7 +12,9 @@ from orderloom.scaling.limits import shuffle_partitions, task_rows
 from orderloom.scaling.staging import SizedTable, checkpoint
 from orderloom.schema import all_columns
 
-_PARTS_PER_TASK = 8
+_HOT_KEYS_PER_TASK = 8
+_SALTS_PER_HOT_SIZE = 4
+_SAMPLED_PER_HOT_KEY = 32
 _HASH_TABLE_BYTES = 32 * 2**20
 
 
@@ -59,23 +61,22 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return split.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
-def frequent_values(rows: DataFrame, value: Column, more_than: int) -> DataFrame:
-    """The ``value`` and ``count`` of the 10,000 commonest values that occur ``more_than`` times.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The hash of each hot key, and a number of salts that follows its size.
 
-    A value that misses the list only for lack of room is on less than one row in 10,000.
+    A key is hot if it has more than an eighth of the mean partition's rows, and of ``task_rows``. So
+    there are fewer than eight per partition. The sizes come from a thin sample; an error in them makes
+    the tasks uneven, but never the result wrong.
     """
-    counts = rows.groupBy(value.alias("value")).count()
-    return counts.where(F.col("count") > more_than).orderBy(F.desc("count")).limit(10_000)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The hash of each hot key, and enough salts to make its parts small or fill every task."""
     spark = rows.sparkSession
-    part_rows = math.ceil(task_rows(spark) / _PARTS_PER_TASK)
-    most_parts = shuffle_partitions(spark) * _PARTS_PER_TASK
-    salts = F.least(F.ceil(F.col("count") / part_rows), F.lit(most_parts))
-    hot = frequent_values(rows, F.xxhash64(*keys), more_than=part_rows)
-    return hot.select(F.col("value").alias("_key_hash"), salts.alias("_salts")).toArrow()
+    fewest_rows = math.ceil(task_rows(spark) / _HOT_KEYS_PER_TASK)
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / fewest_rows)
+    sampled = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(share, seed=0)
+    counts, size = sampled.groupBy("_key_hash").count(), F.col("count")
+    mean_partition = counts.agg(F.sum(size)).scalar() / shuffle_partitions(spark)
+    hot_size = F.greatest(mean_partition / _HOT_KEYS_PER_TASK, F.lit(fewest_rows * share))
+    salted = counts.select("_key_hash", F.ceil(_SALTS_PER_HOT_SIZE * size / hot_size).alias("_salts"))
+    return salted.where(F.col("_salts") > _SALTS_PER_HOT_SIZE).toArrow()
 
 
 def attach(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_ROWS_SETTING = "spark.orderloom.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
 _STORED_BYTES_PER_ORDER = 32
+_MOST_TASKS = 2**22
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -23,10 +24,22 @@ def looks_large(orders: DataFrame) -> bool:
     return int(str(estimate)) > task_rows(orders.sparkSession) * _STORED_BYTES_PER_ORDER
 
 
+def likely_tasks(frame: DataFrame) -> int:
+    """A generous guess at how many tasks produce ``frame``, be they scans or shuffles. Starts no job."""
+    spark = frame.sparkSession
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    scans = min(stored // _bytes_setting(spark, "spark.sql.files.maxPartitionBytes"), _MOST_TASKS)
+    return max(scans, shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 

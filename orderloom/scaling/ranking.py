@@ -4,14 +4,15 @@ The table is cut into consecutive ranges of the sort order ("slices"). Each slic
 added up on its own, and then shifted by the totals of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.scaling.limits import shuffle_partitions, task_rows
+from orderloom.scaling.limits import likely_tasks, task_rows
 from orderloom.scaling.staging import stage
 
 # ``monotonically_increasing_id`` holds a row's number within its partition in the low 33 bits.
@@ -20,9 +21,8 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that counts the rows from 1 in the given order."""
-    row_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
     in_order = _cut_into_slices(frame, order).sortWithinPartitions(*order)
-    sliced = stage(in_order.withColumn(name, row_in_slice), "sorted")
+    sliced = stage(in_order.withColumn(name, _row_in_partition()), "sorted")
     return _shift_by_earlier_slices(sliced, sliced, {name: F.lit(1)})
 
 
@@ -40,6 +40,10 @@ def with_running_totals(
     return _shift_by_earlier_slices(within, sliced, amounts)
 
 
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
+
+
 def _cut_into_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Ties are broken by input partition, so that a long run of equal rows can be cut as well."""
     ranges = frame.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
@@ -64,23 +68,46 @@ def _shift_by_earlier_slices(
 def first_rows(frame: DataFrame, order: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first ``k`` rows in the given order, with their bigint position.
 
-    Each task offers its own first ``k`` and one task picks among the offers. When ``k`` is so large
-    that they would overload it, all rows are numbered instead.
+    Each task offers its own first ``k``, buckets of tasks pick among their offers, and so on until one
+    task can pick among all that are left. Only if ``k`` rows alone are too many for a task are all
+    rows numbered instead.
     """
-    spark = frame.sparkSession
-    if k * shuffle_partitions(spark) > task_rows(spark):
+    if k > task_rows(frame.sparkSession):
         return with_position(frame, order, name).where(F.col(name) <= k)
+    offers = frame
+    for buckets in _bucket_counts(frame, k):
+        own_first = offers.sortWithinPartitions(*order).withColumn(name, _row_in_partition())
+        bucketed = own_first.where(F.col(name) <= k).withColumn(name, F.spark_partition_id() % buckets)
+        offers = bucketed.repartitionById(buckets, name).drop(name)
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return frame.orderBy(*order).limit(k).withColumn(name, position)
+    return offers.orderBy(*order).limit(k).withColumn(name, position)
 
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered in ``rank``.
+    """The first ``k`` rows of each group, numbered in ``rank``; no group is ever gathered whole.
 
-    For a ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), each task cuts its
-    groups to ``k`` rows before the shuffle, so no group is ever gathered whole.
+    Groups are cut to ``k`` rows per task, then per bucket of tasks, then overall. For a small ``k``,
+    Spark makes the first cut by itself, before the shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def cut(rows: DataFrame, *within: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    offers, task = frame.withColumn("_task", F.spark_partition_id()), F.col("_task")
+    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        offers = cut(offers, task)
+    for buckets in _bucket_counts(frame, k):
+        task %= buckets
+        offers = cut(offers, task)
+    return cut(offers).drop("_task")
+
+
+def _bucket_counts(frame: DataFrame, k: int) -> Iterator[int]:
+    """The number of buckets on each level between the tasks and the final pick."""
+    offers_per_bucket = max(2, task_rows(frame.sparkSession) // max(1, k))
+    buckets = likely_tasks(frame)
+    while (buckets := math.ceil(buckets / offers_per_bucket)) > 1:
+        yield buckets

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -79,23 +79,22 @@ def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def checkpoint(frame: DataFrame, **measures: Column) -> SizedTable:
-    """Compute a side table once, measuring its size and any further aggregates on the way.
+    """Compute a side table once, measuring its size and any further numbers or flags on the way.
 
     A retried task can at worst be measured twice, so the sizes are safe as upper bounds.
     """
     checkpoint_folder(frame.sparkSession)
-    observation = Observation()
+    label = f"size-{uuid.uuid4().hex}"
     # Renaming gives the columns new identities. Spark can fail to tell a checkpoint's columns from
     # those of its source when the two are joined.
     renamed = frame.toDF(*frame.columns)
-    saved = renamed.observe(
-        observation,
-        F.count("*").alias("rows"),
-        F.sum(_row_bytes(frame)).alias("size"),
-        *[measure.alias(name) for name, measure in measures.items()],
-    ).checkpoint()
-    observed = dict(observation.get)
-    return SizedTable(saved, observed.pop("rows"), observed.pop("size") or 0, observed)
+    # The measures are observed by name. An ``Observation`` object would leave the session impossible
+    # to serialize, and with it every Spark ML model that is fitted later.
+    watched = renamed.observe(label, F.count("*"), F.sum(_row_bytes(frame)), *measures.values())
+    saved = watched.checkpoint()
+    observed = watched._jdf.queryExecution().observedMetrics().apply(label)
+    rows, size, *further = (observed.get(index) for index in range(observed.length()))
+    return SizedTable(saved, rows, size or 0, dict(zip(measures, further)))
 
 
 def keep_filters_above(frame: DataFrame) -> DataFrame:

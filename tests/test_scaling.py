@@ -6,15 +6,20 @@ import sys
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from orderloom.operators.cleaning import clean_orders
 from orderloom.scaling import joins, limits, quantiles, ranking, staging
 from orderloom.scaling.components import connected_components
 from orderloom.scaling.parallel import run_together
-from tests.support import by_key, physical_plan, settings, table, values
+from tests.support import LARGE_DATA_SETTINGS, by_key, physical_plan, raw_orders, settings, table, values
+from tests.work import work_done
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -94,6 +99,29 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffle_join(spark, large_data_
     assert max(loads.values()) < 2 * 30_000 / 20
 
 
+def test_thousands_of_large_keys_leave_no_task_overloaded(spark, large_data_plans):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 12_001).otherwise(-1)
+    rows, per_key = spark.range(360_000).withColumn("k", key), spark.range(-1, 12_001).toDF("k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        joined = joins.lookup(rows, staging.checkpoint(per_key), ["k"])
+        loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads) < 1.5 * 360_000 / 20
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(120_000, numPartitions=1).select((F.col("id") % 12_000).alias("k"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000", limits.TASK_ROWS_SETTING: "4"}):
+        assert joins._hot_keys(rows, ["k"]).num_rows == 12_000
+
+
+def test_a_join_on_a_unique_key_does_not_count_all_keys_first(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_key = staging.checkpoint(spark.range(10))
+        with work_done(spark) as work:
+            joins.lookup(spark.range(1_000_000), per_key, ["id"])
+    assert 0 < work.rows_shuffled < 2000
+
+
 def test_copies_of_one_row_are_spread_too(spark, large_data_plans):
     copies = spark.range(9000, numPartitions=30).select(F.lit(0).alias("id"))
     joined = joins.lookup(copies, staging.checkpoint(spark.range(5)), ["id"], "semi")
@@ -136,6 +164,33 @@ def test_first_rows(spark, either_plan):
     assert values(first, "n", "id") == [(1, 99), (2, 98), (3, 97)]
 
 
+def test_the_first_rows_of_very_many_tasks_are_picked_in_levels_and_nothing_is_staged(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}), patch.object(ranking, "stage") as stage:
+        first = ranking.first_rows(spark.range(100_000, numPartitions=8), [F.desc("id")], 50, "n")
+        with work_done(spark) as work:
+            assert values(first, "n", "id") == [(n, 100_000 - n) for n in range(1, 51)]
+    stage.assert_not_called()
+    assert 8 * 50 <= work.rows_shuffled <= (8 + 2) * 50
+
+
+@pytest.mark.parametrize("k", [700, 5000])
+def test_no_group_is_gathered_whole_for_its_top_rows(spark, k):
+    rows = spark.range(200_000, numPartitions=16).withColumn("g", F.col("id") < 10)
+    limits_for_k = {**LARGE_DATA_SETTINGS, limits.TASK_ROWS_SETTING: str(4 * k)}
+    with settings(spark, {**limits_for_k, "spark.sql.shuffle.partitions": "64"}), work_done(spark) as work:
+        top = values(ranking.top_per_group(rows, ["g"], ["id"], k), "id", "rank")
+    assert top == [(n, n + 1) for n in range(10)] + [(n + 10, n + 1) for n in range(k)]
+    assert work.most_shuffled_to_a_task <= 200_000 / 4
+
+
+def test_spark_ml_models_work_after_a_cleaning_run(spark):
+    orders = clean_orders(raw_orders(spark, *[{"qty": str(qty)} for qty in range(1, 9)]))
+    labelled = orders.withColumn("label", (F.col("qty") > 4).cast("double"))
+    examples = VectorAssembler(inputCols=["revenue"], outputCol="features").transform(labelled)
+    predicted = LogisticRegression(maxIter=5).fit(examples).transform(examples)
+    assert values(predicted, "label", "prediction") == [(0, 0)] * 4 + [(1, 1)] * 4
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(4).sample(range(5000), 700)
     chain, hub, ring = nodes[:300], nodes[300:690], nodes[690:]
