@@ -51,7 +51,7 @@ class PlaneLayout:
         """The ids of a block. Bit planes pad the last block of a file with up to seven zeros."""
         if self.plane_bits == 1:
             planes = np.packbits(np.unpackbits(planes, axis=1), axis=0, bitorder="little")
-        return np.stack(planes, axis=1).view(TOKEN_ID).ravel()
+        return np.stack(planes, axis=1).view(TOKEN_ID).ravel()[: self.block_ids]
 
 
 class PlaneWriter:
