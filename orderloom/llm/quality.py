@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.words import WORD_PATTERN
-from orderloom.scaling.staging import keep_filters_above
+from orderloom.scaling.joins import lookup
+from orderloom.scaling.limits import broadcast_bytes
+from orderloom.scaling.staging import SizedTable, checkpoint, keep_filters_above
 
 # Runs of ASCII punctuation are tokens of their own, so that "word###" shows its "###".
 _TOKEN_PATTERN = r"[^\p{Punct}\s]+|\p{Punct}+"
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+# Broadcasting keys saves a shuffle of whole texts, so it pays far beyond the usual threshold.
+_KEY_BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -60,15 +64,16 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of every ``text`` of both tables.
 
-    Tasks add up their own counts, and one row per bucket is fetched. Both multinomials are mixed with
-    the same share of a uniform one, worth ``smoothing`` trusted n-grams per bucket, so buckets with
-    little evidence stay near ratio 1. If either table has no n-gram, all do.
+    Tasks add up their own counts, and one row per bucket is fetched. A much-copied good document must
+    not look like what only the raw corpus has. So equal texts count once, and both multinomials are
+    mixed with ``smoothing`` parts of a uniform one, which only n-grams common to very many texts can
+    outweigh. If either table has no n-gram, all ratios are 1.
     """
     buckets = 2**bucket_bits
 
     def ngrams(texts: DataFrame, is_trusted: bool) -> DataFrame:
         previous, current = (F.slice("tokens", first, F.size("tokens") - 1) for first in (1, 2))
-        pairs = texts.select(_tokens(F.col("text")).alias("tokens")).select(
+        pairs = _distinct_texts(texts).select(_tokens(F.col("text")).alias("tokens")).select(
             F.inline(F.arrays_zip(previous, current)).alias("previous", "current")
         )
         each = F.explode(F.array(*_ngram_buckets(F.hash("current"), F.hash("previous"), buckets)))
@@ -83,7 +88,22 @@ def fit_quality_model(
     if not in_raw.any():
         return QualityModel((0.0,) * buckets)
     expected = in_raw * in_trusted.sum() / in_raw.sum()
-    return QualityModel(tuple(np.log((in_trusted + smoothing) / (expected + smoothing)).round(6).tolist()))
+    uniform = smoothing * max(1, in_trusted.mean())
+    return QualityModel(tuple(np.log((in_trusted + uniform) / (expected + uniform)).round(6).tolist()))
+
+
+def matching(texts: DataFrame, keys: SizedTable, how: str = "semi") -> DataFrame:
+    """The rows that have ("semi") or lack ("anti") one of the keys; shuffled only if those are very many."""
+    if broadcast_bytes(texts.sparkSession) >= 0 and keys.size <= _KEY_BROADCAST_BYTES:
+        return texts.join(F.broadcast(keys.frame), keys.frame.columns, how)
+    return lookup(texts, keys, keys.frame.columns, how)
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Digests show which texts have copies, and only those are brought together."""
+    hashed = texts.select("text", F.xxhash64("text").alias("digest"))
+    copied = checkpoint(hashed.groupBy("digest").count().where("count > 1").drop("count"))
+    return matching(hashed, copied, "anti").unionByName(matching(hashed, copied).distinct())
 
 
 def assess_quality(

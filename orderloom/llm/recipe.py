@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.llm import packing, quality, toxicity
 from orderloom.llm.mixing import Source
 from orderloom.llm.tokenizing import Encoder, tokenizer_path
-from orderloom.scaling.limits import broadcast_bytes
 from orderloom.scaling.staging import checkpoint
 
 SHINGLE_WORDS = 4
@@ -21,9 +20,6 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 STORED_END_ID = 1
 PACKED_END_ID = 0
 
-# Broadcasting ids saves a shuffle of whole texts, so it pays far beyond the usual threshold.
-_ID_BROADCAST_BYTES = 64 * 2**20
-
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into a fold that is held out of training. A null id does not."""
@@ -48,9 +44,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """All documents as the raw corpus, and those labelled with ``quality`` 1 as the trusted ones."""
     trusted = checkpoint(labels.where(F.col("quality") == 1).select("doc_id").distinct())
-    small = broadcast_bytes(documents.sparkSession) >= 0 and trusted.size <= _ID_BROADCAST_BYTES
-    ids = F.broadcast(trusted.frame) if small else trusted.frame
-    return quality.fit_quality_model(documents, documents.join(ids, "doc_id", "semi"))
+    return quality.fit_quality_model(documents, quality.matching(documents, trusted))
 
 
 def source_weights(sources: list[Source]) -> list[int]:
