@@ -9,14 +9,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.sentence_svm import LabelledSentences, fit_sentence_svm, plain_words
 from orderloom.llm.string_kernel import KernelSum
 from orderloom.llm.words import WordCache
 from orderloom.llm.workers import from_text, text_slices, whole_text
-from orderloom.scaling.ranking import top_per_group
+from orderloom.scaling.ranking import first_rows
+from orderloom.scaling.staging import checkpoint
 
 THRESHOLD = 0.7
 
@@ -96,19 +97,21 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> pa.Table:
-    """Ids are drawn first, by their hash, so the only texts that leave a scan are those of the sample."""
+    """Ids are drawn first, by their hash and size, so no text is shuffled and only the sample is fetched."""
+    texts = documents.select("doc_id", whole_text())
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))
     valid = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    known = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(documents.select("doc_id"), "doc_id", "semi")
-    drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
-    chosen = top_per_group(drawn, ["toxic"], ["draw"], training.max_texts)
-
-    texts = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    size = F.octet_length("text") + 1
-    so_far = Window.partitionBy("toxic").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    running = texts.where(size <= training.max_bytes).withColumn("bytes", F.sum(size).over(so_far))
-    sample = running.where(F.col("bytes") <= training.max_bytes).select("text", "toxic", "bytes").toArrow()
-    return sample.sort_by([("toxic", "ascending"), ("bytes", "ascending")])
+    known = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(sizes, "doc_id")
+    known = checkpoint(known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))).frame
+
+    def drawn(label: int) -> pa.Table:
+        first = first_rows(known.where(F.col("toxic") == label), ["draw"], training.max_texts, "rank")
+        in_order = first.toArrow().sort_by("rank")
+        return in_order.filter(np.cumsum(in_order["size"].to_numpy()) <= training.max_bytes)
+
+    chosen = documents.sparkSession.createDataFrame(pa.concat_tables([drawn(0), drawn(1)]))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "rank", "text").toArrow()
+    return sample.sort_by([(name, "ascending") for name in sample.column_names])
 
 
 def _cached(svm: KernelSum) -> WordCache:
