@@ -28,9 +28,15 @@ def likely_tasks(frame: DataFrame) -> int:
     """A generous guess at how many tasks produce ``frame``, be they scans or shuffles. Starts no job."""
     spark = frame.sparkSession
     leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    scans = min(stored // _bytes_setting(spark, "spark.sql.files.maxPartitionBytes"), _MOST_TASKS)
-    return max(scans, shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    split_bytes = _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    # A checkpoint keeps the size estimate of the plan behind it, which after a join is far too high.
+    scans = sum(
+        leaf.rdd().getNumPartitions()
+        if leaf.nodeName() == "LogicalRDD"
+        else int(str(leaf.stats().sizeInBytes())) // split_bytes
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
+    return max(min(scans, _MOST_TASKS), shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -173,6 +173,11 @@ def test_the_first_rows_of_very_many_tasks_are_picked_in_levels_and_nothing_is_s
     assert 8 * 50 <= work.rows_shuffled <= (8 + 2) * 50
 
 
+def test_a_checkpoint_of_a_join_counts_as_its_own_few_tasks(spark):
+    ids = spark.range(1_000_000)
+    assert limits.likely_tasks(staging.checkpoint(ids.join(ids, "id").where("id < 5")).frame) <= 8
+
+
 @pytest.mark.parametrize("k", [700, 5000])
 def test_no_group_is_gathered_whole_for_its_top_rows(spark, k):
     rows = spark.range(200_000, numPartitions=16).withColumn("g", F.col("id") < 10)
