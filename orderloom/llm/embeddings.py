@@ -47,11 +47,10 @@ def embedding_groups(
     never kept. The centroids are fitted on a sample of at most ``max_sample_values`` numbers; every row
     is then assigned and compared, in tasks that hold about two blocks of ``block_rows``.
     """
-    rows = stage(_numbered(vectors), "vectors")
-    comparable = rows.where("digest IS NOT NULL").groupBy("digest")
-    classes = stage(comparable.agg(F.min("row").alias("node"), F.count("*").alias("copies")), "classes")
-    distinct = classes.join(rows.drop("digest"), F.col("node") == F.col("row"))
-    distinct = stage(distinct.select("node", "copies", "space", "embedding"), "distinct-vectors")
+    rows = _digested(vectors)
+    alike = rows.where("digest IS NOT NULL").groupBy("digest", "space", "embedding")
+    counted = alike.agg(F.count("*").alias("copies"))
+    distinct = stage(counted.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     cells = _fit_cells(distinct, min_cosine, 2 * probes / block_rows, max_sample_values, seed)
     if cells is None:
@@ -60,7 +59,7 @@ def embedding_groups(
         tiles = _tiles(distinct, cells, probes, block_rows).groupBy("space", "cell", "low", "high")
         findings = stage(tiles.applyInArrow(lambda tile: _compare(tile, min_cosine), _FINDINGS), "findings")
 
-    own_copies = classes.select("node", "digest", (F.col("copies") - 1).alias("n_links"))
+    own_copies = distinct.select("node", "digest", (F.col("copies") - 1).alias("n_links"))
     both = own_copies.unionByName(findings.drop("other"), allowMissingColumns=True).groupBy("node")
     linked = both.agg(F.max("digest").alias("digest"), F.sum("n_links").alias("n_links")).where("n_links > 0")
     members = lookup(rows.select("vec_id", "digest"), checkpoint(linked), ["digest"])
@@ -73,8 +72,8 @@ def embedding_groups(
     )
 
 
-def _numbered(vectors: DataFrame) -> DataFrame:
-    """Each row with a unique number, the ``space`` it is compared in, and a ``digest`` if it can link."""
+def _digested(vectors: DataFrame) -> DataFrame:
+    """Each row with the ``space`` it is compared in, and a ``digest`` if it can link."""
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: F.abs(value.cast("double")) < math.inf)
     can_link = F.col("label").isNotNull() & finite & F.exists(embedding, lambda value: value != 0)
@@ -82,7 +81,6 @@ def _numbered(vectors: DataFrame) -> DataFrame:
     return vectors.select(
         "vec_id",
         "embedding",
-        F.monotonically_increasing_id().alias("row"),
         F.struct("label", F.size(embedding).alias("length")).alias("space"),
         F.when(can_link, digest).alias("digest"),
     )
@@ -124,7 +122,7 @@ def _tiles(distinct: DataFrame, cells: Cells, probes: int, block_rows: int) -> D
         found = shared.value.nearest(_unit_matrix(embeddings, shared.value.centroids.shape[1]), probes)
         return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.int32()))
 
-    assigned = stage(distinct.withColumn("cells", nearest_cells("embedding")), "cells")
+    assigned = stage(distinct.drop("digest").withColumn("cells", nearest_cells("embedding")), "cells")
     members = assigned.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy("space", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     sized = lookup(members, checkpoint(sizes.where("blocks > 1")), ["space", "cell"])

@@ -18,7 +18,7 @@ from orderloom.llm.recipe import WORD_TOKENIZER
 from orderloom.llm.token_store import read_token_store, write_token_store
 from orderloom.llm.tokenizing import TOKEN_ID, Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
-from tests.support import values
+from tests.support import settings, values
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -69,7 +69,8 @@ def test_damage_is_noticed_and_spares_other_blocks():
 
 def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, library_ids, large_data_plans):
     path, encoder = tmp_path / "token store", Encoder(tokenizer_path(WORD_TOKENIZER), end_id=1)
-    write_token_store(documents(spark, odd_rows()), str(path), encoder, PlaneLayout(100, 1))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        write_token_store(documents(spark, odd_rows()), str(path), encoder, PlaneLayout(100, 1), file_ids=50)
     (path / "files" / "00000000-000000-left-by-a-lost-task.ids").write_bytes(b"half")
     _, doc_ids, lengths, ids = found = list(
         zip(*values(read_token_store(spark, str(path)), "start", "doc_id", "n_tokens", "ids"))
@@ -78,7 +79,7 @@ def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, library_ids, lar
     assert Counter(zip(doc_ids, ids)) == Counter(expected)
     assert list(found[0]) == [0, *accumulate(lengths)][:-1]
     assert list(doc_ids) == [None, *sorted(doc_ids[1:])]
-    assert len(list(path.glob("files/*.ids"))) > 2
+    assert len(list(path.glob("files/*.ids"))) > 5
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), str(path), encoder)
 
