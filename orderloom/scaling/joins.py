@@ -18,26 +18,31 @@ _SAMPLED_PER_HOT_KEY = 32
 _HASH_TABLE_BYTES = 32 * 2**20
 
 
-def lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a per-key table; ``how`` is "left", "inner", "semi" or "anti".
 
     A table whose measured size allows it is broadcast. A larger one is shuffled, with the rows of
-    each hot key spread over several tasks.
+    each hot key spread over several tasks. To find those, the rows are sampled, unless ``sizes`` has
+    the keys that may be large and about their ``count``.
     """
     if table.broadcastable:
         return rows.join(F.broadcast(table.frame), list(keys), how)
     # Hashing a task's share of the table saves sorting the rows, but only sorting can spill.
     fits_in_tasks = table.size <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession)
-    return _salted_join(rows, table.frame, keys, how, "shuffle_hash" if fits_in_tasks else "merge")
+    method = "shuffle_hash" if fits_in_tasks else "merge"
+    return _salted_join(rows, table.frame, keys, how, method, _hot_keys(rows, keys, sizes))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, method: str) -> DataFrame:
-    """A shuffle join in which a hot key's rows are split and its table row is copied to each part.
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, method: str, listed: pa.Table
+) -> DataFrame:
+    """A shuffle join in which a listed key's rows are split and its table row is copied to each part.
 
     The salt is a hash of the row's content and input partition. So copies of one row are spread too,
     and a retried task sends every row where it went before, in whatever order it reads them.
     """
-    listed = _hot_keys(rows, keys)
     if not listed.num_rows:
         return rows.join(table.hint(method), list(keys), how)
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed))
@@ -51,7 +56,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         for column, declared in zip(all_columns(rows), rows.schema)
         if isinstance(declared.dataType, AtomicType)
     ]
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    same_types = {key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}
     spread = F.xxhash64(F.spark_partition_id(), *content)
     split = with_salts(rows).withColumn("_salt", F.pmod(spread, salts))
     copied = with_salts(table.withColumns(same_types)).withColumn(
@@ -61,18 +66,21 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return split.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> pa.Table:
     """The hash of each hot key, and a number of salts that follows its size.
 
     A key is hot if it has more than an eighth of the mean partition's rows, and of ``task_rows``. So
-    there are fewer than eight per partition. The sizes come from a thin sample; an error in them makes
-    the tasks uneven, but never the result wrong.
+    there are fewer than eight per partition. Unless given, the sizes come from a thin sample; an error
+    in them makes the tasks uneven, but never the result wrong.
     """
     spark = rows.sparkSession
     fewest_rows = math.ceil(task_rows(spark) / _HOT_KEYS_PER_TASK)
-    share = min(1.0, _SAMPLED_PER_HOT_KEY / fewest_rows)
-    sampled = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(share, seed=0)
-    counts, size = sampled.groupBy("_key_hash").count(), F.col("count")
+    key_hash, size, share = F.xxhash64(*keys).alias("_key_hash"), F.col("count"), 1.0
+    if sizes is None:
+        share = min(share, _SAMPLED_PER_HOT_KEY / fewest_rows)
+        counts = rows.select(key_hash).sample(share, seed=0).groupBy("_key_hash").count()
+    else:
+        counts = sizes.select(key_hash, size)
     mean_partition = counts.agg(F.sum(size)).scalar() / shuffle_partitions(spark)
     hot_size = F.greatest(mean_partition / _HOT_KEYS_PER_TASK, F.lit(fewest_rows * share))
     salted = counts.select("_key_hash", F.ceil(_SALTS_PER_HOT_SIZE * size / hot_size).alias("_salts"))
