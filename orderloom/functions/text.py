@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_AND_GAP = rf"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"
 _ASCII_TITLE_CASE = r"\A[ -@]*+(?:[A-Z][a-z]*+(?:[ -@]++|\z))*+\z"
+# The letters whose title case is not their upper case: four digraphs, and Georgian, which stays as it is.
+_UPPER_DIGRAPHS, _TITLE_DIGRAPHS = "ǄǇǊǱ", "ǅǈǋǲ"
+_GEORGIAN = ("ა", "ჿ")
 
 
 def _capitalize(word: Column) -> Column:
-    initial = F.upper(F.substring(word, 1, 1))
+    letter = F.substring(word, 1, 1)
+    titled = F.translate(F.upper(letter), _UPPER_DIGRAPHS, _TITLE_DIGRAPHS)
+    initial = F.when(letter < "Ǆ", F.upper(letter)).when(letter.between(*_GEORGIAN), letter).otherwise(titled)
     capitalized = F.concat(initial, F.lower(F.substr(word, F.lit(2))))
-    return F.when(F.length(initial) == 1, capitalized).otherwise(F.initcap(word))
+    return F.when(F.length(F.upper(letter)) == 1, capitalized).otherwise(F.initcap(word))
 
 
 def title_case(text: Column) -> Column:
-    """Lower-case each letter that follows a cased letter and upper-case the others.
+    """Lower-case each letter that follows a cased letter and give the others their title-case form.
 
     Unlike with ``initcap``, digits, hyphens and apostrophes start a word: "WI-FI 4k" gives
     "Wi-Fi 4K". Names that are plainly in that form already are not taken apart.

@@ -80,6 +80,7 @@ def test_title_case_starts_a_word_after_anything_uncased(spark):
         "  чАЙНИК\tदीयाlamp\n": "  Чайник\tदीयाLamp\n",
         "Already Fine 27": "Already Fine 27",
         "ßeta straße": "Sseta Straße",
+        "ǆem ǄEM ǅEǄ ჩაი": "ǅem ǅem ǅeǆ ჩაი",
         "": "",
         None: None,
     }
