@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,5 +20,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     none is running any more.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]

@@ -5,7 +5,9 @@ They outlive any executor, so losing one never repeats the work behind them.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -18,6 +20,7 @@ from orderloom.schema import all_columns
 from orderloom.sources import files
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_to_release: ContextVar[list[str]] = ContextVar("to_release")
 
 
 @dataclass(frozen=True)
@@ -65,16 +68,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` and ``checkpoint`` make inside the block when it ends.
+
+    It is for jobs that save all their results, so that a long session or a stream leaves nothing behind.
+    """
+    made: list[str] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for path in made:
+            file_system, folder = files.resolve(spark, path)
+            file_system.delete(folder, True)
+            file_system.cancelDeleteOnExit(folder)
+
+
+def stage(frame: DataFrame, label: str = "stage", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a large result once as Parquet, so that later passes read only their own columns.
 
     The folder is new, since the write would fail otherwise, and is removed when the application ends.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.mode("errorifexists").parquet(path)
+    frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     file_system, folder = files.resolve(spark, path)
     file_system.deleteOnExit(folder)
+    _to_release.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -92,11 +114,17 @@ def checkpoint(frame: DataFrame, **measures: Column) -> SizedTable:
     # to serialize, and with it every Spark ML model that is fitted later.
     watched = renamed.observe(label, F.count("*"), F.sum(_row_bytes(frame)), *measures.values())
     saved = watched.checkpoint()
+    _to_release.get([]).append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
     observed = watched._jdf.queryExecution().observedMetrics().apply(label)
     rows, size, *further = (observed.get(index) for index in range(observed.length()))
     return SizedTable(saved, rows, size or 0, dict(zip(measures, further)))
 
 
+def fetched(one_row: DataFrame) -> DataFrame:
+    """An aggregate without keys as a constant table, so that reading it again starts no job."""
+    return one_row.sparkSession.createDataFrame(one_row.toArrow())
+
+
 def keep_filters_above(frame: DataFrame) -> DataFrame:
     """Stop later filters from being pushed into ``frame``, without saving it.
 

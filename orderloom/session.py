@@ -4,19 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_COMMON_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _LOCAL_SETTINGS = {
+    **_COMMON_SETTINGS,
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def cluster_session() -> SparkSession:
-    """The session that ``spark-submit`` configured."""
-    return SparkSession.builder.appName("orderloom").getOrCreate()
+    """The session that ``spark-submit`` configured, which also removes checkpoints no longer in use."""
+    return SparkSession.builder.appName("orderloom").config(map=_COMMON_SETTINGS).getOrCreate()
 
 
 def local_session(

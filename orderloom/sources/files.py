@@ -1,5 +1,10 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+import json
+from collections.abc import Mapping
+from contextlib import closing
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -46,3 +51,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic on object stores too. Fails if it is already there."""
     file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:
+    """Save a few figures as one JSON file, without starting a job."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(record).encode())
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What ``write_record`` saved."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
