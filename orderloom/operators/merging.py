@@ -1,14 +1,12 @@
 """Combining a stored order table with newly delivered messages."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.summaries import with_keys
-from orderloom.scaling.joins import lookup
+from orderloom.scaling.sieve import split_by_keys, with_suspects
 from orderloom.scaling.staging import checkpoint
 from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
@@ -30,18 +28,13 @@ def unseen_rows(
 ) -> DataFrame:
     """The distinct ``arriving`` rows that equal no stored row in ``columns``; nulls equal nulls.
 
-    If the hashes of the arriving rows are few enough to broadcast, they sift the stored table where
-    it lies, and only its few likely matches are shuffled for the exact comparison.
+    The stored table is sifted where it lies, and only its likely matches are shuffled for the exact
+    comparison.
     """
-    compared = ["_hash", *columns]
-    arriving = checkpoint(arriving.withColumn("_hash", F.xxhash64(*columns))).frame
-    known = stored.withColumn("_hash", F.xxhash64(*columns))
-    hashes = checkpoint(arriving.select("_hash"))
-    if hashes.broadcastable:
-        known = lookup(known, hashes, ["_hash"], "semi")
-    known = known.select(*[F.col(name).alias(f"_stored_{name}") for name in compared])
-    equal = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in compared]
-    return arriving.join(known, reduce(operator.and_, equal), "anti").drop("_hash")
+    batch = checkpoint(arriving)
+    likely = with_suspects(stored, batch, columns).where("_suspect")
+    known = likely.select(F.struct(*columns).alias("_stored"))
+    return batch.frame.join(known, F.struct(*columns) == F.col("_stored"), "anti")
 
 
 def latest_messages(messages: DataFrame, *aggregates: Column) -> DataFrame:
@@ -73,15 +66,14 @@ def resolve_versions(versions: DataFrame) -> DataFrame:
     """For each order id with a pending version, keep only its latest version; leave the rest alone.
 
     An order that was stored before its first message gets the ``origin`` "updated". The result can
-    be resolved again with further messages, in any order. The untouched rows are not shuffled as
-    long as the pending ids are few enough to broadcast.
+    be resolved again with further messages, in any order. Nearly all untouched rows stay where they lie.
     """
     pending, settled = versions.where("pending"), versions.where("NOT pending")
-    pending_ids = checkpoint(pending.select("order_id").distinct())
-    contenders = pending.union(lookup(settled, pending_ids, ["order_id"], "semi"))
+    touched, untouched = split_by_keys(settled, checkpoint(pending.select("order_id").distinct()))
+    contenders = pending.unionByName(touched)
     origin = F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated")
     winners = latest_messages(contenders, origin.alias("origin")).withColumn("pending", F.lit(False))
-    return lookup(settled, pending_ids, ["order_id"], "anti").unionByName(winners)
+    return untouched.unionByName(winners)
 
 
 def upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
