@@ -1,11 +1,14 @@
 """Stored raw order tables that the feed keeps up to date, by appending or by replacing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderloom.functions.dates import month_text
 from orderloom.operators import merging
 from orderloom.schema import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, RAW_ORDER_SCHEMA, require_columns
-from orderloom.sources.commits import BatchTable
+from orderloom.sources.commits import BatchTable, CommitLog
+from orderloom.sources.monthly_orders import UNDATED
 
 _HISTORY = "history"
 
@@ -14,25 +17,42 @@ def _distinct_orders(raw: DataFrame) -> DataFrame:
     return require_columns(raw).select(*ORDER_COLUMNS).distinct()
 
 
+def _order_month() -> Column:
+    return F.coalesce(month_text(F.col("order_date")), F.lit(UNDATED))
+
+
 class OrderArchive:
-    """Every distinct raw row ever delivered. Rows are only added, never changed."""
+    """Every distinct raw row ever delivered. Rows are only added, never changed.
+
+    They are stored by the month of their order date, which a repeat shares with its original. So a
+    delivery is compared with its own months only.
+    """
+
+    _SCHEMA = f"feed_id bigint, {RAW_ORDER_SCHEMA}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, f"feed_id bigint, {RAW_ORDER_SCHEMA}")
+        self._log = CommitLog(spark, path)
 
     def initialize(self, raw: DataFrame) -> None:
         """Start the table with the distinct rows of ``raw``, unless it has been started."""
-        if not self._table.log.commits():
-            self._table.add(_HISTORY, _distinct_orders(raw))
+        if not self._log.count():
+            self._add(_HISTORY, _distinct_orders(raw))
 
     def append(self, feed: DataFrame) -> None:
         """Add the rows of the feed that the table does not hold yet, each once."""
         delivered = merging.first_deliveries(require_columns(feed, FEED_COLUMNS))
-        self._table.add("append", merging.unseen_rows(delivered, self.read()))
+        months = {row[0] for row in feed.select(_order_month()).distinct().collect()}
+        stored = self._log.read_parts(lambda month: month in months, self._SCHEMA)
+        self._add("append", merging.unseen_rows(delivered, stored))
 
     def read(self) -> DataFrame:
         """All rows. ``feed_id`` is the first message that carried a row, null for starting rows."""
-        return self._table.read()
+        return self._log.read_parts(lambda month: True, self._SCHEMA)
+
+    def _add(self, name: str, rows: DataFrame) -> None:
+        draft = self._log.draft(name)
+        draft.write_split(rows.to(StructType.fromDDL(self._SCHEMA)).withColumn("part", _order_month()))
+        self._log.publish(draft)
 
 
 class CurrentOrders:

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from orderloom.sources import files
 
 _SNAPSHOT = "snapshot"
+# Batches that were merged so often, from the commit with that number on.
+_MERGED = re.compile(r"merged\.(?P<level>\d+)\.(?P<first>\d+)")
+_MARKERS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
@@ -40,44 +43,59 @@ class Commit:
 
 
 class CommitLog:
-    """The published folders under one path."""
+    """The published folders under one path, numbered from 1.
+
+    Markers lie in folders of a thousand, so finding the newest costs the same in a log of any age.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._markers = f"{path}/_published"
-        self._known: list[Commit] = []
+        self._listed: dict[int, list[Commit]] = {}
+        self._newest_folder = 0
+
+    def count(self) -> int:
+        """How many commits have been published."""
+        while files.exists(self.spark, self._markers(self._newest_folder + 1)):
+            self._newest_folder += 1
+        newest = files.count_entries(self.spark, self._markers(self._newest_folder))
+        return self._newest_folder * _MARKERS_PER_FOLDER + newest
+
+    def get(self, number: int) -> Commit:
+        """The published commit with that number."""
+        folder, place = divmod(number - 1, _MARKERS_PER_FOLDER)
+        if place >= len(self._listed.get(folder, ())):
+            pairs = (name.split("-", 1) for name in files.list_names(self.spark, self._markers(folder)))
+            self._listed[folder] = [self._commit(int(each), name) for each, name in pairs]
+        return self._listed[folder][place]
 
     def commits(self) -> list[Commit]:
         """Everything published so far, oldest first."""
-        if files.count_entries(self.spark, self._markers) != len(self._known):
-            pairs = (name.split("-", 1) for name in files.list_names(self.spark, self._markers))
-            self._known = [self._commit(int(number), name) for number, name in pairs]
-        return list(self._known)
+        return [self.get(number) for number in range(1, self.count() + 1)]
 
     def latest(self) -> Commit:
         """The newest published commit."""
-        commits = self.commits()
-        if not commits:
+        if not (newest := self.count()):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return commits[-1]
+        return self.get(newest)
 
     def has(self, name: str) -> bool:
-        """Whether a commit of that name was published."""
-        return any(commit.name == name for commit in self.commits())
+        """Whether a commit of that name was published. The search begins with the oldest."""
+        return any(self.get(number).name == name for number in range(1, self.count() + 1))
 
     def draft(self, name: str) -> Commit:
         """The next folder to fill. It is the same one until something is published."""
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"a name may hold only letters, digits, '_', '.' and '-': {name!r}")
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        return self._commit(number, name)
+        return self._commit(self.count() + 1, name)
 
     def publish(self, draft: Commit) -> None:
         """Make a filled folder visible to readers."""
         label = draft.folder.rpartition("/")[2]
-        files.create_marker(self.spark, f"{self._markers}/{label}")
-        self._known.append(draft)
+        folder, place = divmod(draft.number - 1, _MARKERS_PER_FOLDER)
+        files.create_marker(self.spark, f"{self._markers(folder)}/{label}")
+        if place == len(self._listed.setdefault(folder, [])):
+            self._listed[folder].append(draft)
 
     def read(
         self, part: str, schema: StructType | str, commits: Sequence[Commit] | None = None
@@ -87,6 +105,21 @@ class CommitLog:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return self.spark.read.schema(schema).parquet(*present)
 
+    def read_parts(
+        self, wanted: Callable[[str], bool], schema: str, commits: Sequence[Commit] | None = None
+    ) -> DataFrame:
+        """Like ``read``, for all parts whose name is ``wanted``. The files of others are not touched."""
+        folders = [
+            commit.part(name.removeprefix("part="))
+            for commit in (self.commits() if commits is None else commits)
+            for name in files.list_names(self.spark, commit.folder)
+            if name.startswith("part=") and wanted(name.removeprefix("part="))
+        ]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _markers(self, folder: int) -> str:
+        return f"{self.path}/_published-{folder}" if folder else f"{self.path}/_published"
+
     def _commit(self, number: int, name: str) -> Commit:
         return Commit(number, name, f"{self.path}/{number:010d}-{name}")
 
@@ -97,6 +130,9 @@ class BatchTable:
     With a ``fold``, such as "add up per key" or "latest per key", the table is the fold of its
     batches. The fold must accept its own result. It is applied on reading, and saved as a snapshot
     whenever ``max_batches`` have piled up.
+
+    Without one, that many batches are merged into one folder, that many of those into one, and so on.
+    A row is then rewritten, and a reader opens folders, only in proportion to the log of the batches.
     """
 
     def __init__(
@@ -114,12 +150,19 @@ class BatchTable:
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Add a batch of rows under a name that ``log.has`` will then know."""
-        if name == _SNAPSHOT:
-            raise ValueError(f"the batch name {_SNAPSHOT!r} is reserved")
+        if not _is_batch(name):
+            raise ValueError(f"the batch name {name!r} is reserved")
         self._commit(name, rows)
-        if self.fold and len(self._live()) >= self.max_batches:
+        if self.fold is None:
+            self._merge_equals()
+        elif len(self._live()) >= self.max_batches:
             self.compact()
 
+    def last_batch(self) -> str | None:
+        """The name of the batch that was added last."""
+        names = (self.log.get(number).name for number in range(self.log.count(), 0, -1))
+        return next(filter(_is_batch, names), None)
+
     def read(self) -> DataFrame:
         """The table as last published."""
         live = self._live()
@@ -134,15 +177,37 @@ class BatchTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to remove."""
-        live = self._live()
-        return [commit.folder for commit in self.log.commits() if commit.number < live[0].number]
+        live = set(self._live())
+        return [commit.folder for commit in self.log.commits() if commit not in live]
 
     def _commit(self, name: str, rows: DataFrame) -> None:
         draft = self.log.draft(name)
         draft.write("rows", rows.to(StructType.fromDDL(self.schema)))
         self.log.publish(draft)
 
+    def _merge_equals(self) -> None:
+        newest = self._live()[-self.max_batches :]
+        levels = {int(merged["level"]) if (merged := _MERGED.fullmatch(each.name)) else 0 for each in newest}
+        if len(newest) == self.max_batches > len(levels) == 1:
+            name = f"merged.{levels.pop() + 1}.{_first_covered(newest[0])}"
+            self._commit(name, self.log.read("rows", self.schema, newest))
+            self._merge_equals()
+
     def _live(self) -> list[Commit]:
-        commits = self.log.commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.name == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The commits that make up the table, found from the newest backwards."""
+        live, number = [], self.log.count()
+        while number:
+            live.append(self.log.get(number))
+            number = _first_covered(live[-1]) - 1
+        return live[::-1]
+
+
+def _is_batch(name: str) -> bool:
+    return name != _SNAPSHOT and not _MERGED.fullmatch(name)
+
+
+def _first_covered(commit: Commit) -> int:
+    """The number of the oldest commit whose rows this one holds."""
+    if merged := _MERGED.fullmatch(commit.name):
+        return int(merged["first"])
+    return 1 if commit.name == _SNAPSHOT else commit.number
