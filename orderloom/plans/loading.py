@@ -13,19 +13,31 @@ from orderloom.sources.json_messages import parse_messages
 
 
 class CsvLoader:
-    """A raw order table fed by CSV files. A file is known by its name and is loaded only once."""
+    """A raw order table fed by CSV files, in which every line is loaded only once.
+
+    A file is known by its name, its last line number and a digest of its lines. If it comes again with
+    lines appended, those are loaded. If lines that were loaded have changed, that version is refused.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._log = CommitLog(spark, path)
 
     def load(self, lines: DataFrame) -> None:
-        """Load the new files among ``lines``; rows, quarantine and file log appear together."""
+        """Load what is new among ``lines``; rows, quarantine and file log appear together."""
         require_columns(lines, ["file_name", "line_no", "line"])
-        first_load = not self._log.commits()
-        if not first_load:
-            loaded = checkpoint(self.files().where("accepted").select("file_name"))
-            lines = lookup(lines, loaded, ["file_name"], "anti")
-        checks = check_headers(lines)
+        line_no, line_hash = F.col("line_no"), F.xxhash64(F.col("line_no").cast("long"), "line")
+        version = [F.max(line_no).cast("int").alias("last_line"), F.bit_xor(line_hash).alias("digest")]
+        if self._log.count():
+            lines = lookup(lines, checkpoint(self._longest_versions()), ["file_name"])
+            digest_of_loaded = F.bit_xor(F.when(line_no <= F.col("_loaded"), line_hash))
+            changed = ~digest_of_loaded.eqNullSafe(F.max("_digest"))
+            offered = checkpoint(check_headers(lines, *version, changed.alias("changed")))
+            verdicts = offered.frame.withColumn("accepted", F.col("accepted") & ~F.col("changed"))
+            checks = verdicts.subtract(self.files())
+            unread = lines.where((line_no == 1) | (line_no > F.zeroifnull("_loaded")))
+            lines = lookup(unread, offered.where("changed").select("file_name"), ["file_name"], "anti")
+        else:
+            checks = check_headers(lines, *version, F.lit(False).alias("changed"))
 
         is_bad = F.isnotnull("reason")
         part = F.when(is_bad, "quarantine").otherwise("orders")
@@ -33,7 +45,7 @@ class CsvLoader:
         draft.write_split(
             parse_lines(lines).withColumns({"part": part, "line": F.when(is_bad, F.col("line"))})
         )
-        draft.write("files", checks if first_load else checks.subtract(self.files()))
+        draft.write("files", checks)
         self._log.publish(draft)
 
     def orders(self) -> DataFrame:
@@ -46,13 +58,18 @@ class CsvLoader:
         return self._log.read("quarantine", schema)
 
     def files(self) -> DataFrame:
-        """Every file that was offered; a refused one has the names of the columns it lacks."""
+        """Every version of a file that was offered; a refused one lacks columns or has ``changed``."""
         return self._log.read(
             "files",
             "file_name string, accepted boolean, missing_columns string, extra_columns string, "
-            "data_lines bigint",
+            "data_lines bigint, last_line int, digest bigint, changed boolean",
         )
 
+    def _longest_versions(self) -> DataFrame:
+        loaded = self.files().where("accepted").groupBy("file_name")
+        digest = F.max_by("digest", "last_line")
+        return loaded.agg(F.max("last_line").alias("_loaded"), digest.alias("_digest"))
+
 
 class JsonLoader:
     """An order table fed by JSON messages. A message is known by its id and is loaded only once."""
@@ -63,7 +80,7 @@ class JsonLoader:
     def load(self, messages: DataFrame) -> None:
         """Load the new ``message_id, payload`` rows; orders and quarantine appear together."""
         require_columns(messages, ["message_id", "payload"])
-        if self._log.commits():
+        if self._log.count():
             messages = unseen_rows(messages, self.outcomes(), ["message_id"])
         is_bad = F.col("status") != "ok"
         routing = {

@@ -54,9 +54,12 @@ def _missing(names: Column) -> Column:
     return F.array_except(F.lit(list(ORDER_COLUMNS)), names)
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: whether its header has every required column, and what is missing or extra."""
-    sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
+def check_headers(lines: DataFrame, *further: Column) -> DataFrame:
+    """One row per file: whether its header has every required column, and what is missing or extra.
+
+    ``further`` aggregates over the lines of each file are added as columns.
+    """
+    sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"), *further)
     names = F.coalesce("names", F.array().cast("array<string>"))
     extra = F.array_except(names, F.lit([*ORDER_COLUMNS, ""]))
     return sizes.join(_headers(lines), "file_name", "left").select(
@@ -64,7 +67,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         (F.size(_missing(names)) == 0).alias("accepted"),
         F.array_join(F.sort_array(_missing(names)), ",").alias("missing_columns"),
         F.array_join(F.sort_array(extra), ",").alias("extra_columns"),
-        "data_lines",
+        *sizes.drop("file_name").columns,
     )
 
 

@@ -79,6 +79,22 @@ def test_files_are_loaded_once_and_a_refused_one_can_be_delivered_again(spark, t
     assert values(loader.orders(), "file_name") == ["a", "b"]
 
 
+def test_a_grown_file_gives_its_new_lines_and_a_changed_one_is_refused(spark, tmp_path):
+    loader = CsvLoader(spark, str(tmp_path))
+    loader.load(lines(spark, grown=[HEADER, LINE], changed=[HEADER, LINE], cut=[HEADER, LINE]))
+    later = {"grown": [HEADER, LINE, LINE, "broken"], "changed": [HEADER, f"x{LINE}", LINE], "cut": [HEADER]}
+    for _ in range(2):
+        loader.load(lines(spark, **later))
+        loaded = values(loader.orders(), "file_name", "line_no")
+        assert loaded == [("changed", 2), ("cut", 2), ("grown", 2), ("grown", 3)]
+        assert values(loader.quarantine(), "file_name", "line_no") == [("grown", 4)]
+        assert values(loader.files(), "file_name", "changed", "accepted", "data_lines") == [
+            *[("changed", False, True, 1), ("changed", True, False, 2)],
+            *[("cut", False, True, 1), ("cut", True, False, 0)],
+            *[("grown", False, True, 1), ("grown", False, True, 3)],
+        ]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
     contents = {"big.csv": [f"line {n}" if n % 7 else "" for n in range(1, 3000)], "small.csv": ["x"]}
     for name, text in contents.items():
