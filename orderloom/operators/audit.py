@@ -165,7 +165,7 @@ def imputation_impact(run: Cleaning) -> DataFrame:
     """Per region, the rows, fraud flags and revenue that rest on a filled price, discount or both."""
     price, discount = F.isnotnull("_price_source"), F.isnotnull("_discount_source")
     filled = F.when(price & discount, "both").when(price, "price").when(discount, "discount")
-    flagged = flag_fraud(run.filled, run.by, run.rules.fraud_multiplier)
+    flagged = flag_fraud(run.filled, run.thresholds, run.by)
     parts = (
         with_keys(flagged, "region")
         .groupBy("region", filled.otherwise("none").alias("filled"))

@@ -1,5 +1,6 @@
 """The numbers behind the dashboard's stacked chart, box plot and heatmap."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,7 +12,8 @@ from orderloom.functions.dates import hour_bins
 from orderloom.functions.labels import compact_money_label
 from orderloom.functions.numbers import cents, total_money
 from orderloom.functions.text import template
-from orderloom.operators.summaries import with_keys
+from orderloom.operators import rollup
+from orderloom.operators.summaries import revenue_by, with_keys
 from orderloom.scaling.joins import attach
 from orderloom.scaling.quantiles import group_quantiles
 from orderloom.scaling.ranking import with_running_totals
@@ -21,8 +23,8 @@ MONTHS = range(1, 13)
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _by_dated_product(orders: DataFrame) -> GroupedData:
-    return with_keys(orders, "product", "order_date").groupBy("product")
+def _by_dated_product(orders: DataFrame, date_part: str = "order_month") -> GroupedData:
+    return with_keys(orders, "product", date_part).groupBy("product")
 
 
 def _month_totals() -> list[Column]:
@@ -51,6 +53,29 @@ def monthly_pivot_of(orders: DataFrame, products: Sequence[str]) -> DataFrame:
     )
 
 
+def best_selling(orders: DataFrame, count: int) -> list[str]:
+    """The ``count`` products with the most dated revenue, in name order; ties go to the smaller name."""
+    revenues = revenue_by(with_keys(orders, "order_month"), "product")
+    return sorted(row.product for row in revenues.orderBy(F.desc("revenue"), "product").take(count))
+
+
+def monthly_product_chart(orders: DataFrame, products: Sequence[str | None]) -> DataFrame:
+    """Per month: the revenue of each listed product and of all others, and the total with its label.
+
+    Columns are numbered by place in the list, and a None leaves its place empty.
+    """
+    named = [F.lit(product).cast("string") for product in products]
+    shares = {f"revenue_{place}": F.col("product") == name for place, name in enumerate(named, 1)}
+    shares["other_revenue"] = ~F.col("product").isin([each for each in products if each is not None])
+    months = with_keys(orders, "product", "order_month").groupBy("order_month")
+    return months.agg(
+        template("M{}", F.col("order_month")).alias("month_label"),
+        *[name.alias(f"product_{place}") for place, name in enumerate(named, 1)],
+        *[total_money(F.when(counts, F.col("revenue"))).alias(name) for name, counts in shares.items()],
+        total_money("revenue").alias("total_revenue"),
+    ).withColumn("total_label", compact_money_label(F.col("total_revenue"), "M"))
+
+
 def monthly_stack(orders: DataFrame) -> DataFrame:
     """Each product's band, stacked in name order, in every month in which anything was sold."""
     month_bit = F.call_function("shiftleft", F.lit(1), F.col("order_month"))
@@ -88,10 +113,12 @@ def heatmap_pivot(orders: DataFrame, edges: Sequence[int] = HOUR_EDGES) -> DataF
     """Unrounded mean revenue with a row per product and a column per time of day; empty cells are 0."""
 
     def mean_within(hours: tuple[int, int]) -> Column:
-        mean_cents = F.avg(F.when(F.col("order_hour").between(*hours), cents("revenue")))
+        within = F.col("order_hour").between(*hours)
+        summed = (F.sum(F.when(within, each)) for each in (cents("revenue"), rollup.known(orders, "revenue")))
+        mean_cents = F.try_divide(*summed)
         return (F.zeroifnull(mean_cents) / 100.0).alias(_bin_column(hours))
 
-    return _by_dated_product(orders).agg(*map(mean_within, hour_bins(edges).values()))
+    return _by_dated_product(orders, "order_hour").agg(*map(mean_within, hour_bins(edges).values()))
 
 
 def heatmap_hot_cells(
@@ -106,16 +133,19 @@ def heatmap_hot_cells(
     return cells.withColumns({"is_hot": mean > largest * ratio, "label": compact_money_label(mean)})
 
 
-def region_box_stats(orders: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
+def region_box_stats(
+    orders: DataFrame, reach: float = WHISKER_REACH, row_bound: float = math.inf
+) -> DataFrame:
     """Exact revenue quartiles, fences, whiskers and the number of outliers of each region.
 
     A whisker ends at the furthest revenue inside its fence, but never inside the box. The work is
     done in cents, where quartiles and fences are exact, so a revenue on a fence stays inside.
+    ``row_bound`` is the number of orders, if it is known.
     """
     amounts = with_keys(orders, "region", "revenue").select("region", cents("revenue").alias("_cents"))
     amount, q1, q3 = F.col("_cents"), F.col("q1"), F.col("q3")
     boxes = (
-        group_quantiles(amounts, ["region"], {"box": amount}, list(_QUARTILES.values()))
+        group_quantiles(amounts, ["region"], {"box": amount}, list(_QUARTILES.values()), group_rows=row_bound)
         .select("region", *[F.col("box")[index].alias(name) for index, name in enumerate(_QUARTILES)])
         .withColumns({"fence_low": q1 - reach * (q3 - q1), "fence_high": q3 + reach * (q3 - q1)})
     )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.operators import rows
-from orderloom.operators.fills import FillValues, fill_table, learn_fills
-from orderloom.operators.outliers import flag_fraud
-from orderloom.scaling.staging import stage
+from orderloom.operators.fills import FillValues, Survey, fill_table
+from orderloom.operators.outliers import flag_fraud, revenue_thresholds
+from orderloom.scaling.staging import fetched, stage
 from orderloom.schema import ORDER_COLUMNS, all_columns, require_columns
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,8 @@ class Cleaning:
         self.rules = rules
         self._extra_columns = all_columns(raw.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS))
         self._distinct = stage(_standardize_distinct(raw, rules), "distinct-orders")
-        self.counts: dict[str, int] = self.stage_counts().first().asDict()
+        self._survey = Survey(self._distinct, by, **{name: F.expr(n) for name, n in STAGE_COUNTS.items()})
+        self.counts = self._survey.sums
         """What each stage removed or found, over the whole input; see ``STAGE_COUNTS``."""
         self._report(strict)
 
@@ -88,7 +89,7 @@ class Cleaning:
     @cached_property
     def fills(self) -> FillValues:
         """The medians that fill the gaps."""
-        return learn_fills(self.kept, self.by, self.counts["final_rows"])
+        return self._survey.fills()
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -96,10 +97,16 @@ class Cleaning:
         derived = [name for name in DERIVED_COLUMNS if name != "is_fraud"]
         return self.filled.select(*ORDER_COLUMNS, *derived, *self._extra_columns)
 
+    @cached_property
+    def thresholds(self) -> DataFrame:
+        """The ``revenue_thresholds`` by which the orders are flagged."""
+        thresholds = revenue_thresholds(self.filled, self.by, self.rules.fraud_multiplier)
+        return thresholds if self.by else fetched(thresholds)
+
     @cached_property
     def orders(self) -> DataFrame:
         """The clean orders: the order columns, ``DERIVED_COLUMNS``, then any extra input columns."""
-        flagged = flag_fraud(self.filled, self.by, self.rules.fraud_multiplier)
+        flagged = flag_fraud(self.filled, self.thresholds, self.by)
         return flagged.select(*ORDER_COLUMNS, *DERIVED_COLUMNS, *self._extra_columns)
 
     @cached_property

@@ -43,7 +43,8 @@ def _page_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in EXPORT_COLUMNS]
 
 
-def _require_not_negative(limit: int, offset: int) -> None:
+def require_not_negative(limit: int, offset: int) -> None:
+    """Refuse a page request with a negative number."""
     if limit < 0 or offset < 0:
         raise ValueError(f"limit and offset must not be negative, got {limit} and {offset}")
 
@@ -53,17 +54,17 @@ def orders_page(exported: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) ->
 
     Rows are ordered by all their columns, so consecutive pages neither overlap nor skip any.
     """
-    _require_not_negative(limit, offset)
+    require_not_negative(limit, offset)
     leading = first_rows(exported, _page_order(), offset + limit, "position")
-    return cut_page(leading, exported, limit, offset)
+    return cut_page(leading, exported.agg(F.count("*")).scalar(), limit, offset)
 
 
-def cut_page(numbered: DataFrame, all_orders: DataFrame, limit: int, offset: int) -> DataFrame:
-    """A page out of orders that have their ``position`` among ``all_orders`` already."""
-    _require_not_negative(limit, offset)
+def cut_page(numbered: DataFrame, total: Column, limit: int, offset: int) -> DataFrame:
+    """A page out of orders that have their ``position`` among the ``total`` already."""
+    require_not_negative(limit, offset)
     return numbered.where(F.col("position").between(offset + 1, offset + limit)).select(
         "position",
-        all_orders.agg(F.count("*")).scalar().alias("total"),
+        total.cast("long").alias("total"),
         F.lit(offset).cast("long").alias("page_offset"),
         F.lit(limit).cast("int").alias("page_limit"),
         *EXPORT_COLUMNS,

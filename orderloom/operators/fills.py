@@ -4,7 +4,6 @@ A missing price takes its product's median, or else the median of the whole colu
 A missing discount takes its product's median, or else a fixed fallback.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES
 from orderloom.scaling.joins import attach, lookup
-from orderloom.scaling.quantiles import group_quantiles, overall_quantiles
-from orderloom.scaling.staging import SizedTable, checkpoint, stage
+from orderloom.scaling.limits import looks_large
+from orderloom.scaling.quantiles import first_cells, group_quantiles, overall_quantiles
+from orderloom.scaling.staging import SizedTable, checkpoint, fetched, keep_filters_above, stage
 
 SOURCE_COLUMNS = ("_price_source", "_discount_source")
 _MEDIAN = [0.5]
@@ -26,57 +26,91 @@ class FillValues:
     """Medians learned from a set of orders; they can fill those orders or later ones.
 
     ``products`` has a row per product and ``overall`` one with the ``overall_price``. With ``by``
-    columns, each group of orders has rows of its own in both.
+    columns, each group of orders has rows of its own in both. ``unnamed_rows`` had no product.
     """
 
     products: SizedTable
     overall: DataFrame
     by: tuple[str, ...] = ()
+    unnamed_rows: int = 0
 
 
-def product_medians(
-    kept: DataFrame, by: Sequence[str] = (), row_bound: float = math.inf
-) -> DataFrame:
-    """Per product: exact median price and discount, and how many values are known and missing."""
-    # Gaps go in as a third column of constant value, so that the same pass counts them.
-    columns = {
-        "price": F.col("unit_price"),
-        "discount": F.col("discount"),
-        "gap": F.when(F.isnull("unit_price"), 0),
-    }
-    medians = group_quantiles(kept, [*by, "product"], columns, _MEDIAN, group_rows=row_bound)
-    return medians.selectExpr(
-        *by,
-        "product",
-        "price_count AS known_prices",
-        "gap_count AS missing_prices",
-        "price[0] AS median_price",
-        "discount_count AS known_discounts",
-        "discount[0] AS median_discount",
-    )
+class Survey:
+    """One pass over saved, standardized orders that begins their medians and takes any further sums.
 
+    Only rows with a positive quantity count towards the medians. Files that one task could hold give
+    the product medians in this very pass; larger ones give the first cells of the overall median.
+    """
 
-def learn_fills(kept: DataFrame, by: Sequence[str] = (), row_bound: float = math.inf) -> FillValues:
-    """Take the medians of standardized orders, of which there are at most ``row_bound``."""
-    products = checkpoint(product_medians(kept, by, row_bound))
-    # The filled column is never built: a product's median counts once for each of its gaps.
-    prices = kept.select(*by, "unit_price", F.lit(1).alias("_times")).union(
-        products.frame.select(*by, "median_price", "missing_prices")
-    )
-    price, times = F.col("unit_price"), F.col("_times")
-    if by:
-        medians = group_quantiles(
-            prices, by, {"price": price}, _MEDIAN, weight=times, group_rows=row_bound
+    def __init__(self, orders: DataFrame, by: Sequence[str] = (), **sums: Column):
+        is_kept = F.col("qty") > 0
+        price, discount = (F.when(is_kept, F.col(name)) for name in ("unit_price", "discount"))
+        self._kept, self._by, self._small = orders.where(is_kept), tuple(by), not looks_large(orders)
+        counts = {"_kept": F.count_if(is_kept), "_unnamed": F.count_if(F.isnull("product"))}
+        counts |= {f"_sum_{name}": each for name, each in sums.items()}
+        named = [count.alias(name) for name, count in counts.items()]
+        if self._small:
+            first_pass = orders.groupBy(*by, "product").agg(
+                F.count(price).alias("known_prices"),
+                F.count_if(is_kept & price.isNull()).alias("missing_prices"),
+                F.median(price).alias("median_price"),
+                F.count(discount).alias("known_discounts"),
+                F.median(discount).alias("median_discount"),
+                *named,
+            )
+        else:
+            first_pass = first_cells(orders, price, F.lit(1), *named)
+        self._first = checkpoint(first_pass, **{name: F.zeroifnull(F.sum(name)) for name in counts})
+        self._kept_rows = self._first.measures["_kept"]
+        self.sums: dict[str, int] = {name: self._first.measures[f"_sum_{name}"] for name in sums}
+
+    def fills(self) -> FillValues:
+        """Finish the exact medians."""
+        by, products = self._by, self._product_medians()
+        # The filled column is never built: a product's median counts once for each of its gaps.
+        for_gaps = products.frame.selectExpr(*by, "median_price AS unit_price", "missing_prices AS _times")
+        prices = self._kept.select(*by, "unit_price", F.lit(1).alias("_times")).union(for_gaps)
+        price, times = F.col("unit_price"), F.col("_times")
+        if by or self._small:
+            bound = 0 if self._small else self._kept_rows
+            medians = group_quantiles(prices, by, {"price": price}, _MEDIAN, weight=times, group_rows=bound)
+            overall = medians.selectExpr(*by, "price[0] AS overall_price")
+        else:
+            counted = [self._first.frame, first_cells(for_gaps, price, times)]
+            median = pa.array(overall_quantiles(prices, price, _MEDIAN, times, counted), pa.float64())
+            overall = prices.sparkSession.createDataFrame(pa.table({"overall_price": median}))
+        return FillValues(products, overall if by else fetched(overall), by, self._first.measures["_unnamed"])
+
+    def _product_medians(self) -> SizedTable:
+        """Per product: exact median price and discount, and how many values are known and missing."""
+        keys = [*self._by, "product"]
+        if self._small:
+            named = self._first.frame.dropna(subset=keys).drop(*self._first.measures)
+            return replace(self._first, frame=named)
+        # Gaps go in as a third column of constant value, so that the same pass counts them.
+        columns = {
+            "price": F.col("unit_price"),
+            "discount": F.col("discount"),
+            "gap": F.when(F.isnull("unit_price"), 0),
+        }
+        medians = group_quantiles(self._kept, keys, columns, _MEDIAN, group_rows=self._kept_rows)
+        return checkpoint(
+            medians.selectExpr(
+                *keys,
+                "price_count AS known_prices",
+                "gap_count AS missing_prices",
+                "price[0] AS median_price",
+                "discount_count AS known_discounts",
+                "discount[0] AS median_discount",
+            )
         )
-        overall = medians.selectExpr(*by, "price[0] AS overall_price")
-    else:
-        median = pa.array(overall_quantiles(prices, price, _MEDIAN, times), pa.float64())
-        overall = kept.sparkSession.createDataFrame(pa.table({"overall_price": median}))
-    return FillValues(products, overall, tuple(by))
 
 
 def fill_gaps(
-    kept: DataFrame, fills: FillValues, fallback_discount: float = DEFAULT_RULES.fallback_discount
+    kept: DataFrame,
+    fills: FillValues,
+    fallback_discount: float = DEFAULT_RULES.fallback_discount,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Fill prices and discounts. ``SOURCE_COLUMNS`` say where from, and are null for given values."""
     keys = [*fills.by, "product"]
@@ -96,7 +130,7 @@ def fill_gaps(
         "unit_price": F.coalesce("unit_price", "_price", "_overall"),
         "discount": F.coalesce("discount", "_discount", F.lit(fallback_discount)),
     }
-    joined = attach(lookup(kept, medians, keys), overall, fills.by)
+    joined = attach(lookup(kept, medians, keys, sizes=sizes), overall, fills.by)
     return joined.withColumns(filled).drop("_price", "_discount", "_overall")
 
 
@@ -122,18 +156,29 @@ def fill_batch(
 def fill_table(
     kept: DataFrame, fills: FillValues, fallback_discount: float = DEFAULT_RULES.fallback_discount
 ) -> DataFrame:
-    """``fill_gaps`` for a saved table whose result will be read several times.
+    """``fill_gaps`` for the saved table that the fills came from, if it will be read several times.
 
     If the catalogue is too large to broadcast, only the rows with a gap are shuffled to meet their
     medians, and only once.
     """
     if fills.products.broadcastable:
         return fill_gaps(kept, fills, fallback_discount)
-    repaired = stage(fill_gaps(kept.where(_has_gap()), fills, fallback_discount), "filled")
+    sizes = None if fills.by else _gaps_per_product(fills)
+    # Seeing the filter, Spark would scan the orders once more to build a Bloom filter for the join.
+    with_gap = keep_filters_above(kept.where(_has_gap()))
+    repaired = stage(fill_gaps(with_gap, fills, fallback_discount, sizes), "filled")
     no_source = dict.fromkeys(SOURCE_COLUMNS, F.lit(None).cast("string"))
     return repaired.unionByName(kept.where(~_has_gap()).withColumns(no_source))
 
 
+def _gaps_per_product(fills: FillValues) -> DataFrame:
+    """The missing prices and discounts of each product, and the rows without one."""
+    missing_discounts = F.col("known_prices") + F.col("missing_prices") - F.col("known_discounts")
+    gaps = F.col("missing_prices") + missing_discounts
+    named = fills.products.frame.select("product", gaps.alias("count"))
+    return named.union(fills.overall.select(F.lit(None), F.lit(fills.unnamed_rows)))
+
+
 def describe_fills(
     fills: FillValues, fallback_discount: float = DEFAULT_RULES.fallback_discount
 ) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from orderloom import config
 from orderloom.functions.draws import row_hash, uniform
 from orderloom.functions.labels import money_label
-from orderloom.functions.numbers import cents, total_money
+from orderloom.functions.numbers import cents, sum_money, total_money
 from orderloom.functions.text import or_empty, template
-from orderloom.operators.summaries import region_summary, top_product_by
+from orderloom.functions.winners import key_of_most
+from orderloom.operators import rollup
+from orderloom.operators.summaries import with_keys
 from orderloom.scaling.joins import attach
 from orderloom.scaling.quantiles import overall_quantiles
 from orderloom.scaling.staging import checkpoint
@@ -32,10 +34,18 @@ def locate(
     )
 
 
-def region_profile(orders: DataFrame) -> DataFrame:
-    """Each region's revenue, fraud count and best-selling product."""
-    totals = region_summary(orders).drop("order_count")
-    return totals.join(top_product_by(orders, "region"), "region", "left")
+def region_profile(sales: DataFrame) -> DataFrame:
+    """Each region's revenue, fraud count and best-selling product, from one scan."""
+    products = with_keys(sales, "region").groupBy("region", "product")
+    return (
+        products.agg(sum_money("revenue").alias("revenue"), rollup.fraud_count(sales).alias("flagged"))
+        .groupBy("region")
+        .agg(
+            total_money("revenue").alias("total_revenue"),
+            F.sum("flagged").alias("fraud_count"),
+            key_of_most(F.col("product"), F.col("revenue")).alias("top_product"),
+        )
+    )
 
 
 def with_tiers(

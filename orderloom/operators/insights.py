@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_name
-from orderloom.functions.numbers import ratio_if_positive, stable_mean, sum_money, total_money
+from orderloom.functions.numbers import ratio_if_positive, sum_money, total_money
 from orderloom.functions.text import plural, template
 from orderloom.functions.winners import key_of_least, key_of_most
+from orderloom.operators import rollup
 from orderloom.scaling.staging import checkpoint
 
 
@@ -47,6 +48,7 @@ FACTS = {
     "peak_hour": Fact("order_hour"),
     "best_month": Fact("order_month"),
 }
+FACT_KEYS = sorted({fact.key for fact in FACTS.values()})
 
 # The wording of the report: each sentence, followed by the findings that go into its gaps.
 SENTENCES = {
@@ -71,22 +73,26 @@ WITHOUT_FRAUD = {
 }
 
 
-def _measure(name: str) -> Column:
+def _measure(sales: DataFrame, name: str) -> Column:
     if name == "revenue":
         return total_money("revenue")
     if name == "mean_discount":
-        return stable_mean("discount")
-    return F.sum(F.when(F.col("is_fraud"), 1))
+        return rollup.mean(sales, "discount")
+    return F.nullifzero(rollup.fraud_count(sales))
 
 
-def _totals_per_key(orders: DataFrame, facts: Sequence[Fact], within: Sequence[str] = ()) -> DataFrame:
-    """The totals behind the facts, from one scan. Each row fills the key in ``_grouped_by``."""
+def _totals_per_key(sales: DataFrame, facts: Sequence[Fact], within: Sequence[str] = ()) -> DataFrame:
+    """The totals behind the facts, from one scan. Each row fills the key in ``_grouped_by``.
+
+    ``sales`` are clean orders, or a ``Rollup``'s totals by each of ``FACT_KEYS``.
+    """
     keys = sorted({fact.key for fact in facts})
-    measures = sorted({fact.measure for fact in facts})
+    measures = [_measure(sales, name).alias(name) for name in sorted({fact.measure for fact in facts})]
+    if "_grouped_by" in sales.columns:
+        return sales.groupBy(*keys, "_grouped_by").agg(*measures)
     grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
-    return orders.groupingSets([[*within, key] for key in keys], *within, *keys).agg(
-        grouped_by.alias("_grouped_by"), *[_measure(name).alias(name) for name in measures]
-    )
+    grouped = sales.groupingSets([[*within, key] for key in keys], *within, *keys)
+    return grouped.agg(grouped_by.alias("_grouped_by"), *measures)
 
 
 def _shown(key: str, winner: Column) -> Column:

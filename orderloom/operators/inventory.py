@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ratio_if_positive, round_half_even, stable_sum
+from orderloom.operators import rollup
 from orderloom.operators.summaries import with_keys
 from orderloom.scaling.ranking import first_rows, top_per_group, with_position
 
 URGENCY_ORDER = ("restock_score", "product")
 
 
-def stock_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per product, all that a score needs: ``order_rows``, ``total_qty`` and ``total_price``."""
+def stock_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per product, all that a score needs: its rows, those with a price, its units and summed prices."""
     return (
-        with_keys(orders, *by, "product")
+        with_keys(sales, *by, "product")
         .groupBy(*by, "product")
         .agg(
-            F.count("*").alias("order_rows"),
+            rollup.row_count(sales).alias("order_rows"),
+            F.sum(rollup.known(sales, "unit_price")).alias("priced_rows"),
             stable_sum("qty").alias("total_qty"),
             stable_sum("unit_price").alias("total_price"),
         )
@@ -33,6 +35,7 @@ def merge_stock_totals(totals: DataFrame) -> DataFrame:
     """Add up the ``stock_totals`` of several sets of orders."""
     return totals.groupBy("product").agg(
         F.sum("order_rows").alias("order_rows"),
+        F.sum("priced_rows").alias("priced_rows"),
         stable_sum("total_qty").alias("total_qty"),
         stable_sum("total_price").alias("total_price"),
     )
@@ -42,7 +45,7 @@ def score_totals(totals: DataFrame) -> DataFrame:
     """Add ``avg_unit_price`` and ``restock_score`` (six decimals); drop products without a score."""
     score = round_half_even(ratio_if_positive("total_qty", "avg_unit_price"), 6)
     return (
-        totals.withColumn("avg_unit_price", F.col("total_price") / F.col("order_rows"))
+        totals.withColumn("avg_unit_price", F.try_divide("total_price", "priced_rows"))
         .where(F.col("avg_unit_price") > 0)
         .withColumn("restock_score", score)
     )
@@ -90,11 +93,12 @@ def rolling_restock_scores(orders: DataFrame, days: int = 28) -> DataFrame:
         "product",
         "score_date",
         F.sum("order_rows").over(trailing).alias("order_rows"),
+        F.sum("priced_rows").over(trailing).alias("priced_rows"),
         stable_sum("total_qty", over=trailing).alias("total_qty"),
         stable_sum("total_price", over=trailing).alias("total_price"),
     )
     return (
-        totals.withColumn("avg_unit_price", F.col("total_price") / F.col("order_rows"))
+        totals.withColumn("avg_unit_price", F.try_divide("total_price", "priced_rows"))
         .withColumn("restock_score", ratio_if_positive("total_qty", "avg_unit_price"))
-        .drop("total_price")
+        .drop("total_price", "priced_rows")
     )

@@ -1,12 +1,14 @@
 """The fraud rule: revenue more than a few standard deviations above the mean."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES
-from orderloom.functions.numbers import stable_mean
+from orderloom.functions.numbers import cents, stable_mean
 from orderloom.scaling.joins import attach
 
 
@@ -28,10 +30,35 @@ def exceeds(threshold: Column) -> Column:
     return F.coalesce(F.col("revenue") > threshold, F.lit(False))
 
 
-def flag_fraud(
-    orders: DataFrame, by: Sequence[str] = (), multiplier: float = DEFAULT_RULES.fraud_multiplier
-) -> DataFrame:
-    """Add ``is_fraud``, judged against all the orders, or against those of the same ``by`` group."""
-    thresholds = revenue_thresholds(orders, by, multiplier)
+def flag_fraud(orders: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_fraud``, judged against the one threshold, or against that of the same ``by`` group."""
     judged = attach(orders, thresholds.select(*by, F.col("threshold").alias("_threshold")), by)
     return judged.withColumn("is_fraud", exceeds(F.col("_threshold"))).drop("_threshold")
+
+
+@dataclass(frozen=True)
+class RevenueMoments:
+    """The count, sum and summed squared deviations of revenues in cents. Those of batches add up."""
+
+    count: int = 0
+    total: float = 0.0
+    squares: float = 0.0
+
+    @classmethod
+    def of(cls, orders: DataFrame) -> "RevenueMoments":
+        amount = cents("revenue")
+        count, total, variance = orders.agg(F.count(amount), F.sum(amount), F.var_pop(amount)).first()
+        return cls(count, total, variance * count) if count else cls()
+
+    def __add__(self, other: "RevenueMoments") -> "RevenueMoments":
+        if not self.count or not other.count:
+            return self if self.count else other
+        count, apart = self.count + other.count, self.total / self.count - other.total / other.count
+        between = apart * apart * self.count * other.count / count
+        return RevenueMoments(count, self.total + other.total, self.squares + other.squares + between)
+
+    def threshold(self, multiplier: float) -> float:
+        """The fraud threshold; infinite if there are too few revenues to have one."""
+        if self.count < 2:
+            return math.inf
+        return (self.total / self.count + multiplier * math.sqrt(self.squares / (self.count - 1))) / 100

@@ -6,6 +6,7 @@ any order. Columns that a step does not name pass through.
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,7 +15,7 @@ from orderloom.config import DEFAULT_RULES, HOUR_EDGES, CleaningRules
 from orderloom.functions.dates import hour_bin
 from orderloom.functions.numbers import finite, parse_money, parse_number, round_half_even
 from orderloom.functions.text import title_case
-from orderloom.scaling.limits import looks_large
+from orderloom.scaling.limits import looks_large, task_rows
 from orderloom.scaling.staging import keep_filters_above
 from orderloom.schema import NUMBER_COLUMNS, all_columns
 
@@ -66,14 +67,16 @@ def filter_positive_qty(orders: DataFrame) -> DataFrame:
 def common_spellings(raw: DataFrame) -> DataFrame | None:
     """The title-case name of each frequent product text, or None if ``raw`` is too small to gain.
 
-    Title-casing is the dearest step per row, and a few texts make up most rows. The table holds at
+    Title-casing is the dearest step per row, and a few texts make up most rows. They are taken from
+    the first rows, which saves a scan; a text that is missed is simply computed. The table holds at
     most 10,000 texts of at most 200 bytes, so it can always be broadcast.
     """
     if not looks_large(raw):
         return None
-    short_text = F.when(F.octet_length("product") <= 200, F.col("product"))
-    counts = raw.groupBy(short_text.alias("_text")).count()
-    frequent = counts.where("count > 50").orderBy(F.desc("count")).limit(10_000)
+    short_texts = raw.select(F.when(F.octet_length("product") <= 200, F.col("product")).alias("_text"))
+    first_texts = short_texts.limit(min(task_rows(raw.sparkSession), 20_000)).toArrow()
+    counts = first_texts.group_by("_text").aggregate([("_text", "count")])
+    frequent = raw.sparkSession.createDataFrame(counts.filter(pc.field("_text_count") > 1))
     return frequent.select("_text", title_case(F.col("_text")).alias("_name"))
 
 

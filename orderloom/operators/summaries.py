@@ -1,7 +1,8 @@
 """Totals and means of clean orders.
 
 Fraud orders count like any other. A row with a null key is left out of the groups of that key, but
-still counts in totals that do not use it.
+still counts in totals that do not use it. Where the input is called ``sales``, it may also be a
+``Rollup``'s totals by the keys in question.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import HOUR_EDGES
+from orderloom.functions.dates import hour_bin
 from orderloom.functions.numbers import (
     cents,
     ratio_if_positive,
     round_half_even,
-    stable_mean,
     stable_sum,
     sum_money,
     total_money,
 )
 from orderloom.functions.winners import key_of_most
-from orderloom.operators.rows import with_calendar_parts, with_hour_bin
+from orderloom.operators import rollup
+from orderloom.operators.rows import with_calendar_parts
 from orderloom.scaling.ranking import top_per_group, with_position, with_running_totals
 from orderloom.scaling.staging import checkpoint
 
@@ -38,73 +40,74 @@ def with_blank_row(totals: DataFrame) -> DataFrame:
     return totals.unionByName(blank, allowMissingColumns=True)
 
 
-def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
+def revenue_by(sales: DataFrame, *keys: str) -> DataFrame:
     """Summed ``revenue`` for each combination of the keys that occurs."""
-    return with_keys(orders, *keys).groupBy(*keys).agg(total_money("revenue").alias("revenue"))
+    return with_keys(sales, *keys).groupBy(*keys).agg(total_money("revenue").alias("revenue"))
 
 
-def sales_totals() -> list[Column]:
+def sales_totals(sales: DataFrame) -> list[Column]:
     """Aggregates: ``total_revenue``, ``order_count`` (rows with an id) and ``fraud_count``."""
     return [
         total_money("revenue").alias("total_revenue"),
-        F.count("order_id").alias("order_count"),
-        F.count_if("is_fraud").alias("fraud_count"),
+        F.sum(rollup.known(sales, "order_id")).alias("order_count"),
+        rollup.fraud_count(sales).alias("fraud_count"),
     ]
 
 
-def product_summary(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def product_summary(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, units, unweighted mean price, fraud count and order count of each product."""
-    revenue, order_count, fraud_count = sales_totals()
+    revenue, order_count, fraud_count = sales_totals(sales)
     return (
-        with_keys(orders, "product")
+        with_keys(sales, "product")
         .groupBy(*by, "product")
         .agg(
             revenue,
             round_half_even(stable_sum("qty")).alias("total_qty"),
-            round_half_even(stable_mean("unit_price")).alias("avg_unit_price"),
+            round_half_even(rollup.mean(sales, "unit_price")).alias("avg_unit_price"),
             fraud_count,
             order_count,
         )
     )
 
 
-def region_summary(orders: DataFrame) -> DataFrame:
+def region_summary(sales: DataFrame) -> DataFrame:
     """Revenue, order count and fraud count of each region."""
-    return with_keys(orders, "region").groupBy("region").agg(*sales_totals())
+    return with_keys(sales, "region").groupBy("region").agg(*sales_totals(sales))
 
 
-def monthly_revenue(orders: DataFrame) -> DataFrame:
+def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per month of the year and product; the same month of different years is merged."""
-    return revenue_by(orders, "order_month", "product")
+    return revenue_by(sales, "order_month", "product")
 
 
-def daily_revenue(orders: DataFrame) -> DataFrame:
+def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per day of the month and product; the same day of different months is merged."""
-    return revenue_by(with_calendar_parts(orders, day=True), "order_day", "product")
+    by_day = sales if "order_date" not in sales.columns else with_calendar_parts(sales, day=True)
+    return revenue_by(by_day, "order_day", "product")
 
 
-def hourly_heatmap(orders: DataFrame, edges: Sequence[int] = HOUR_EDGES) -> DataFrame:
+def hourly_heatmap(sales: DataFrame, edges: Sequence[int] = HOUR_EDGES) -> DataFrame:
     """Mean order revenue, to the cent, for each product and time of day that occur together."""
     return (
-        with_keys(with_hour_bin(orders, edges), "product", "hour_bin")
+        with_keys(sales.withColumn("hour_bin", hour_bin(F.col("order_hour"), edges)), "product", "hour_bin")
         .groupBy("product", "hour_bin")
-        .agg(round_half_even(stable_mean("revenue")).alias("revenue"))
+        .agg(round_half_even(rollup.mean(sales, "revenue")).alias("revenue"))
     )
 
 
-def overview(orders: DataFrame) -> DataFrame:
+def overview(sales: DataFrame) -> DataFrame:
     """A "total" row with the headline figures, then a numbered row per product and per region.
 
     The names are rows rather than lists because the catalogue has no size limit.
     """
     kind = F.when(F.grouping("product") == 0, "product").otherwise("region")
     groups = checkpoint(
-        orders.groupingSets([["product"], ["region"]], "product", "region")
+        sales.groupingSets([["product"], ["region"]], "product", "region")
         .agg(
             kind.alias("kind"),
-            F.count("*").alias("order_rows"),
+            rollup.row_count(sales).alias("order_rows"),
             total_money("revenue").alias("revenue"),
-            F.count_if("is_fraud").alias("fraud_count"),
+            rollup.fraud_count(sales).alias("fraud_count"),
         )
         .withColumn("name", F.coalesce("product", "region"))
         .drop("product", "region")
@@ -126,10 +129,10 @@ def overview(orders: DataFrame) -> DataFrame:
     return totals.unionByName(numbered, allowMissingColumns=True)
 
 
-def top_product_by(orders: DataFrame, *keys: str) -> DataFrame:
+def top_product_by(sales: DataFrame, *keys: str) -> DataFrame:
     """The ``top_product`` by revenue of each group that has one; ties go to the smallest name."""
     return (
-        with_keys(orders, *keys, "product", "revenue")
+        with_keys(sales, *keys, "product", "revenue")
         .groupBy(*keys, "product")
         .agg(sum_money("revenue").alias("revenue"))
         .groupBy(*keys)
@@ -171,7 +174,7 @@ def revenue_cube(
 
     The orders are first reduced to the finest level, so the cube multiplies only those rows.
     """
-    finest = orders.groupBy(*dimensions).agg(*sales_totals())
+    finest = orders.groupBy(*dimensions).agg(*sales_totals(orders))
     in_level = {name: F.grouping(name) == 0 for name in dimensions}
     level = F.concat_ws(",", *[F.when(used, name) for name, used in in_level.items()])
     lacks_key = F.array_max(F.array(*[used & F.isnull(name) for name, used in in_level.items()]))

@@ -1,29 +1,39 @@
 """A product summary that follows arriving batches and always equals a full rerun.
 
-A new batch can move every median and the fraud threshold, so earlier rows must be filled and flagged
-again. What is saved is the costly part: each row is deduplicated, parsed and title-cased once, when
-it arrives, and a refresh only scans five typed columns of the rows stored so far.
+A new batch can move every median and the fraud threshold, but not the revenue of a row without a gap.
+So such rows are added to running totals once. Only the rows with a gap are priced again, and only
+those of high revenue are flagged again; both kinds are stored apart. The whole history is read just
+to find repeats and exact medians.
 """
 
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
-from orderloom.operators import rows
-from orderloom.operators.fills import fill_table, learn_fills
+from orderloom.operators import rollup, rows
+from orderloom.operators.fills import Survey, fill_gaps
 from orderloom.operators.merging import unseen_rows
-from orderloom.operators.outliers import flag_fraud
+from orderloom.operators.outliers import RevenueMoments, exceeds
 from orderloom.operators.summaries import product_summary
+from orderloom.scaling.staging import released_afterwards
 from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA, require_columns
-from orderloom.sources.commits import CommitLog
+from orderloom.sources import files
+from orderloom.sources.commits import Commit, CommitLog
 from orderloom.sources.report_store import SECTION_SCHEMAS
 
 _PARSED = ("order_id", "product", "qty", "unit_price", "discount")
 _ROW_SCHEMA = (
     f"raw struct<{RAW_ORDER_SCHEMA}>, "
-    "order_id string, product string, qty double, unit_price double, discount double"
+    "order_id string, product string, qty double, unit_price double, discount double, revenue double"
 )
+_GAPS = "gaps"
+# Complete rows are stored in bands: band n has the revenues up to this to the power of n.
+_BAND_BASE = 4.0
 
 
 class IncrementalSummary:
@@ -42,16 +52,11 @@ class IncrementalSummary:
         earlier = self._log.commits()
         if name in self.finished_batches():
             return
-        arriving = require_columns(raw).to(StructType.fromDDL(RAW_ORDER_SCHEMA)).distinct()
-        if earlier:
-            arriving = unseen_rows(arriving, self._log.read("rows", _ROW_SCHEMA).select("raw.*"))
-        with_raw = arriving.withColumn("raw", F.struct(*ORDER_COLUMNS))
-        valid = rows.standardize_valid(with_raw, self._rules, rows.common_spellings(raw))
-
         draft = self._log.draft(name)
-        draft.write("rows", valid.select("raw", *_PARSED))
-        kept = self._log.read("rows", _ROW_SCHEMA, [*earlier, draft]).select(*_PARSED)
-        draft.write("summary", self._summarize(kept))
+        with released_afterwards(raw.sparkSession):
+            self._save_new_rows(raw, earlier, draft)
+            moments = self._add_complete_rows(earlier, draft)
+            draft.write("summary", self._summarize([*earlier, draft], moments))
         self._log.publish(draft)
 
     def summary(self) -> DataFrame:
@@ -59,7 +64,45 @@ class IncrementalSummary:
         schema = SECTION_SCHEMAS["product_summary"]
         return self._log.read("summary", schema, self._log.commits()[-1:])
 
-    def _summarize(self, kept: DataFrame) -> DataFrame:
-        fills = learn_fills(kept, row_bound=kept.count())
-        priced = rows.with_revenue(fill_table(kept, fills, self._rules.fallback_discount))
-        return product_summary(flag_fraud(priced, multiplier=self._rules.fraud_multiplier))
+    def _rows(self, commits: Sequence[Commit], wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        every_row = wanted or (lambda part: part == _GAPS or part.isdecimal())
+        return self._log.read_parts(every_row, _ROW_SCHEMA, commits)
+
+    def _save_new_rows(self, raw: DataFrame, earlier: Sequence[Commit], draft: Commit) -> None:
+        arriving = require_columns(raw).to(StructType.fromDDL(RAW_ORDER_SCHEMA)).distinct()
+        if earlier:
+            arriving = unseen_rows(arriving, self._rows(earlier).select("raw.*"))
+        with_raw = arriving.withColumn("raw", F.struct(*ORDER_COLUMNS))
+        valid = rows.with_revenue(rows.standardize_valid(with_raw, self._rules, rows.common_spellings(raw)))
+        band = F.ceil(F.log(_BAND_BASE, F.greatest("revenue", F.lit(1.0)))).cast("string")
+        part = F.when(F.isnull("revenue"), _GAPS).otherwise(band)
+        draft.write_split(valid.select("raw", *_PARSED, "revenue", part.alias("part")))
+
+    def _add_complete_rows(self, earlier: Sequence[Commit], draft: Commit) -> RevenueMoments:
+        """Save the product totals and revenue moments of all rows without a gap, and return the latter."""
+        spark, complete = self._log.spark, self._rows([draft], str.isdecimal)
+        totals = _product_totals(complete.withColumn("is_fraud", F.lit(False)))
+        moments = RevenueMoments.of(complete)
+        if earlier:
+            totals = _product_totals(totals.unionByName(spark.read.parquet(earlier[-1].part("totals"))))
+            moments += RevenueMoments(**files.read_record(spark, f"{earlier[-1].folder}/moments.json"))
+        draft.write("totals", totals)
+        files.write_record(spark, f"{draft.folder}/moments.json", asdict(moments))
+        return moments
+
+    def _summarize(self, commits: Sequence[Commit], complete: RevenueMoments) -> DataFrame:
+        fills, gaps = Survey(self._rows(commits)).fills(), self._log.read(_GAPS, _ROW_SCHEMA, commits)
+        repaired = rows.with_revenue(fill_gaps(gaps, fills, self._rules.fallback_discount))
+        threshold = (complete + RevenueMoments.of(repaired)).threshold(self._rules.fraud_multiplier)
+
+        lowest_band = math.log(max(1, threshold), _BAND_BASE) - 1e-9
+        high = self._rows(commits, lambda part: part.isdecimal() and int(part) >= lowest_band)
+        is_fraud = exceeds(F.lit(threshold))
+        flagged = high.where(is_fraud).select("product", F.lit(1).alias("_flagged"))
+        totals = self._log.spark.read.parquet(commits[-1].part("totals"))
+        totals = totals.unionByName(_product_totals(repaired.withColumn("is_fraud", is_fraud)))
+        return product_summary(totals.unionByName(flagged, allowMissingColumns=True))
+
+
+def _product_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("product").agg(*rollup.totals(sales))

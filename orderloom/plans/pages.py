@@ -1,10 +1,12 @@
 """Exported orders saved in page order, so that any page, however deep, is read directly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.config import PAGE_SIZE
 from orderloom.operators import exports
 from orderloom.sources.outputs import save_table
+from orderloom.sources.report_store import Report
 
 _TABLE = "order_pages"
 
@@ -17,4 +19,11 @@ def save_pages(exported: DataFrame, output: str, page_size: int = PAGE_SIZE) ->
 def read_page(spark: SparkSession, output: str, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """The same rows as ``orders_page``. Only the row groups that hold those positions are read."""
     pages = spark.read.parquet(f"{output}/{_TABLE}")
-    return exports.cut_page(pages, pages, limit, offset)
+    return exports.cut_page(pages, pages.agg(F.count("*")).scalar(), limit, offset)
+
+
+def report_page(report: Report, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
+    """``read_page`` for a report that was published with its pages. The total was saved with it."""
+    exports.require_not_negative(limit, offset)
+    nearby = report.numbered_orders(offset + 1, offset + limit)
+    return exports.cut_page(nearby, F.lit(report.figures.order_rows), limit, offset)

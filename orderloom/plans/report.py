@@ -1,7 +1,8 @@
 """The nightly batch job: clean once, then save the summary, charts, map and JSON report."""
 
-import hashlib
+import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +13,18 @@ from orderloom.functions.draws import row_hash
 from orderloom.functions.numbers import total_money
 from orderloom.operators import audit, exports, insights, inventory, summaries
 from orderloom.operators.cleaning import Cleaning
+from orderloom.operators.outliers import revenue_thresholds
+from orderloom.operators.rollup import Rollup, fraud_count
 from orderloom.plans.visuals import save_charts, save_map
 from orderloom.scaling.parallel import run_together
-from orderloom.scaling.staging import checkpoint
+from orderloom.scaling.staging import checkpoint, released_afterwards
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.outputs import save_summary_csv, save_table
-from orderloom.sources.report_store import Report, ReportDraft
+from orderloom.sources.report_store import PAGES, Report, ReportDraft, RunFigures
 from orderloom.sources.tables import read_orders, read_region_coords
 
+log = logging.getLogger(__name__)
+
 SECTION_BUILDERS = {
     "meta": summaries.overview,
     "product_summary": summaries.product_summary,
@@ -32,51 +37,81 @@ SECTION_BUILDERS = {
     "ai_insights": insights.insight_lists,
     "orders": exports.orders_export,
 }
+# The totals that each summary section is derived from.
+_SECTION_GRAINS = {
+    "meta": "region",
+    "product_summary": "order_month",
+    "region_summary": "region",
+    "monthly_revenue": "order_month",
+    "daily_revenue": "order_day",
+    "heatmap": "order_hour",
+    "inventory_priority": "order_month",
+}
 
 
 class ReportRun:
     """Writing the report of some clean orders to a location.
 
+    The orders are read once for all summaries, and once for each listing. ``thresholds`` are the
+    ``revenue_thresholds`` that flagged them, by default those of the standard rule.
+
     If a run over the same orders stopped earlier, this one reuses the sections it finished. Readers
     keep getting the previous report until ``finish``.
     """
 
-    def __init__(self, orders: DataFrame, location: str):
+    def __init__(self, orders: DataFrame, location: str, thresholds: DataFrame | None = None):
         self._orders = orders
         self._location = location
-        self._draft = ReportDraft(orders.sparkSession, location, _content_key(orders))
+        self._thresholds = revenue_thresholds(orders) if thresholds is None else thresholds
+        self.rollup = Rollup(orders, F.bit_xor(row_hash([*ORDER_COLUMNS, "is_fraud"], SEED)).alias("_digest"))
+
+        groups = self.rollup.by("region")
+        digest = F.bit_xor(row_hash(["product", "region", "_orders", "revenue", "_digest"], SEED))
+        content_key, self._flagged = groups.agg(F.hex(digest), fraud_count(groups)).first()
+        self._draft = ReportDraft(orders.sparkSession, location, content_key or "empty")
 
     def write_sections(self, names: Iterable[str]) -> None:
         """Write those of the named sections that are not there yet."""
-        missing = self._draft.missing_sections()
-        writes = [partial(self._write, name) for name in names if name in missing]
+        finished = self._draft.finished()
+        writes = [partial(self._write, name) for name in names if name not in finished]
         run_together(self._orders.sparkSession, writes)
 
-    def finish(self) -> Report:
-        """Write all remaining sections and publish the report."""
-        self.write_sections(SECTION_BUILDERS)
+    def finish(self, *, pages: bool = False) -> Report:
+        """Write all remaining sections, the figures and, if asked, the page table, and publish them."""
+        self.write_sections([PAGES, *SECTION_BUILDERS] if pages else SECTION_BUILDERS)
+        figures = RunFigures(fraud_count=self._flagged or 0, **self._thresholds.first().asDict())
+        for name, value in asdict(figures).items():
+            log.info("%s: %s", name, value)
+        self._draft.write_figures(figures)
         self._draft.publish()
         return Report(self._orders.sparkSession, self._location)
 
     def _write(self, name: str) -> None:
-        self._draft.write(name, SECTION_BUILDERS[name](self._orders))
+        if name == PAGES:
+            self._draft.write_pages(exports.number_pages(exports.orders_export(self._orders)))
+        else:
+            self._draft.write(name, SECTION_BUILDERS[name](self._source_of(name)))
 
-
-def _content_key(orders: DataFrame) -> str:
-    """A short digest of the orders that does not depend on their order."""
-    hashed = orders.select(row_hash([*ORDER_COLUMNS, "is_fraud"], SEED).alias("hash"))
-    digest = hashed.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28, 0)"))).first()
-    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()[:16]
+    def _source_of(self, section: str) -> DataFrame:
+        if section == "ai_insights":
+            return self.rollup.by_each(insights.FACT_KEYS)
+        return self.rollup.by(_SECTION_GRAINS[section]) if section in _SECTION_GRAINS else self._orders
 
 
 def write_report(
-    raw: DataFrame, location: str, *, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
+    raw: DataFrame,
+    location: str,
+    *,
+    rules: CleaningRules = DEFAULT_RULES,
+    strict: bool = False,
+    pages: bool = False,
 ) -> Report:
     """Clean raw orders and publish their report. ``strict`` writes nothing if a check fails."""
-    run = Cleaning(raw, rules=rules)
-    if strict:
-        audit.enforce(audit.quality_checks(run))
-    return ReportRun(run.orders, location).finish()
+    with released_afterwards(raw.sparkSession):
+        run = Cleaning(raw, rules=rules)
+        if strict:
+            audit.enforce(audit.quality_checks(run))
+        return ReportRun(run.orders, location, run.thresholds).finish(pages=pages)
 
 
 def build_report(
@@ -89,34 +124,37 @@ def build_report(
     rules: CleaningRules = DEFAULT_RULES,
     strict: bool = False,
     min_removed: int = 0,
+    pages: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the whole job and return its report sections, chart tables and map layers, as read back.
 
     ``output`` also gets the quality checks and the product summary CSV. With ``strict``, a failed
-    check stops the job before anything is saved. The job can be run again after a stop.
+    check stops the job before anything is saved. With ``pages``, the report can serve any page of its
+    orders directly, at the cost of sorting them. The job can be run again after a stop.
     """
     coords = read_region_coords(spark, coords_path)
-    run = Cleaning(read_orders(spark, orders_path, file_format), rules=rules)
-    checks = audit.quality_checks(run, min_removed)
-    if strict:
-        checks = checkpoint(checks).frame
-        audit.enforce(checks)
-    orders = run.orders
-
-    def report_and_csv() -> dict[str, DataFrame]:
-        report = ReportRun(orders, f"{output}/report").finish()
-        save_summary_csv(report.section("product_summary"), output)
-        return {name: report.section(name) for name in SECTION_BUILDERS}
-
-    sections, chart_tables, map_layers, _ = run_together(
-        spark,
-        [
-            report_and_csv,
-            lambda: save_charts(orders, output),
-            lambda: save_map(orders, coords, output),
-            lambda: save_table(checks, output, "quality_checks"),
-        ],
-    )
+    with released_afterwards(spark):
+        run = Cleaning(read_orders(spark, orders_path, file_format), rules=rules)
+        checks = audit.quality_checks(run, min_removed)
+        if strict:
+            checks = checkpoint(checks).frame
+            audit.enforce(checks)
+        report_run = ReportRun(run.orders, f"{output}/report", run.thresholds)
+
+        def report_and_csv() -> dict[str, DataFrame]:
+            report = report_run.finish(pages=pages)
+            save_summary_csv(report.section("product_summary"), output)
+            return {name: report.section(name) for name in SECTION_BUILDERS}
+
+        sections, chart_tables, map_layers, _ = run_together(
+            spark,
+            [
+                report_and_csv,
+                lambda: save_charts(run, output, report_run.rollup),
+                lambda: save_map(run.orders, coords, output, report_run.rollup),
+                lambda: save_table(checks, output, "quality_checks"),
+            ],
+        )
     return sections | chart_tables | map_layers
 
 
@@ -171,3 +209,17 @@ def product_digest(report: Report) -> DataFrame:
             F.zeroifnull("count").alias("exported_orders"),
         )
     )
+
+
+def explain_flags(report: Report) -> DataFrame:
+    """Each flagged order of a saved report, with the run's figures and its distance in deviations."""
+    figures = {
+        name: F.lit(getattr(report.figures, name)).cast("double")
+        for name in ("mean_revenue", "std_revenue", "threshold")
+    }
+    flagged = report.section("orders").where("is_fraud")
+    return (
+        flagged.select("order_id", "product", "region", "qty", "unit_price", "discount", "revenue")
+        .withColumns(figures)
+        .withColumn("deviations", F.try_divide(F.col("revenue") - F.col("mean_revenue"), "std_revenue"))
+    )

@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame
 
 from orderloom.operators import charts, geo
+from orderloom.operators.cleaning import Cleaning
+from orderloom.operators.rollup import Rollup
 from orderloom.scaling.parallel import run_together
 from orderloom.sources.outputs import save_table
 
 
-def save_charts(orders: DataFrame, output: str) -> dict[str, DataFrame]:
+def save_charts(run: Cleaning, output: str, rollup: Rollup | None = None) -> dict[str, DataFrame]:
     """Save the three panels' tables and the box plot's overlay; return them by name, as read back."""
+    priced = run.priced
+    by_month, by_hour = (rollup.by(grain) if rollup else priced for grain in ("order_month", "order_hour"))
 
     def save(name: str, table: DataFrame) -> dict[str, DataFrame]:
         return {name: save_table(table, output, name)}
 
     def box_plot() -> dict[str, DataFrame]:
-        saved = save("region_box_stats", charts.region_box_stats(orders))
-        return saved | save("region_outliers", charts.region_outliers(orders, saved["region_box_stats"]))
+        saved = save("region_box_stats", charts.region_box_stats(priced, row_bound=run.counts["final_rows"]))
+        return saved | save("region_outliers", charts.region_outliers(run.orders, saved["region_box_stats"]))
 
     stack, boxes, heatmap = run_together(
-        orders.sparkSession,
+        priced.sparkSession,
         [
-            lambda: save("monthly_stack", charts.monthly_stack(orders)),
+            lambda: save("monthly_stack", charts.monthly_stack(by_month)),
             box_plot,
-            lambda: save("heatmap_hot_cells", charts.heatmap_hot_cells(orders)),
+            lambda: save("heatmap_hot_cells", charts.heatmap_hot_cells(by_hour)),
         ],
     )
     return stack | boxes | heatmap
 
 
-def save_map(orders: DataFrame, coords: DataFrame, output: str) -> dict[str, DataFrame]:
+def save_map(
+    orders: DataFrame, coords: DataFrame, output: str, rollup: Rollup | None = None
+) -> dict[str, DataFrame]:
     """Save the point layer and the marker layer; return them by name, as read back."""
     points, markers = run_together(
         orders.sparkSession,
         [
             lambda: save_table(geo.order_points(orders, coords), output, "order_points"),
-            lambda: geo.region_markers(orders, coords),
+            lambda: geo.region_markers(rollup.by("region") if rollup else orders, coords),
         ],
     )
     counts = points.groupBy("region").count().withColumnRenamed("count", "point_count")

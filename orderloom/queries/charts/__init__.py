@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import charts
+from orderloom.operators.summaries import revenue_by
 from orderloom.plans.visuals import save_charts
 from orderloom.queries.inputs import history
-from orderloom.scaling.staging import scratch_path
+from orderloom.scaling.staging import checkpoint, scratch_path
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tables of the three dashboard panels and return every number that they show."""
-    saved = save_charts(history(spark, data_dir).orders, scratch_path(spark, "dashboard"))
+    saved = save_charts(history(spark, data_dir), scratch_path(spark, "dashboard"))
     return charts.dashboard_panels(
         saved["monthly_stack"],
         saved["region_box_stats"],
@@ -24,6 +25,13 @@ def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.monthly_pivot(history(spark, data_dir).priced)
 
 
+def monthly_product_chart(spark: SparkSession, data_dir: str, shown: int = 5) -> DataFrame:
+    """Monthly revenue of the best-selling products and of all others, with totals in millions."""
+    monthly = checkpoint(revenue_by(history(spark, data_dir).priced, "order_month", "product")).frame
+    best = charts.best_selling(monthly, shown)
+    return charts.monthly_product_chart(monthly, best + [None] * (shown - len(best)))
+
+
 def monthly_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's band in the stacked chart of monthly revenue."""
     return charts.monthly_stack(history(spark, data_dir).priced)
@@ -41,10 +49,12 @@ def heatmap_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact revenue quartiles, fences and whiskers per region."""
-    return charts.region_box_stats(history(spark, data_dir).priced)
+    run = history(spark, data_dir)
+    return charts.region_box_stats(run.priced, row_bound=run.counts["final_rows"])
 
 
 def region_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders beyond their region's whiskers, together with its fraud orders."""
-    orders = history(spark, data_dir).orders
-    return charts.region_outliers(orders, charts.region_box_stats(orders))
+    run = history(spark, data_dir)
+    boxes = charts.region_box_stats(run.priced, row_bound=run.counts["final_rows"])
+    return charts.region_outliers(run.orders, boxes)

@@ -76,7 +76,8 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean order's revenue and whether it lies above the fraud threshold."""
-    return outliers.flag_fraud(history(spark, data_dir).priced.select("order_id", "revenue"))
+    run = history(spark, data_dir)
+    return outliers.flag_fraud(run.priced.select("order_id", "revenue"), run.thresholds)
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH products AS (
         product,
         count(*) AS order_rows,
         {{exact_sum qty}} AS total_qty,
-        {{exact_sum unit_price}} / count(*) AS avg_unit_price
+        {{exact_sum unit_price}} / count(unit_price) AS avg_unit_price
     FROM stocked_orders
     WHERE product IS NOT NULL
     GROUP BY product

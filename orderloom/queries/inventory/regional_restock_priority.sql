@@ -3,7 +3,7 @@ WITH products AS (
         region,
         product,
         {{exact_sum qty}} AS units,
-        {{exact_sum unit_price}} / count(*) AS mean_price
+        {{exact_sum unit_price}} / count(unit_price) AS mean_price
     FROM {{clean_orders}}
     WHERE region IS NOT NULL AND product IS NOT NULL
     GROUP BY region, product

@@ -6,7 +6,7 @@ WITH sales AS (
         days.score_date,
         count(*) AS order_rows,
         {{exact_sum qty}} AS total_qty,
-        {{exact_sum unit_price}} / count(*) AS avg_unit_price
+        {{exact_sum unit_price}} / count(unit_price) AS avg_unit_price
     FROM (SELECT DISTINCT product, score_date FROM sales) AS days
     JOIN sales ON sales.product = days.product
         AND sales.score_date BETWEEN days.score_date - 27 AND days.score_date

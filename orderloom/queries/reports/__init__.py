@@ -1,17 +1,18 @@
 """Building, publishing, reading and comparing the report."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import merging, trends
-from orderloom.operators.cleaning import clean_orders
+from orderloom.operators.cleaning import Cleaning, clean_orders
 from orderloom.plans import report
+from orderloom.plans.pages import report_page
 from orderloom.queries.inputs import order_feed, raw_orders
 from orderloom.queries.quality import EXPECTED_REMOVALS
 from orderloom.scaling.parallel import run_together
-from orderloom.scaling.staging import scratch_path
+from orderloom.scaling.staging import scratch_path, stage
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.report_store import Report
 from orderloom.sources.tables import table_path
@@ -44,6 +45,24 @@ def read_report_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.product_digest(published)
 
 
+def orders_deep_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report with its pages, then serve a middle page, the last one and one beyond it."""
+    published = report.write_report(raw_orders(spark, data_dir), scratch_path(spark, "report"), pages=True)
+    total = published.figures.order_rows
+    requests = {"middle": (100, total // 2 + 7), "last": (50, max(0, total - 20)), "beyond": (50, total)}
+    served = [
+        report_page(published, limit, offset).select(F.lit(name).alias("request"), "*")
+        for name, (limit, offset) in requests.items()
+    ]
+    return reduce(DataFrame.union, served)
+
+
+def explain_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, then explain each of its fraud flags from what was saved alone."""
+    published = report.write_report(raw_orders(spark, data_dir), scratch_path(spark, "report"))
+    return report.explain_flags(published)
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers get after a first report, after an unfinished refresh and after its restart."""
     location = scratch_path(spark, "report")
@@ -54,12 +73,13 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return report.headline(Report(spark, location)).select(F.lit(stage).alias("stage"), "*")
 
     _, refreshed = run_together(
-        spark, [lambda: report.write_report(raw, location), lambda: clean_orders(with_feed)]
+        spark, [lambda: report.write_report(raw, location), lambda: Cleaning(with_feed)]
     )
     stages = [seen_by_readers("first")]
-    report.ReportRun(refreshed, location).write_sections(["meta", "orders", "fraud_orders"])
+    refresh = partial(report.ReportRun, refreshed.orders, location, refreshed.thresholds)
+    refresh().write_sections(["meta", "orders", "fraud_orders"])
     stages.append(seen_by_readers("stopped"))
-    report.ReportRun(refreshed, location).finish()
+    refresh().finish()
     stages.append(seen_by_readers("resumed"))
     return reduce(DataFrame.union, stages)
 
@@ -67,7 +87,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How merging the feed changes each product's revenue, fraud count and restock rank."""
     raw = raw_orders(spark, data_dir)
-    merged = merging.upsert(raw, order_feed(spark, data_dir))
+    merged = stage(merging.upsert(raw, order_feed(spark, data_dir)), "merged-orders")
     before, after = run_together(
         spark,
         [

@@ -27,19 +27,36 @@ from orderloom.scaling.staging import checkpoint
 _RESOLUTIONS = (2**8, 2**19, 2**30, 2**41)
 
 
+def first_cells(frame: DataFrame, value: Column, weight: Column, *further: Column) -> DataFrame:
+    """The first pass of ``overall_quantiles``, for a scan that takes ``further`` aggregates anyway."""
+    counts = value.isNotNull() & (weight > 0)
+    weighted = {"_value": F.when(counts, value), "_weight": F.when(counts, weight).cast("long")}
+    return _count_cells(frame.withColumns(weighted), [], _cell_number(_RESOLUTIONS[0]), *further)
+
+
 def overall_quantiles(
-    frame: DataFrame, value: Column, probabilities: Sequence[float], weight: Column | None = None
+    frame: DataFrame,
+    value: Column,
+    probabilities: Sequence[float],
+    weight: Column | None = None,
+    counted: Sequence[DataFrame] = (),
 ) -> list[float | None]:
     """The quantiles of a whole column; None for each if it has no values.
 
     Each pass fetches one row per cell, and later passes filter on a range that a scan can push down.
+    The first is skipped if ``counted`` has the ``first_cells`` of all parts of the frame.
     """
     values = _weighted(frame, [], {"_value": value}, weight).where("_value IS NOT NULL")
 
     def histogram(rows: DataFrame, cell: Column) -> pd.DataFrame:
         return _count_cells(rows, [], cell).toArrow().to_pandas()
 
-    cells = histogram(values, _cell_number(_RESOLUTIONS[0]))
+    if counted:
+        merging = {"_weight": "sum", "_rows": "sum", "_low": "min", "_high": "max"}
+        parts = reduce(DataFrame.union, (part.select("_cell", *merging) for part in counted))
+        cells = parts.where("_rows > 0").toArrow().to_pandas().groupby("_cell").agg(merging)
+    else:
+        cells = histogram(values, _cell_number(_RESOLUTIONS[0]))
     if cells.empty:
         return [None] * len(probabilities)
     positions = np.array(probabilities) * (cells["_weight"].sum() - 1)
@@ -116,12 +133,13 @@ def _cell_number(resolution: int) -> Column:
     return F.expr(f"coalesce(signum(_value) * rint((ln(abs(_value)) + 745) * {resolution}), 0)")
 
 
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column, *further: Column) -> DataFrame:
     return values.groupBy(*keys, cell.alias("_cell")).agg(
         F.sum("_weight").alias("_weight"),
-        F.count("*").alias("_rows"),
+        F.count("_value").alias("_rows"),
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
+        *further,
     )
 
 
@@ -144,7 +162,8 @@ def _narrow_to_task_size(
             break
         large_groups = cells.where("_last").select(*keys, "_open_cells")
         still_needed = F.isnull("_open_cells") | F.array_contains("_open_cells", cell)
-        kept = lookup(values, large_groups, keys).where(still_needed).drop("_open_cells")
+        sizes = cells.frame.where("_last").select(*keys, F.col("_group_rows").alias("count"))
+        kept = lookup(values, large_groups, keys, sizes=sizes).where(still_needed).drop("_open_cells")
         values = kept.unionByName(_edge_weights(cells.frame, keys))
         if cells.measures["most_rows"] <= limit:
             break
@@ -182,7 +201,7 @@ def _wanted_cells(
     is_last = F.lead("_cell").over(in_order).isNull()
     return wanted.select(
         *keys,
-        *("_low", "_high", "_weight", "_open"),
+        *("_low", "_high", "_weight", "_open", "_group_rows"),
         is_last.alias("_last"),
         (start - F.lag(end, default=0).over(in_order)).alias("_skipped_below"),
         F.when(is_last, total - end).otherwise(0).alias("_skipped_above"),

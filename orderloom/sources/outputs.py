@@ -37,14 +37,17 @@ def save_table(frame: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def save_summary_csv(summary: DataFrame, output: str) -> DataFrame:
-    """Save the product summary as CSV, with plain two-decimal numbers, and return it as read back."""
+    """Save the product summary as CSV and return it as read back.
+
+    Numbers have two plain decimals, and the files in name order hold the products in name order.
+    """
     columns = [
         F.when(F.isnotnull(name), F.format_string("%.2f", name)).alias(name)
         if kind == "double"
         else F.col(name)
         for name, kind in _SUMMARY_TYPES.items()
     ]
-    writer = summary.select(*columns).sortWithinPartitions("product").write.options(**_CSV_DIALECT)
+    writer = summary.select(*columns).orderBy("product").write.options(**_CSV_DIALECT)
     writer.mode("overwrite").csv(f"{output}/{SUMMARY_CSV}")
     return read_summary_csv(summary.sparkSession, output)
 

@@ -1,6 +1,10 @@
-"""The dashboard report on disk: ten sections of JSON lines that are published together."""
+"""The dashboard report on disk: ten sections of JSON lines that are published together.
 
-from functools import reduce
+With them go the figures that the run flagged fraud by and, if asked for, a table of numbered orders.
+"""
+
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,19 @@ SECTION_SCHEMAS = {
         "order_month int, order_hour int"
     ),
 }
+PAGES = "pages"
+_POSITIONS_PER_FOLDER = 2**24
+
+
+@dataclass(frozen=True)
+class RunFigures:
+    """How many orders a run had and flagged, and the revenue figures behind that; None if undefined."""
+
+    order_rows: int
+    fraud_count: int
+    mean_revenue: float | None
+    std_revenue: float | None
+    threshold: float | None
 
 
 class ReportNotFoundError(FileNotFoundError):
@@ -62,15 +79,30 @@ class ReportDraft:
 
     def missing_sections(self) -> list[str]:
         """The sections that have not been written completely."""
-        finished = files.list_names(self._spark, f"{self._version.folder}/_finished")
+        finished = self.finished()
         return [name for name in SECTION_SCHEMAS if name not in finished]
 
+    def finished(self) -> list[str]:
+        """The sections, and perhaps ``PAGES``, that have been written completely."""
+        return files.list_names(self._spark, f"{self._version.folder}/_finished")
+
     def write(self, name: str, records: DataFrame) -> None:
         """Write one section as UTF-8 JSON lines, with null fields spelled out."""
         path = _section_path(self._version.folder, name)
         records.write.mode("overwrite").json(path, ignoreNullFields=False)
         files.create_marker(self._spark, f"{self._version.folder}/_finished/{name}")
 
+    def write_pages(self, numbered: DataFrame) -> None:
+        """Write the exported orders with their ``position``, in folders that a position points to."""
+        folder = F.call_function("div", F.col("position") - 1, F.lit(_POSITIONS_PER_FOLDER))
+        in_order = numbered.withColumn("folder", folder).sortWithinPartitions("folder", "position")
+        in_order.write.mode("overwrite").partitionBy("folder").parquet(f"{self._version.folder}/{PAGES}")
+        files.create_marker(self._spark, f"{self._version.folder}/_finished/{PAGES}")
+
+    def write_figures(self, figures: RunFigures) -> None:
+        """Write the run's figures."""
+        files.write_record(self._spark, f"{self._version.folder}/figures.json", asdict(figures))
+
     def publish(self) -> None:
         """Switch readers over to this report, which must be complete."""
         missing = self.missing_sections()
@@ -83,11 +115,25 @@ class Report:
     """The last complete report at a location. It stays the same when a newer one is published."""
 
     def __init__(self, spark: SparkSession, location: str):
-        versions = CommitLog(spark, location).commits()
-        if not versions:
+        versions = CommitLog(spark, location)
+        if not versions.count():
             raise ReportNotFoundError(f"no report has been published at {location}")
         self._spark = spark
-        self.folder = versions[-1].folder
+        self.folder = versions.latest().folder
+
+    @cached_property
+    def figures(self) -> RunFigures:
+        """The figures of the run that wrote this report."""
+        return RunFigures(**files.read_record(self._spark, f"{self.folder}/figures.json"))
+
+    def numbered_orders(self, first: int, last: int) -> DataFrame:
+        """The folders of the page table that hold the positions from ``first`` to ``last``."""
+        if not files.exists(self._spark, f"{self.folder}/_finished/{PAGES}"):
+            raise ReportNotFoundError(f"the report in {self.folder} was published without pages")
+        last = min(last, self.figures.order_rows)
+        folders = range((first - 1) // _POSITIONS_PER_FOLDER, (last - 1) // _POSITIONS_PER_FOLDER + 1)
+        reader = self._spark.read.schema(f"position bigint, {SECTION_SCHEMAS['orders']}")
+        return reader.parquet(*[f"{self.folder}/{PAGES}/folder={number}" for number in folders])
 
     def section(self, name: str) -> DataFrame:
         """One section with its declared types, also if it is empty."""

@@ -17,14 +17,14 @@ from orderloom.functions.numbers import total_money
 from orderloom.operators import inventory, rows
 from orderloom.operators.cleaning import Cleaning
 from orderloom.operators.fills import fill_batch
-from orderloom.operators.outliers import exceeds, revenue_thresholds
+from orderloom.operators.outliers import exceeds
 from orderloom.operators.summaries import with_keys
 from orderloom.plans.fill_values import has_fill_values, load_fill_values, save_fill_values
 from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA, TYPED_ORDER_SCHEMA
 from orderloom.sources.commits import BatchTable
 from orderloom.streaming.feed import FeedJob
 
-_HISTORY = "history"
+HISTORY = "history"
 
 
 class CleaningJob(FeedJob):
@@ -60,9 +60,8 @@ class CleaningJob(FeedJob):
 
     def _saved_threshold(self) -> Column:
         saved = self._table("threshold", "threshold double")
-        if not saved.log.has(_HISTORY):
-            multiplier = self._rules.fraud_multiplier
-            saved.add(_HISTORY, revenue_thresholds(self._history.priced, multiplier=multiplier))
+        if not saved.log.has(HISTORY):
+            saved.add(HISTORY, self._history.thresholds)
         return F.lit(saved.read().first().threshold).cast("double")
 
     def clean(self, messages: DataFrame) -> DataFrame:
@@ -146,11 +145,11 @@ class RestockStream(CleaningJob):
     def _set_up(self) -> None:
         self.totals = self._table(
             "product_totals",
-            "product string, order_rows bigint, total_qty double, total_price double",
+            "product string, order_rows bigint, priced_rows bigint, total_qty double, total_price double",
             inventory.merge_stock_totals,
         )
-        if not self.totals.log.has(_HISTORY):
-            self.totals.add(_HISTORY, inventory.stock_totals(self._history.priced))
+        if not self.totals.log.has(HISTORY):
+            self.totals.add(HISTORY, inventory.stock_totals(self._history.priced))
 
     def route(self, messages: DataFrame) -> dict[BatchTable, DataFrame]:
         return {self.totals: inventory.stock_totals(self.clean(messages))}

@@ -1,6 +1,7 @@
 """The batch job and the published report."""
 
 import json
+import logging
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,11 @@ from orderloom import (
     build_report,
     write_report,
 )
-from orderloom.plans.report import SECTION_BUILDERS, ReportRun, control_totals, headline
-from orderloom.sources.report_store import SECTION_SCHEMAS, ReportDraft
-from tests.support import Stopped, raw_orders, sales, stopped_before_publishing, values
+from orderloom.plans.pages import report_page
+from orderloom.plans.report import SECTION_BUILDERS, ReportRun, control_totals, explain_flags, headline
+from orderloom.sources import report_store
+from orderloom.sources.report_store import SECTION_SCHEMAS, ReportDraft, RunFigures
+from tests.support import Stopped, physical_plan, raw_orders, sales, stopped_before_publishing, values
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +90,27 @@ def test_a_run_over_other_orders_does_not_reuse_a_stopped_runs_sections(spark, t
     assert values(headline(report), "total_revenue") == [2.0]
 
 
+def test_pages_and_figures_are_replaced_with_the_report(spark, published, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(report_store, "_POSITIONS_PER_FOLDER", 4)
+    ReportRun(sales(spark, {}), str(tmp_path)).finish(pages=True)
+    with caplog.at_level(logging.INFO, "orderloom"):
+        write_report(raw_orders(spark, *[{}] * 15, {"unit_price": "170"}), str(tmp_path), pages=True)
+    report = Report(spark, str(tmp_path))
+    assert {"fraud_count: 1", "mean_revenue: 20.0"} <= set(caplog.messages)
+    assert report.figures == RunFigures(16, 1, 20, pytest.approx(40), pytest.approx(140))
+    assert values(explain_flags(report), "order_id", "deviations") == [("o15", pytest.approx(3.75))]
+
+    page = report_page(report, limit=3, offset=6)
+    assert values(page, "position", "total", "order_id") == [(7, 16, "o06"), (8, 16, "o07"), (9, 16, "o08")]
+    assert {path.split("/")[-2] for path in page.inputFiles()} == {"folder=1", "folder=2"}
+    assert "GreaterThanOrEqual(position,7), LessThanOrEqual(position,9)" in physical_plan(page)
+    assert report_page(report, limit=5, offset=16).isEmpty() and report_page(report, limit=0).isEmpty()
+    with pytest.raises(ValueError, match="negative"):
+        report_page(report, offset=-1)
+    with pytest.raises(ReportNotFoundError, match="without pages"):
+        report_page(published)
+
+
 def test_strict_jobs_save_nothing_if_a_check_fails(spark, tmp_path):
     raw, source, output = raw_orders(spark, {"unit_price": "-1"}), tmp_path / "in", tmp_path / "out"
     raw.write.parquet(str(source))
