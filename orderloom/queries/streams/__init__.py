@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.queries.inputs import raw_orders
+from orderloom.queries.inputs import order_feed, raw_orders
 from orderloom.scaling.staging import scratch_path
 from orderloom.sources.tables import table_path
 from orderloom.streaming import messages, orders
-from orderloom.streaming.feed import read_feed
+from orderloom.streaming.feed import read_feed, replay_feed
+from orderloom.streaming.net_sales import NetSalesStream
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,12 @@ def stream_restock_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_feed(spark, data_dir))
 
 
+def stream_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each product's net units and revenue current as orders are corrected and cancelled."""
+    job = NetSalesStream(spark, scratch_path(spark, "net-sales"), raw_orders(spark, data_dir))
+    return job.catch_up(replay_feed(order_feed(spark, data_dir), batches=2))
+
+
 def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current version of every order of the feed."""
     job = messages.LatestOrderStream(spark, scratch_path(spark, "latest-orders"))

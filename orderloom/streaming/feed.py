@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.draws import row_hash
+from orderloom.scaling.limits import shuffle_partitions
+from orderloom.scaling.staging import released_afterwards, scratch_path
 from orderloom.schema import FEED_SCHEMA
 from orderloom.sources import files
 from orderloom.sources.commits import BatchTable
 
 FILES_PER_BATCH = 1000
+_BATCH = "batch-"
 
 # Repeats must be recognised however late they come, so no watermark may expire the state. RocksDB
 # keeps it on disk rather than on the heap, uploads only what each batch changed, and writes
@@ -38,15 +42,23 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
     return reader.parquet(path)
 
 
+def replay_feed(feed: DataFrame, batches: int) -> DataFrame:
+    """A stored feed as a stream of at least ``batches`` micro-batches, for backfills and rehearsals."""
+    spark = feed.sparkSession
+    folder, file_count = scratch_path(spark, "replay"), max(batches, shuffle_partitions(spark))
+    feed.repartition(file_count).write.parquet(folder)
+    return read_feed(spark, folder, min(file_count // batches, FILES_PER_BATCH))
+
+
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row of ``columns``, in the micro-batch that brings it first. Needs update mode.
+    """The first of all rows that are equal in ``columns``. The state holds a key of at most 16 bytes.
 
-    ``dropDuplicates`` would send every copy of a much-repeated message to one task. An aggregate
-    merges copies before the shuffle. ``current_timestamp`` is fixed for a micro-batch, also when it
-    is replayed, so a row is new exactly if its first and last sighting have the same time.
+    Copies are dropped per input partition first, so a much-repeated message overloads no task.
     """
-    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*columns)
-    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+    digest = F.struct(*[row_hash(columns, seed) for seed in (1, 2)])
+    key = F.col(columns[0]) if len(columns) == 1 else digest
+    keyed = stream.withColumns({"_key": key, "_partition": F.spark_partition_id()})
+    return keyed.dropDuplicates(["_key", "_partition"]).dropDuplicates(["_key"]).drop("_key", "_partition")
 
 
 @contextmanager
@@ -65,12 +77,12 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class FeedJob(ABC):
     """A stream that drops repeated messages and adds each micro-batch to saved tables exactly once.
 
-    Every table records the batches it holds, so a batch that is replayed after a stop is added only
+    Every table knows the last batch it got, so a batch that is replayed after a stop is added only
     to the tables that it had not reached. Tables and stream checkpoint lie together in ``output``.
     """
 
     identity: Sequence[str]
-    """The columns that the job reads. Messages that agree in all of them count as one."""
+    """Messages that agree in all these columns count as one."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -88,8 +100,7 @@ class FeedJob(ABC):
         """Start or resume the stream. ``trigger`` takes the arguments of Spark's ``trigger``."""
         writer = (
             first_sightings(feed, self.identity)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._add_batch)
+            .writeStream.foreachBatch(self._add_batch)
             .option("checkpointLocation", f"{self.output}/checkpoint")
         )
         with _state_on_disk(self.spark):
@@ -106,13 +117,14 @@ class FeedJob(ABC):
         return BatchTable(self.spark, f"{self.output}/{name}", schema, fold)
 
     def _add_batch(self, messages: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
         messages.persist()
         try:
             # Read in full even if every table has it, because reading is what commits the state.
             messages.count()
-            for table, rows in self.route(messages).items():
-                if not table.log.has(name):
-                    table.add(name, rows)
+            with released_afterwards(self.spark):
+                for table, rows in self.route(messages).items():
+                    last = table.last_batch() or ""
+                    if not last.startswith(_BATCH) or int(last.removeprefix(_BATCH)) < batch_id:
+                        table.add(f"{_BATCH}{batch_id}", rows)
         finally:
             messages.unpersist()

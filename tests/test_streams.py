@@ -6,15 +6,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.queries.inputs import raw_orders
+from orderloom.scaling.staging import checkpoint_folder
+from orderloom.sources import commits
+from orderloom.sources.commits import BatchTable
+from orderloom.sources.files import list_names
 from orderloom.streaming import messages, orders
-from orderloom.streaming.feed import read_feed
-from tests.support import assert_same_table, expected_table, run_sql, stopped_before_publishing
+from orderloom.streaming.feed import FeedJob, read_feed
+from orderloom.streaming.net_sales import NetSalesStream
+from tests.support import (
+    assert_same_table,
+    expected_table,
+    feed,
+    message,
+    run_sql,
+    settings,
+    stopped_before_publishing,
+    values,
+)
 
 JOBS = {
     "stream_clean_orders": orders.CleanOrderStream,
     "stream_fraud_alerts": orders.FraudAlertStream,
     "stream_hourly_revenue": orders.HourlyRevenueStream,
     "stream_restock_priority": orders.RestockStream,
+    "stream_net_sales": NetSalesStream,
     "stream_latest_orders": messages.LatestOrderStream,
     "stream_quality_monitor": messages.QualityMonitorStream,
 }
@@ -73,8 +88,49 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, t
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_copies_of_a_message_are_merged_before_the_shuffle(spark, deliver, tmp_path, capsys):
-    query = messages.LatestOrderStream(spark, str(tmp_path / "job")).start(deliver(0), availableNow=True)
-    query.awaitTermination()
-    query.explain()
-    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+def test_the_state_holds_only_keys_and_copies_meet_per_partition_first(spark, deliver, tmp_path):
+    messages.LatestOrderStream(spark, str(tmp_path / "job")).catch_up(deliver(0))
+    reader = spark.read.format("statestore").option("path", str(tmp_path / "job" / "checkpoint"))
+    states = [reader.option("operatorId", number).load().select("key.*", "value.*") for number in (1, 0)]
+    stored = [[name for name, kind in state.dtypes if kind != "void"] for state in states]
+    assert list(map(sorted, stored)) == [["_key", "_partition"], ["_key"]]
+
+
+def test_a_batch_leaves_nothing_in_the_checkpoint_folder(spark, odd_history, deliver, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job = orders.CleanOrderStream(spark, str(tmp_path / "job"), odd_history)
+        before = set(list_names(spark, checkpoint_folder(spark)))
+        job.catch_up(deliver(0))
+    assert set(list_names(spark, checkpoint_folder(spark))) <= before
+
+
+class MessageLog(FeedJob):
+    """Appends the id of every new message."""
+
+    identity = ("feed_id",)
+
+    def __init__(self, spark, output):
+        super().__init__(spark, output)
+        self.ids = BatchTable(spark, f"{output}/ids", "feed_id bigint", max_batches=3)
+
+    def route(self, messages):
+        return {self.ids: messages}
+
+    def result(self):
+        return self.ids.read()
+
+
+def test_forty_batches_with_a_restart_end_up_in_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_MARKERS_PER_FOLDER", 7)
+    delivery = feed(spark, *[message(number, "a") for number in range(41)]).toArrow()
+    (tmp_path / "inbox").mkdir()
+    for number in range(40):
+        pq.write_table(delivery.slice(number, 2), tmp_path / "inbox" / f"{number:02d}.parquet")
+    stream = read_feed(spark, str(tmp_path / "inbox"), files_per_batch=1)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        with stopped_before_publishing(name="merged.2.1"):
+            MessageLog(spark, str(tmp_path / "job")).catch_up(stream)
+        ids = MessageLog(spark, str(tmp_path / "job")).catch_up(stream)
+    assert values(ids, "feed_id") == list(range(41))
+    assert len({path.rpartition("/")[0] for path in ids.inputFiles()}) <= 8
