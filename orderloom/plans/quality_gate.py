@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.functions.numbers import total_money
 from orderloom.operators.cleaning import clean_orders
+from orderloom.operators.merging import unseen_rows
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.parallel import run_together
 from orderloom.scaling.staging import checkpoint
 from orderloom.schema import CLEAN_ORDER_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, require_columns
 from orderloom.sources.commits import CommitLog
 
+BATCH_CLOSED = "batch_closed"
+
 _BATCH = ["batch_date"]
+_MESSAGE_SCHEMA = f"batch_date date, {FEED_SCHEMA}"
 _VERDICT_SCHEMA = (
     "batch_date date, messages bigint, clean_rows bigint, bad_prices bigint, "
     "failed_rule string, run_no bigint"
@@ -22,8 +26,9 @@ _VERDICT_SCHEMA = (
 class QualityGate:
     """A batch is all messages received on one date; run the gate once a date is over.
 
-    Each batch is cleaned on its own. A published batch is final and is skipped by later runs; a held
-    one is judged again whenever it is offered again.
+    Each batch is cleaned on its own. A held batch is judged again whenever it is offered again. A
+    published one is final: its own messages are skipped by later runs, and further messages of its date
+    are held under the rule ``BATCH_CLOSED``.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
@@ -35,18 +40,22 @@ class QualityGate:
         messages = require_columns(feed, FEED_COLUMNS).select(
             F.col("received_at").cast("date").alias("batch_date"), *FEED_COLUMNS
         )
-        if self._log.commits():
-            done = self._verdicts().where(F.isnull("failed_rule")).select(*_BATCH)
-            messages = lookup(messages, checkpoint(done), _BATCH, "anti")
+        draft = self._log.draft("gate")
+        if self._log.count():
+            done = checkpoint(self._verdicts().where(F.isnull("failed_rule")).select(*_BATCH))
+            accounted = self._log.read("passed", "feed_id bigint").union(self._late().select("feed_id"))
+            of_closed_batches = lookup(messages, done, _BATCH, "semi").distinct()
+            draft.write("late", unseen_rows(of_closed_batches, accounted, ["feed_id"]))
+            messages = lookup(messages, done, _BATCH, "anti")
         orders = clean_orders(messages.select(*_BATCH, *ORDER_COLUMNS), by=_BATCH, rules=self._rules)
 
-        draft = self._log.draft("gate")
         run_no = F.lit(draft.number).cast("long")
         verdicts = checkpoint(_judge(messages, orders).withColumn("run_no", run_no))
         failed = verdicts.where(F.isnotnull("failed_rule")).select(*_BATCH, "failed_rule", "run_no")
         writes = [
             lambda: draft.write("orders", lookup(orders, failed, _BATCH, "anti")),
             lambda: draft.write("held", lookup(messages, failed, _BATCH, "inner")),
+            lambda: draft.write("passed", lookup(messages, failed, _BATCH, "anti").select("feed_id")),
             lambda: draft.write("verdicts", verdicts.frame),
         ]
         run_together(feed.sparkSession, writes)
@@ -57,27 +66,38 @@ class QualityGate:
         return self._log.read("orders", f"batch_date date, {CLEAN_ORDER_SCHEMA}")
 
     def held(self) -> DataFrame:
-        """The raw messages of the batches that are being held, with the rule that each one failed."""
-        schema = f"batch_date date, {FEED_SCHEMA}, failed_rule string, run_no bigint"
+        """The raw messages that are being held, with the rule that each one failed."""
+        schema = f"{_MESSAGE_SCHEMA}, failed_rule string, run_no bigint"
         keys = [*_BATCH, "run_no"]
         current = checkpoint(self._verdicts().select(*keys))
-        return lookup(self._log.read("held", schema), current, keys, "semi").drop("run_no")
+        failed = lookup(self._log.read("held", schema), current, keys, "semi").drop("run_no")
+        return failed.unionByName(self._late().withColumn("failed_rule", F.lit(BATCH_CLOSED)))
 
     def status(self) -> DataFrame:
-        """One row per batch: its verdict, and the rows and revenue that the published table has."""
+        """One row per batch: its verdict, and the rows and revenue that the published table has.
+
+        ``messages`` includes the ``late_messages`` that came after the batch was published.
+        """
         stored = (
             self.published()
             .groupBy(*_BATCH)
             .agg(F.count("*").alias("rows"), total_money("revenue").alias("revenue"))
         )
-        judged = self._verdicts().join(stored, _BATCH, "left")
+        late = self._late().groupBy(*_BATCH).agg(F.count("*").alias("late"))
+        judged = self._verdicts().join(stored, _BATCH, "left").join(late, _BATCH, "left")
         return judged.select(
-            *("batch_date", "messages", "clean_rows", "bad_prices"),
+            "batch_date",
+            (F.col("messages") + F.zeroifnull("late")).alias("messages"),
+            *("clean_rows", "bad_prices"),
             F.isnull("failed_rule").alias("published"),
             F.zeroifnull("rows").alias("published_rows"),
             F.zeroifnull("revenue").alias("published_revenue"),
+            F.zeroifnull("late").alias("late_messages"),
         )
 
+    def _late(self) -> DataFrame:
+        return self._log.read("late", _MESSAGE_SCHEMA)
+
     def _verdicts(self) -> DataFrame:
         every_run = self._log.read("verdicts", _VERDICT_SCHEMA)
         latest = F.max_by(F.struct("*"), "run_no").alias("latest")

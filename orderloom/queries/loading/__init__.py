@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total_money
 from orderloom.plans import per_file
+from orderloom.plans.consolidation import Delivery, consolidate
 from orderloom.plans.incremental_summary import IncrementalSummary
 from orderloom.plans.loading import CsvLoader, JsonLoader
 from orderloom.plans.order_tables import CurrentOrders, OrderArchive
@@ -42,11 +43,23 @@ def clean_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.clean_each_file(loaded, scratch_path(spark, "file-summaries"))
 
 
+def consolidate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the history, CSV, JSON and typed orders into one table, and account for every row."""
+    readers = {
+        "raw_orders": Delivery.of_table,
+        "order_csv_lines": Delivery.of_csv,
+        "order_json_lines": Delivery.of_json,
+        "numeric_orders": Delivery.of_table,
+    }
+    deliveries = {name: read(read_table(spark, data_dir, name)) for name, read in readers.items()}
+    return consolidate(deliveries, scratch_path(spark, "consolidated"))
+
+
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's daily batches whose prices are sound, hold the others, and list them all."""
     gate = QualityGate(spark, scratch_path(spark, "quality-gate"))
     gate.run(order_feed(spark, data_dir))
-    return gate.status()
+    return gate.status().drop("late_messages")
 
 
 def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,17 @@ def test_the_gate_publishes_a_batch_whole_once_or_not_at_all(spark, tmp_path):
     ]
 
 
+def test_messages_that_come_after_their_day_was_published_are_held(spark, tmp_path):
+    morning, later = message(1, "a"), [message(2, "b"), message(3, "c", unit_price="0")]
+    gate = QualityGate(spark, str(tmp_path))
+    gate.run(feed(spark, morning))
+    for _ in range(2):
+        gate.run(feed(spark, morning, *later, later[0]))
+        assert values(gate.published(), "order_id") == ["a"]
+        assert by_key(gate.held(), "feed_id", "failed_rule") == {2: "batch_closed", 3: "batch_closed"}
+    assert values(gate.status(), "messages", "published_rows", "late_messages") == [(3, 1, 2)]
+
+
 def test_each_file_gets_its_own_saved_summary(spark, tmp_path):
     rows = [{"file_name": "a"}, {"file_name": "b", "unit_price": "30"}, {"file_name": "c", "qty": "0"}]
     loaded = raw_orders(spark, *rows, schema=f"file_name string, {RAW_ORDER_SCHEMA}")
