@@ -9,27 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.config import PAGE_SIZE
-from orderloom.operators.cleaning import DataQualityError
-from orderloom.operators.exports import orders_page
+from orderloom.operators.cleaning import Cleaning, DataQualityError
 from orderloom.plans import report
+from orderloom.plans.consolidation import Delivery, consolidate
+from orderloom.plans.fraud_scoring import FraudScorer
 from orderloom.plans.incremental_summary import IncrementalSummary
 from orderloom.plans.loading import CsvLoader, JsonLoader
 from orderloom.plans.order_tables import CurrentOrders, OrderArchive
+from orderloom.plans.pages import report_page
 from orderloom.plans.quality_gate import QualityGate
 from orderloom.queries.catalog import QUERIES
 from orderloom.schema import MissingColumnsError
 from orderloom.session import cluster_session, local_session
 from orderloom.sources.csv_lines import read_lines
-from orderloom.sources.report_store import SECTION_SCHEMAS, Report, ReportNotFoundError
+from orderloom.sources.outputs import save_table
+from orderloom.sources.report_store import SECTION_SCHEMAS, Report
 from orderloom.sources.tables import ORDER_FORMATS, read_orders
 from orderloom.streaming import messages, orders
 from orderloom.streaming.feed import FILES_PER_BATCH, read_feed
+from orderloom.streaming.net_sales import NetSalesStream
 
 _HISTORY_STREAMS = {
     "clean": orders.CleanOrderStream,
     "alerts": orders.FraudAlertStream,
     "hourly": orders.HourlyRevenueStream,
     "restock": orders.RestockStream,
+    "net": NetSalesStream,
 }
 _MESSAGE_STREAMS = {"latest": messages.LatestOrderStream, "quality": messages.QualityMonitorStream}
 
@@ -44,6 +49,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         file_format=options.format,
         strict=options.strict,
         min_removed=options.min_removed,
+        pages=not options.no_pages,
     )
     return report.control_totals(outputs)
 
@@ -56,8 +62,32 @@ def _section(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read one page of a published report's orders."""
-    exported = Report(spark, options.report).section("orders")
-    return orders_page(exported, options.limit, options.offset).orderBy("position")
+    return report_page(Report(spark, options.report), options.limit, options.offset).orderBy("position")
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a published report's flagged orders with the figures that they were flagged by."""
+    return report.explain_flags(Report(spark, options.report)).orderBy("deviations", ascending=False)
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn a fraud model from raw orders and their reviews, and save it."""
+    history = Cleaning(read_orders(spark, options.orders))
+    FraudScorer.fit(history, spark.read.parquet(options.reviews)).save(spark, options.model)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score raw orders with a saved fraud model, and save them."""
+    scored = FraudScorer.load(spark, options.model).score(read_orders(spark, options.orders))
+    return save_table(scored, options.output, "scored_orders")
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clean order tables, CSV files and JSON messages into one table."""
+    deliveries = {path: Delivery.of_table(read_orders(spark, path)) for path in options.tables}
+    deliveries |= {path: Delivery.of_csv(read_lines(spark, path)) for path in options.csv}
+    deliveries |= {path: Delivery.of_json(spark.read.parquet(path)) for path in options.json}
+    return consolidate(deliveries, options.output)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -147,12 +177,21 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--coords", help="Parquet table of region, lat, lon")
     batch.add_argument("--strict", action="store_true", help="save nothing if a check fails")
     batch.add_argument("--min-removed", type=_count, default=0, help="removals the checks expect")
+    batch.add_argument("--no-pages", action="store_true", help="skip the sort that serving pages needs")
 
     command("section", _section, "report").add_argument("name", choices=SECTION_SCHEMAS)
     page = command("page", _page, "report")
     page.add_argument("--limit", type=_count, default=PAGE_SIZE)
     page.add_argument("--offset", type=_count, default=0)
 
+    command("explain", _explain, "report")
+    command("train", _train, "orders", "reviews", "model")
+    command("score", _score, "model", "orders", "output")
+
+    together = command("consolidate", _consolidate, "output")
+    together.add_argument("tables", nargs="+", help="Parquet order tables")
+    together.add_argument("--csv", action="append", default=[], help="a folder of CSV files")
+    together.add_argument("--json", action="append", default=[], help="a Parquet table of JSON messages")
     command("load-csv", _load_csv, "files", "table")
     command("load-json", _load_json, "messages", "table")
     for name, handler in (("append", _append), ("upsert", _upsert)):
@@ -191,11 +230,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = local_session(options.local) if options.local else cluster_session()
     try:
         result = options.handler(spark, options)
-    except (DataQualityError, MissingColumnsError, ReportNotFoundError) as problem:
+    except (DataQualityError, MissingColumnsError, FileNotFoundError) as problem:
         print(f"orderloom: {problem}", file=sys.stderr)
         return 1
     if result is not None and options.save:
         result.write.parquet(options.save)
     elif result is not None:
-        result.show(options.show, truncate=False)
+        result.show(options.limit if options.command == "page" else options.show, truncate=False)
     return 0

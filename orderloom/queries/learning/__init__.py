@@ -9,22 +9,33 @@ from orderloom.models import anomalies, demand, discounts, prices, segments
 from orderloom.models import fraud_classifier as classifier
 from orderloom.operators.cleaning import kept_orders
 from orderloom.operators.fraud import with_verdicts
-from orderloom.queries.inputs import history, raw_orders
-from orderloom.scaling.staging import scratch_path
+from orderloom.plans.fraud_scoring import FraudScorer
+from orderloom.queries.inputs import history, order_feed, raw_orders
+from orderloom.scaling.staging import scratch_path, stage
+from orderloom.sources.outputs import save_table
 from orderloom.sources.tables import read_table
 
+REVIEW_CUTOFF = datetime(2024, 7, 1)
 
-def fraud_classifier(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1)
-) -> DataFrame:
+
+def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF) -> DataFrame:
     """Learn from the reviews of orders placed before ``cutoff``, save the model, score every order."""
     reviews = read_table(spark, data_dir, "fraud_reviews")
-    labelled = classifier.with_split(with_verdicts(history(spark, data_dir).orders, reviews), cutoff)
+    reviewed = stage(with_verdicts(history(spark, data_dir).orders, reviews), "reviewed-orders")
+    labelled = classifier.with_split(reviewed, cutoff)
     model = classifier.train(labelled.where(F.col("split") == "train"))
     model.save(spark, scratch_path(spark, "fraud-model"))
     return model.score(labelled).select("order_id", "order_date", "revenue", "label", "split", "score")
 
 
+def score_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a trained fraud model, then score the feed's orders with nothing but what was saved."""
+    location, reviews = scratch_path(spark, "fraud-scorer"), read_table(spark, data_dir, "fraud_reviews")
+    FraudScorer.fit(history(spark, data_dir), reviews, REVIEW_CUTOFF).save(spark, location)
+    scored = FraudScorer.load(spark, location).score(order_feed(spark, data_dir))
+    return save_table(scored, scratch_path(spark, "scored-feed"), "scored_orders")
+
+
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders ranked by how unusual their quantity, price, discount, hour and region are."""
     run = history(spark, data_dir)

@@ -1,11 +1,15 @@
 """The command line, run inside the tests' session."""
 
+import csv
+import io
+
 import pytest
 
+from orderloom import write_report
 from orderloom.cli import main
 from orderloom.queries.catalog import QUERIES
 from orderloom.schema import ORDER_COLUMNS
-from tests.support import assert_same_table, expected_table
+from tests.support import assert_same_table, expected_table, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +47,32 @@ def test_a_report_is_built_from_csv_and_then_served(run, csv_file, tmp_path):
     assert "o2" in second_page and "o1" not in second_page
 
 
+def test_a_page_is_printed_whole_and_flags_are_explained(spark, run, odd_shop, tmp_path):
+    write_report(spark.read.parquet(f"{odd_shop}/raw_orders.parquet"), str(tmp_path), pages=True)
+    page = run("page", tmp_path, "--limit=100", "--offset=5")
+    assert all(f"\n|{position} " in page for position in range(6, 106)) and "only showing" not in page
+    assert "deviations" in run("explain", tmp_path)
+
+
+def test_a_model_is_trained_and_then_used_from_its_folder(run, odd_shop, tmp_path):
+    model, feed = tmp_path / "model", f"{odd_shop}/order_feed.parquet"
+    assert "nothing has been published" in run("score", model, feed, tmp_path, status=1)
+    run("train", f"{odd_shop}/raw_orders.parquet", f"{odd_shop}/fraud_reviews.parquet", model)
+    assert "is_fraud|score" in run("score", model, feed, tmp_path)
+
+
+def test_sources_are_consolidated(spark, run, csv_file, odd_shop, tmp_path):
+    posted = f"{odd_shop}/order_json_lines.parquet"
+    sources = [f"{odd_shop}/numeric_orders.parquet", "--csv", csv_file, "--json", posted]
+    run("consolidate", tmp_path / "out", *sources)
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert (posted, "malformed") in values(quarantine, "source", "reason")
+    parts = sorted((tmp_path / "out" / "product_summary_csv").glob("*.csv"))
+    texts = [part.read_bytes().decode() for part in parts]
+    products = [row["product"] for text in texts for row in csv.DictReader(io.StringIO(text))]
+    assert products == sorted(products) and "Laptop" in products
+
+
 def test_loading_and_merging_commands(run, csv_file, odd_shop, tmp_path):
     history, feed = f"{odd_shop}/raw_orders.parquet", f"{odd_shop}/order_feed.parquet"
     assert "orders.csv" in run("load-csv", csv_file, tmp_path / "csv")
