@@ -111,7 +111,8 @@ class Mix:
         totals.sort(key=lambda row: (row.source is None, row.source))
         sources, sizes = [row[0] for row in totals], np.array([row[1] for row in totals], np.int64)
         shares = weights(sources) if callable(weights) else [weights.get(each, 0) for each in sources]
-        wanted = capped_targets(sizes.tolist(), shares, settings.share * int(sizes.sum()), settings.max_epochs)
+        total = settings.share * int(sizes.sum())
+        wanted = capped_targets(sizes.tolist(), shares, total, settings.max_epochs)
 
         words = np.rint(wanted).astype(np.int64)
         self._block_words = max(settings.block_words, math.ceil(words.sum() / _MAX_BLOCKS))

@@ -42,8 +42,10 @@ def test_links_and_groups_equal_brute_force_with_a_hot_group_cut_into_tiles(spar
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)] + [(n, [1.0, 2.0], None) for n in (12, 13)]
-    alike = [(20, [1e300, 2e300], 1), (21, [1e-300, 2e-300], 1), *[(22, [1.0, 2.0], 1)] * 2, (None, [2.0, 4.1], 1)]
+    rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
+    rows += [(n, [1.0, 2.0], None) for n in (12, 13)]
+    alike = [(20, [1e300, 2e300], 1), (21, [1e-300, 2e-300], 1), (None, [2.0, 4.1], 1)]
+    alike += [(22, [1.0, 2.0], 1)] * 2
     other_lengths = [(30, [1.0, 2.0, 0.0], 1), (31, [1.0, 2.0, 0.1], 1), (32, [1.0], 1)]
     assert values(embedding_groups(table(spark, SCHEMA, rows + alike + other_lengths))) == [
         (None, 4, 20, False),

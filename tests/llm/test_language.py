@@ -22,14 +22,19 @@ def test_posteriors_are_those_of_naive_bayes(spark):
     training = [("Abba, baba", "aa"), ("cab 12 ab", "aa"), ("cäc cab", "cc"), (None, "cc"), ("zz", None)]
     rows = [(n, text, lang) for n, (text, lang) in enumerate(training)]
     model = fit_language_model(documents(spark, rows), CharacterNgrams(2, 20), smoothing=1)
-    counts = {"aa": Counter(ngrams("Abba, baba") + ngrams("cab 12 ab")), "cc": Counter(ngrams("cäc cab") + [" "])}
+    counts = {
+        lang: Counter(gram for text, own in training if own == lang for gram in ngrams(text or ""))
+        for lang in ("aa", "cc")
+    }
     seen = counts["aa"] + counts["cc"]
 
     texts = ["cab", "ÄC!", "b q"]
-    found = by_key(identify_languages(documents(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    predicted = identify_languages(documents(spark, enumerate(texts)), model)
+    found = by_key(predicted, "doc_id", "lang_pred", "score")
     for number, text in enumerate(texts):
+        known = [gram for gram in ngrams(text) if gram in seen]
         joint = {
-            lang: math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in ngrams(text) if gram in seen)
+            lang: math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in known)
             for lang, own in counts.items()
         }
         best = max(joint, key=joint.get)
@@ -38,7 +43,8 @@ def test_posteriors_are_those_of_naive_bayes(spark):
 
 def test_the_whole_text_decides(spark):
     north, south = ["kk", "ää", "ts"], ["ll", "ño", "que"]
-    model = fit_language_model(documents(spark, [(0, prose(0, 99, north), "n"), (1, prose(1, 99, south), "s")]))
+    training = [(0, prose(0, 99, north), "n"), (1, prose(1, 99, south), "s")]
+    model = fit_language_model(documents(spark, training))
     mostly_south = f"{prose(2, 90_000, north)} {prose(3, 150_000, south)}"
     assert values(identify_languages(documents(spark, [(0, mostly_south)]), model), "lang_pred") == ["s"]
 

@@ -42,13 +42,15 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(histogram):
 
 
 def test_singles_pairs_and_triples_fill_gaps_only_as_far_as_they_are_in_stock():
-    assert bins_of(plan_bins({70: 3, 30: 1, 15: 3, 10: 1, 5: 1}, 100)) == [(5, 10, 15, 70), (15, 15, 70), (30, 70)]
+    plan = plan_bins({70: 3, 30: 1, 15: 3, 10: 1, 5: 1}, 100)
+    assert bins_of(plan) == [(5, 10, 15, 70), (15, 15, 70), (30, 70)]
     assert bins_of(plan_bins({70: 1, 15: 1}, 100)) == [(15, 70)]
 
 
 def test_complements_beat_best_fit():
     histogram = {4: 200, 3: 400}
-    assert (len(bins_of(plan_bins(histogram, 10))), len(bins_of(complements._best_fit(histogram, 10)))) == (200, 234)
+    assert len(bins_of(plan_bins(histogram, 10))) == 200
+    assert len(bins_of(complements._best_fit(histogram, 10))) == 234
 
 
 def test_billions_of_items_need_a_small_plan_and_almost_no_padding():
@@ -64,10 +66,12 @@ def test_documents_come_back_whole_from_their_sequences(spark, library_ids, larg
     rows = odd_rows() + [(100 + n, prose(n, n)) for n in range(70)] + [(200, "a " * 63), (201, "a " * 64)]
     pieces = cut_into_pieces(documents(spark, rows), Encoder(tokenizer_path(WORD_TOKENIZER), end_id=0), 64)
     packed = pack_pieces(pieces, 64)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_ID) for row in records(assemble_sequences(packed))}
+    assembled = records(assemble_sequences(packed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_ID) for row in assembled}
 
     found, filled = Counter(), defaultdict(int)
-    for sequence, offset, length, *piece in values(packed, "sequence_id", "offset", "length", "doc_id", "piece", "start"):
+    places = values(packed, "sequence_id", "offset", "length", "doc_id", "piece", "start")
+    for sequence, offset, length, *piece in places:
         assert offset == filled[sequence]
         filled[sequence] += length
         found[*piece, *sequences[sequence][offset : offset + length].tolist()] += 1

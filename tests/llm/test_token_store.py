@@ -45,7 +45,8 @@ def written(ids: np.ndarray, layout: PlaneLayout) -> bytes:
 def test_any_range_of_a_file_reads_back(plane_bits, block_ids):
     ids = np.random.default_rng(0).integers(2**32, size=192 + plane_bits % 8, dtype=TOKEN_ID)
     reader = PlaneReader(pa.BufferReader(written(ids, PlaneLayout(block_ids, plane_bits))))
-    assert (reader.doc_ids.to_pylist(), reader.bounds.tolist()) == ([None, 7, 2**63 - 1], [0, 3, 10, len(ids)])
+    assert reader.doc_ids.to_pylist() == [None, 7, 2**63 - 1]
+    assert reader.bounds.tolist() == [0, 3, 10, len(ids)]
     for start, stop in [(0, len(ids)), (0, 0), (63, 65), (64, 128), (190, len(ids))]:
         assert reader.read(start, stop).tolist() == ids[start:stop].tolist()
 

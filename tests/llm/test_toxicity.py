@@ -42,7 +42,8 @@ def test_the_kernel_and_its_folded_form_equal_the_definition():
     features = nystrom.features(pa.array(words))
     assert features @ nystrom.features(pa.array(landmarks)).T == pytest.approx(expected, abs=1e-5)
     coefficients = np.array([1.0, -2.0, 0.5, 3.0])
-    assert nystrom.fold(coefficients, 0.25)(pa.array(words)) == pytest.approx(features @ coefficients + 0.25, abs=1e-5)
+    folded = nystrom.fold(coefficients, 0.25)
+    assert folded(pa.array(words)) == pytest.approx(features @ coefficients + 0.25, abs=1e-5)
 
 
 def sentence(seed: int, insult: str = "") -> str:
@@ -54,12 +55,14 @@ def sentence(seed: int, insult: str = "") -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, sentence(n, INSULTS[n % 3] if n % 4 == 0 else "")) for n in range(240)] + [(300, None)]
-    labels = [(n, int(n % 4 == 0)) for n in range(240)] + [(0, 0), (1, None), (2, 7), (300, 0), (999, 1), (None, 1)]
+    odd_labels = [(0, 0), (1, None), (2, 7), (300, 0), (999, 1), (None, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(240)] + odd_labels
     return fit_toxicity_model(documents(spark, rows + rows[:5]), table(spark, LABEL_SCHEMA, labels), SMALL)
 
 
 def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
-    disguised = ["NITWIT!", "n.i.t.w.i.t", "d u n c e", "blockxhead", "bloockhead", "nit-wit", "nittwit", "du*nce"]
+    disguised = ["NITWIT!", "n.i.t.w.i.t", "d u n c e", "nit-wit", "du*nce"]
+    disguised += ["blockxhead", "bloockhead", "nittwit"]
     rows = [(n, sentence(1000 + n, insult)) for n, insult in enumerate(disguised + [""] * 100)]
     predicted = by_key(score_toxicity(documents(spark, rows), model), "doc_id", "predicted")
     assert [doc_id for doc_id, toxic in predicted.items() if toxic] == list(range(len(disguised)))
