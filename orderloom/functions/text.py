@@ -13,10 +13,13 @@ _GEORGIAN = ("ა", "ჿ")
 
 def _capitalize(word: Column) -> Column:
     letter = F.substring(word, 1, 1)
-    titled = F.translate(F.upper(letter), _UPPER_DIGRAPHS, _TITLE_DIGRAPHS)
-    initial = F.when(letter < "Ǆ", F.upper(letter)).when(letter.between(*_GEORGIAN), letter).otherwise(titled)
-    capitalized = F.concat(initial, F.lower(F.substr(word, F.lit(2))))
-    return F.when(F.length(F.upper(letter)) == 1, capitalized).otherwise(F.initcap(word))
+    upper, rest = F.upper(letter), F.lower(F.substr(word, F.lit(2)))
+    return (
+        F.when(letter <= "z", F.concat(upper, rest))
+        .when(letter.between(*_GEORGIAN), F.concat(letter, rest))
+        .when(F.length(upper) == 1, F.concat(F.translate(upper, _UPPER_DIGRAPHS, _TITLE_DIGRAPHS), rest))
+        .otherwise(F.initcap(word))
+    )
 
 
 def title_case(text: Column) -> Column:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from orderloom.config import DEFAULT_RULES
 from orderloom.scaling.joins import attach, lookup
 from orderloom.scaling.limits import looks_large
-from orderloom.scaling.quantiles import first_cells, group_quantiles, overall_quantiles
-from orderloom.scaling.staging import SizedTable, checkpoint, fetched, keep_filters_above, stage
+from orderloom.scaling.quantiles import first_cells, group_quantiles, listed_median, overall_quantiles
+from orderloom.scaling.staging import SizedTable, checkpoint, keep_filters_above, stage
 
 SOURCE_COLUMNS = ("_price_source", "_discount_source")
 _MEDIAN = [0.5]
+# The overall median is first sought between these quantiles of the product medians.
+_AROUND_THE_MEDIAN = {"_from": 0.47, "_to": 0.53}
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class FillValues:
 
 
 class Survey:
-    """One pass over saved, standardized orders that begins their medians and takes any further sums.
+    """One pass over saved, distinct, standardized orders that begins their medians and takes further sums.
 
     Only rows with a positive quantity count towards the medians. Files that one task could hold give
     the product medians in this very pass; larger ones give the first cells of the overall median.
@@ -49,18 +51,21 @@ class Survey:
         counts = {"_kept": F.count_if(is_kept), "_unnamed": F.count_if(F.isnull("product"))}
         counts |= {f"_sum_{name}": each for name, each in sums.items()}
         named = [count.alias(name) for name, count in counts.items()]
+        measures = {name: F.zeroifnull(F.sum(name)) for name in counts}
         if self._small:
+            for name, level in _AROUND_THE_MEDIAN.items():
+                measures[name] = F.percentile("median_price", level, F.col("_kept"))
             first_pass = orders.groupBy(*by, "product").agg(
                 F.count(price).alias("known_prices"),
                 F.count_if(is_kept & price.isNull()).alias("missing_prices"),
-                F.median(price).alias("median_price"),
+                listed_median(price).alias("median_price"),
                 F.count(discount).alias("known_discounts"),
-                F.median(discount).alias("median_discount"),
+                listed_median(discount).alias("median_discount"),
                 *named,
             )
         else:
             first_pass = first_cells(orders, price, F.lit(1), *named)
-        self._first = checkpoint(first_pass, **{name: F.zeroifnull(F.sum(name)) for name in counts})
+        self._first = checkpoint(first_pass, **measures)
         self._kept_rows = self._first.measures["_kept"]
         self.sums: dict[str, int] = {name: self._first.measures[f"_sum_{name}"] for name in sums}
 
@@ -71,15 +76,17 @@ class Survey:
         for_gaps = products.frame.selectExpr(*by, "median_price AS unit_price", "missing_prices AS _times")
         prices = self._kept.select(*by, "unit_price", F.lit(1).alias("_times")).union(for_gaps)
         price, times = F.col("unit_price"), F.col("_times")
-        if by or self._small:
-            bound = 0 if self._small else self._kept_rows
-            medians = group_quantiles(prices, by, {"price": price}, _MEDIAN, weight=times, group_rows=bound)
+        if by:
+            rows = self._kept_rows
+            medians = group_quantiles(prices, by, {"price": price}, _MEDIAN, weight=times, group_rows=rows)
             overall = medians.selectExpr(*by, "price[0] AS overall_price")
         else:
-            counted = [self._first.frame, first_cells(for_gaps, price, times)]
-            median = pa.array(overall_quantiles(prices, price, _MEDIAN, times, counted), pa.float64())
-            overall = prices.sparkSession.createDataFrame(pa.table({"overall_price": median}))
-        return FillValues(products, overall if by else fetched(overall), by, self._first.measures["_unnamed"])
+            likely = [edge for edge in map(self._first.measures.get, _AROUND_THE_MEDIAN) if edge is not None]
+            counted = [] if self._small else [self._first.frame, first_cells(for_gaps, price, times)]
+            median = overall_quantiles(prices, price, _MEDIAN, times, counted=counted, likely=likely)
+            one_row = pa.table({"overall_price": pa.array(median, pa.float64())})
+            overall = prices.sparkSession.createDataFrame(one_row)
+        return FillValues(products, overall, by, self._first.measures["_unnamed"])
 
     def _product_medians(self) -> SizedTable:
         """Per product: exact median price and discount, and how many values are known and missing."""

@@ -69,7 +69,7 @@ class Rollup:
             [["product", name] for name in GRAINS], "product", *GRAINS
         )
         everything = grouped.agg(*totals(orders), *further, grain.alias("_grain"))
-        self._saved = stage(everything, "rollup", partition_by=["_grain"])
+        self._saved = stage(everything.hint("rebalance", "_grain"), "rollup", partition_by=["_grain"])
 
     def by(self, grain: str) -> DataFrame:
         """The totals by product and one of ``GRAINS``. Null keys are included, so no order is missing."""

@@ -51,7 +51,8 @@ class OrderArchive:
 
     def _add(self, name: str, rows: DataFrame) -> None:
         draft = self._log.draft(name)
-        draft.write_split(rows.to(StructType.fromDDL(self._SCHEMA)).withColumn("part", _order_month()))
+        by_month = rows.to(StructType.fromDDL(self._SCHEMA)).withColumn("part", _order_month())
+        draft.write_split(by_month.hint("rebalance", "part"))
         self._log.publish(draft)
 
 

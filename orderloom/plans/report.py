@@ -73,7 +73,8 @@ class ReportRun:
     def write_sections(self, names: Iterable[str]) -> None:
         """Write those of the named sections that are not there yet."""
         finished = self._draft.finished()
-        writes = [partial(self._write, name) for name in names if name not in finished]
+        listings_first = sorted(names, key=_SECTION_GRAINS.__contains__)
+        writes = [partial(self._write, name) for name in listings_first if name not in finished]
         run_together(self._orders.sparkSession, writes)
 
     def finish(self, *, pages: bool = False) -> Report:

@@ -39,19 +39,26 @@ def overall_quantiles(
     value: Column,
     probabilities: Sequence[float],
     weight: Column | None = None,
+    *,
     counted: Sequence[DataFrame] = (),
+    likely: Sequence[float] = (),
 ) -> list[float | None]:
     """The quantiles of a whole column; None for each if it has no values.
 
     Each pass fetches one row per cell, and later passes filter on a range that a scan can push down.
-    The first is skipped if ``counted`` has the ``first_cells`` of all parts of the frame.
+    The first is skipped if ``counted`` has the ``first_cells`` of all parts of the frame. Or it
+    counts singly the values in a ``likely`` range, which must be few; if that is right, it is the only one.
     """
     values = _weighted(frame, [], {"_value": value}, weight).where("_value IS NOT NULL")
 
     def histogram(rows: DataFrame, cell: Column) -> pd.DataFrame:
         return _count_cells(rows, [], cell).toArrow().to_pandas()
 
-    if counted:
+    finer_resolutions = iter(_RESOLUTIONS if likely else _RESOLUTIONS[1:])
+    if likely:
+        below, above = (math.nextafter(edge, side) for edge, side in zip(likely, (-math.inf, math.inf)))
+        cells = histogram(values, F.least(F.greatest("_value", F.lit(below)), F.lit(above)))
+    elif counted:
         merging = {"_weight": "sum", "_rows": "sum", "_low": "min", "_high": "max"}
         parts = reduce(DataFrame.union, (part.select("_cell", *merging) for part in counted))
         cells = parts.where("_rows > 0").toArrow().to_pandas().groupby("_cell").agg(merging)
@@ -62,7 +69,6 @@ def overall_quantiles(
     positions = np.array(probabilities) * (cells["_weight"].sum() - 1)
     ranks = np.concatenate([np.floor(positions), np.ceil(positions)])
 
-    finer_resolutions = iter(_RESOLUTIONS[1:])
     while True:
         cells = cells.sort_values("_low", ignore_index=True)
         wanted = cells.iloc[np.searchsorted(cells["_weight"].cumsum(), ranks, side="right")]
@@ -110,6 +116,13 @@ def group_quantiles(
     )
 
 
+def listed_median(value: Column) -> Column:
+    """Aggregate: the median of a group that is known to be small; quicker than ``median``."""
+    ordered, count = F.sort_array(F.collect_list(value)), F.count(value)
+    below, above = (F.get(ordered, F.shiftright(count - back, 1).cast("int")) for back in (1, 0))
+    return below * 0.5 + above * 0.5
+
+
 def _interpolate(below: float, above: float, fraction: float) -> float:
     return below if below == above else below * (1 - fraction) + above * fraction
 

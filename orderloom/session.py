@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _COMMON_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _LOCAL_SETTINGS = {
     **_COMMON_SETTINGS,
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
