@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.operators import rows
-from orderloom.operators.fills import FillValues, Survey, fill_table
+from orderloom.operators.fills import FillValues, FirstPass, fill_table
 from orderloom.operators.outliers import flag_fraud, revenue_thresholds
 from orderloom.scaling.staging import fetched, stage
 from orderloom.schema import ORDER_COLUMNS, all_columns, require_columns
@@ -76,8 +76,9 @@ class Cleaning:
         self.rules = rules
         self._extra_columns = all_columns(raw.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS))
         self._distinct = stage(_standardize_distinct(raw, rules), "distinct-orders")
-        self._survey = Survey(self._distinct, by, **{name: F.expr(n) for name, n in STAGE_COUNTS.items()})
-        self.counts = self._survey.sums
+        counts = {name: F.expr(count) for name, count in STAGE_COUNTS.items()}
+        self._first_pass = FirstPass(self._distinct, by, **counts)
+        self.counts = self._first_pass.sums
         """What each stage removed or found, over the whole input; see ``STAGE_COUNTS``."""
         self._report(strict)
 
@@ -89,7 +90,7 @@ class Cleaning:
     @cached_property
     def fills(self) -> FillValues:
         """The medians that fill the gaps."""
-        return self._survey.fills()
+        return self._first_pass.fills()
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -37,7 +37,7 @@ class FillValues:
     unnamed_rows: int = 0
 
 
-class Survey:
+class FirstPass:
     """One pass over saved, distinct, standardized orders that begins their medians and takes further sums.
 
     Only rows with a positive quantity count towards the medians. Files that one task could hold give

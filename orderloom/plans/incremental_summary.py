@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
 from orderloom.operators import rollup, rows
-from orderloom.operators.fills import Survey, fill_gaps
+from orderloom.operators.fills import FirstPass, fill_gaps
 from orderloom.operators.merging import unseen_rows
 from orderloom.operators.outliers import RevenueMoments, exceeds
 from orderloom.operators.summaries import product_summary
@@ -91,7 +91,7 @@ class IncrementalSummary:
         return moments
 
     def _summarize(self, commits: Sequence[Commit], complete: RevenueMoments) -> DataFrame:
-        fills, gaps = Survey(self._rows(commits)).fills(), self._log.read(_GAPS, _ROW_SCHEMA, commits)
+        fills, gaps = FirstPass(self._rows(commits)).fills(), self._log.read(_GAPS, _ROW_SCHEMA, commits)
         repaired = rows.with_revenue(fill_gaps(gaps, fills, self._rules.fallback_discount))
         threshold = (complete + RevenueMoments.of(repaired)).threshold(self._rules.fraud_multiplier)
 
