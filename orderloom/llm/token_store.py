@@ -51,8 +51,10 @@ def write_token_store(
         raise FileExistsError(f"{path} already holds a token store")
     shared, folder = share(spark, encoder), _arrow_uri(spark, f"{path}/files")
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    # The input partition breaks the last ties, so that even the copies of one row can be cut apart.
+    ties = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text()).withColumns(ties)
+    in_order = texts.repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", *ties)
     written = in_order.mapInArrow(
         lambda batches: _write_files(batches, folder, shared.value, layout, file_ids),
         "file string, n_documents long, n_tokens long",

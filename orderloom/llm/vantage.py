@@ -19,7 +19,7 @@ import numpy as np
 ALL_BITS = 2**64 - 1
 LEAF_POINTS = 96
 
-_SURVEYED_POINTS = 512
+_INSPECTED_POINTS = 512
 _COMPARED_AT_ONCE = 2**17
 
 
@@ -78,9 +78,9 @@ class VantageTree:
 
     def _choose_bits(self, points: np.ndarray, free_bits: int) -> int:
         """This level's share of the free bits, most evenly set first; an odd number has a clean median."""
-        surveyed = points[:: math.ceil(len(points) / _SURVEYED_POINTS)]
-        ones = bit_counts(surveyed & np.uint64(free_bits))
-        evenness = np.minimum(ones, len(surveyed) - ones)
+        inspected = points[:: math.ceil(len(points) / _INSPECTED_POINTS)]
+        ones = bit_counts(inspected & np.uint64(free_bits))
+        evenness = np.minimum(ones, len(inspected) - ones)
         varying = np.argsort(-evenness, kind="stable")[: np.count_nonzero(evenness)]
         levels = max(1, math.ceil(math.log2(len(points) * self._stands_for / LEAF_POINTS)))
         levels = max(levels, math.ceil(math.log2(len(points) / self._leaf_points)))
