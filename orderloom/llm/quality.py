@@ -14,17 +14,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.selection import one_per_key
 from orderloom.llm.words import WORD_PATTERN
-from orderloom.scaling.joins import lookup
-from orderloom.scaling.limits import broadcast_bytes
-from orderloom.scaling.staging import SizedTable, checkpoint, keep_filters_above
+from orderloom.scaling.staging import keep_filters_above
 
-# Runs of ASCII punctuation are tokens of their own, so that "word###" shows its "###".
-_TOKEN_PATTERN = r"[^\p{Punct}\s]+|\p{Punct}+"
+# A token is a run of characters from "A" upwards, or of the digits and punctuation that come before it,
+# so "word###" shows its "###". Plain ranges match much faster than named classes.
+_TOKEN_PATTERN = r"[^\x00-@]+|[!-@]+"
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
-# Broadcasting keys saves a shuffle of whole texts, so it pays far beyond the usual threshold.
-_KEY_BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,13 +46,12 @@ class QualityModel:
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
         def mean(hashes: Column) -> Column:
-            def log_ratio(current: Column, index: Column) -> Column:
-                unigram, bigram = _ngram_buckets(current, hashes[index], len(self.log_ratios))
+            def log_ratio(previous: Column, current: Column) -> Column:
+                unigram, bigram = _ngram_buckets(current, previous, len(self.log_ratios))
                 return table[unigram] + table[bigram]
 
-            n_tokens = F.size(hashes) - 1
-            ratios = F.transform(F.slice(hashes, 2, n_tokens), log_ratio)
-            return _sum(ratios, F.lit(0.0)) / F.greatest(2 * n_tokens, F.lit(1))
+            ratios = F.zip_with(*_neighbours(hashes), log_ratio)
+            return _sum(ratios, F.lit(0.0)) / F.greatest(2 * (F.size(hashes) - 1), F.lit(1))
 
         return _let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
@@ -72,9 +69,8 @@ def fit_quality_model(
     buckets = 2**bucket_bits
 
     def ngrams(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        previous, current = (F.slice("tokens", first, F.size("tokens") - 1) for first in (1, 2))
         pairs = _distinct_texts(texts).select(_tokens(F.col("text")).alias("tokens")).select(
-            F.inline(F.arrays_zip(previous, current)).alias("previous", "current")
+            F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
         )
         each = F.explode(F.array(*_ngram_buckets(F.hash("current"), F.hash("previous"), buckets)))
         return pairs.select(each.alias("bucket"), F.lit(is_trusted).alias("trusted"))
@@ -92,18 +88,9 @@ def fit_quality_model(
     return QualityModel(tuple(np.log((in_trusted + uniform) / (expected + uniform)).round(6).tolist()))
 
 
-def matching(texts: DataFrame, keys: SizedTable, how: str = "semi") -> DataFrame:
-    """The rows that have ("semi") or lack ("anti") one of the keys; shuffled only if those are very many."""
-    if broadcast_bytes(texts.sparkSession) >= 0 and keys.size <= _KEY_BROADCAST_BYTES:
-        return texts.join(F.broadcast(keys.frame), keys.frame.columns, how)
-    return lookup(texts, keys, keys.frame.columns, how)
-
-
 def _distinct_texts(texts: DataFrame) -> DataFrame:
-    """Digests show which texts have copies, and only those are brought together."""
     hashed = texts.select("text", F.xxhash64("text").alias("digest"))
-    copied = checkpoint(hashed.groupBy("digest").count().where("count > 1").drop("count"))
-    return matching(hashed, copied, "anti").unionByName(matching(hashed, copied).distinct())
+    return one_per_key(hashed, hashed.select("digest"))
 
 
 def assess_quality(
@@ -147,9 +134,8 @@ def _judged(documents: DataFrame, carried: Column, model: QualityModel, rules: Q
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _let(F.col("words"), _repeated_words),
     }
-    measured = split.withColumns(
-        {name: count.cast("long") for name, count in counts.items()} | {"log_ratio": model.mean_log_ratio(text)}
-    )
+    measures = {name: count.cast("long") for name, count in counts.items()}
+    measured = split.withColumns(measures | {"log_ratio": model.mean_log_ratio(text)})
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
@@ -166,9 +152,14 @@ def _sum(numbers: Column, zero: Column) -> Column:
     return F.aggregate(numbers, zero, lambda total, each: total + each)
 
 
+def _neighbours(entries: Column) -> list[Column]:
+    """An array without its last entry, and without its first."""
+    return [F.slice(entries, first, F.greatest(F.size(entries) - 1, F.lit(0))) for first in (1, 2)]
+
+
 def _tokens(text: Column) -> Column:
-    """The tokens of the lower-cased text, after an empty one that stands for its start."""
-    return F.array_prepend(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN_PATTERN), 0), "")
+    """The tokens of a text, after an empty one that stands for its start."""
+    return F.array_prepend(F.regexp_extract_all(text, F.lit(_TOKEN_PATTERN), 0), "")
 
 
 def _ngram_buckets(current: Column, previous: Column, buckets: int) -> tuple[Column, Column]:
@@ -196,21 +187,19 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(hashes: Column) -> Column:
         keys = F.transform(hashes, lambda each, start: F.shiftleft(each, 32).bitwiseOR(start))
-        candidates = F.transform(_with_twins(keys, lambda key: F.shiftright(key, 32)), spelled_out)
-        starts = F.sort_array(_with_twins(candidates, lambda entry: entry["words"])["start"])
+        alike = _twins(keys, lambda one, other: F.shiftrightunsigned(one.bitwiseXOR(other), 32) == 0)
+        candidates = F.transform(F.array_distinct(alike), spelled_out)
+        starts = F.sort_array(_twins(candidates, lambda one, other: one["words"] == other["words"])["start"])
         return F.when(F.size(F.array_distinct(hashes)) < n_windows, _let(starts, covered)).otherwise(0)
 
     return _let(F.transform(F.slice(words, 1, n_windows), lambda _, at: F.xxhash64(*window(at))), repeated)
 
 
-def _with_twins(entries: Column, leading: Callable[[Column], Column]) -> Column:
-    """The entries that share their leading part, the one that they sort by first, with another."""
-
-    def beside_a_twin(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = (leading(F.get(ordered, index + step)) for step in (-1, 1))
-            return (leading(entry) == before) | (leading(entry) == after)
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are like a neighbour in sorted order; one between two such comes twice."""
 
-        return F.filter(ordered, has_twin)
+    def if_alike(one: Column, other: Column) -> Column:
+        return F.when(alike(one, other), F.array(one, other))
 
-    return _let(F.sort_array(entries), beside_a_twin)
+    pairs = _let(F.sort_array(entries), lambda ordered: F.zip_with(*_neighbours(ordered), if_alike))
+    return F.flatten(F.array_compact(pairs))

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries, recipe
-from orderloom.llm.quality import QualityModel, QualityRules, assess_quality, drop_low_quality, fit_quality_model
+from orderloom.llm.quality import (
+    QualityModel,
+    QualityRules,
+    assess_quality,
+    drop_low_quality,
+    fit_quality_model,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_table, by_key, physical_plan, run_sql, values
 
@@ -38,7 +44,7 @@ def test_measures_equal_brute_force(spark):
 
 
 def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
-    raw, trusted = documents(spark, [(1, "good"), (2, "bad")]), documents(spark, [(1, "GOOD")])
+    raw, trusted = documents(spark, [(1, "good"), (2, "bad")]), documents(spark, [(1, "good")])
     model = fit_quality_model(raw, trusted, smoothing=0.5)
     # Each n-gram is expected half a time in the trusted text: (1 + 0.5) / 1 and (0 + 0.5) / 1.
     ratios = by_key(assess_quality(raw, model).withColumn("ratio", F.exp("log_ratio")), "doc_id", "ratio")
@@ -49,7 +55,8 @@ def test_junk_goes_and_clean_text_stays_whole(spark):
     # Deliberately spoiled text, made up for the test.
     spoilers = [r"\1###", r"\1 |", r"\1 \1"]
     junk = [(100 + n, re.sub(r"(\w+)", spoilers[n % 3], prose(100 + n, 80))) for n in range(18)]
-    corpus = documents(spark, [(n, prose(n, 80)) for n in range(60)] + junk + [(200, None), (201, "too short")])
+    clean = [(n, prose(n, 80)) for n in range(60)]
+    corpus = documents(spark, [*clean, *junk, (200, None), (201, "too short")])
     kept = drop_low_quality(corpus, fit_quality_model(corpus, corpus.where("doc_id < 30")))
     assert values(kept, "doc_id") == list(range(60))
     assert kept.columns == corpus.columns
@@ -76,7 +83,7 @@ def test_without_trusted_text_only_the_base_rules_reject(spark):
 def test_filtering_is_one_native_pass(spark, shop):
     plan = physical_plan(drop_low_quality(spark.read.parquet(f"{shop}/documents.parquet"), NEUTRAL))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
-    assert plan.count("regexp_extract_all(lower") == 1
+    assert plan.count("[!-@]") == 1
 
 
 def test_the_base_measures_equal_their_sql(spark, shop):
@@ -88,5 +95,5 @@ def test_verdicts_agree_with_unseen_labels(spark, shop, large_data_plans):
     corpus, labels = (spark.read.parquet(f"{shop}/{name}.parquet") for name in ("documents", "labels"))
     verdicts = assess_quality(corpus, recipe.quality_model(corpus, labels.where("doc_id % 2 = 0")))
     unseen = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    judged = [kept == good for failed, kept, good in values(unseen, "base_failed", "kept", "quality") if not failed]
+    judged = [kept == good for kept, good in values(unseen.where("NOT base_failed"), "kept", "quality")]
     assert len(judged) > 100 and sum(judged) >= 0.97 * len(judged)
