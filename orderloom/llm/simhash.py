@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderloom.llm.groups import Forest, with_component_ids, with_roots
+from orderloom.llm.selection import matching, one_per_key
 from orderloom.llm.vantage import VantageTree, bit_counts
 from orderloom.llm.workers import from_text, share
-from orderloom.scaling.staging import stage
+from orderloom.scaling.joins import lookup
+from orderloom.scaling.staging import checkpoint, stage
 
 _HASH_SEED = 42
 _MIN_SHARDS = 16
@@ -55,9 +57,11 @@ def drop_near_duplicates(
     """
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
     rooted = _grouped(documents, key.alias("key"), shingle_words, max_distance, shard_points)
-    keepers = rooted.groupBy("root").agg(F.min("key").alias("key"))
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(keepers, "key", "semi").select("row.*")
+    groups = rooted.groupBy("root").agg(F.min("key").alias("keeper"), F.count("*").alias("members"))
+    grouped = lookup(rooted, checkpoint(groups.where("members > 1")), ["root"], "inner")
+    dropped = checkpoint(grouped.where(F.col("key") != F.col("keeper")).select("key").distinct())
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    return one_per_key(matching(keyed, dropped, "anti"), rooted.select("key")).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
