@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.runs import place_in_runs, unwrapped
+from orderloom.llm.selection import one_per_key
 from orderloom.llm.words import WORD_PATTERN
 from orderloom.scaling.ranking import with_running_totals
 from orderloom.scaling.staging import stage
@@ -93,8 +94,8 @@ class Mix:
     def __init__(self, documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()):
         self._documents, self._settings, self._spark = documents, settings, documents.sparkSession
         size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-        sized = stage(documents.select(_key(), size.alias("size")).distinct(), "sizes")
-        sized = sized.withColumn("source", F.col("key.source"))
+        self._sizes = stage(documents.select(_key(), size.alias("size")), "sizes")
+        sized = self._sizes.distinct().withColumn("source", F.col("key.source"))
 
         plan = self._plan_sources(sized, weights)
         order = [F.asc_nulls_last("source"), F.xxhash64(F.lit(settings.seed), "key"), "key"]
@@ -169,8 +170,9 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix itself, with the input's columns: a row per draw, a shuffled partition per shard."""
-        keyed = self._documents.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-        dealt = keyed.join(self.draws, "key").repartitionById(self.shards, "shard")
+        keyed = self._documents.select(_key(), F.struct("*").alias("row"))
+        distinct = one_per_key(keyed, self._sizes.select("key"))
+        dealt = distinct.join(self.draws, "key").repartitionById(self.shards, "shard")
         text = F.col("row.text")
         first_words = F.array_join(F.slice(F.split(text, _WORD_END), 1, F.col("words").cast("int")), "")
         drawn_text = F.when(F.col("words") < F.col("size"), first_words).otherwise(text)
