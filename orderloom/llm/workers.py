@@ -21,7 +21,7 @@ Value = TypeVar("Value")
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "orderloom-code.zip"
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -56,12 +56,17 @@ def whole_text() -> Column:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into about equal parts of at most ``slice_bytes`` plus one text."""
+    """Cut a batch between texts into about equal parts of at most ``slice_bytes`` plus one text.
+
+    After the last, Arrow's spare memory goes back to the system, so that an idle worker stays small.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     total = max(1, sizes.sum())
     part = (np.cumsum(sizes) - sizes) * -(-total // slice_bytes) // total
     cuts = np.flatnonzero(np.diff(part)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+    pa.default_memory_pool().release_unused()
 
 
 def from_text(
