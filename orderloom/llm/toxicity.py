@@ -29,7 +29,8 @@ _RIDGE = 0.1
 class ToxicityTraining:
     """The size of the machine, and the bounds of the sample it is fitted on.
 
-    Each of the two labels contributes at most ``max_texts`` whole texts and ``max_bytes`` of text.
+    Each of the two labels contributes at most ``max_texts`` whole texts and ``max_bytes`` of text, of
+    which no one text may take more than half. Scoring has no such bounds.
     """
 
     max_texts: int = 4000
@@ -64,7 +65,9 @@ def fit_toxicity_model(
     Unless both labels occur, the model calls nothing toxic.
     """
     sample = _labelled_sample(documents, labels, training)
-    return fit_on_sample(sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool), training)
+    model = fit_on_sample(sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool), training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def fit_on_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
@@ -105,8 +108,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, training: Toxicity
     known = checkpoint(known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))).frame
 
     def drawn(label: int) -> pa.Table:
-        first = first_rows(known.where(F.col("toxic") == label), ["draw"], training.max_texts, "rank")
-        in_order = first.toArrow().sort_by("rank")
+        fitting = known.where((F.col("toxic") == label) & (F.col("size") <= training.max_bytes // 2))
+        in_order = first_rows(fitting, ["draw"], training.max_texts, "rank").toArrow().sort_by("rank")
         return in_order.filter(np.cumsum(in_order["size"].to_numpy()) <= training.max_bytes)
 
     chosen = documents.sparkSession.createDataFrame(pa.concat_tables([drawn(0), drawn(1)]))
