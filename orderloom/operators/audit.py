@@ -104,23 +104,31 @@ def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return per_stage.union(_as_rows(spellings, "metric", "value", names))
 
 
-def quality_checks(run: Cleaning, min_removed: int = 0) -> DataFrame:
-    """Seven ``rule, violations, passed`` rows about a cleaning run.
-
-    Five rules count offending orders. Two give the shortfall if fewer than ``min_removed``
-    duplicates or bad quantities were removed, for inputs that are known to hold some.
-    """
+def offence_counts(rules: CleaningRules) -> dict[str, Column]:
+    """Aggregates over clean orders: how many break each rule."""
     offenders = {
         "price_present": F.isnull("unit_price"),
         "price_positive": F.col("unit_price") <= 0,
         "discount_present": F.isnull("discount"),
         "discount_at_most_100": F.col("discount") > 100,
-        "region_known": F.col("region") == run.rules.unknown_region,
+        "region_known": F.col("region") == rules.unknown_region,
     }
-    violations = {rule: F.count_if(offends) for rule, offends in offenders.items()}
+    return {rule: F.count_if(offends) for rule, offends in offenders.items()}
+
+
+def quality_checks(run: Cleaning, min_removed: int = 0, counted: DataFrame | None = None) -> DataFrame:
+    """Seven ``rule, violations, passed`` rows about a cleaning run.
+
+    Five rules count offending orders, or add up the ``offence_counts`` that were ``counted`` per group.
+    Two give the shortfall if fewer than ``min_removed`` duplicates or bad quantities were removed, for
+    inputs that are known to hold some.
+    """
+    violations = offence_counts(run.rules)
+    if counted is not None:
+        violations = {rule: F.zeroifnull(F.sum(rule)) for rule in violations}
     for rule, removed in {"min_duplicates": "duplicates_removed", "min_bad_qty": "qty_rows_removed"}.items():
         violations[rule] = F.lit(max(min_removed - run.counts[removed], 0)).cast("long")
-    checks = _as_rows(run.priced, "rule", "violations", violations)
+    checks = _as_rows(run.priced if counted is None else counted, "rule", "violations", violations)
     return checks.withColumn("passed", F.col("violations") == 0)
 
 

@@ -63,12 +63,13 @@ def totals(sales: DataFrame) -> list[Column]:
 class Rollup:
     """Each product's totals by region, month, day and hour, and ``further`` aggregates, from one scan."""
 
-    def __init__(self, orders: DataFrame, *further: Column):
+    def __init__(self, orders: DataFrame, **further: Column):
         grain = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in GRAINS])
         grouped = with_calendar_parts(orders, day=True).groupingSets(
             [["product", name] for name in GRAINS], "product", *GRAINS
         )
-        everything = grouped.agg(*totals(orders), *further, grain.alias("_grain"))
+        named = [aggregate.alias(name) for name, aggregate in further.items()]
+        everything = grouped.agg(*totals(orders), *named, grain.alias("_grain"))
         self._saved = stage(everything.hint("rebalance", "_grain"), "rollup", partition_by=["_grain"])
 
     def by(self, grain: str) -> DataFrame:

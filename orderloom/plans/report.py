@@ -53,17 +53,21 @@ class ReportRun:
     """Writing the report of some clean orders to a location.
 
     The orders are read once for all summaries, and once for each listing. ``thresholds`` are the
-    ``revenue_thresholds`` that flagged them, by default those of the standard rule.
+    ``revenue_thresholds`` that flagged them, by default those of the standard rule. ``further``
+    aggregates are taken along into ``rollup``, for the caller's own outputs.
 
     If a run over the same orders stopped earlier, this one reuses the sections it finished. Readers
     keep getting the previous report until ``finish``.
     """
 
-    def __init__(self, orders: DataFrame, location: str, thresholds: DataFrame | None = None):
+    def __init__(
+        self, orders: DataFrame, location: str, thresholds: DataFrame | None = None, **further: Column
+    ):
         self._orders = orders
         self._location = location
         self._thresholds = revenue_thresholds(orders) if thresholds is None else thresholds
-        self.rollup = Rollup(orders, F.bit_xor(row_hash([*ORDER_COLUMNS, "is_fraud"], SEED)).alias("_digest"))
+        content = F.bit_xor(row_hash([*ORDER_COLUMNS, "is_fraud"], SEED))
+        self.rollup = Rollup(orders, _digest=content, **further)
 
         groups = self.rollup.by("region")
         digest = F.bit_xor(row_hash(["product", "region", "_orders", "revenue", "_digest"], SEED))
@@ -136,11 +140,11 @@ def build_report(
     coords = read_region_coords(spark, coords_path)
     with released_afterwards(spark):
         run = Cleaning(read_orders(spark, orders_path, file_format), rules=rules)
-        checks = audit.quality_checks(run, min_removed)
+        report_run = ReportRun(run.orders, f"{output}/report", run.thresholds, **audit.offence_counts(rules))
+        checks = audit.quality_checks(run, min_removed, report_run.rollup.by("order_month"))
         if strict:
             checks = checkpoint(checks).frame
             audit.enforce(checks)
-        report_run = ReportRun(run.orders, f"{output}/report", run.thresholds)
 
         def report_and_csv() -> dict[str, DataFrame]:
             report = report_run.finish(pages=pages)
