@@ -5,9 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _COMMON_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# Touching memory for the first time is slow, so a small young generation is reused instead of grown.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn768m",
+    "-XX:InitialRAMPercentage=6.25",
+    "-XX:MetaspaceSize=256m",
+    "-XX:+UseTransparentHugePages",
+)
 _LOCAL_SETTINGS = {
     **_COMMON_SETTINGS,
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    # By default, every sort and aggregate of every task starts by clearing a page of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
