@@ -19,7 +19,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come in the order of the actions. If some fail, the first such error is raised once
     none is running any more.
     """
+    # A wrapper holds one copy of the caller's job properties. Threads that shared it would take on
+    # each other's query ids and job tags, and so be cancelled with each other's jobs.
+    in_session = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        in_session = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in in_session]
     return [action.result() for action in running]

@@ -5,6 +5,7 @@ import random
 import sys
 from collections import Counter
 from itertools import accumulate
+from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -231,3 +232,18 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(5).count, spark.range(2).count]) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(5).count, lambda: 1 / 0])
+
+
+def test_concurrent_actions_inherit_job_properties_but_do_not_share_them(spark):
+    context, both_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def relabel(label: str) -> tuple[str, str]:
+        inherited = context.getLocalProperty("label")
+        context.setLocalProperty("label", label)
+        both_set.wait()
+        return inherited, context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "caller")
+    seen = run_together(spark, [lambda: relabel("a"), lambda: relabel("b")])
+    context.setLocalProperty("label", None)
+    assert seen == [("caller", "a"), ("caller", "b")]
