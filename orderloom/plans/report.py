@@ -66,8 +66,9 @@ class ReportRun:
         self._orders = orders
         self._location = location
         self._thresholds = revenue_thresholds(orders) if thresholds is None else thresholds
-        content = F.bit_xor(row_hash([*ORDER_COLUMNS, "is_fraud"], SEED))
-        self.rollup = Rollup(orders, _digest=content, **further)
+        # Inside the aggregate, each order would be hashed once per grain.
+        hashed = orders.withColumn("_content", row_hash([*ORDER_COLUMNS, "is_fraud"], SEED))
+        self.rollup = Rollup(hashed, _digest=F.bit_xor("_content"), **further)
 
         groups = self.rollup.by("region")
         digest = F.bit_xor(row_hash(["product", "region", "_orders", "revenue", "_digest"], SEED))

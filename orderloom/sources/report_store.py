@@ -38,6 +38,8 @@ SECTION_SCHEMAS = {
 }
 PAGES = "pages"
 _POSITIONS_PER_FOLDER = 2**24
+# The end of a field's name and a null. Quotes within a text are escaped, so no text can look like this.
+_NULL_FIELD = r'\w":null'
 
 
 @dataclass(frozen=True)
@@ -151,11 +153,9 @@ class Report:
             self._spark.read.text(_section_path(self.folder, name)).withColumn("section", F.lit(name))
             for name in SECTION_SCHEMAS
         ]
-        records = reduce(DataFrame.union, texts).select(
-            "section", F.from_json("value", "map<string, string>").alias("record")
-        )
-        nulls = F.size("record") - F.size(F.array_compact(F.map_values("record")))
-        layouts = records.groupBy("section", F.map_keys("record").alias("names")).agg(
+        records, line = reduce(DataFrame.union, texts), F.col("value")
+        nulls = F.when(line.contains(":null"), F.regexp_count(line, F.lit(_NULL_FIELD)))
+        layouts = records.groupBy("section", F.json_object_keys(line).alias("names")).agg(
             F.count("*").alias("records"), F.sum(nulls).alias("nulls")
         )
         every_section = self._spark.range(1, numPartitions=1).select(

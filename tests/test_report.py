@@ -34,6 +34,13 @@ def test_sections_are_utf8_json_with_nulls_spelled_out(published):
     assert json.loads(text).items() >= {"product": 'Éclair "27"\n', "category": None}.items()
 
 
+def test_text_that_looks_like_a_null_field_is_not_counted_as_one(spark, tmp_path):
+    # The categories are made up to resemble JSON.
+    categories = [None, ":null,", 'a":null,', '{"qty":null}', "a\\", "null"]
+    report = write_report(raw_orders(spark, *[{"category": each} for each in categories]), str(tmp_path))
+    assert values(report.describe().where("section = 'orders'"), "record_count", "null_values") == [(6, 1)]
+
+
 def test_an_empty_section_keeps_its_types(published):
     assert published.section("fraud_orders").isEmpty()
     assert dict(published.section("fraud_orders").dtypes)["revenue"] == "double"
