@@ -89,7 +89,7 @@ class Cleaning:
 
     @cached_property
     def fills(self) -> FillValues:
-        """The medians that fill the gaps."""
+        """The medians that fill the gaps, of these orders and of later ones."""
         return self._first_pass.fills()
 
     @cached_property
@@ -113,7 +113,8 @@ class Cleaning:
     @cached_property
     def filled(self) -> DataFrame:
         """Like ``priced``, with ``SOURCE_COLUMNS`` that say which values were filled from where."""
-        filled = fill_table(self.kept, self.fills, self.rules.fallback_discount)
+        fills = self.fills if self._first_pass.needs_overall_price else self._first_pass.product_fills()
+        filled = fill_table(self.kept, fills, self.rules.fallback_discount)
         return rows.with_calendar_parts(rows.with_revenue(filled))
 
     def stage_counts(self, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ A missing discount takes its product's median, or else a fixed fallback.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,11 +49,16 @@ class FirstPass:
         is_kept = F.col("qty") > 0
         price, discount = (F.when(is_kept, F.col(name)) for name in ("unit_price", "discount"))
         self._kept, self._by, self._small = orders.where(is_kept), tuple(by), not looks_large(orders)
-        counts = {"_kept": F.count_if(is_kept), "_unnamed": F.count_if(F.isnull("product"))}
+        counts = {
+            "_kept": F.count_if(is_kept),
+            "_unnamed": F.count_if(F.isnull("product")),
+            "_unnamed_gaps": F.count_if(is_kept & F.isnull("product") & price.isNull()),
+        }
         counts |= {f"_sum_{name}": each for name, each in sums.items()}
         named = [count.alias(name) for name, count in counts.items()]
         measures = {name: F.zeroifnull(F.sum(name)) for name in counts}
         if self._small:
+            measures["_unpriced"] = _unpriced_products()
             for name, level in _AROUND_THE_MEDIAN.items():
                 measures[name] = F.percentile("median_price", level, F.col("_kept"))
             first_pass = orders.groupBy(*by, "product").agg(
@@ -69,9 +75,20 @@ class FirstPass:
         self._kept_rows = self._first.measures["_kept"]
         self.sums: dict[str, int] = {name: self._first.measures[f"_sum_{name}"] for name in sums}
 
+    @cached_property
+    def needs_overall_price(self) -> bool:
+        """Whether one of these orders lacks a price and has no product median to take instead."""
+        return bool(self._first.measures["_unnamed_gaps"] or self._product_medians.measures["_unpriced"])
+
+    def product_fills(self) -> FillValues:
+        """The product medians with no overall price, which saves the passes that find it."""
+        products = self._product_medians
+        layout = products.frame.select(*self._by, F.col("median_price").alias("overall_price"))
+        return FillValues(products, layout.limit(0), self._by, self._first.measures["_unnamed"])
+
     def fills(self) -> FillValues:
         """Finish the exact medians."""
-        by, products = self._by, self._product_medians()
+        by, products = self._by, self._product_medians
         # The filled column is never built: a product's median counts once for each of its gaps.
         for_gaps = products.frame.selectExpr(*by, "median_price AS unit_price", "missing_prices AS _times")
         prices = self._kept.select(*by, "unit_price", F.lit(1).alias("_times")).union(for_gaps)
@@ -88,6 +105,7 @@ class FirstPass:
             overall = prices.sparkSession.createDataFrame(one_row)
         return FillValues(products, overall, by, self._first.measures["_unnamed"])
 
+    @cached_property
     def _product_medians(self) -> SizedTable:
         """Per product: exact median price and discount, and how many values are known and missing."""
         keys = [*self._by, "product"]
@@ -109,10 +127,15 @@ class FirstPass:
                 "price[0] AS median_price",
                 "discount_count AS known_discounts",
                 "discount[0] AS median_discount",
-            )
+            ),
+            _unpriced=_unpriced_products(),
         )
 
 
+def _unpriced_products() -> Column:
+    return F.count_if((F.col("known_prices") == 0) & (F.col("missing_prices") > 0))
+
+
 def fill_gaps(
     kept: DataFrame,
     fills: FillValues,

@@ -3,6 +3,7 @@
 import logging
 import math
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -224,3 +225,17 @@ def test_saved_fill_values_fill_later_orders(spark, tmp_path):
     assert values(describe_fills(loaded)) == values(describe_fills(newer))
     later = kept_orders(raw_orders(spark, *priced("a", None), *priced("New", None)))
     assert by_id(fill_gaps(later, loaded), "unit_price") == [15, 20]
+
+
+def test_the_overall_median_is_not_sought_unless_an_order_needs_it(spark, either_plan):
+    dropped = {"product": None, "unit_price": None, "qty": "0"}
+    run = Cleaning(raw_orders(spark, *priced("A", 10, 30, None), *priced(None, 90), dropped))
+    with patch("orderloom.operators.fills.overall_quantiles", side_effect=AssertionError):
+        assert values(run.orders, "unit_price") == [10, 20, 30, 90]
+    assert values(run.fills.overall, "overall_price") == [25]
+
+
+@pytest.mark.parametrize("product", ["B", None])
+def test_one_order_without_a_product_median_takes_the_overall_one(spark, either_plan, product):
+    run = Cleaning(raw_orders(spark, *priced("A", 10, 30), *priced(product, None)))
+    assert values(run.priced, "unit_price") == [10, 20, 30]
