@@ -3,11 +3,17 @@
 A word's likeliest segmentation follows from the forward scores of its prefixes, and those depend on
 nothing but the prefix. So the distinct pre-tokens of a batch go into a trie, each node's score is
 computed once from those of its ancestors, and the node where a pre-token ends holds its count.
+
+The trie is walked a level at a time, in NumPy. That is slow where a level has hardly any nodes, so its
+few deepest branches, such as a long text without white space, are walked depth first instead.
 """
 
+import math
+from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,9 @@ _CODE_POINT_BITS = 21
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _UNKNOWN_PENALTY = 10.0
+# A level costs about as much as this many nodes do one by one.
+_DEEP_BRANCHES = 64
+_SHALLOW_LEVELS = 64
 
 
 @dataclass(frozen=True)
@@ -107,8 +116,46 @@ class UnigramModel:
             scores[-1][level.ending_nodes] = known[level.ending_strings]
         return np.concatenate([*edges, [np.iinfo(np.int64).max]]), np.concatenate([*scores, [-np.inf]])
 
+    @cached_property
+    def _piece_endings(self) -> dict[str, float]:
+        """Every string that a piece ends with, and its score as a piece."""
+        endings = (piece[start:] for piece in self.log_probabilities for start in range(1, len(piece)))
+        return dict.fromkeys(endings, -math.inf) | self.log_probabilities
+
     def _segment(self, words: pa.Array) -> pa.StructArray:
-        """The tokens and score of each word's likeliest segmentation.
+        """The tokens and score of each word's likeliest segmentation. Both walks give the same."""
+        pre_tokens = pc.binary_join_element_wise(WORD_START, words, "")
+        depths = pc.utf8_length(pre_tokens).to_numpy()
+        deep = depths > np.sort(depths)[:-_DEEP_BRANCHES].max(initial=_SHALLOW_LEVELS)
+        tokens, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
+        for chosen, walk in ((~deep, self._walk_levels), (deep, self._walk_branches)):
+            if chosen.any():
+                tokens[chosen], scores[chosen] = walk(pre_tokens.filter(chosen).to_pylist())
+        return pa.StructArray.from_arrays([tokens, scores], ["tokens", "score"])
+
+    def _walk_branches(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and scores, depth first: in sorted order, a word goes on where it leaves the last one."""
+        endings, pieces = self._piece_endings, self.log_probabilities
+        word_tokens, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
+        tokens, scores, previous = array("q", [0]), array("d", [0.0]), ""
+        for number, word in sorted(enumerate(words), key=lambda entry: entry[1]):
+            shared = len(commonprefix([previous, word]))
+            del tokens[shared + 1 :], scores[shared + 1 :]
+            for end, character in enumerate(word[shared:], shared + 1):
+                as_bytes = self.byte_fallback and character not in pieces
+                count = tokens[-1] + (len(character.encode()) if as_bytes else 1)
+                best, start = scores[-1] + pieces.get(character, self.unknown_score), end - 2
+                while start >= 0 and (gain := endings.get(word[start:end])) is not None:
+                    if scores[start] + gain >= best:
+                        count, best = tokens[start] + 1, scores[start] + gain
+                    start -= 1
+                tokens.append(count)
+                scores.append(best)
+            word_tokens[number], word_scores[number], previous = tokens[-1], scores[-1], word
+        return word_tokens, word_scores
+
+    def _walk_levels(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and scores, breadth first.
 
         Each node of the current level has a row of open matches, longest first: the state that the
         match has reached among the pieces, and the score and token count of the ancestor it began at.
@@ -117,7 +164,7 @@ class UnigramModel:
         dead = len(edges)
         word_tokens, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
         states, scores, tokens = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64)
-        for level in trie_levels(pc.binary_join_element_wise(WORD_START, words, "").to_pylist()):
+        for level in trie_levels(words):
             states, scores, tokens = states[level.parents], scores[level.parents], tokens[level.parents]
             alive = np.nonzero(states != dead)
             wanted = _edge(states[alive], level.characters[alive[0]])
@@ -138,7 +185,7 @@ class UnigramModel:
             states = np.column_stack([states[:, still_open], np.zeros_like(nodes)])
             scores = np.column_stack([scores[:, still_open], node_scores])
             tokens = np.column_stack([tokens[:, still_open], node_tokens])
-        return pa.StructArray.from_arrays([word_tokens, word_scores], ["tokens", "score"])
+        return word_tokens, word_scores
 
 
 def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +50,28 @@ def test_counts_and_ties_equal_brute_force(pieces, texts, byte_fallback):
     assert [tuple(row.values()) for row in found] == [plain_count(text, model) for text in texts]
 
 
+@settings(max_examples=100, deadline=None)
+@given(
+    st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.integers(-4, -1).map(float), max_size=25),
+    st.text("aabé漢🛒", min_size=55, max_size=90),
+    st.lists(st.text("aab é漢", max_size=20), max_size=8),
+    st.booleans(),
+)
+def test_long_words_with_a_shared_stem_equal_brute_force(pieces, stem, endings, byte_fallback):
+    model, texts = UnigramModel(pieces, byte_fallback), [stem + ending for ending in endings]
+    found = model.count(pa.array(texts, pa.string())).to_pylist()
+    assert [tuple(row.values()) for row in found] == [plain_count(text, model) for text in texts]
+
+
+def test_a_text_without_white_space_adds_no_levels_to_walk():
+    model = UnigramModel.from_sentencepiece(tokenizer_path(PIECE_VOCABULARY))
+    texts = ["tokenization漢字" * 5_000, *("x" * length for length in range(60, 160))]
+    with patch.object(model, "_walk_levels", wraps=model._walk_levels) as by_level:
+        found = model.count(pa.array(texts)).to_pylist()
+    assert [tuple(row.values()) for row in found] == [plain_count(text, model) for text in texts]
+    assert max(map(len, by_level.call_args.args[0])) < 100
+
+
 def test_a_shared_prefix_is_one_node():
     assert [len(level.parents) for level in trie_levels(["tea", "team", "ten", "to"])] == [1, 2, 2, 1]
 
