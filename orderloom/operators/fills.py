@@ -206,7 +206,8 @@ def _gaps_per_product(fills: FillValues) -> DataFrame:
     missing_discounts = F.col("known_prices") + F.col("missing_prices") - F.col("known_discounts")
     gaps = F.col("missing_prices") + missing_discounts
     named = fills.products.frame.select("product", gaps.alias("count"))
-    return named.union(fills.overall.select(F.lit(None), F.lit(fills.unnamed_rows)))
+    one_row = named.sparkSession.range(1, numPartitions=1)
+    return named.union(one_row.select(F.lit(None), F.lit(fills.unnamed_rows)))
 
 
 def describe_fills(

@@ -15,6 +15,7 @@ from orderloom.plans.fill_values import load_fill_values, save_fill_values
 from orderloom.queries.inputs import raw_orders as stored_orders
 from orderloom.schema import RAW_ORDER_SCHEMA, TYPED_ORDER_SCHEMA
 from tests.support import by_id, by_key, raw_orders, records, values
+from tests.work import work_done
 
 
 def priced(product, *prices):
@@ -239,3 +240,10 @@ def test_the_overall_median_is_not_sought_unless_an_order_needs_it(spark, either
 def test_one_order_without_a_product_median_takes_the_overall_one(spark, either_plan, product):
     run = Cleaning(raw_orders(spark, *priced("A", 10, 30), *priced(product, None)))
     assert values(run.priced, "unit_price") == [10, 20, 30]
+
+
+def test_unnamed_orders_without_a_discount_are_spread_over_tasks(spark, large_data_plans):
+    run = Cleaning(raw_orders(spark, {}, *[{"product": None, "discount": None}] * 400))
+    with work_done(spark) as work:
+        assert values(run.priced, "discount") == [0] * 401
+    assert 0 < work.most_shuffled_to_a_task < 250
