@@ -110,7 +110,7 @@ class FirstPass:
         """Per product: exact median price and discount, and how many values are known and missing."""
         keys = [*self._by, "product"]
         if self._small:
-            named = self._first.frame.dropna(subset=keys).drop(*self._first.measures)
+            named = self._first.frame.where("_kept > 0").dropna(subset=keys).drop(*self._first.measures)
             return replace(self._first, frame=named)
         # Gaps go in as a third column of constant value, so that the same pass counts them.
         columns = {

@@ -247,3 +247,8 @@ def test_unnamed_orders_without_a_discount_are_spread_over_tasks(spark, large_da
     with work_done(spark) as work:
         assert values(run.priced, "discount") == [0] * 401
     assert 0 < work.most_shuffled_to_a_task < 250
+
+
+def test_a_product_whose_orders_are_all_dropped_has_no_fill_values(spark, either_plan):
+    run = Cleaning(raw_orders(spark, *priced("A", 10), {"product": "B", "qty": "0"}))
+    assert values(describe_fills(run.fills), "product") == ["A"]
