@@ -7,22 +7,28 @@ and well below 0 for what only the raw corpus has.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.selection import one_per_key
 from orderloom.llm.words import WORD_PATTERN
-from orderloom.scaling.staging import keep_filters_above
+from orderloom.scaling.staging import checkpoint, keep_filters_above
 
 # A token is a run of characters from "A" upwards, or of the digits and punctuation that come before it,
 # so "word###" shows its "###". Plain ranges match much faster than named classes.
 _TOKEN_PATTERN = r"[^\x00-@]+|[!-@]+"
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+# A text is very common if it fills more than one row in this many, so fewer than this many can be.
+_COMMON_ONE_IN = 1024
+_FOLDS = 16
+# About as often as one ordinary text uses its most frequent word.
+_MIN_FOLD_ALLOWANCE = 32
 
 
 @dataclass(frozen=True)
@@ -59,28 +65,15 @@ class QualityModel:
 def fit_quality_model(
     raw: DataFrame, trusted: DataFrame, *, bucket_bits: int = 14, smoothing: float = 5.0
 ) -> QualityModel:
-    """Count the n-grams of every ``text`` of both tables.
+    """Count the n-grams of every ``text`` of both tables. Digests and counts are shuffled, never texts.
 
-    Tasks add up their own counts, and one row per bucket is fetched. A much-copied good document must
-    not look like what only the raw corpus has. So equal texts count once, and both multinomials are
-    mixed with ``smoothing`` parts of a uniform one, which only n-grams common to very many texts can
-    outweigh. If either table has no n-gram, all ratios are 1.
+    A much-copied good document must not look like what only the raw corpus has. So the copies of a very
+    common text share one vote, and near copies are counted in one fold, which has only as much say as
+    other folds bear out. Both multinomials are then mixed with ``smoothing`` parts of a uniform one, which
+    only n-grams common to very many texts can outweigh. If either table has no n-gram, all ratios are 1.
     """
     buckets = 2**bucket_bits
-
-    def ngrams(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        pairs = _distinct_texts(texts).select(_tokens(F.col("text")).alias("tokens")).select(
-            F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
-        )
-        each = F.explode(F.array(*_ngram_buckets(F.hash("current"), F.hash("previous"), buckets)))
-        return pairs.select(each.alias("bucket"), F.lit(is_trusted).alias("trusted"))
-
-    both = ngrams(trusted, True).union(ngrams(raw, False))
-    totals = both.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    counts = np.zeros((2, buckets))
-    for bucket, *found in totals.collect():
-        counts[:, bucket] = found
-    in_trusted, in_raw = counts
+    in_trusted, in_raw = map(_winsorized_total, _counts_by_fold([trusted, raw], buckets))
     if not in_raw.any():
         return QualityModel((0.0,) * buckets)
     expected = in_raw * in_trusted.sum() / in_raw.sum()
@@ -88,9 +81,47 @@ def fit_quality_model(
     return QualityModel(tuple(np.log((in_trusted + uniform) / (expected + uniform)).round(6).tolist()))
 
 
-def _distinct_texts(texts: DataFrame) -> DataFrame:
-    hashed = texts.select("text", F.xxhash64("text").alias("digest"))
-    return one_per_key(hashed, hashed.select("digest"))
+def _counts_by_fold(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
+    """N-grams by corpus, fold and bucket. Tasks add up their own, and a row per bucket is fetched."""
+
+    def cells(number: int, corpus: DataFrame) -> DataFrame:
+        texts = _with_weights(corpus).select("weight", _tokens(F.col("text")).alias("tokens"))
+        texts = texts.withColumn("first_cell", (number * _FOLDS + _fold(F.col("tokens"))) * buckets)
+        pairs = F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
+        found = _ngram_buckets(F.hash("current"), F.hash("previous"), buckets)
+        each = F.explode(F.array(*(F.col("first_cell") + bucket for bucket in found)))
+        return texts.select("weight", "first_cell", pairs).select("weight", each.alias("cell"))
+
+    ngrams = reduce(lambda one, other: one.union(other), starmap(cells, enumerate(corpora)))
+    totals = ngrams.groupBy("cell").agg(F.sum("weight").alias("total"))
+    listed = F.collect_list(F.struct("cell", "total")).alias("listed")
+    by_bucket = totals.groupBy(F.col("cell") % buckets).agg(listed)
+    counts = np.zeros((len(corpora), _FOLDS, buckets))
+    for places, numbers in by_bucket.select("listed.cell", "listed.total").collect():
+        counts.flat[places] = numbers
+    return counts
+
+
+def _with_weights(corpus: DataFrame) -> DataFrame:
+    """``text, weight``: 1, except that the copies of a very common text weigh 1 together."""
+    texts, copies = corpus.select("text", F.xxhash64("text").alias("digest")), F.col("count")
+    counted = texts.groupBy("digest").count()
+    rows = counted.agg(F.sum(copies)).scalar()
+    common = checkpoint(counted.where((copies > 1) & (copies * _COMMON_ONE_IN > rows))).frame
+    weight = (1 / F.coalesce(copies, F.lit(1))).alias("weight")
+    return texts.join(F.broadcast(common), "digest", "left").select("text", weight)
+
+
+def _fold(tokens: Column) -> Column:
+    """A text's fold, by the MinHash of its bigrams: the same for all its copies and most near copies."""
+    bigrams = F.zip_with(*_neighbours(tokens), lambda previous, current: F.xxhash64(previous, current))
+    return F.pmod(F.hash(F.array_min(bigrams)), F.lit(_FOLDS))
+
+
+def _winsorized_total(counts: np.ndarray) -> np.ndarray:
+    """Add up the folds. Each may have twice as much of a bucket as the third largest, and some more."""
+    allowance = max(_MIN_FOLD_ALLOWANCE, 2 * counts.mean())
+    return np.minimum(counts, 2 * np.sort(counts, axis=0)[-3] + allowance).sum(axis=0)
 
 
 def assess_quality(

@@ -68,6 +68,20 @@ def test_a_good_text_is_kept_even_if_its_untrusted_copies_are_a_third_of_the_cor
     assert drop_low_quality(corpus, model).count() == 90
 
 
+def test_a_good_text_is_kept_even_if_its_untrusted_near_copies_are_a_third_of_the_corpus(spark):
+    words = prose(5000, 200).split()
+    edited = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(1500)]
+    corpus = documents(spark, list(enumerate([prose(n, 200) for n in range(3000)] + edited)))
+    model = fit_quality_model(corpus, corpus.where("doc_id < 1500"), bucket_bits=12)
+    assert drop_low_quality(corpus, model).count() == 4500
+
+
+def test_copies_among_the_trusted_texts_do_not_push_other_good_texts_out(spark):
+    corpus = documents(spark, [(n, prose(n, 80)) for n in range(60)])
+    trusted = documents(spark, [(n, prose(min(n, 30), 80)) for n in range(400)])
+    assert drop_low_quality(corpus, fit_quality_model(corpus, trusted)).count() == 60
+
+
 def test_a_score_on_the_threshold_is_kept(spark):
     corpus, model = documents(spark, [(1, prose(1, 16))]), QualityModel((-0.25,) * 4)
     verdicts = [assess_quality(corpus, model, QualityRules(min_log_ratio=least)) for least in (-0.25, -0.24)]
