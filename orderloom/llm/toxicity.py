@@ -122,7 +122,7 @@ def _cached(svm: KernelSum) -> WordCache:
 
 
 def _evidence(texts: pa.Array, margins: WordCache) -> np.ndarray:
-    """Per text: 1, the strengths of its worst words, and the logs of all strength and of its density.
+    """Per text: 1, the strengths of its worst words, and the log of all strength per hundred words.
 
     A word's strength rises from 0 on the clean side of the margin to 1 on the toxic side.
     """
