@@ -16,19 +16,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.selection import joined
 from orderloom.llm.words import WORD_PATTERN
-from orderloom.scaling.staging import checkpoint, keep_filters_above
+from orderloom.scaling.joins import lookup
+from orderloom.scaling.staging import checkpoint, keep_filters_above, stage
 
 # A token is a run of characters from "A" upwards, or of the digits and punctuation that come before it,
 # so "word###" shows its "###". Plain ranges match much faster than named classes.
 _TOKEN_PATTERN = r"[^\x00-@]+|[!-@]+"
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
-# A text is very common if it fills more than one row in this many, so fewer than this many can be.
-_COMMON_ONE_IN = 1024
-_FOLDS = 16
-# About as often as one ordinary text uses its most frequent word.
-_MIN_FOLD_ALLOWANCE = 32
+# Near copies are told by this many windows of a text, those with the smallest hashes.
+_SKETCH_WINDOWS = 9
 
 
 @dataclass(frozen=True)
@@ -67,13 +66,12 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of every ``text`` of both tables. Digests and counts are shuffled, never texts.
 
-    A much-copied good document must not look like what only the raw corpus has. So the copies of a very
-    common text share one vote, and near copies are counted in one fold, which has only as much say as
-    other folds bear out. Both multinomials are then mixed with ``smoothing`` parts of a uniform one, which
-    only n-grams common to very many texts can outweigh. If either table has no n-gram, all ratios are 1.
+    A much-copied good document must not look like what only the raw corpus has, so the copies and near
+    copies of a text share one vote. Both multinomials are then mixed with ``smoothing`` parts of a uniform
+    one. If either table has no n-gram, all ratios are 1.
     """
     buckets = 2**bucket_bits
-    in_trusted, in_raw = map(_winsorized_total, _counts_by_fold([trusted, raw], buckets))
+    in_trusted, in_raw = _counts([_with_weights(trusted), _with_weights(raw)], buckets)
     if not in_raw.any():
         return QualityModel((0.0,) * buckets)
     expected = in_raw * in_trusted.sum() / in_raw.sum()
@@ -81,47 +79,53 @@ def fit_quality_model(
     return QualityModel(tuple(np.log((in_trusted + uniform) / (expected + uniform)).round(6).tolist()))
 
 
-def _counts_by_fold(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
-    """N-grams by corpus, fold and bucket. Tasks add up their own, and a row per bucket is fetched."""
+def _counts(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
+    """Weighted n-grams by corpus and bucket. Tasks add up their own, and a row per total is fetched."""
 
     def cells(number: int, corpus: DataFrame) -> DataFrame:
-        texts = _with_weights(corpus).select("weight", _tokens(F.col("text")).alias("tokens"))
-        texts = texts.withColumn("first_cell", (number * _FOLDS + _fold(F.col("tokens"))) * buckets)
+        texts = corpus.select("weight", _tokens(F.col("text")).alias("tokens"))
         pairs = F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
         found = _ngram_buckets(F.hash("current"), F.hash("previous"), buckets)
-        each = F.explode(F.array(*(F.col("first_cell") + bucket for bucket in found)))
-        return texts.select("weight", "first_cell", pairs).select("weight", each.alias("cell"))
+        each = F.explode(F.array(*(number * buckets + bucket for bucket in found)))
+        return texts.select("weight", pairs).select("weight", each.alias("cell"))
 
     ngrams = reduce(lambda one, other: one.union(other), starmap(cells, enumerate(corpora)))
-    totals = ngrams.groupBy("cell").agg(F.sum("weight").alias("total"))
-    listed = F.collect_list(F.struct("cell", "total")).alias("listed")
-    by_bucket = totals.groupBy(F.col("cell") % buckets).agg(listed)
-    counts = np.zeros((len(corpora), _FOLDS, buckets))
-    for places, numbers in by_bucket.select("listed.cell", "listed.total").collect():
-        counts.flat[places] = numbers
+    totals = ngrams.groupBy("cell").agg(F.sum("weight").alias("total")).toArrow()
+    counts = np.zeros((len(corpora), buckets))
+    counts.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
     return counts
 
 
 def _with_weights(corpus: DataFrame) -> DataFrame:
-    """``text, weight``: 1, except that the copies of a very common text weigh 1 together."""
-    texts, copies = corpus.select("text", F.xxhash64("text").alias("digest")), F.col("count")
-    counted = texts.groupBy("digest").count()
-    rows = counted.agg(F.sum(copies)).scalar()
-    common = checkpoint(counted.where((copies > 1) & (copies * _COMMON_ONE_IN > rows))).frame
-    weight = (1 / F.coalesce(copies, F.lit(1))).alias("weight")
-    return texts.join(F.broadcast(common), "digest", "left").select("text", weight)
+    """``text, weight``: 1 over the number of rows that are the text or a near copy of it.
 
-
-def _fold(tokens: Column) -> Column:
-    """A text's fold, by the MinHash of its bigrams: the same for all its copies and most near copies."""
-    bigrams = F.zip_with(*_neighbours(tokens), lambda previous, current: F.xxhash64(previous, current))
-    return F.pmod(F.hash(F.array_min(bigrams)), F.lit(_FOLDS))
-
-
-def _winsorized_total(counts: np.ndarray) -> np.ndarray:
-    """Add up the folds. Each may have twice as much of a bucket as the third largest, and some more."""
-    allowance = max(_MIN_FOLD_ALLOWANCE, 2 * counts.mean())
-    return np.minimum(counts, 2 * np.sort(counts, axis=0)[-3] + allowance).sum(axis=0)
+    That number is the median, over the windows of the text's sketch, of the rows whose sketch has the
+    window. So it does not depend on the rest of the corpus, and a few shared lines make no near copy.
+    """
+    texts = corpus.select("text", F.xxhash64("text").alias("digest"))
+    sketches = stage(texts.select("digest", _sketch(F.col("text")).alias("sketch")), "sketches")
+    windows = sketches.select("digest", F.size("sketch").alias("size"), F.explode("sketch").alias("window"))
+    shared = checkpoint(windows.groupBy("window").count().where("count > 1"))
+    found = lookup(windows, shared, ["window"], "inner").distinct()
+    median = F.get(F.sort_array(F.collect_list("count"), asc=False), F.shiftright("size", 1))
+    copies = found.groupBy("digest", "size").agg(median.alias("copies"))
+    copied = checkpoint(copies.where("copies > 1").drop("size"))
+    weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
+    return joined(texts, copied, ["digest"]).select("text", weight)
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's windows. A text that is shorter than a window counts as one."""
+
+    def hashes(words: Column) -> Column:
+        def window(_: Column, start: Column) -> Column:
+            return F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS))
+
+        n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(1))
+        return F.transform(F.slice(words, 1, n_windows), window)
+
+    windows = _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), hashes)
+    return F.slice(F.sort_array(F.array_distinct(windows)), 1, _SKETCH_WINDOWS)
 
 
 def assess_quality(

@@ -13,9 +13,14 @@ _KEY_BROADCAST_BYTES = 64 * 2**20
 
 def matching(texts: DataFrame, keys: SizedTable, how: str = "semi") -> DataFrame:
     """The rows that have ("semi") or lack ("anti") one of the keys; shuffled only if those are very many."""
-    if broadcast_bytes(texts.sparkSession) >= 0 and keys.size <= _KEY_BROADCAST_BYTES:
-        return texts.join(F.broadcast(keys.frame), keys.frame.columns, how)
-    return lookup(texts, keys, keys.frame.columns, how)
+    return joined(texts, keys, keys.frame.columns, how)
+
+
+def joined(texts: DataFrame, table: SizedTable, keys: list[str], how: str = "left") -> DataFrame:
+    """Join the rows to a narrow table with one row per key; they are shuffled only if that is very long."""
+    if broadcast_bytes(texts.sparkSession) >= 0 and table.size <= _KEY_BROADCAST_BYTES:
+        return texts.join(F.broadcast(table.frame), keys, how)
+    return lookup(texts, table, keys, how)
 
 
 def one_per_key(texts: DataFrame, keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm import queries, recipe
+from orderloom.llm import quality, queries, recipe
 from orderloom.llm.quality import (
     QualityModel,
     QualityRules,
@@ -82,6 +82,13 @@ def test_copies_among_the_trusted_texts_do_not_push_other_good_texts_out(spark):
     assert drop_low_quality(corpus, fit_quality_model(corpus, trusted)).count() == 60
 
 
+@pytest.mark.parametrize("others", [10, 4000])
+def test_copies_share_one_vote_in_a_corpus_of_any_size(spark, others, either_plan):
+    texts = [prose(n, 30) for n in [0, 0, 0, 1, 1, *range(2, 2 + others)]]
+    votes = quality._with_weights(documents(spark, list(enumerate(texts)))).groupBy("text").sum("weight")
+    assert [row[1] for row in votes.collect()] == pytest.approx([1] * (2 + others))
+
+
 def test_a_score_on_the_threshold_is_kept(spark):
     corpus, model = documents(spark, [(1, prose(1, 16))]), QualityModel((-0.25,) * 4)
     verdicts = [assess_quality(corpus, model, QualityRules(min_log_ratio=least)) for least in (-0.25, -0.24)]
