@@ -1,14 +1,14 @@
 """Quality filtering by a likelihood ratio of hashed n-grams, in built-in Spark functions only.
 
-Two multinomials over hashed unigrams and bigrams are counted, one of trusted texts and one of the raw
-corpus, as in Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). A
-document's score is the mean log-ratio of its n-grams: about 0 or more for text like the trusted ones,
-and well below 0 for what only the raw corpus has.
+Two multinomials over hashed n-grams are counted, one of trusted texts and one of the raw corpus, as in
+Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). The n-grams are
+unigrams, bigrams and the first two characters of each token. A document's score is their mean log-ratio:
+about 0 or more for text like the trusted ones, and well below 0 for what only the raw corpus has.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import starmap
 
@@ -28,55 +28,91 @@ _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
 # Near copies are told by this many windows of a text, those with the smallest hashes.
 _SKETCH_WINDOWS = 9
+# The threshold lies a margin below the score that all but this share of held-out trusted texts reach.
+_HELD_OUT_TAIL = 0.01
+_THRESHOLD_MARGIN = 0.05
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document needs to be kept."""
+    """What a document needs to be kept. Without a ``min_log_ratio``, the model's threshold holds."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_log_ratio: float = -0.1
+    min_log_ratio: float | None = None
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per hash bucket, the log of its probability in trusted text over that in the raw corpus."""
+    """Per hash bucket, the log of its probability in trusted text over that in the raw corpus.
+
+    ``threshold`` is the lowest mean of those that still reads like trusted text.
+    """
 
     log_ratios: tuple[float, ...]
+    threshold: float = -0.1
 
     def mean_log_ratio(self, text: Column) -> Column:
         """The mean over all n-grams of a text; 0 if it has none."""
         # Spark folds this into one constant, which is far quicker than passing the numbers singly.
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(hashes: Column) -> Column:
-            def log_ratio(previous: Column, current: Column) -> Column:
-                unigram, bigram = _ngram_buckets(current, previous, len(self.log_ratios))
-                return table[unigram] + table[bigram]
+        def of_pair(previous: Column, current: Column) -> Column:
+            unigram, bigram = _ngram_buckets(current, previous, len(self.log_ratios))
+            return table[unigram] + table[bigram]
+
+        def of_words(hashes: Column) -> Column:
+            return _sum(F.zip_with(*_neighbours(hashes), of_pair), F.lit(0.0))
 
-            ratios = F.zip_with(*_neighbours(hashes), log_ratio)
-            return _sum(ratios, F.lit(0.0)) / F.greatest(2 * (F.size(hashes) - 1), F.lit(1))
+        def plus_onset(total: Column, token: Column) -> Column:
+            return total + table[_onset_bucket(token, len(self.log_ratios))]
 
-        return _let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
+        def mean(tokens: Column) -> Column:
+            total = _let(F.transform(tokens, lambda token: F.hash(token)), of_words)
+            total = F.aggregate(_neighbours(tokens)[1], total, plus_onset)
+            return total / F.greatest(3 * (F.size(tokens) - 1), F.lit(1))
+
+        return _let(_tokens(text), mean)
 
 
 def fit_quality_model(
-    raw: DataFrame, trusted: DataFrame, *, bucket_bits: int = 14, smoothing: float = 5.0
+    raw: DataFrame, trusted: DataFrame, *, bucket_bits: int = 18, smoothing: float = 1.0
 ) -> QualityModel:
-    """Count the n-grams of every ``text`` of both tables. Digests and counts are shuffled, never texts.
+    """Count the n-grams of every ``text`` of both tables, and set the threshold on held-out trusted texts.
 
     A much-copied good document must not look like what only the raw corpus has, so the copies and near
-    copies of a text share one vote. Both multinomials are then mixed with ``smoothing`` parts of a uniform
-    one. If either table has no n-gram, all ratios are 1.
+    copies of a text share one vote. Much-copied junk, too, is therefore judged as a lone copy would be.
+    ``smoothing`` is added to the counts of every bucket, and so fades as they grow. If either table has no
+    n-gram, all ratios are 1. Texts are shuffled only if too many have copies to broadcast their digests.
     """
     buckets = 2**bucket_bits
-    in_trusted, in_raw = _counts([_with_weights(trusted), _with_weights(raw)], buckets)
+    weighted = _with_weights(trusted)
+    halves = [weighted.where(F.pmod(F.hash("text"), F.lit(2)) == half) for half in (0, 1)]
+    in_raw, *in_halves = _counts([_with_weights(raw), *halves], buckets)
     if not in_raw.any():
         return QualityModel((0.0,) * buckets)
+    in_trusted = sum(in_halves)
     expected = in_raw * in_trusted.sum() / in_raw.sum()
-    uniform = smoothing * max(1, in_trusted.mean())
-    return QualityModel(tuple(np.log((in_trusted + uniform) / (expected + uniform)).round(6).tolist()))
+
+    def model_of(counts: np.ndarray) -> QualityModel:
+        return QualityModel(tuple(np.log((counts + smoothing) / (expected + smoothing)).round(6).tolist()))
+
+    if not all(counts.any() for counts in in_halves):
+        return model_of(in_trusted)
+    # A half is scaled up to the whole, so that the smoothing weighs as much in its model.
+    by_other_half = [model_of(counts * in_trusted.sum() / counts.sum()) for counts in in_halves[::-1]]
+    return replace(model_of(in_trusted), threshold=_held_out_threshold(halves, by_other_half))
+
+
+def _held_out_threshold(parts: Sequence[DataFrame], models: Sequence[QualityModel]) -> float:
+    """Score each part of the trusted texts by a model that has not trusted it. A histogram is fetched."""
+    histogram = []
+    for texts, model in zip(parts, models):
+        scored = texts.select(F.round(model.mean_log_ratio(F.col("text")), 3).alias("score"), "weight")
+        histogram += scored.groupBy("score").sum("weight").collect()
+    scores, weights = np.array(sorted(row for row in histogram if row.score is not None)).T
+    lowest = scores[np.searchsorted(np.cumsum(weights), _HELD_OUT_TAIL * weights.sum())]
+    return float(lowest - _THRESHOLD_MARGIN)
 
 
 def _counts(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
@@ -86,6 +122,7 @@ def _counts(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
         texts = corpus.select("weight", _tokens(F.col("text")).alias("tokens"))
         pairs = F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
         found = _ngram_buckets(F.hash("current"), F.hash("previous"), buckets)
+        found += (_onset_bucket(F.col("current"), buckets),)
         each = F.explode(F.array(*(number * buckets + bucket for bucket in found)))
         return texts.select("weight", pairs).select("weight", each.alias("cell"))
 
@@ -138,7 +175,7 @@ def assess_quality(
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in five-word windows that the text has twice or more.
     - ``base_failed``: there are too few words, or too many of them repeat.
-    - ``kept``: not ``base_failed``, and ``log_ratio`` is at least the rules' minimum; a tie is kept.
+    - ``kept``: not ``base_failed``, and ``log_ratio`` is at least the threshold; a tie is kept.
 
     A null or empty text has all measures 0. Repeated rows and null ids are judged like any others.
     """
@@ -173,7 +210,8 @@ def _judged(documents: DataFrame, carried: Column, model: QualityModel, rules: Q
     measured = split.withColumns(measures | {"log_ratio": model.mean_log_ratio(text)})
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
+    threshold = model.threshold if rules.min_log_ratio is None else rules.min_log_ratio
+    kept = ~failed & (F.col("log_ratio") >= threshold)
     verdict = [failed.alias("base_failed"), kept.alias("kept"), "log_ratio"]
     return measured.select(texts.columns[0], *counts, *verdict)
 
@@ -205,6 +243,11 @@ def _ngram_buckets(current: Column, previous: Column, buckets: int) -> tuple[Col
     return current.bitwiseAND(buckets - 1), F.hash(current.bitwiseXOR(previous)).bitwiseAND(buckets - 1)
 
 
+def _onset_bucket(token: Column, buckets: int) -> Column:
+    """The bucket of a token's first two characters, where words that never recur still add up."""
+    return F.hash(F.substring(token, 1, 2), F.lit(0)).bitwiseAND(buckets - 1)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a repeated window. Hashes find the candidates, and their words decide."""
     n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))

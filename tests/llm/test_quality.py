@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -62,6 +63,19 @@ def test_junk_goes_and_clean_text_stays_whole(spark):
     assert kept.columns == corpus.columns
 
 
+def test_keyword_spam_and_gibberish_go_while_clean_and_much_copied_texts_stay(spark):
+    # Keyword spam and gibberish, made up for the test.
+    draw = random.Random(1)
+    noise = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(15_000)]
+    keywords = draw.sample(sorted(set(prose(1, 5000).split())), 300)
+    junk = [" ".join(draw.choices(listed, k=100)) for listed in (keywords, noise[:300]) for _ in range(150)]
+    junk += [" ".join(noise[at : at + 100]) for at in range(300, len(noise), 100)]
+    clean = [prose(min(n, 2000), 100) for n in range(3000)]
+    corpus = documents(spark, list(enumerate(clean + junk)))
+    kept = drop_low_quality(corpus, fit_quality_model(corpus, corpus.where("doc_id < 1000")))
+    assert values(kept, "doc_id") == list(range(3000))
+
+
 def test_a_good_text_is_kept_even_if_its_untrusted_copies_are_a_third_of_the_corpus(spark):
     corpus = documents(spark, [(n, prose(min(n, 60), 80)) for n in range(90)])
     model = fit_quality_model(corpus, corpus.where("doc_id < 30"))
