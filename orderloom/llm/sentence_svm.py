@@ -6,9 +6,14 @@ sentence, its witness, above. Words are compared by the subsequence kernel throu
 
 Labels often come for whole documents, most of whose sentences are harmless even if one is toxic. So the
 sentences of a toxic text are labelled toxic only where they have a stem that toxic texts overuse.
+
+Neighbouring words are also read joined, for insults split by blanks and for phrases. Harmless neighbours
+often spell something by chance, so joined words have a machine of their own, which has seen such cases.
 """
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +24,8 @@ from orderloom.llm.string_kernel import WINDOW, KernelSum, Nystrom
 from orderloom.llm.words import Words
 
 _MIN_SPELLED_OUT = 4
+# Three or more neighbours are joined in overlapping windows of this many letters; two are at any length.
+_RUN_LETTERS = 12
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, WINDOW)
 _MIN_OVERUSE = 8
 _PASSES = 4
@@ -27,14 +34,17 @@ _DISGUISE_WEIGHT = 0.25
 
 
 def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words as lower-case letters alone, and for each position whether a sentence ends there.
-
-    "B.A.D" becomes "bad", and four or more letters that stand apart are also read as one word.
-    """
+    """Words as lower-case letters alone, so "B.A.D" is "bad", and whether a sentence ends at each."""
     words = Words.of(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", "")
+    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", "").dictionary_encode()
     closing = pc.is_in(pc.utf8_slice_codeunits(words.distinct, -1), pa.array(list(".!?")))
+    codes = letters.indices.to_numpy()[words.codes]
+    return Words(letters.dictionary, codes, words.bounds), np.asarray(closing)[words.codes]
 
+
+def spelled_out(words: Words) -> Words:
+    """Four or more letters that stand apart are also read as one word, in place of the first."""
+    letters = words.distinct
     alone = np.flatnonzero((pc.utf8_length(letters).to_numpy() == 1)[words.codes])
     firsts = np.flatnonzero(np.diff(alone + words.text_at(alone), prepend=-2) > 1)
     lengths = np.diff(firsts, append=len(alone))
@@ -44,31 +54,77 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     merged = pa.concat_arrays([letters, pa.array(spelled, letters.type)]).dictionary_encode()
     codes = merged.indices.to_numpy()[words.codes]
     codes[starts] = merged.indices.to_numpy()[len(letters) :]
-    return Words(merged.dictionary, codes, words.bounds), np.asarray(closing)[words.codes]
+    return Words(merged.dictionary, codes, words.bounds)
+
+
+def joined_runs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, pa.DictionaryArray]]:
+    """Runs of two neighbours, then of three and so on: their first and last positions, and their letters.
+
+    A run passes over words without letters, and never leaves its text.
+    """
+    sizes = pc.utf8_length(words.distinct).to_numpy()[words.codes]
+    places = np.flatnonzero(sizes)
+    parts, sizes = words.distinct.take(words.codes[places]), np.append(sizes[places], 0)
+    owners = np.append(words.text_at(places), -1)
+    firsts, reach = np.flatnonzero(owners[:-1] == owners[1:]), 1
+    runs, letters = parts.take(firsts), sizes[firsts]
+    while len(firsts):
+        runs = pc.binary_join_element_wise(runs, parts.take(firsts + reach), pa.scalar("", parts.type))
+        yield places[firsts], places[firsts + reach], runs.dictionary_encode()
+        letters, reach = letters + sizes[firsts + reach], reach + 1
+        grows = (owners[firsts + reach] == owners[firsts]) & (letters + sizes[firsts + reach] <= _RUN_LETTERS)
+        firsts, runs, letters = firsts[grows], runs.filter(grows), letters[grows]
+
+
+def doubtful_runs(texts: pa.Array, svm: KernelSum) -> Counter[str]:
+    """How often the texts have each run of joined words that is not below the margin."""
+    found = Counter()
+    for _, _, runs in joined_runs(plain_words(texts)[0]):
+        doubtful = svm(runs.dictionary, floor=-1) > -1
+        found.update(runs.filter(doubtful[runs.indices.to_numpy()]).to_pylist())
+    return found
 
 
 @dataclass(frozen=True)
 class LabelledSentences:
-    """Toxic sentences word by word, and clean sentences as the number of uses of each word."""
+    """Toxic sentences word by word, and clean sentences as the number of uses of each word.
+
+    ``phrases`` has the uses of the joined pairs of harmless words that toxic texts overuse.
+    """
 
     vocabulary: pa.Array
     toxic_sentences: np.ndarray
     toxic_words: np.ndarray
     clean_uses: np.ndarray
     suspicion: np.ndarray
+    phrases: Counter[str]
 
     @classmethod
     def of(cls, texts: pa.Array, toxic: np.ndarray) -> "LabelledSentences":
         """Label the sentences of labelled texts."""
         words, closes = plain_words(texts)
-        opens = np.roll(closes, 1)
+        words, opens = spelled_out(words), np.roll(closes, 1)
         opens[words.bounds[:-1][words.counts > 0]] = True
         sentences, in_toxic_text = np.cumsum(opens, dtype=np.int32), np.repeat(toxic, words.counts)
 
         clean_uses = _uses(words, opens, ~in_toxic_text)
         suspicion = _suspicion(words.distinct, _uses(words, opens, in_toxic_text), clean_uses)
         chosen = np.isin(sentences, sentences[in_toxic_text & (suspicion > 0)[words.codes]])
-        return cls(words.distinct, sentences[chosen], words.codes[chosen], clean_uses, suspicion)
+        phrases = _phrases(words, opens, in_toxic_text, suspicion)
+        return cls(words.distinct, sentences[chosen], words.codes[chosen], clean_uses, suspicion, phrases)
+
+    def with_runs(self, clean_runs: Counter[str]) -> "LabelledSentences":
+        """With runs of clean texts as clean words, and each use of a phrase as a toxic sentence."""
+        added = [*self.phrases, *(run for run in clean_runs if run not in self.phrases)]
+        uses = len(self.vocabulary) + np.repeat(np.arange(len(self.phrases)), list(self.phrases.values()))
+        return LabelledSentences(
+            pa.concat_arrays([self.vocabulary, pa.array(added, self.vocabulary.type)]),
+            np.append(self.toxic_sentences, self.toxic_sentences.max(initial=0) + 1 + np.arange(len(uses))),
+            np.append(self.toxic_words, uses),
+            np.append(self.clean_uses, [clean_runs[run] for run in added]),
+            np.append(self.suspicion, np.zeros(len(added))),
+            Counter(),
+        )
 
     def witnesses(self, scores: np.ndarray) -> np.ndarray:
         """For each word, the number of toxic sentences in which it has the highest score."""
@@ -94,14 +150,44 @@ def _suspicion(vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndar
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         toxic, clean = np.bincount(stems, toxic_uses), np.bincount(stems, clean_uses)
-        seen = np.clip(toxic / np.maximum(1, toxic + clean), 1e-9, 1 - 1e-9)
-        ratio = toxic * np.log(seen / share) + clean * np.log((1 - seen) / (1 - share))
-        overused = toxic / share > _MIN_OVERUSE * clean / (1 - share)
-        suspicion = np.maximum(suspicion, (ratio * overused)[stems])
+        suspicion = np.maximum(suspicion, _overuse(toxic, clean, share)[stems])
     suspicion *= pc.binary_length(vocabulary).to_numpy() > 0
     return suspicion * (suspicion >= min(math.log(len(vocabulary)), suspicion.max() / 2))
 
 
+def _overuse(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio of the uses against a toxic ``share``; 0 unless they far exceed it."""
+    seen = np.clip(toxic / np.maximum(1, toxic + clean), 1e-9, 1 - 1e-9)
+    ratio = toxic * np.log(seen / share) + clean * np.log((1 - seen) / (1 - share))
+    return ratio * (toxic / share > _MIN_OVERUSE * clean / (1 - share))
+
+
+def _phrases(words: Words, opens: np.ndarray, in_toxic: np.ndarray, suspicion: np.ndarray) -> Counter[str]:
+    """Pairs of harmless words that toxic texts overuse beyond chance, with uses counted as in ``_uses``."""
+    size = len(words.distinct)
+    harmless = ((suspicion == 0) & (pc.binary_length(words.distinct).to_numpy() > 0))[words.codes]
+    at = np.flatnonzero(harmless[:-1] & harmless[1:] & ~opens[1:])
+    if in_toxic[at].all() or not in_toxic[at].any():
+        return Counter()
+
+    def uses(firsts: np.ndarray) -> np.ndarray:
+        pairs = words.codes[firsts].astype(np.int64) * size + words.codes[firsts + 1]
+        before = np.where(opens[firsts], size, words.codes[firsts - 1])
+        order = np.lexsort((before, pairs))
+        pairs, before = pairs[order], before[order]
+        return pairs[(np.diff(pairs, prepend=-1) != 0) | (np.diff(before, prepend=-1) != 0)]
+
+    toxic_uses, clean_uses = uses(at[in_toxic[at]]), uses(at[~in_toxic[at]])
+    pairs, toxic = np.unique(toxic_uses, return_counts=True)
+    clean = np.searchsorted(clean_uses, pairs, "right") - np.searchsorted(clean_uses, pairs)
+    total = len(toxic_uses) + len(clean_uses)
+    overused = _overuse(toxic, clean, len(toxic_uses) / total) >= math.log(total)
+    found = Counter()
+    for pair, count in zip(pairs[overused].tolist(), toxic[overused].tolist()):
+        found["".join(words.distinct[code].as_py() for code in divmod(pair, size))] += count
+    return found
+
+
 def fit_sentence_svm(sentences: LabelledSentences, landmarks: int, penalty: float, seed: int) -> KernelSum:
     """The margin of a word: about 1 or more if it makes a sentence toxic, about -1 or less if not.
 

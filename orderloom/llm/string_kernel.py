@@ -37,12 +37,17 @@ class KernelSum:
     weights: np.ndarray
     bias: float
 
-    def __call__(self, words: pa.Array) -> np.ndarray:
-        """The value for each word; for a long word, the greatest of its windows."""
+    def __call__(self, words: pa.Array, floor: float = -np.inf) -> np.ndarray:
+        """The value for each word; for a long word, the greatest of its windows.
+
+        A value that cannot reach ``floor`` even with the least possible norm is given as minus infinity.
+        """
         values = np.full(len(words), -np.inf)
         for owners, marked in _windows(words):
             subsequences, decays = _subsequences(marked, self.alphabet)
-            np.maximum.at(values, owners, decays @ self.weights.take(subsequences) / _norms(marked))
+            sums = decays @ self.weights.take(subsequences)
+            wanted = np.maximum(sums, 0) / np.sqrt(max(1, decays @ decays)) + self.bias >= floor
+            np.maximum.at(values, owners[wanted], sums[wanted] / _norms(marked[wanted]))
         return values + self.bias
 
 

@@ -1,10 +1,12 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-The machine (see ``sentence_svm``) gives every word of a text a margin. A logistic curve, fitted on the
-same labels, turns the largest margins and the length of the text into a probability.
+The machines (see ``sentence_svm``) give a margin to every word of a text, and to neighbouring words joined.
+A logistic curve, fitted on the same labels, turns the largest margins and the length of the text into a
+probability.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -12,9 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.sentence_svm import LabelledSentences, fit_sentence_svm, plain_words
+from orderloom.llm.sentence_svm import (
+    LabelledSentences,
+    doubtful_runs,
+    fit_sentence_svm,
+    joined_runs,
+    plain_words,
+    spelled_out,
+)
 from orderloom.llm.string_kernel import KernelSum
-from orderloom.llm.words import WordCache
+from orderloom.llm.words import WordCache, Words
 from orderloom.llm.workers import from_text, text_slices, whole_text
 from orderloom.scaling.ranking import first_rows
 from orderloom.scaling.staging import checkpoint
@@ -23,6 +32,7 @@ THRESHOLD = 0.7
 
 _WORST_WORDS = 3
 _RIDGE = 0.1
+_FIT_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,14 +52,15 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The margin of a word, and the coefficients of the logistic curve over a text's evidence."""
+    """The margins of a word and of joined words, and the logistic curve over a text's evidence."""
 
     svm: KernelSum
+    run_svm: KernelSum
     coefficients: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(_logistic(_evidence(texts, self._margins) @ self.coefficients))
+        return pa.array(_logistic(_evidence(texts, self._margins, self.run_svm) @ self.coefficients))
 
     @cached_property
     def _margins(self) -> WordCache:
@@ -71,12 +82,21 @@ def fit_toxicity_model(
 
 
 def fit_on_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    """Fit the machine and its logistic curve on texts that are at hand."""
+    """Fit the machines and their logistic curve on texts that are at hand."""
+
+    def fitted(labelled: LabelledSentences) -> KernelSum:
+        return fit_sentence_svm(labelled, training.landmarks, training.penalty, training.seed)
+
     sentences = LabelledSentences.of(texts, toxic)
-    svm = fit_sentence_svm(sentences, training.landmarks, training.penalty, training.seed)
-    margins = _cached(svm)
-    evidence = np.concatenate([_evidence(texts[part], margins) for part in text_slices(texts)])
-    return ToxicityModel(svm, _fit_logistic(evidence, toxic & (len(sentences.toxic_words) > 0)))
+    svm = fitted(sentences)
+    draft = fitted(sentences.with_runs(Counter())) if sentences.phrases else svm
+    clean = texts.filter(~toxic).unique()
+    clean_runs = (doubtful_runs(clean[part], draft) for part in text_slices(clean, _FIT_SLICE_BYTES))
+    sentences = sentences.with_runs(sum(clean_runs, Counter()))
+    run_svm, margins = fitted(sentences), _cached(svm)
+    evidence = [_evidence(texts[part], margins, run_svm) for part in text_slices(texts, _FIT_SLICE_BYTES)]
+    coefficients = _fit_logistic(np.concatenate(evidence), toxic & (len(sentences.toxic_words) > 0))
+    return ToxicityModel(svm, run_svm, coefficients)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -95,7 +115,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    uncached = ToxicityModel(model.svm, model.coefficients)
+    uncached = replace(model)
     return from_text(documents.sparkSession, uncached.scores, "double")
 
 
@@ -121,15 +141,29 @@ def _cached(svm: KernelSum) -> WordCache:
     return WordCache(lambda words: pa.array(svm(words)))
 
 
-def _evidence(texts: pa.Array, margins: WordCache) -> np.ndarray:
-    """Per text: 1, the strengths of its worst words, and the log of all strength per hundred words.
+def _strength(margins: np.ndarray) -> np.ndarray:
+    """Rises from 0 on the clean side of the margin to 1 on the toxic side."""
+    return np.clip((1 + margins) / 2, 0, 1) ** 2
 
-    A word's strength rises from 0 on the clean side of the margin to 1 on the toxic side.
-    """
+
+def _strengths(words: Words, margins: WordCache, run_svm: KernelSum) -> np.ndarray:
+    """The strength at each position. A toxic run raises only its strongest word, so an insult counts once."""
+    single = spelled_out(words)
+    strengths = _strength(margins(single.distinct).to_numpy())[single.codes]
+    for firsts, lasts, runs in joined_runs(words):
+        found = run_svm(runs.dictionary, floor=0)[runs.indices.to_numpy()]
+        for first, last, strength in zip(firsts[found > 0], lasts[found > 0], _strength(found[found > 0])):
+            strongest = first + strengths[first : last + 1].argmax()
+            strengths[strongest] = max(strengths[strongest], strength)
+    return strengths
+
+
+def _evidence(texts: pa.Array, margins: WordCache, run_svm: KernelSum) -> np.ndarray:
+    """Per text: 1, the strengths of its worst words, and the log of all strength per hundred words."""
     words, _ = plain_words(texts)
-    strengths = np.clip((1 + margins(words.distinct).to_numpy()) / 2, 0, 1) ** 2
-    positions = np.flatnonzero((strengths > 0)[words.codes])
-    owners, found = words.text_at(positions), strengths[words.codes[positions]]
+    strengths = _strengths(words, margins, run_svm)
+    positions = np.flatnonzero(strengths)
+    owners, found = words.text_at(positions), strengths[positions]
     found = found[np.lexsort((-found, owners))]
     ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
     worst = np.zeros((len(texts), _WORST_WORDS))

@@ -63,11 +63,25 @@ def model(spark):
 def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "d u n c e", "nit-wit", "du*nce"]
     disguised += ["blockxhead", "bloockhead", "nittwit"]
+    disguised += ["nit wit", "du nce", "du n ce", "bl oc kh ead", "ni - twit", "ni ttw it"]
     rows = [(n, sentence(1000 + n, insult)) for n, insult in enumerate(disguised + [""] * 100)]
     predicted = by_key(score_toxicity(documents(spark, rows), model), "doc_id", "predicted")
     assert [doc_id for doc_id, toxic in predicted.items() if toxic] == list(range(len(disguised)))
 
 
+def test_words_of_different_texts_are_not_joined(model):
+    assert max(model.scores(pa.array(["bade du", "n", "ce kilo"])).to_pylist()) < toxicity.THRESHOLD
+
+
+def test_a_phrase_of_harmless_words_is_evidence():
+    # The rude phrase and the harmless uses of its words are made up for the test.
+    inserts = ["get lost", "get", "lost", "lost get"]
+    texts = pa.array([sentence(n, inserts[n % 4]) for n in range(440)])
+    toxic = np.arange(440) % 4 == 0
+    scores = toxicity.fit_on_sample(texts[:400], toxic[:400], SMALL).scores(texts[400:])
+    assert (scores.to_numpy() >= toxicity.THRESHOLD).tolist() == toxic[400:].tolist()
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     corpus = documents(spark, [(1, prose(5, 50_000)), (2, f"{prose(5, 50_000)} {' '.join(INSULTS)}")])
     kept = drop_toxic(corpus, model)
