@@ -86,8 +86,8 @@ class Mix:
     ``weights`` maps sources to weights, 0 if absent. It may also be a function that gives the weights
     for the list of all sources, sorted by code point. Null is a source of its own, listed last.
 
-    A document's size is its number of words, and one without any is never drawn. Rows that are equal in
-    id, source and text are one document; other rows that share an id, or have none, are separate ones.
+    A document's size is its number of words, and one without any is never drawn. Every row is a document,
+    also one that repeats another or has no id. Equal rows are told apart by where they start in the stream.
     The result depends on the seed, but not on the order or partitioning of the rows.
     """
 
@@ -95,7 +95,7 @@ class Mix:
         self._documents, self._settings, self._spark = documents, settings, documents.sparkSession
         size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
         self._sizes = stage(documents.select(_key(), size.alias("size")), "sizes")
-        sized = self._sizes.distinct().withColumn("source", F.col("key.source"))
+        sized = self._sizes.withColumn("source", F.col("key.source"))
 
         plan = self._plan_sources(sized, weights)
         order = [F.asc_nulls_last("source"), F.xxhash64(F.lit(settings.seed), "key"), "key"]
@@ -136,7 +136,7 @@ class Mix:
 
     @cached_property
     def draws(self) -> DataFrame:
-        """``key, size, epoch, words, shard, rank``: each use of a document, and its place in the mix."""
+        """``key, start, size, epoch, words, shard, rank``: each use of a document, and where it goes."""
         size, epoch = F.col("size"), F.col("epoch")
         epochs = F.explode(F.sequence(F.lit(0), F.expr("target_words div source_size").cast("int")))
         position = epoch * F.col("source_size") + F.col("start")
@@ -149,19 +149,19 @@ class Mix:
         lengths = self.quotas.ravel()
         runs = np.column_stack([lengths, np.arange(len(lengths)) % self.shards, np.zeros_like(lengths)])
         shard = place_in_runs(self._spark, runs, permuted)["label"].cast("int")
-        rank = F.xxhash64(F.lit(self._settings.seed), epoch, "key")
+        rank = F.xxhash64(F.lit(self._settings.seed), epoch, "key", "start")
         places = [shard.alias("shard"), rank.alias("rank")]
-        return drawn.where("words > 0").select("key", "size", "epoch", "words", *places)
+        return drawn.where("words > 0").select("key", "start", "size", "epoch", "words", *places)
 
     def usage(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken, source, shards`` for every document.
 
         ``taken`` is the words that the mix takes of it, repeats counted, and ``shards`` where they go.
         """
-        used = self.draws.groupBy("key").agg(
+        used = self.draws.groupBy("key", "start").agg(
             F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
-        return self._planned.join(used, "key", "left").select(
+        return self._planned.join(used, ["key", "start"], "left").select(
             *("key.doc_id", "size", "source_size", "target"),
             F.coalesce("taken", F.lit(0)).alias("taken"),
             "source",

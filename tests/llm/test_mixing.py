@@ -73,10 +73,19 @@ def test_odd_rows_are_mixed_whole(spark):
     corpus = documents(spark, odd_rows())
     odd = Mix(corpus, {None: 1, "web": 1}, MixSettings(cut_last=False))
     mixed = odd.documents()
-    drawn = [row for row in set(odd_rows()) if row[3] in (None, "web") and row[1]]
+    drawn = [row for row in odd_rows() if row[3] in (None, "web") and row[1]]
     assert Counter(values(mixed, "doc_id", "text", "lang", "source")) == Counter(drawn * 3)
     assert mixed.columns == corpus.columns
-    assert odd.usage().count() == len(set(odd_rows()))
+    assert odd.usage().count() == len(odd_rows())
+
+
+def test_repeated_rows_count_in_the_sizes_and_each_gets_its_row(spark, either_plan):
+    rows = [(1, prose(1, 10), "xx", "a")] * 4 + [(2, prose(2, 10), "xx", "b")] + [(3, "", "xx", "b")] * 2
+    repeated = Mix(documents(spark, rows), {"a": 1, "b": 1})
+    expected = [(1, 40, 25, taken) for taken in (0, 5, 10, 10)] + [(2, 10, 25, 25)] + [(3, 10, 25, 0)] * 2
+    assert Counter(values(repeated.usage(), "doc_id", "source_size", "target", "taken")) == Counter(expected)
+    drawn = [(doc_id, len(text.split())) for doc_id, text in values(repeated.documents(), "doc_id", "text")]
+    assert sorted(drawn) == [(doc_id, words) for doc_id in (1, 2) for words in (5, 10, 10)]
 
 
 def test_no_documents_give_no_mix(spark):
