@@ -16,8 +16,9 @@ from orderloom.functions.dates import hour_bin
 from orderloom.functions.numbers import finite, parse_money, parse_number, round_half_even
 from orderloom.functions.text import title_case
 from orderloom.scaling.limits import looks_large, task_rows
+from orderloom.scaling.repeats import count_equal_rows
 from orderloom.scaling.staging import keep_filters_above
-from orderloom.schema import NUMBER_COLUMNS, all_columns
+from orderloom.schema import NUMBER_COLUMNS
 
 
 def _is_typed(orders: DataFrame, name: str) -> bool:
@@ -46,7 +47,7 @@ def count_copies(raw: DataFrame, name: str = "copies") -> DataFrame:
     Copies are counted within each task first, so a much-repeated row overloads none.
     """
     typed = {column: finite(column) for column in NUMBER_COLUMNS if _is_typed(raw, column)}
-    return raw.withColumns(typed).groupBy(*all_columns(raw)).agg(F.count("*").alias(name))
+    return count_equal_rows(raw.withColumns(typed), name)
 
 
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:

@@ -20,8 +20,18 @@ def looks_large(orders: DataFrame) -> bool:
 
     This is a guess, fit only for choosing between plans that are both safe at any size.
     """
-    estimate = orders._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) > task_rows(orders.sparkSession) * _STORED_BYTES_PER_ORDER
+    return _task_loads(orders) > 1
+
+
+def overfills_tasks(orders: DataFrame) -> bool:
+    """Like ``looks_large``, for the share of the orders that one task of a scan or shuffle gets."""
+    spark = orders.sparkSession
+    return _task_loads(orders) > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def _task_loads(orders: DataFrame) -> int:
+    estimate = int(str(orders._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return -(-estimate // (task_rows(orders.sparkSession) * _STORED_BYTES_PER_ORDER))
 
 
 def likely_tasks(frame: DataFrame) -> int:
