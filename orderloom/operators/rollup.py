@@ -1,21 +1,29 @@
 """Totals that can stand in for the orders they were taken from.
 
 The aggregates here give the same answer over clean orders and over such totals, and so do the
-summaries that are built of them. A job with many summaries therefore reads the orders once.
+summaries that are built of them. A job with many summaries therefore reads the orders only for these.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import stable_sum, sum_money
 from orderloom.operators.rows import with_calendar_parts
+from orderloom.scaling.limits import task_rows
 from orderloom.scaling.staging import stage
 
 GRAINS = ("region", "order_month", "order_day", "order_hour")
 _AVERAGED = ("revenue", "unit_price", "discount")
+# The months have all totals, the other grains only these.
+_FEWER_TOTALS = {
+    "region": ("_orders", "_flagged", "_known_order_id", "revenue"),
+    "order_day": ("_orders", "revenue"),
+    "order_hour": ("_orders", "revenue", "_known_revenue", "_least_revenue", "_most_revenue"),
+}
 
 
 def _is_rolled_up(sales: DataFrame) -> bool:
@@ -46,6 +54,14 @@ def mean(sales: DataFrame, name: str) -> Column:
 
 def totals(sales: DataFrame) -> list[Column]:
     """Aggregates: everything that is needed to stand in for a group of orders, or of totals."""
+    return _named(_totals_by_name(sales))
+
+
+def _named(aggregates: Mapping[str, Column]) -> list[Column]:
+    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
+
+def _totals_by_name(sales: DataFrame) -> dict[str, Column]:
     aggregates = {
         "_orders": row_count(sales),
         "_flagged": fraud_count(sales),
@@ -57,25 +73,45 @@ def totals(sales: DataFrame) -> list[Column]:
         aggregates[f"_known_{name}"] = F.sum(known(sales, name))
         for extreme, pick in ((f"_least_{name}", F.min), (f"_most_{name}", F.max)):
             aggregates[extreme] = pick(extreme if _is_rolled_up(sales) else name)
-    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return aggregates
 
 
 class Rollup:
-    """Each product's totals by region, month, day and hour, and ``further`` aggregates, from one scan."""
-
-    def __init__(self, orders: DataFrame, **further: Column):
+    """Each product's totals by region, month, day and hour, and each grain's ``further`` aggregates.
+
+    If one task could hold all ``rows`` orders, a single scan gives every grain. With more, the long tail of
+    products would fill each task with four wide rows per order. So each grain is then taken on its own, with
+    just its totals, when it is first asked for.
+    """
+
+    def __init__(self, orders: DataFrame, rows: int, **further: Mapping[str, Column]):
+        every_total = _totals_by_name(orders)
+        self._orders = with_calendar_parts(orders, day=True)
+        self._aggregates = {
+            grain: {name: every_total[name] for name in _FEWER_TOTALS.get(grain, every_total)}
+            for grain in GRAINS
+        }
+        for grain, aggregates in further.items():
+            self._aggregates[grain].update(aggregates)
+        self._locks = {grain: Lock() for grain in GRAINS}
+        self._saved = self._all_grains() if rows <= task_rows(orders.sparkSession) else {}
+
+    def _all_grains(self) -> dict[str, DataFrame]:
         grain = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in GRAINS])
-        grouped = with_calendar_parts(orders, day=True).groupingSets(
-            [["product", name] for name in GRAINS], "product", *GRAINS
-        )
-        named = [aggregate.alias(name) for name, aggregate in further.items()]
-        everything = grouped.agg(*totals(orders), *named, grain.alias("_grain"))
-        self._saved = stage(everything.hint("rebalance", "_grain"), "rollup", partition_by=["_grain"])
+        grouped = self._orders.groupingSets([["product", name] for name in GRAINS], "product", *GRAINS)
+        aggregates = {name: each for named in self._aggregates.values() for name, each in named.items()}
+        everything = grouped.agg(*_named(aggregates), grain.alias("_grain"))
+        saved = stage(everything.hint("rebalance", "_grain"), "rollup", partition_by=["_grain"])
+        return {name: saved.where(F.col("_grain") == name) for name in GRAINS}
 
     def by(self, grain: str) -> DataFrame:
         """The totals by product and one of ``GRAINS``. Null keys are included, so no order is missing."""
-        others = [name for name in GRAINS if name != grain]
-        return self._saved.where(F.col("_grain") == grain).drop("_grain", *others)
+        aggregates = self._aggregates[grain]
+        with self._locks[grain]:
+            if grain not in self._saved:
+                grouped = self._orders.groupBy("product", grain)
+                self._saved[grain] = stage(grouped.agg(*_named(aggregates)), "rollup")
+        return self._saved[grain].select("product", grain, *aggregates)
 
     def by_each(self, keys: Sequence[str]) -> DataFrame:
         """The totals once per key. Each row fills only the key that its ``_grouped_by`` names."""

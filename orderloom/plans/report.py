@@ -52,9 +52,9 @@ _SECTION_GRAINS = {
 class ReportRun:
     """Writing the report of some clean orders to a location.
 
-    The orders are read once for all summaries, and once for each listing. ``thresholds`` are the
+    All summaries come from one ``Rollup``, and each listing reads the orders once. ``thresholds`` are the
     ``revenue_thresholds`` that flagged them, by default those of the standard rule. ``further``
-    aggregates are taken along into ``rollup``, for the caller's own outputs.
+    aggregates are taken along into the months of ``rollup``, for the caller's own outputs.
 
     If a run over the same orders stopped earlier, this one reuses the sections it finished. Readers
     keep getting the previous report until ``finish``.
@@ -65,10 +65,11 @@ class ReportRun:
     ):
         self._orders = orders
         self._location = location
-        self._thresholds = revenue_thresholds(orders) if thresholds is None else thresholds
+        self._thresholds = (revenue_thresholds(orders) if thresholds is None else thresholds).first()
+        rows = self._thresholds.order_rows
         # Inside the aggregate, each order would be hashed once per grain.
         hashed = orders.withColumn("_content", row_hash([*ORDER_COLUMNS, "is_fraud"], SEED))
-        self.rollup = Rollup(hashed, _digest=F.bit_xor("_content"), **further)
+        self.rollup = Rollup(hashed, rows, region={"_digest": F.bit_xor("_content")}, order_month=further)
 
         groups = self.rollup.by("region")
         digest = F.bit_xor(row_hash(["product", "region", "_orders", "revenue", "_digest"], SEED))
@@ -85,7 +86,7 @@ class ReportRun:
     def finish(self, *, pages: bool = False) -> Report:
         """Write all remaining sections, the figures and, if asked, the page table, and publish them."""
         self.write_sections([PAGES, *SECTION_BUILDERS] if pages else SECTION_BUILDERS)
-        figures = RunFigures(fraud_count=self._flagged or 0, **self._thresholds.first().asDict())
+        figures = RunFigures(fraud_count=self._flagged or 0, **self._thresholds.asDict())
         for name, value in asdict(figures).items():
             log.info("%s: %s", name, value)
         self._draft.write_figures(figures)
