@@ -74,7 +74,7 @@ class ReportRun:
         groups = self.rollup.by("region")
         digest = F.bit_xor(row_hash(["product", "region", "_orders", "revenue", "_digest"], SEED))
         content_key, self._flagged = groups.agg(F.hex(digest), fraud_count(groups)).first()
-        self._draft = ReportDraft(orders.sparkSession, location, content_key or "empty")
+        self._draft = ReportDraft(orders.sparkSession, location, content_key or "empty", rows)
 
     def write_sections(self, names: Iterable[str]) -> None:
         """Write those of the named sections that are not there yet."""

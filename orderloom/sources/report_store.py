@@ -9,6 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.scaling.limits import task_rows
 from orderloom.sources import files
 from orderloom.sources.commits import CommitLog
 
@@ -72,10 +73,15 @@ class ReportDraft:
 
     ``content_key`` identifies the orders behind it. A draft opened again with the same key goes on
     where it stopped; one with another key starts afresh, so two runs are never mixed.
+
+    JSON repeats every field name in every record. So with more ``order_rows`` than one task should take,
+    the files are gzipped. Readers cannot split those, so each holds at most a task's rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, content_key: str):
+    def __init__(self, spark: SparkSession, location: str, content_key: str, order_rows: int = 0):
         self._spark = spark
+        gzipped = {"compression": "gzip", "maxRecordsPerFile": task_rows(spark)}
+        self._file_options = gzipped if order_rows > task_rows(spark) else {}
         self._log = CommitLog(spark, location)
         self._version = self._log.draft(content_key)
 
@@ -91,7 +97,7 @@ class ReportDraft:
     def write(self, name: str, records: DataFrame) -> None:
         """Write one section as UTF-8 JSON lines, with null fields spelled out."""
         path = _section_path(self._version.folder, name)
-        records.write.mode("overwrite").json(path, ignoreNullFields=False)
+        records.write.mode("overwrite").options(**self._file_options).json(path, ignoreNullFields=False)
         files.create_marker(self._spark, f"{self._version.folder}/_finished/{name}")
 
     def write_pages(self, numbered: DataFrame) -> None:

@@ -44,3 +44,11 @@ def test_a_run_takes_no_totals_that_its_sections_do_not_need(spark, orders, tmp_
     with settings(spark, SMALL_TASKS), work_done(spark) as work:
         ReportRun(orders, str(tmp_path)).write_sections(["orders"])
     assert work.rows_shuffled < 2 * orders.count()
+
+
+def test_sections_are_gzipped_in_files_of_a_task_each(small, large):
+    parts = list(Path(large.folder).glob("orders/part-*"))
+    assert all(part.name.endswith(".json.gz") for part in parts)
+    by_file = large.section("orders").select("_metadata.file_name").groupBy("file_name").count()
+    assert max(values(by_file, "count")) <= 20
+    assert values(large.describe()) == values(small.describe())
