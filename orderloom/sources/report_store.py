@@ -38,6 +38,7 @@ SECTION_SCHEMAS = {
     ),
 }
 PAGES = "pages"
+_PAGE_FILES = "page_files"
 _POSITIONS_PER_FOLDER = 2**24
 # The end of a field's name and a null. Quotes within a text are escaped, so no text can look like this.
 _NULL_FIELD = r'\w":null'
@@ -81,7 +82,8 @@ class ReportDraft:
     def __init__(self, spark: SparkSession, location: str, content_key: str, order_rows: int = 0):
         self._spark = spark
         gzipped = {"compression": "gzip", "maxRecordsPerFile": task_rows(spark)}
-        self._file_options = gzipped if order_rows > task_rows(spark) else {}
+        self._is_large = order_rows > task_rows(spark)
+        self._file_options = gzipped if self._is_large else {}
         self._log = CommitLog(spark, location)
         self._version = self._log.draft(content_key)
 
@@ -101,10 +103,22 @@ class ReportDraft:
         files.create_marker(self._spark, f"{self._version.folder}/_finished/{name}")
 
     def write_pages(self, numbered: DataFrame) -> None:
-        """Write the exported orders with their ``position``, in folders that a position points to."""
-        folder = F.call_function("div", F.col("position") - 1, F.lit(_POSITIONS_PER_FOLDER))
-        in_order = numbered.withColumn("folder", folder).sortWithinPartitions("folder", "position")
-        in_order.write.mode("overwrite").partitionBy("folder").parquet(f"{self._version.folder}/{PAGES}")
+        """Write the exported orders with their ``position``, in folders that a position points to.
+
+        Splitting into folders sorts the rows again. So those of a large report stay in the sorted runs that
+        they come in, and an index lists the positions of each file.
+        """
+        path = f"{self._version.folder}/{PAGES}"
+        if self._is_large:
+            numbered.write.mode("overwrite").options(**self._file_options).parquet(path, compression="zstd")
+            by_file = self._spark.read.parquet(path).select("_metadata.file_name", "position")
+            ends = F.min("position").alias("first"), F.max("position").alias("last")
+            index = by_file.groupBy("file_name").agg(*ends)
+            index.write.mode("overwrite").parquet(f"{self._version.folder}/{_PAGE_FILES}")
+        else:
+            folder = F.call_function("div", F.col("position") - 1, F.lit(_POSITIONS_PER_FOLDER))
+            in_order = numbered.withColumn("folder", folder).sortWithinPartitions("folder", "position")
+            in_order.write.mode("overwrite").partitionBy("folder").parquet(path)
         files.create_marker(self._spark, f"{self._version.folder}/_finished/{PAGES}")
 
     def write_figures(self, figures: RunFigures) -> None:
@@ -135,12 +149,16 @@ class Report:
         return RunFigures(**files.read_record(self._spark, f"{self.folder}/figures.json"))
 
     def numbered_orders(self, first: int, last: int) -> DataFrame:
-        """The folders of the page table that hold the positions from ``first`` to ``last``."""
+        """The folders or files of the page table that hold the positions from ``first`` to ``last``."""
         if not files.exists(self._spark, f"{self.folder}/_finished/{PAGES}"):
             raise ReportNotFoundError(f"the report in {self.folder} was published without pages")
         last = min(last, self.figures.order_rows)
         folders = range((first - 1) // _POSITIONS_PER_FOLDER, (last - 1) // _POSITIONS_PER_FOLDER + 1)
         reader = self._spark.read.schema(f"position bigint, {SECTION_SCHEMAS['orders']}")
+        if files.exists(self._spark, f"{self.folder}/{_PAGE_FILES}"):
+            index = self._spark.read.parquet(f"{self.folder}/{_PAGE_FILES}")
+            wanted = index.where((F.col("last") >= first) & (F.col("first") <= last)).collect()
+            return reader.parquet(*[f"{self.folder}/{PAGES}/{each.file_name}" for each in wanted])
         return reader.parquet(*[f"{self.folder}/{PAGES}/folder={number}" for number in folders])
 
     def section(self, name: str) -> DataFrame:

@@ -52,3 +52,11 @@ def test_sections_are_gzipped_in_files_of_a_task_each(small, large):
     by_file = large.section("orders").select("_metadata.file_name").groupBy("file_name").count()
     assert max(values(by_file, "count")) <= 20
     assert values(large.describe()) == values(small.describe())
+
+
+def test_a_page_is_read_from_just_the_files_that_hold_it(orders, large):
+    assert len(large.numbered_orders(61, 61).inputFiles()) == 1
+    assert large.numbered_orders(61, 61).count() <= 20
+    for limit, offset in [(45, 18), (50, 100), (50, 122)]:
+        expected = exports.orders_page(exports.orders_export(orders), limit, offset)
+        assert values(report_page(large, limit, offset)) == values(expected)
