@@ -93,7 +93,7 @@ def stage(frame: DataFrame, label: str = "stage", partition_by: Sequence[str] =
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(path, compression="zstd")
     file_system, folder = files.resolve(spark, path)
     file_system.deleteOnExit(folder)
     _to_release.get([]).append(path)

@@ -60,3 +60,9 @@ def test_a_page_is_read_from_just_the_files_that_hold_it(orders, large):
     for limit, offset in [(45, 18), (50, 100), (50, 122)]:
         expected = exports.orders_page(exports.orders_export(orders), limit, offset)
         assert values(report_page(large, limit, offset)) == values(expected)
+
+
+def test_control_totals_are_read_back_from_gzipped_sections(small, large):
+    found, expected = ({name: each.section(name) for name in SECTION_BUILDERS} for each in (large, small))
+    assert all(path.endswith(".gz") for section in found.values() for path in section.inputFiles())
+    assert values(control_totals(found)) == values(control_totals(expected))
