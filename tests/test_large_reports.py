@@ -66,3 +66,8 @@ def test_control_totals_are_read_back_from_gzipped_sections(small, large):
     found, expected = ({name: each.section(name) for name in SECTION_BUILDERS} for each in (large, small))
     assert all(path.endswith(".gz") for section in found.values() for path in section.inputFiles())
     assert values(control_totals(found)) == values(control_totals(expected))
+
+
+def test_products_are_looked_up_in_gzipped_sections(small, large):
+    assert all(path.endswith(".gz") for path in product_digest(large).inputFiles())
+    assert values(product_digest(large)) == values(product_digest(small))
