@@ -71,3 +71,8 @@ def test_control_totals_are_read_back_from_gzipped_sections(small, large):
 def test_products_are_looked_up_in_gzipped_sections(small, large):
     assert all(path.endswith(".gz") for path in product_digest(large).inputFiles())
     assert values(product_digest(large)) == values(product_digest(small))
+
+
+def test_flags_are_explained_from_gzipped_sections(small, large):
+    assert all(path.endswith(".gz") for path in explain_flags(large).inputFiles())
+    assert values(explain_flags(large)) == values(explain_flags(small)) != []
