@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.winners import key_of_most
 from orderloom.operators.fills import FillValues
-from orderloom.scaling.joins import attach, lookup
+from orderloom.scaling.joins import attach, lookup_frequent_first
 from orderloom.scaling.ranking import with_position
 from orderloom.scaling.staging import checkpoint
 
@@ -40,7 +40,7 @@ def _bins() -> dict[str, Column]:
 
 
 def _score_combinations(binned: DataFrame) -> DataFrame:
-    """The score and main reason of each ``_combination`` of bins that occurs, from one scan."""
+    """The count, score and main reason of each ``_combination`` of bins that occurs, from one scan."""
 
     def factor(trait: str) -> Column:
         context = F.col(f"_{_GIVEN[trait]}") if _GIVEN[trait] else F.lit(0).cast("long")
@@ -58,21 +58,23 @@ def _score_combinations(binned: DataFrame) -> DataFrame:
     score = F.sum(F.rint(F.col("bits") * 1e6)) / 1e6
     return (
         attach(factors, surprises, ["trait", "context", "bin"])
-        .groupBy("_combination")
+        .groupBy("_combination", "count")
         .agg(score.alias("anomaly_score"), key_of_most(F.col("trait"), F.col("bits")).alias("main_reason"))
     )
 
 
 def order_anomaly_scores(orders: DataFrame, fills: FillValues) -> DataFrame:
     """Every order with its ``anomaly_score``, its ``rank`` by that score and the ``main_reason``."""
-    medians = fills.products.select("product", "median_price")
+    sold = F.col("known_prices") + F.col("missing_prices")
+    medians = fills.products.select("product", "median_price", sold.alias("count"))
     binned = (
-        lookup(orders.select(*_SHOWN, "order_hour"), medians, ["product"])
+        lookup_frequent_first(orders.select(*_SHOWN, "order_hour"), medians, ["product"])
         .withColumn("_usual_price", F.coalesce("median_price", "unit_price"))
         .withColumns(_bins())
         .withColumn("_combination", F.xxhash64(*_bins()))
     )
     columns = (*_SHOWN, "anomaly_score", "main_reason")
-    scored = attach(binned, _score_combinations(binned), ["_combination"]).select(*columns)
+    scores = checkpoint(_score_combinations(binned))
+    scored = lookup_frequent_first(binned, scores, ["_combination"]).select(*columns)
     order = [F.desc("anomaly_score"), *map(F.asc_nulls_last, _SHOWN)]
     return with_position(scored, order, "rank").select("rank", *columns)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from orderloom.scaling.limits import shuffle_partitions, task_rows
-from orderloom.scaling.staging import SizedTable, checkpoint
+from orderloom.scaling.limits import broadcast_bytes, shuffle_partitions, task_rows
+from orderloom.scaling.staging import SizedTable, checkpoint, keep_filters_above, stage
 from orderloom.schema import all_columns
 
 _HOT_KEYS_PER_TASK = 8
 _SALTS_PER_HOT_SIZE = 4
 _SAMPLED_PER_HOT_KEY = 32
 _HASH_TABLE_BYTES = 32 * 2**20
+# Part of a table is picked by the mean size of its rows, so it needs some room to spare.
+_BROADCAST_FILL = 0.8
 
 
 def lookup(
@@ -35,6 +37,26 @@ def lookup(
     return _salted_join(rows, table.frame, keys, how, method, _hot_keys(rows, keys, sizes))
 
 
+def lookup_frequent_first(rows: DataFrame, table: SizedTable, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for rows that are cheap to read again; ``table`` has about each key's ``count``.
+
+    Of a table that is too large to broadcast, the most frequent keys are broadcast as far as they fit. Only
+    the rows of the others are shuffled, and they are saved, so that this happens once.
+    """
+    entries = table.select(*all_columns(table.frame.drop("count")))
+    if table.broadcastable:
+        return lookup(rows, entries, keys)
+    share = _BROADCAST_FILL * max(0, broadcast_bytes(rows.sparkSession)) / max(1, table.size)
+    rare_count = table.frame.agg(F.approx_percentile("count", 1.0 - share)).first()[0]
+    is_frequent = F.coalesce(F.col("count") > F.lit(rare_count), F.lit(False))
+    frequent = checkpoint(table.frame.where(is_frequent).drop("count"))
+    if not frequent.broadcastable:
+        return stage(lookup(rows, entries, keys), "looked-up")
+    rare = table.where(~is_frequent).select(*all_columns(entries.frame))
+    others = keep_filters_above(lookup(rows, frequent, keys, "anti"))
+    return lookup(rows, frequent, keys, "inner").unionByName(stage(lookup(others, rare, keys), "looked-up"))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, method: str, listed: pa.Table
 ) -> DataFrame:

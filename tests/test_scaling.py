@@ -247,3 +247,14 @@ def test_concurrent_actions_inherit_job_properties_but_do_not_share_them(spark):
     seen = run_together(spark, [lambda: relabel("a"), lambda: relabel("b")])
     context.setLocalProperty("label", None)
     assert seen == [("caller", "a"), ("caller", "b")]
+
+
+@pytest.mark.parametrize(("threshold", "most_shuffled"), [("8k", 12_000), ("-1", 35_000)])
+def test_only_rows_of_rare_keys_are_shuffled_to_a_large_table(spark, threshold, most_shuffled):
+    key = F.when(F.col("id") % 5 > 0, F.col("id") % 7).when(F.col("id") % 100 > 0, F.col("id") % 1201)
+    rows = spark.range(30_000).withColumn("k", key)
+    per_key = staging.checkpoint(rows.where("k < 1000").groupBy("k").count().withColumn("v", F.col("k") * 7))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), work_done(spark) as work:
+        found = values(joins.lookup_frequent_first(rows, per_key, ["k"]))
+    assert found == values(rows.join(per_key.frame.drop("count"), "k", "left"))
+    assert work.rows_shuffled < most_shuffled
