@@ -2,13 +2,13 @@
 
 A new batch can move every median and the fraud threshold, but not the revenue of a row without a gap.
 So such rows are added to running totals once. Only the rows with a gap are priced again, and only
-those of high revenue are flagged again; both kinds are stored apart. The whole history is read just
-to find repeats and exact medians.
+those of high revenue are flagged again; both kinds are also stored apart. The whole history is read
+just to find repeats and exact medians.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from orderloom.operators.fills import FirstPass, fill_gaps
 from orderloom.operators.merging import unseen_rows
 from orderloom.operators.outliers import RevenueMoments, exceeds
 from orderloom.operators.summaries import product_summary
+from orderloom.scaling.repeats import distinct_rows
 from orderloom.scaling.staging import released_afterwards
 from orderloom.schema import ORDER_COLUMNS, RAW_ORDER_SCHEMA, require_columns
 from orderloom.sources import files
@@ -31,8 +32,9 @@ _ROW_SCHEMA = (
     f"raw struct<{RAW_ORDER_SCHEMA}>, "
     "order_id string, product string, qty double, unit_price double, discount double, revenue double"
 )
+_ROWS = "rows"
 _GAPS = "gaps"
-# Complete rows are stored in bands: band n has the revenues up to this to the power of n.
+# Complete rows are listed in bands: band n has the revenues up to this to the power of n.
 _BAND_BASE = 4.0
 
 
@@ -64,23 +66,36 @@ class IncrementalSummary:
         schema = SECTION_SCHEMAS["product_summary"]
         return self._log.read("summary", schema, self._log.commits()[-1:])
 
-    def _rows(self, commits: Sequence[Commit], wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        every_row = wanted or (lambda part: part == _GAPS or part.isdecimal())
-        return self._log.read_parts(every_row, _ROW_SCHEMA, commits)
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+        split = [commit for commit in commits if self._is_split(commit)]
+        whole = self._log.read(_ROWS, _ROW_SCHEMA, commits)
+        return whole.union(self._set_apart(split, lambda part: part == _GAPS or part.isdecimal()))
+
+    def _set_apart(self, commits: Sequence[Commit], wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows with a gap, or the product and revenue of the rows of some bands."""
+        places = [commit if self._is_split(commit) else _extracts(commit) for commit in commits]
+        return self._log.read_parts(wanted, _ROW_SCHEMA, places)
+
+    def _is_split(self, commit: Commit) -> bool:
+        """Whether the commit has the older layout, in which the gaps and bands hold the whole rows."""
+        return not files.exists(self._log.spark, commit.part(_ROWS))
 
     def _save_new_rows(self, raw: DataFrame, earlier: Sequence[Commit], draft: Commit) -> None:
-        arriving = require_columns(raw).to(StructType.fromDDL(RAW_ORDER_SCHEMA)).distinct()
+        arriving = distinct_rows(require_columns(raw).to(StructType.fromDDL(RAW_ORDER_SCHEMA)))
         if earlier:
             arriving = unseen_rows(arriving, self._rows(earlier).select("raw.*"))
         with_raw = arriving.withColumn("raw", F.struct(*ORDER_COLUMNS))
         valid = rows.with_revenue(rows.standardize_valid(with_raw, self._rules, rows.common_spellings(raw)))
-        band = F.ceil(F.log(_BAND_BASE, F.greatest("revenue", F.lit(1.0)))).cast("string")
-        part = F.when(F.isnull("revenue"), _GAPS).otherwise(band)
-        draft.write_split(valid.select("raw", *_PARSED, "revenue", part.alias("part")))
+        draft.write(_ROWS, valid.select("raw", *_PARSED, "revenue"))
+        # Splitting sorts the rows, so only the two columns that flagging needs are split into bands.
+        saved = self._rows([draft])
+        band = F.ceil(F.log(_BAND_BASE, F.greatest("revenue", F.lit(1.0)))).alias("part")
+        _extracts(draft).write_split(saved.where("revenue IS NOT NULL").select("product", "revenue", band))
+        _extracts(draft).write(_GAPS, saved.where("revenue IS NULL").select(*_PARSED))
 
     def _add_complete_rows(self, earlier: Sequence[Commit], draft: Commit) -> RevenueMoments:
         """Save the product totals and revenue moments of all rows without a gap, and return the latter."""
-        spark, complete = self._log.spark, self._rows([draft], str.isdecimal)
+        spark, complete = self._log.spark, self._rows([draft]).where("revenue IS NOT NULL")
         totals = _product_totals(complete.withColumn("is_fraud", F.lit(False)))
         moments = RevenueMoments.of(complete)
         if earlier:
@@ -91,12 +106,13 @@ class IncrementalSummary:
         return moments
 
     def _summarize(self, commits: Sequence[Commit], complete: RevenueMoments) -> DataFrame:
-        fills, gaps = FirstPass(self._rows(commits)).fills(), self._log.read(_GAPS, _ROW_SCHEMA, commits)
+        fills = FirstPass(self._rows(commits)).fills()
+        gaps = self._set_apart(commits, lambda part: part == _GAPS)
         repaired = rows.with_revenue(fill_gaps(gaps, fills, self._rules.fallback_discount))
         threshold = (complete + RevenueMoments.of(repaired)).threshold(self._rules.fraud_multiplier)
 
         lowest_band = math.log(max(1, threshold), _BAND_BASE) - 1e-9
-        high = self._rows(commits, lambda part: part.isdecimal() and int(part) >= lowest_band)
+        high = self._set_apart(commits, lambda part: part.isdecimal() and int(part) >= lowest_band)
         is_fraud = exceeds(F.lit(threshold))
         flagged = high.where(is_fraud).select("product", F.lit(1).alias("_flagged"))
         totals = self._log.spark.read.parquet(commits[-1].part("totals"))
@@ -104,5 +120,9 @@ class IncrementalSummary:
         return product_summary(totals.unionByName(flagged, allowMissingColumns=True))
 
 
+def _extracts(commit: Commit) -> Commit:
+    return replace(commit, folder=f"{commit.folder}/extracts")
+
+
 def _product_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product").agg(*rollup.totals(sales))

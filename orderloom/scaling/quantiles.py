@@ -10,7 +10,7 @@ A row stands for ``weight`` equal values, and null values are left out.
 
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -109,13 +109,61 @@ def group_quantiles(
     else:
         values = values.where(F.coalesce(*columns).isNotNull())
 
-    levels = ", ".join(f"{float(probability)}D" for probability in probabilities)
-    return values.groupBy(*keys).agg(
-        *[F.expr(f"percentile({name}, array({levels}), _weight) AS {name}") for name in columns],
-        *[F.expr(f"sum(if({name} IS NULL, 0, _weight)) AS {name}_count") for name in columns],
+    # ``percentile`` is slow to hand on a partial result, of which there is one per group and task.
+    listed = values.groupBy(*keys).agg(*[each for name in columns for each in _value_lists(name)])
+    return listed.select(
+        *keys,
+        *[_listed_quantiles(name, probabilities).alias(name) for name in columns],
+        *[f"{name}_count" for name in columns],
     )
 
 
+def _value_lists(name: str) -> list[Column]:
+    """Aggregates: the sorted values that count once, the others with their weights, and the total weight."""
+    value, weight = F.col(name), F.col("_weight")
+    weighted = F.when(value.isNotNull() & (weight > 1), _entry(value, weight))
+    return [
+        F.sort_array(F.collect_list(F.when(weight == 1, value))).alias(f"_{name}_single"),
+        F.collect_list(weighted).alias(f"_{name}_weighted"),
+        F.sum(F.when(value.isNull(), 0).otherwise(weight)).alias(f"{name}_count"),
+    ]
+
+
+def _entry(value: Column, weight: Column) -> Column:
+    return F.struct(value.cast("double").alias("value"), weight.cast("long").alias("weight"))
+
+
+def _listed_quantiles(name: str, probabilities: Sequence[float]) -> Column:
+    """The quantiles of a group's ``_value_lists``, or null if they are empty."""
+    single, weighted, count = F.col(f"_{name}_single"), F.col(f"_{name}_weighted"), F.col(f"{name}_count")
+
+    def quantiles(value_at: Callable[[Column], Column]) -> Column:
+        def quantile(probability: Column) -> Column:
+            position = (count - 1) * probability
+            lower, upper = F.floor(position), F.ceil(position)
+            below, above = value_at(lower), value_at(upper)
+            between = (upper - position) * below + (position - lower) * above
+            return F.when(below == above, below).otherwise(between)
+
+        return F.transform(F.lit([float(each) for each in probabilities]), quantile)
+
+    def by_weight(entries: Column) -> Column:
+        def value_at(rank: Column) -> Column:
+            def step(passed: Column, entry: Column) -> Column:
+                further = _entry(entry["value"], passed["weight"] + entry["weight"])
+                return F.when(passed["weight"] > rank, passed).otherwise(further)
+
+            return F.aggregate(entries, _entry(F.lit(None), F.lit(0)), step)["value"]
+
+        return quantiles(value_at)
+
+    entries = F.sort_array(F.concat(F.transform(single, lambda value: _entry(value, F.lit(1))), weighted))
+    # As the one element of an array, the entries are sorted once for all ranks.
+    of_weighted = F.transform(F.array(entries), by_weight)[0]
+    of_single = quantiles(lambda rank: single[rank.cast("int")])
+    return F.when(F.size(weighted) > 0, of_weighted).when(count > 0, of_single)
+
+
 def listed_median(value: Column) -> Column:
     """Aggregate: the median of a group that is known to be small; quicker than ``median``."""
     ordered, count = F.sort_array(F.collect_list(value)), F.count(value)

@@ -12,7 +12,8 @@ from orderloom.plans.order_tables import CurrentOrders, OrderArchive
 from orderloom.plans.per_file import clean_each_file
 from orderloom.plans.quality_gate import QualityGate
 from orderloom.schema import RAW_ORDER_SCHEMA
-from orderloom.sources.commits import BatchTable
+from orderloom.sources import files
+from orderloom.sources.commits import BatchTable, CommitLog
 from orderloom.sources.monthly_orders import MonthlyOrders
 from tests.support import by_key, feed, message, raw_orders, sales, stopped_before_publishing, values
 
@@ -163,3 +164,22 @@ def test_rewriting_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
     stored.rewrite(sales(spark), "2024-02")
     assert values(stored.read(), "period") == ["2024-01", "undated"]
     assert other_files() == untouched
+
+
+def test_the_summary_splits_only_two_columns_and_goes_on_from_wholly_split_rows(spark, tmp_path):
+    first = raw_orders(spark, *[{}] * 12, {"unit_price": "1000"}, {"unit_price": None})
+    second = first.union(raw_orders(spark, {"unit_price": "12"}))
+    IncrementalSummary(spark, f"{tmp_path}/new").add_batch("first", first)
+    saved = CommitLog(spark, f"{tmp_path}/new").latest()
+    assert spark.read.parquet(f"{saved.folder}/extracts/part=2").columns == ["product", "revenue"]
+
+    log = CommitLog(spark, f"{tmp_path}/split")
+    draft, part = log.draft("first"), "coalesce(string(ceil(log(4, revenue))), 'gaps') AS part"
+    draft.write_split(spark.read.parquet(saved.part("rows")).selectExpr("*", part))
+    draft.write("totals", spark.read.parquet(saved.part("totals")))
+    moments = files.read_record(spark, f"{saved.folder}/moments.json")
+    files.write_record(spark, f"{draft.folder}/moments.json", moments)
+    log.publish(draft)
+    summary = IncrementalSummary(spark, log.path)
+    summary.add_batch("second", second)
+    assert values(summary.summary()) == values(product_summary(clean_orders(second)))
