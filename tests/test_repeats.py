@@ -2,7 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from orderloom.operators import audit
+from orderloom.operators import audit, defects
+from orderloom.operators.cleaning import clean_orders
+from orderloom.operators.rows import drop_duplicate_rows
+from orderloom.operators.trends import product_standing
+from orderloom.plans.consolidation import Delivery, consolidate
+from orderloom.plans.order_tables import CurrentOrders
 from orderloom.scaling.limits import TASK_ROWS_SETTING
 from orderloom.scaling.repeats import count_equal_rows
 from tests.support import settings, table, values
@@ -38,3 +43,11 @@ def test_listing_rejected_orders_shuffles_few_whole_rows(spark, tmp_path):
         assert values(audit.rejected_orders(raw), "reason", "copies") == [("duplicate", 2)] * 100
 
     assert share_shuffled(spark, tmp_path, job) < 0.4
+
+
+def test_consolidating_shuffles_few_whole_rows(spark, tmp_path):
+    def job(raw):
+        account = consolidate({"shop": Delivery.of_table(raw)}, f"{tmp_path}/out")
+        assert values(account, "duplicates", "clean_rows") == [(100, 9900)]
+
+    assert share_shuffled(spark, tmp_path, job) < 0.4
