@@ -51,3 +51,7 @@ def test_consolidating_shuffles_few_whole_rows(spark, tmp_path):
         assert values(account, "duplicates", "clean_rows") == [(100, 9900)]
 
     assert share_shuffled(spark, tmp_path, job) < 0.4
+
+
+def test_product_standings_shuffle_few_whole_rows(spark, tmp_path):
+    assert share_shuffled(spark, tmp_path, lambda raw: product_standing(clean_orders(raw)).toArrow()) < 0.4
