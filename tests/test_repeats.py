@@ -63,3 +63,7 @@ def test_the_audit_shuffles_few_whole_rows(spark, tmp_path):
 
 def test_listing_repairs_shuffles_few_whole_rows(spark, tmp_path):
     assert share_shuffled(spark, tmp_path, lambda raw: audit.repaired_values(raw).toArrow()) < 0.4
+
+
+def test_dropping_duplicates_shuffles_few_whole_rows(spark, tmp_path):
+    assert share_shuffled(spark, tmp_path, lambda raw: drop_duplicate_rows(raw).toArrow()) < 0.4
