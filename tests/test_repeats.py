@@ -67,3 +67,13 @@ def test_listing_repairs_shuffles_few_whole_rows(spark, tmp_path):
 
 def test_dropping_duplicates_shuffles_few_whole_rows(spark, tmp_path):
     assert share_shuffled(spark, tmp_path, lambda raw: drop_duplicate_rows(raw).toArrow()) < 0.4
+
+
+def test_sifted_rows_get_the_same_defects(spark, tmp_path):
+    found = []
+
+    def job(raw):
+        found.extend(values(defects.inject_defects(drop_duplicate_rows(raw))))
+
+    assert share_shuffled(spark, tmp_path, job) < 0.4
+    assert found == values(defects.inject_defects(spark.read.parquet(f"{tmp_path}/raw").distinct()))
