@@ -77,3 +77,13 @@ def test_sifted_rows_get_the_same_defects(spark, tmp_path):
 
     assert share_shuffled(spark, tmp_path, job) < 0.4
     assert found == values(defects.inject_defects(spark.read.parquet(f"{tmp_path}/raw").distinct()))
+
+
+def test_sifted_rows_get_the_same_copies(spark, tmp_path):
+    found = []
+
+    def job(raw):
+        found.extend(values(defects.inject_duplicates(drop_duplicate_rows(raw))))
+
+    assert share_shuffled(spark, tmp_path, job) < 0.4
+    assert found == values(defects.inject_duplicates(spark.read.parquet(f"{tmp_path}/raw").distinct()))
