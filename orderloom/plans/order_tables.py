@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import month_text
 from orderloom.operators import merging
+from orderloom.scaling.repeats import distinct_rows
 from orderloom.schema import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, RAW_ORDER_SCHEMA, require_columns
 from orderloom.sources.commits import BatchTable, CommitLog
 from orderloom.sources.monthly_orders import UNDATED
@@ -14,7 +15,7 @@ _HISTORY = "history"
 
 
 def _distinct_orders(raw: DataFrame) -> DataFrame:
-    return require_columns(raw).select(*ORDER_COLUMNS).distinct()
+    return distinct_rows(require_columns(raw).select(*ORDER_COLUMNS))
 
 
 def _order_month() -> Column:

@@ -87,3 +87,9 @@ def test_sifted_rows_get_the_same_copies(spark, tmp_path):
 
     assert share_shuffled(spark, tmp_path, job) < 0.4
     assert found == values(defects.inject_duplicates(spark.read.parquet(f"{tmp_path}/raw").distinct()))
+
+
+def test_starting_the_current_orders_shuffles_few_whole_rows(spark, tmp_path):
+    current = CurrentOrders(spark, f"{tmp_path}/current")
+    assert share_shuffled(spark, tmp_path, current.initialize) < 0.4
+    assert current.read().count() == 9900
