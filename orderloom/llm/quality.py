@@ -6,13 +6,13 @@ unigrams, bigrams and the first two characters of each token. A document's score
 about 0 or more for text like the trusted ones, and well below 0 for what only the raw corpus has.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import starmap
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from orderloom.llm.selection import joined
 from orderloom.llm.words import WORD_PATTERN
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.staging import checkpoint, keep_filters_above, stage
+from orderloom.schema import all_columns
 
 # A token is a run of characters from "A" upwards, or of the digits and punctuation that come before it,
 # so "word###" shows its "###". Plain ranges match much faster than named classes.
@@ -52,27 +53,33 @@ class QualityModel:
     log_ratios: tuple[float, ...]
     threshold: float = -0.1
 
-    def mean_log_ratio(self, text: Column) -> Column:
-        """The mean over all n-grams of a text; 0 if it has none."""
-        # Spark folds this into one constant, which is far quicker than passing the numbers singly.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+    def scored(self, texts: DataFrame, *carried: Column | str) -> DataFrame:
+        """The carried columns and ``log_ratio``, the mean over all n-grams of ``text``; 0 if it has none."""
+        # As a literal, the ratios would be spelled out in every description of the plan that Spark keeps.
+        one_row = pa.table({"ratios": pa.array([self.log_ratios], pa.list_(pa.float64()))})
+        with_table = texts.withColumn("_ratios", texts.sparkSession.createDataFrame(one_row).scalar())
+        # Named only once, the table is read where it lies instead of being copied into each row.
+        mean = _let(F.col("_ratios"), lambda table: _mean_ratio(F.col("text"), table, len(self.log_ratios)))
+        return with_table.select(*carried, mean.alias("log_ratio"))
 
-        def of_pair(previous: Column, current: Column) -> Column:
-            unigram, bigram = _ngram_buckets(current, previous, len(self.log_ratios))
-            return table[unigram] + table[bigram]
 
-        def of_words(hashes: Column) -> Column:
-            return _sum(F.zip_with(*_neighbours(hashes), of_pair), F.lit(0.0))
+def _mean_ratio(text: Column, table: Column, buckets: int) -> Column:
+    def of_pair(previous: Column, current: Column) -> Column:
+        unigram, bigram = _ngram_buckets(current, previous, buckets)
+        return table[unigram] + table[bigram]
 
-        def plus_onset(total: Column, token: Column) -> Column:
-            return total + table[_onset_bucket(token, len(self.log_ratios))]
+    def of_words(hashes: Column) -> Column:
+        return _sum(F.zip_with(*_neighbours(hashes), of_pair), F.lit(0.0))
 
-        def mean(tokens: Column) -> Column:
-            total = _let(F.transform(tokens, lambda token: F.hash(token)), of_words)
-            total = F.aggregate(_neighbours(tokens)[1], total, plus_onset)
-            return total / F.greatest(3 * (F.size(tokens) - 1), F.lit(1))
+    def plus_onset(total: Column, token: Column) -> Column:
+        return total + table[_onset_bucket(token, buckets)]
 
-        return _let(_tokens(text), mean)
+    def mean(tokens: Column) -> Column:
+        total = _let(F.transform(tokens, lambda token: F.hash(token)), of_words)
+        total = F.aggregate(_neighbours(tokens)[1], total, plus_onset)
+        return total / F.greatest(3 * (F.size(tokens) - 1), F.lit(1))
+
+    return _let(_tokens(text), mean)
 
 
 def fit_quality_model(
@@ -108,7 +115,7 @@ def _held_out_threshold(parts: Sequence[DataFrame], models: Sequence[QualityMode
     """Score each part of the trusted texts by a model that has not trusted it. A histogram is fetched."""
     histogram = []
     for texts, model in zip(parts, models):
-        scored = texts.select(F.round(model.mean_log_ratio(F.col("text")), 3).alias("score"), "weight")
+        scored = model.scored(texts, "weight").withColumn("score", F.round("log_ratio", 3))
         histogram += scored.groupBy("score").sum("weight").collect()
     scores, weights = np.array(sorted(row for row in histogram if row.score is not None)).T
     lowest = scores[np.searchsorted(np.cumsum(weights), _HELD_OUT_TAIL * weights.sum())]
@@ -155,8 +162,10 @@ def _sketch(text: Column) -> Column:
     """The smallest hashes of a text's windows. A text that is shorter than a window counts as one."""
 
     def hashes(words: Column) -> Column:
-        def window(_: Column, start: Column) -> Column:
-            return F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS))
+        def window(first: Column, start: Column) -> Column:
+            # A slice would copy all words of the text for every window.
+            later = [F.get(words, start + shift) for shift in range(1, _WINDOW_WORDS)]
+            return F.xxhash64(first, *later)
 
         n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(1))
         return F.transform(F.slice(words, 1, n_windows), window)
@@ -186,13 +195,14 @@ def drop_low_quality(
     documents: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    judged = _judged(documents, F.struct("*").alias("row"), model, rules).select("row", "kept")
+    whole_row = F.struct(*all_columns(documents)).alias("row")
+    judged = _judged(documents, whole_row, model, rules).select("row", "kept")
     return keep_filters_above(judged).where("kept").select("row.*")
 
 
 def _judged(documents: DataFrame, carried: Column, model: QualityModel, rules: QualityRules) -> DataFrame:
     text = F.col("text")
-    texts = documents.select(carried, F.coalesce(text, F.lit("")).alias("text"))
+    texts = model.scored(documents, carried, "text").fillna({"text": "", "log_ratio": 0.0})
     split = texts.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
@@ -207,7 +217,7 @@ def _judged(documents: DataFrame, carried: Column, model: QualityModel, rules: Q
         "n_repeat_words": _let(F.col("words"), _repeated_words),
     }
     measures = {name: count.cast("long") for name, count in counts.items()}
-    measured = split.withColumns(measures | {"log_ratio": model.mean_log_ratio(text)})
+    measured = split.withColumns(measures)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     threshold = model.threshold if rules.min_log_ratio is None else rules.min_log_ratio

@@ -121,6 +121,19 @@ def test_filtering_is_one_native_pass(spark, shop):
     assert plan.count("[!-@]") == 1
 
 
+def test_the_plan_does_not_spell_out_the_ratios(spark):
+    model = QualityModel(tuple(n / 7 for n in range(2**16)))
+    assert len(physical_plan(assess_quality(documents(spark, odd_rows()).repartition(2), model))) < 50_000
+
+
+def test_a_sketch_has_the_smallest_hashes_of_the_whole_windows(spark):
+    texts = documents(spark, [(1, prose(1, 40)), (2, "two words"), (3, "")])
+    windows = "transform(slice(w, 1, greatest(size(w) - 4, 1)), (word, i) -> xxhash64(slice(w, i + 1, 5)))"
+    split = texts.withColumn("w", F.array_remove(F.split("text", r"\s+"), ""))
+    expected = F.slice(F.sort_array(F.array_distinct(F.expr(windows))), 1, 9)
+    assert values(split.select(quality._sketch(F.col("text")) == expected)) == [(True,)] * 3
+
+
 def test_the_base_measures_equal_their_sql(spark, shop):
     found = queries.quality_verdicts(spark, shop).drop("kept", "log_ratio")
     assert_same_table(found.toArrow(), run_sql(queries.BASE_QUALITY_SQL, shop))
