@@ -118,7 +118,8 @@ class FirstPass:
             "discount": F.col("discount"),
             "gap": F.when(F.isnull("unit_price"), 0),
         }
-        medians = group_quantiles(self._kept, keys, columns, _MEDIAN, group_rows=self._kept_rows)
+        rows = self._kept_rows
+        medians = group_quantiles(self._kept, keys, columns, _MEDIAN, group_rows=rows, long_tail=True)
         return checkpoint(
             medians.selectExpr(
                 *keys,

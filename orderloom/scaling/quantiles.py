@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.limits import task_rows
-from orderloom.scaling.staging import checkpoint
+from orderloom.scaling.staging import SizedTable, checkpoint
 
 # Cells per factor of e. The coarsest cut all doubles into fewer than 750,000 cells, each further
 # step cuts a cell into 2,048, and a cell of the finest holds about 4,000 different doubles.
 _RESOLUTIONS = (2**8, 2**19, 2**30, 2**41)
+# A group is small, and never narrowed, if a task can take this many of its size.
+_SMALL_GROUPS_PER_TASK = 100
 
 
 def first_cells(frame: DataFrame, value: Column, weight: Column, *further: Column) -> DataFrame:
@@ -93,17 +95,26 @@ def group_quantiles(
     *,
     weight: Column | None = None,
     group_rows: float = math.inf,
+    long_tail: bool = False,
 ) -> DataFrame:
     """Per group and named column: its quantiles as an array, and their basis in ``<name>_count``.
 
     Rows with a null key are left out. ``group_rows`` is an upper bound on the rows of a group, if
     one is known; no narrowing is needed when a single task can take that many.
+
+    A small group has nearly a cell per value. If there is a ``long_tail`` of such groups, one more pass
+    first counts the rows of each group, and cells are then counted only for the large ones.
     """
-    values = _weighted(frame, keys, columns, weight)
-    if group_rows > task_rows(frame.sparkSession):
+    values, limit, large = _weighted(frame, keys, columns, weight), task_rows(frame.sparkSession), None
+    if long_tail and group_rows > limit:
+        sizes = values.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        not_small = sizes.where(F.col("_rows") > limit // _SMALL_GROUPS_PER_TASK)
+        large = checkpoint(not_small, most_rows=F.zeroifnull(F.max("_rows"))).select(*keys)
+        group_rows = large.measures["most_rows"]
+    if group_rows > limit:
         stacked = values.unpivot([*keys, "_weight"], list(columns), "_column", "_value")
         known = stacked.where("_value IS NOT NULL")
-        values = _narrow_to_task_size(known, [*keys, "_column"], probabilities).withColumns(
+        values = _narrow_to_task_size(known, [*keys, "_column"], probabilities, large).withColumns(
             {name: F.when(F.col("_column") == name, F.col("_value")) for name in columns}
         )
     else:
@@ -205,18 +216,22 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column, *further:
 
 
 def _narrow_to_task_size(
-    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], large: SizedTable | None = None
 ) -> DataFrame:
     """Weighted values with the same quantiles, of which no group has more than a task can take.
 
     Small groups are left as they are. The table of cells to read again then follows the number of
-    large groups, not the long tail, and can usually be broadcast.
+    large groups, not the long tail, and can usually be broadcast. ``large`` lists them, if they are known.
     """
     limit = task_rows(values.sparkSession)
     for resolution in _RESOLUTIONS:
         cell = _cell_number(resolution)
+        to_count = values
+        if large is not None and large.broadcastable:
+            to_count = lookup(values, large, large.frame.columns, "semi")
+        counted = _count_cells(to_count, keys, cell)
         cells = checkpoint(
-            _wanted_cells(_count_cells(values, keys, cell), keys, probabilities, limit // 100),
+            _wanted_cells(counted, keys, probabilities, limit // _SMALL_GROUPS_PER_TASK),
             most_rows=F.max("_open_rows"),
         )
         if not cells.rows:
