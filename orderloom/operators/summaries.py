@@ -86,6 +86,12 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     return revenue_by(by_day, "order_day", "product")
 
 
+def listed_revenue(totals: DataFrame, grain: str) -> DataFrame:
+    """``revenue_by`` a grain and product, from ``Rollup.by`` that grain, which needs no further grouping."""
+    revenue = F.coalesce(cents("revenue") / 100.0, F.lit(0.0))
+    return with_keys(totals, grain, "product").select(grain, "product", revenue.alias("revenue"))
+
+
 def hourly_heatmap(sales: DataFrame, edges: Sequence[int] = HOUR_EDGES) -> DataFrame:
     """Mean order revenue, to the cent, for each product and time of day that occur together."""
     return (

@@ -47,6 +47,8 @@ _SECTION_GRAINS = {
     "heatmap": "order_hour",
     "inventory_priority": "order_month",
 }
+# The sections that have a record for each row of their totals.
+_LISTED_TOTALS = ("monthly_revenue", "daily_revenue")
 
 
 class ReportRun:
@@ -96,6 +98,8 @@ class ReportRun:
     def _write(self, name: str) -> None:
         if name == PAGES:
             self._draft.write_pages(exports.number_pages(exports.orders_export(self._orders)))
+        elif name in _LISTED_TOTALS:
+            self._draft.write(name, summaries.listed_revenue(self._source_of(name), _SECTION_GRAINS[name]))
         else:
             self._draft.write(name, SECTION_BUILDERS[name](self._source_of(name)))
 

@@ -76,3 +76,16 @@ def test_products_are_looked_up_in_gzipped_sections(small, large):
 def test_flags_are_explained_from_gzipped_sections(small, large):
     assert all(path.endswith(".gz") for path in explain_flags(large).inputFiles())
     assert values(explain_flags(large)) == values(explain_flags(small)) != []
+
+
+def test_revenue_by_month_and_day_is_grouped_only_once(spark, orders, large, tmp_path):
+    sections = ["monthly_revenue", "daily_revenue"]
+    with settings(spark, SMALL_TASKS):
+        run = ReportRun(orders, str(tmp_path))
+        for grain in ("order_month", "order_day"):
+            run.rollup.by(grain)
+        with work_done(spark) as work:
+            run.write_sections(sections)
+    assert work.rows_shuffled == 0
+    for name in sections:
+        assert values(large.section(name)) == values(SECTION_BUILDERS[name](orders))
