@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
@@ -38,7 +38,8 @@ class Delivery:
     @classmethod
     def of_csv(cls, lines: DataFrame) -> "Delivery":
         """CSV files as numbered lines. Every line of a refused file is unreadable."""
-        parsed = stage(parse_lines(lines), "csv-orders")
+        marked = _kept_where(parse_lines(lines), F.isnotnull("reason"), "file_name", "line_no", "line")
+        parsed = stage(marked, "csv-orders")
         refused = check_headers(lines).where("NOT accepted")
         reasons = refused.select("file_name", F.concat(F.lit("missing: "), "missing_columns").alias("reason"))
         bad = parsed.where("reason IS NOT NULL").unionByName(
@@ -51,7 +52,8 @@ class Delivery:
     @classmethod
     def of_json(cls, messages: DataFrame) -> "Delivery":
         """Posted JSON orders."""
-        parsed, is_ok = stage(parse_messages(messages), "json-orders"), F.col("status") == "ok"
+        is_ok = F.col("status") == "ok"
+        parsed = stage(_kept_where(parse_messages(messages), ~is_ok, "message_id", "payload"), "json-orders")
         unreadable = parsed.where(~is_ok).select(F.col("message_id").cast("string"), "payload", "status")
         return cls(messages, parsed.where(is_ok).select(*ORDER_COLUMNS), unreadable)
 
@@ -103,6 +105,11 @@ def consolidate(
     )
 
 
+def _kept_where(parsed: DataFrame, unreadable: Column, *names: str) -> DataFrame:
+    """Blank the columns that only the quarantine needs in all other rows, so that no order is saved twice."""
+    return parsed.withColumns({name: F.when(unreadable, F.col(name)) for name in names})
+
+
 def _as_text(orders: DataFrame, source: str) -> DataFrame:
     """Orders in one layout for all sources, in which rows are equal exactly if they were before.
 

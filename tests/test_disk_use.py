@@ -1,11 +1,32 @@
 """What cleaning, merging and reporting shuffle and save on their way. All orders are made up."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderloom.operators.fills import FirstPass
+from orderloom.plans.consolidation import Delivery
 from orderloom.scaling.limits import TASK_ROWS_SETTING
+from orderloom.scaling.staging import stage
+from orderloom.schema import ORDER_COLUMNS
 from tests.support import settings, values
 from tests.work import work_done
 
 
+@pytest.fixture(scope="module")
+def numbered(spark):
+    return spark.range(10_000, numPartitions=1).selectExpr(
+        "id",
+        "string(id) AS order_id",
+        "concat('Lamp ', abs(xxhash64(id))) AS product",
+        "'Home' AS category",
+        "'1' AS qty",
+        "string(pmod(xxhash64(id, 1), 10000000000) / 100) AS unit_price",
+        "'0' AS discount",
+        "'North' AS region",
+        "timestamp_ntz'2024-01-05 10:00:00' AS order_date",
+    )
+
+
 def test_medians_shuffle_no_row_per_value_of_a_rare_product(spark):
     product = "if(id < 8000, 'Lamp', string(id div 40)) AS product"
     numbers = ["1d AS qty", "double(1 + id % 40) AS unit_price", "double(id % 40) AS discount"]
@@ -14,3 +35,17 @@ def test_medians_shuffle_no_row_per_value_of_a_rare_product(spark):
         medians = FirstPass(orders).product_fills().products.frame
     assert values(medians, "median_price", "median_discount") == [(20.5, 19.5)] * 401
     assert work.rows_shuffled < 2000
+
+
+def test_the_text_of_readable_deliveries_is_not_saved(spark, numbered):
+    as_line = F.when(F.col("id") == 0, ",".join(ORDER_COLUMNS)).otherwise(F.concat_ws(",", *ORDER_COLUMNS))
+    line_no = (F.col("id") + 1).cast("int")
+    lines = numbered.select(F.lit("a.csv"), line_no, as_line).toDF("file_name", "line_no", "line")
+    payload = F.to_json(F.struct(*ORDER_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"})
+    messages = numbered.where("id > 0").select("id", payload).toDF("message_id", "payload")
+    for read, delivered in [(Delivery.of_csv, lines), (Delivery.of_json, messages)]:
+        with work_done(spark) as work:
+            usable = read(delivered).usable
+        with work_done(spark) as orders_alone:
+            assert stage(usable).count() == 9999
+        assert work.bytes_written < 1.1 * orders_alone.bytes_written

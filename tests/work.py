@@ -16,6 +16,7 @@ class Work:
     rows_shuffled: int = 0
     most_shuffled_to_a_task: int = 0
     bytes_shuffled: int = 0
+    bytes_written: int = 0
 
     def scans_of(self, rows: int) -> int:
         """How often the stages read about that many rows."""
@@ -26,6 +27,7 @@ class Work:
         self.rows_read_by_stage[task["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        self.bytes_written += metrics["Output Metrics"]["Bytes Written"]
         received = metrics["Shuffle Read Metrics"]["Total Records Read"]
         self.most_shuffled_to_a_task = max(self.most_shuffled_to_a_task, received)
 
