@@ -57,7 +57,11 @@ def settled_versions(stored: DataFrame) -> DataFrame:
 
 def pending_versions(feed: DataFrame) -> DataFrame:
     """The latest message of each order id in the layout of ``VERSION_SCHEMA``."""
-    return latest_messages(feed).select(
+    return _as_pending(latest_messages(feed))
+
+
+def _as_pending(messages: DataFrame) -> DataFrame:
+    return messages.select(
         *ORDER_COLUMNS, F.lit("inserted").alias("origin"), *_ARRIVAL, F.lit(True).alias("pending")
     )
 
@@ -78,5 +82,6 @@ def resolve_versions(versions: DataFrame) -> DataFrame:
 
 def upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored orders after the feed's corrections and new orders."""
-    versions = settled_versions(stored).union(pending_versions(feed))
+    # Resolving picks the latest message anyway, and picking it here too would shuffle the feed twice.
+    versions = settled_versions(stored).union(_as_pending(with_keys(feed, "order_id")))
     return resolve_versions(versions).select(*ORDER_COLUMNS)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import merging
 from orderloom.operators.fills import FirstPass
 from orderloom.plans.consolidation import Delivery
 from orderloom.scaling.limits import TASK_ROWS_SETTING
@@ -49,3 +50,16 @@ def test_the_text_of_readable_deliveries_is_not_saved(spark, numbered):
         with work_done(spark) as orders_alone:
             assert stage(usable).count() == 9999
         assert work.bytes_written < 1.1 * orders_alone.bytes_written
+
+
+def test_an_upsert_shuffles_each_message_once(spark, numbered):
+    stored = numbered.where("id < 10").withColumn("qty", F.lit("7"))
+    arrival = {"feed_id": F.col("id"), "received_at": F.col("order_date")}
+    messages = numbered.where("id >= 5").withColumns({**arrival, "category": F.sha2("order_id", 512)})
+    stored, messages = stage(stored), stage(messages)
+    with work_done(spark) as once:
+        merging.latest_messages(messages).toArrow()
+    with work_done(spark) as work:
+        merged = merging.upsert(stored, messages).toArrow()
+    assert sorted(merged["qty"].to_pylist()) == ["1"] * 9995 + ["7"] * 5
+    assert work.bytes_shuffled < 1.5 * once.bytes_shuffled
