@@ -94,7 +94,7 @@ def repaired_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Ten ``metric, value`` rows that count what each stage removed or repaired."""
-    run = Cleaning(_remember_raw(raw, "product"), rules=rules)
+    run = Cleaning(raw, rules=rules, originals=["product"])
     counts = {name: F.lit(run.counts[name]).cast("long") for name in _AUDITED_COUNTS}
     counts["fraud_rows"] = F.count_if("is_fraud")
     # Wrapped in a struct, a null name counts as one more value.

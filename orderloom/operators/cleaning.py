@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import DEFAULT_RULES, CleaningRules
@@ -42,9 +42,10 @@ class DataQualityError(ValueError):
     """Strict mode found orders that break a quality rule."""
 
 
-def _standardize_distinct(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+def _standardize_distinct(raw: DataFrame, rules: CleaningRules, originals: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, standardized, with ``_MARKS`` that record what that changed."""
-    marked = rows.parse_numbers(rows.count_copies(raw, "_copies"), rules=rules).withColumns(
+    copied = raw.withColumns({f"raw_{name}": F.col(name) for name in originals})
+    marked = rows.parse_numbers(rows.count_copies(copied, "_copies"), rules=rules).withColumns(
         {
             "_spelling": F.col("product"),
             "_unknown_region": F.col("region") == rules.unknown_region,
@@ -52,7 +53,14 @@ def _standardize_distinct(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         }
     )
     standardized = rows.standardize(marked, rules, rows.common_spellings(raw))
-    return standardized.withColumn("_recased", F.col("product") != F.col("_spelling")).drop("_spelling")
+    changes = {f"raw_{name}": _original_if_lost(name) for name in originals}
+    changes["_recased"] = F.col("product") != F.col("_spelling")
+    return standardized.withColumns(changes).drop("_spelling")
+
+
+def _original_if_lost(name: str) -> Column:
+    original = F.col(f"raw_{name}")
+    return F.when(original != F.col(name), original)
 
 
 class Cleaning:
@@ -61,6 +69,9 @@ class Cleaning:
     With ``by``, every group of rows (a shop's file, a day's batch) is cleaned on its own, with its
     own medians and threshold. With ``strict``, prices that are not positive stop the run; without,
     they are logged and kept.
+
+    Each column in ``originals`` gets an extra one, ``raw_<name>``. It has the delivered value where a name
+    was changed, and is null elsewhere.
     """
 
     def __init__(
@@ -70,12 +81,13 @@ class Cleaning:
         by: Sequence[str] = (),
         rules: CleaningRules = DEFAULT_RULES,
         strict: bool = False,
+        originals: Sequence[str] = (),
     ):
         require_columns(raw, [*ORDER_COLUMNS, *by])
         self.by = tuple(by)
         self.rules = rules
-        self._extra_columns = all_columns(raw.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS))
-        self._distinct = stage(_standardize_distinct(raw, rules), "distinct-orders")
+        self._distinct = stage(_standardize_distinct(raw, rules, originals), "distinct-orders")
+        self._extra_columns = all_columns(self._distinct.drop(*ORDER_COLUMNS, *DERIVED_COLUMNS, *_MARKS))
         counts = {name: F.expr(count) for name, count in STAGE_COUNTS.items()}
         self._first_pass = FirstPass(self._distinct, by, **counts)
         self.counts = self._first_pass.sums

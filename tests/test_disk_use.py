@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import merging
+from orderloom.operators import audit, merging
+from orderloom.operators.cleaning import Cleaning
 from orderloom.operators.fills import FirstPass
 from orderloom.plans.consolidation import Delivery
 from orderloom.scaling.limits import TASK_ROWS_SETTING
 from orderloom.scaling.staging import stage
 from orderloom.schema import ORDER_COLUMNS
-from tests.support import settings, values
+from tests.support import by_key, settings, values
 from tests.work import work_done
 
 
@@ -63,3 +64,14 @@ def test_an_upsert_shuffles_each_message_once(spark, numbered):
         merged = merging.upsert(stored, messages).toArrow()
     assert sorted(merged["qty"].to_pylist()) == ["1"] * 9995 + ["7"] * 5
     assert work.bytes_shuffled < 1.5 * once.bytes_shuffled
+
+
+def test_the_audit_saves_only_the_spellings_that_change(spark, numbered):
+    spelling = F.expr("CASE id WHEN 0 THEN 'DESK' WHEN 1 THEN 'Desk' WHEN 2 THEN NULL ELSE product END")
+    raw = numbered.withColumn("product", spelling).drop("id")
+    with work_done(spark) as cleaning:
+        Cleaning(raw)
+    with work_done(spark) as work:
+        counts = by_key(audit.cleaning_audit(raw), "metric", "value")
+    assert (counts["products_before"], counts["products_after"]) == (10_000, 9999)
+    assert work.bytes_written < 1.1 * cleaning.bytes_written
