@@ -25,11 +25,6 @@ _AUDITED_COUNTS = (
 )
 
 
-def _remember_raw(raw: DataFrame, *names: str) -> DataFrame:
-    """Copy columns to ``raw_<name>``, which cleaning passes through untouched."""
-    return require_columns(raw).withColumns({f"raw_{name}": F.col(name) for name in names})
-
-
 def _as_rows(frame: DataFrame, label: str, value: str, measures: dict[str, Column]) -> DataFrame:
     """Aggregate in one pass and give each measure a row of its own."""
     totals = frame.agg(*[measure.alias(name) for name, measure in measures.items()])
@@ -65,7 +60,7 @@ def product_spellings(raw: DataFrame) -> DataFrame:
 
 def repaired_values(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row for every price and discount that cleaning fills: raw text, new value and source."""
-    filled = Cleaning(_remember_raw(raw, "unit_price", "discount"), rules=rules).filled
+    filled = Cleaning(raw, rules=rules, originals=["unit_price", "discount"]).filled
 
     def repair(field: str, source: str, out_of_range: Column) -> Column:
         reason = (

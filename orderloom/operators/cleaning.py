@@ -16,7 +16,7 @@ from orderloom.operators import rows
 from orderloom.operators.fills import FillValues, FirstPass, fill_table
 from orderloom.operators.outliers import flag_fraud, revenue_thresholds
 from orderloom.scaling.staging import fetched, stage
-from orderloom.schema import ORDER_COLUMNS, all_columns, require_columns
+from orderloom.schema import NUMBER_COLUMNS, ORDER_COLUMNS, all_columns, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def _standardize_distinct(raw: DataFrame, rules: CleaningRules, originals: Seque
 
 def _original_if_lost(name: str) -> Column:
     original = F.col(f"raw_{name}")
-    return F.when(original != F.col(name), original)
+    return F.when(F.isnull(name) if name in NUMBER_COLUMNS else original != F.col(name), original)
 
 
 class Cleaning:
@@ -71,7 +71,7 @@ class Cleaning:
     they are logged and kept.
 
     Each column in ``originals`` gets an extra one, ``raw_<name>``. It has the delivered value where a name
-    was changed, and is null elsewhere.
+    was changed or a number has to be filled, and is null elsewhere.
     """
 
     def __init__(

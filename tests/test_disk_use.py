@@ -75,3 +75,14 @@ def test_the_audit_saves_only_the_spellings_that_change(spark, numbered):
         counts = by_key(audit.cleaning_audit(raw), "metric", "value")
     assert (counts["products_before"], counts["products_after"]) == (10_000, 9999)
     assert work.bytes_written < 1.1 * cleaning.bytes_written
+
+
+def test_the_repair_log_saves_only_the_texts_that_it_lists(spark, numbered):
+    gaps = {"unit_price": "if(id = 0, 'N/A', unit_price)", "discount": "if(id = 1, '150', discount)"}
+    raw = numbered.withColumns({name: F.expr(text) for name, text in gaps.items()}).drop("id")
+    with work_done(spark) as cleaning:
+        Cleaning(raw)
+    with work_done(spark) as work:
+        repairs = values(audit.repaired_values(raw), "raw_value", "reason")
+    assert repairs == [("150", "above_100"), ("N/A", "unreadable")]
+    assert work.bytes_written < 1.1 * cleaning.bytes_written
