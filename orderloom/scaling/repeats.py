@@ -1,21 +1,32 @@
 """Finding equal rows without holding or shuffling the many that occur only once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType
 
-from orderloom.scaling.limits import overfills_tasks
+from orderloom.scaling.joins import lookup
+from orderloom.scaling.limits import likely_tasks, overfills_tasks, task_rows
 from orderloom.scaling.sieve import with_suspects
 from orderloom.scaling.staging import checkpoint
 from orderloom.schema import all_columns
 
+# A hash is a bucket and 32 more bits. A bucket gets about an eighth of the hashes that one task reads.
+_BUCKETS_PER_TASK = 8
+# Spark takes a source of unknown size to be huge, which would give every row a bucket of its own.
+_MOST_BUCKETS = 2**16
+
 
 def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
     """One row per set of equal rows, with the size of the set under ``name``; nulls equal nulls.
 
     Grouping keeps a task's whole share in memory. So a large table is first searched for repeated
     hashes, and only the rows that may have one are grouped, by their values. It is then read three times,
-    and must give the same rows each time. Tasks count their own copies, so a much-repeated row overloads none.
+    and must give the same rows each time. Tasks count their own copies, so a much-repeated row overloads
+    none.
     """
     columns = all_columns(frame)
 
@@ -25,16 +36,21 @@ def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
     if not overfills_tasks(frame):
         return counted(frame)
     content = [column for column, declared in zip(columns, frame.schema) if _hashes_alike(declared.dataType)]
-    hashed = frame.withColumn("_row_hash", F.xxhash64(F.lit(0), *content))
-    repeated = checkpoint(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"))
-    sifted = with_suspects(hashed, repeated, ["_row_hash"])
+    buckets = min(_BUCKETS_PER_TASK * likely_tasks(frame), _MOST_BUCKETS)
+    hashed = frame.withColumn("_row_hash", F.pmod(F.xxhash64(F.lit(0), *content), F.lit(buckets << 32)))
+    repeated = checkpoint(_repeated_hashes(hashed.select("_row_hash")))
+    if repeated.broadcastable:
+        suspects, others = (lookup(hashed, repeated, ["_row_hash"], how) for how in ("semi", "anti"))
+    else:
+        sifted = with_suspects(hashed, repeated, ["_row_hash"])
+        suspects, others = sifted.where("_suspect"), sifted.where("NOT _suspect")
     # Grouping turns -0.0 into 0.0, and so does adding 0.
     as_grouped = [
         (column + F.lit(0).cast(kind)).alias(label) if kind in ("float", "double") else column
         for column, (label, kind) in zip(columns, frame.dtypes)
     ]
-    single = sifted.where("NOT _suspect").select(*as_grouped, F.lit(1).cast("long").alias(name))
-    return single.union(counted(sifted.where("_suspect")))
+    single = others.select(*as_grouped, F.lit(1).cast("long").alias(name))
+    return single.union(counted(suspects))
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:
@@ -42,6 +58,43 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     return count_equal_rows(frame, "_copies").drop("_copies")
 
 
+def _repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """Each ``_row_hash`` that occurs more than once.
+
+    An aggregate would hold an entry for every row of a task. Here a task sorts about ``task_rows`` hashes at
+    a time and sends them to their buckets in four bytes each, none more than twice. Buckets are searched
+    one by one. The functions are nested so that executors need not import this package.
+    """
+    run_rows = task_rows(hashes.sparkSession)
+
+    def packed(run: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, counts = np.unique(np.concatenate(run), return_counts=True)
+        sent = np.repeat(distinct, np.minimum(counts, 2))
+        buckets, starts = np.unique(sent >> 32, return_index=True)
+        parts = [part.tobytes() for part in np.split(sent.astype("<u4"), starts[1:])]
+        return pa.record_batch({"bucket": buckets, "low_bits": pa.array(parts, pa.binary())})
+
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, held = [], 0
+        for batch in batches:
+            run.append(batch.column(0).to_numpy())
+            held += batch.num_rows
+            if held >= run_rows:
+                yield packed(run)
+                run, held = [], 0
+        if held:
+            yield packed(run)
+
+    def repeated(parts: pa.Table) -> pa.Table:
+        low_bits = np.frombuffer(b"".join(parts["low_bits"].to_pylist()), "<u4")
+        distinct, counts = np.unique(low_bits, return_counts=True)
+        high_bits = parts["bucket"][0].as_py() << 32
+        return pa.table({"_row_hash": distinct[counts > 1].astype(np.int64) | high_bits})
+
+    by_bucket = hashes.mapInArrow(in_runs, "bucket long, low_bits binary").groupBy("bucket")
+    return by_bucket.applyInArrow(repeated, "_row_hash long")
+
+
 def _hashes_alike(kind: DataType) -> bool:
     """Whether equal values surely have one hash. Collated texts and the entries of maps need not."""
     return kind == StringType() if isinstance(kind, StringType) else isinstance(kind, AtomicType)

@@ -10,6 +10,7 @@ from orderloom.plans.consolidation import Delivery, consolidate
 from orderloom.plans.order_tables import CurrentOrders
 from orderloom.scaling.limits import TASK_ROWS_SETTING
 from orderloom.scaling.repeats import count_equal_rows
+from orderloom.schema import ORDER_COLUMNS
 from tests.support import settings, table, values
 from tests.work import work_done
 
@@ -28,6 +29,19 @@ def share_shuffled(spark, folder, job) -> float:
     return work.bytes_shuffled / grouping.bytes_shuffled
 
 
+def memory_growth(spark, job) -> float:
+    """How the memory of the largest task grows with ten times the made-up orders in as many tasks."""
+    peaks = []
+    for rows in (60_000, 600_000):
+        columns = [f"string(id % {rows - 100}) AS order_id", "timestamp_ntz'2024-01-05' AS order_date"]
+        columns += [f"'1' AS {name}" for name in ORDER_COLUMNS if not name.startswith("order_")]
+        raw = spark.range(rows, numPartitions=2).selectExpr(*columns)
+        with settings(spark, {TASK_ROWS_SETTING: "10000"}), work_done(spark) as work:
+            assert job(raw).toArrow().num_rows == rows - 100
+        peaks.append(work.most_task_memory)
+    return peaks[1] / peaks[0]
+
+
 def test_sifted_counts_equal_plain_grouping(spark, large_data_plans):
     same_hash = [("a", None, 1.0, [1]), (None, "a", 1.0, [1]), (None, "a", 1.0, [2])]
     zeros = [("z", "z", 0.0, None), ("z", "z", -0.0, None), ("lone", "z", -0.0, None)]
@@ -93,3 +107,7 @@ def test_starting_the_current_orders_shuffles_few_whole_rows(spark, tmp_path):
     current = CurrentOrders(spark, f"{tmp_path}/current")
     assert share_shuffled(spark, tmp_path, current.initialize) < 0.4
     assert current.read().count() == 9900
+
+
+def test_dropping_duplicates_of_more_rows_takes_no_more_memory(spark):
+    assert memory_growth(spark, drop_duplicate_rows) < 1.5

@@ -17,6 +17,7 @@ class Work:
     most_shuffled_to_a_task: int = 0
     bytes_shuffled: int = 0
     bytes_written: int = 0
+    most_task_memory: int = 0
 
     def scans_of(self, rows: int) -> int:
         """How often the stages read about that many rows."""
@@ -28,6 +29,7 @@ class Work:
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.bytes_written += metrics["Output Metrics"]["Bytes Written"]
+        self.most_task_memory = max(self.most_task_memory, metrics["Peak Execution Memory"])
         received = metrics["Shuffle Read Metrics"]["Total Records Read"]
         self.most_shuffled_to_a_task = max(self.most_shuffled_to_a_task, received)
 
