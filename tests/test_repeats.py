@@ -111,3 +111,7 @@ def test_starting_the_current_orders_shuffles_few_whole_rows(spark, tmp_path):
 
 def test_dropping_duplicates_of_more_rows_takes_no_more_memory(spark):
     assert memory_growth(spark, drop_duplicate_rows) < 1.5
+
+
+def test_planting_defects_in_more_rows_takes_no_more_memory(spark):
+    assert memory_growth(spark, lambda raw: defects.inject_defects(drop_duplicate_rows(raw))) < 1.5
