@@ -115,3 +115,10 @@ def test_dropping_duplicates_of_more_rows_takes_no_more_memory(spark):
 
 def test_planting_defects_in_more_rows_takes_no_more_memory(spark):
     assert memory_growth(spark, lambda raw: defects.inject_defects(drop_duplicate_rows(raw))) < 1.5
+
+
+def test_adding_copies_to_more_rows_takes_no_more_memory(spark):
+    def originals(raw):
+        return defects.inject_duplicates(drop_duplicate_rows(raw)).where("copy_no = 0")
+
+    assert memory_growth(spark, originals) < 1.5
