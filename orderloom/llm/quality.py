@@ -8,8 +8,6 @@ about 0 or more for text like the trusted ones, and well below 0 for what only t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,8 @@ from orderloom.schema import all_columns
 # A token is a run of characters from "A" upwards, or of the digits and punctuation that come before it,
 # so "word###" shows its "###". Plain ranges match much faster than named classes.
 _TOKEN_PATTERN = r"[^\x00-@]+|[!-@]+"
+# Stands before the first token of a text.
+_START = ""
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
 # Near copies are told by this many windows of a text, those with the smallest hashes.
@@ -66,36 +66,43 @@ class QualityModel:
 def _mean_ratio(text: Column, table: Column, buckets: int) -> Column:
     def of_pair(previous: Column, current: Column) -> Column:
         unigram, bigram = _ngram_buckets(current, previous, buckets)
-        return table[unigram] + table[bigram]
+        return F.coalesce(table[unigram] + table[bigram], F.lit(0.0))
 
     def of_words(hashes: Column) -> Column:
-        return _sum(F.zip_with(*_neighbours(hashes), of_pair), F.lit(0.0))
+        return _sum(F.zip_with(_delayed(hashes, F.hash(F.lit(_START))), hashes, of_pair), F.lit(0.0))
 
     def plus_onset(total: Column, token: Column) -> Column:
         return total + table[_onset_bucket(token, buckets)]
 
     def mean(tokens: Column) -> Column:
         total = _let(F.transform(tokens, lambda token: F.hash(token)), of_words)
-        total = F.aggregate(_neighbours(tokens)[1], total, plus_onset)
-        return total / F.greatest(3 * (F.size(tokens) - 1), F.lit(1))
+        return F.aggregate(tokens, total, plus_onset) / F.greatest(3 * F.size(tokens), F.lit(1))
 
     return _let(_tokens(text), mean)
 
 
 def fit_quality_model(
-    raw: DataFrame, trusted: DataFrame, *, bucket_bits: int = 18, smoothing: float = 1.0
+    raw: DataFrame, trusted: DataFrame | Column, *, bucket_bits: int = 18, smoothing: float = 1.0
 ) -> QualityModel:
     """Count the n-grams of every ``text`` of both tables, and set the threshold on held-out trusted texts.
 
+    If the trusted texts are rows of ``raw``, ``trusted`` can be the condition that picks them. The model is
+    the same, but they are then sketched and counted once instead of twice.
+
     A much-copied good document must not look like what only the raw corpus has, so the copies and near
     copies of a text share one vote. Much-copied junk, too, is therefore judged as a lone copy would be.
     ``smoothing`` is added to the counts of every bucket, and so fades as they grow. If either table has no
     n-gram, all ratios are 1. Texts are shuffled only if too many have copies to broadcast their digests.
     """
     buckets = 2**bucket_bits
-    weighted = _with_weights(trusted)
-    halves = [weighted.where(F.pmod(F.hash("text"), F.lit(2)) == half) for half in (0, 1)]
-    in_raw, *in_halves = _counts([_with_weights(raw), *halves], buckets)
+    texts = _marked(raw, trusted)
+    sketches = _sketches(texts)
+    weighted = _with_weights(texts, sketches.where("is_trusted"))
+    is_half = [F.col("is_trusted") & (F.pmod(F.hash("text"), F.lit(2)) == half) for half in (0, 1)]
+    halves = [weighted.where(each) for each in is_half]
+    with_both = _with_weights(weighted, sketches.where("is_raw"), "raw_weight")
+    votes = [F.when(each, F.col("weight")) for each in is_half]
+    in_raw, *in_halves = _counts(with_both, [F.when(F.col("is_raw"), F.col("raw_weight")), *votes], buckets)
     if not in_raw.any():
         return QualityModel((0.0,) * buckets)
     in_trusted = sum(in_halves)
@@ -122,56 +129,79 @@ def _held_out_threshold(parts: Sequence[DataFrame], models: Sequence[QualityMode
     return float(lowest - _THRESHOLD_MARGIN)
 
 
-def _counts(corpora: Sequence[DataFrame], buckets: int) -> np.ndarray:
-    """Weighted n-grams by corpus and bucket. Tasks add up their own, and a row per total is fetched."""
+def _marked(raw: DataFrame, trusted: DataFrame | Column) -> DataFrame:
+    """``text, is_raw, is_trusted`` for the rows of both corpora."""
+
+    def marks(corpus: DataFrame, is_raw: bool, is_trusted: Column | bool) -> DataFrame:
+        return corpus.select("text", F.lit(is_raw).alias("is_raw"), F.lit(is_trusted).alias("is_trusted"))
+
+    if isinstance(trusted, Column):
+        return marks(raw, True, trusted)
+    return marks(raw, True, False).union(marks(trusted, False, True))
 
-    def cells(number: int, corpus: DataFrame) -> DataFrame:
-        texts = corpus.select("weight", _tokens(F.col("text")).alias("tokens"))
-        pairs = F.inline(F.arrays_zip(*_neighbours(F.col("tokens")))).alias("previous", "current")
-        found = _ngram_buckets(F.hash("current"), F.hash("previous"), buckets)
-        found += (_onset_bucket(F.col("current"), buckets),)
-        each = F.explode(F.array(*(number * buckets + bucket for bucket in found)))
-        return texts.select("weight", pairs).select("weight", each.alias("cell"))
 
-    ngrams = reduce(lambda one, other: one.union(other), starmap(cells, enumerate(corpora)))
-    totals = ngrams.groupBy("cell").agg(F.sum("weight").alias("total")).toArrow()
-    counts = np.zeros((len(corpora), buckets))
-    counts.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+def _counts(corpus: DataFrame, weights: Sequence[Column], buckets: int) -> np.ndarray:
+    """N-grams by weight and bucket, in one pass. Tasks add up their own; a row per bucket is fetched."""
+    named = {f"weight_{number}": F.coalesce(weight, F.lit(0.0)) for number, weight in enumerate(weights)}
+    texts = corpus.withColumns(named).select(*named, _tokens(F.col("text")).alias("tokens"))
+    zipped = F.arrays_zip(_delayed(F.col("tokens"), F.lit(_START)), "tokens")
+    pairs = texts.select(*named, F.inline(zipped).alias("previous", "current"))
+    hashed = pairs.where(F.isnotnull("current")).withColumn("hashed", F.hash("current"))
+    unigram, bigram = _ngram_buckets(F.col("hashed"), F.hash("previous"), buckets)
+    kinds = {"unigram": unigram, "bigram": bigram, "onset": _onset_bucket(F.col("current"), buckets)}
+    ngrams = hashed.withColumns(kinds).unpivot(list(named), list(kinds), "kind", "bucket")
+    totals = ngrams.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in named]).toArrow()
+    counts = np.zeros((len(weights), buckets))
+    counts[:, totals["bucket"].to_numpy()] = [totals[name].to_numpy() for name in named]
     return counts
 
 
-def _with_weights(corpus: DataFrame) -> DataFrame:
-    """``text, weight``: 1 over the number of rows that are the text or a near copy of it.
+def _sketches(corpus: DataFrame) -> DataFrame:
+    """The rows, saved with a ``digest`` and a ``sketch`` in place of their text."""
+    sketched = corpus.withColumns({"digest": F.xxhash64("text"), "sketch": _sketch(F.col("text"))})
+    return stage(sketched.drop("text"), "sketches")
+
+
+def _with_weights(corpus: DataFrame, sketches: DataFrame | None = None, name: str = "weight") -> DataFrame:
+    """Add 1 over the number of ``sketches``, by default the corpus's own, of the text or a near copy of it.
 
     That number is the median, over the windows of the text's sketch, of the rows whose sketch has the
     window. So it does not depend on the rest of the corpus, and a few shared lines make no near copy.
     """
-    texts = corpus.select("text", F.xxhash64("text").alias("digest"))
-    sketches = stage(texts.select("digest", _sketch(F.col("text")).alias("sketch")), "sketches")
+    texts = corpus.withColumn("digest", F.xxhash64("text"))
+    sketches = _sketches(corpus.select("text")) if sketches is None else sketches
     windows = sketches.select("digest", F.size("sketch").alias("size"), F.explode("sketch").alias("window"))
     shared = checkpoint(windows.groupBy("window").count().where("count > 1"))
     found = lookup(windows, shared, ["window"], "inner").distinct()
     median = F.get(F.sort_array(F.collect_list("count"), asc=False), F.shiftright("size", 1))
     copies = found.groupBy("digest", "size").agg(median.alias("copies"))
     copied = checkpoint(copies.where("copies > 1").drop("size"))
-    weight = (1 / F.coalesce("copies", F.lit(1))).alias("weight")
-    return joined(texts, copied, ["digest"]).select("text", weight)
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    return joined(texts, copied, ["digest"]).withColumn(name, weight).drop("digest", "copies")
 
 
 def _sketch(text: Column) -> Column:
     """The smallest hashes of a text's windows. A text that is shorter than a window counts as one."""
+    windows = _window_hashes(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))
+    return F.slice(F.array_distinct(F.sort_array(windows)), 1, _SKETCH_WINDOWS)
 
-    def hashes(words: Column) -> Column:
-        def window(first: Column, start: Column) -> Column:
-            # A slice would copy all words of the text for every window.
-            later = [F.get(words, start + shift) for shift in range(1, _WINDOW_WORDS)]
-            return F.xxhash64(first, *later)
 
-        n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(1))
-        return F.transform(F.slice(words, 1, n_windows), window)
+def _window_hashes(words: Column) -> Column:
+    """The hash of each window of the words, in order. Fewer words than a window count as one.
 
-    windows = _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), hashes)
-    return F.slice(F.sort_array(F.array_distinct(windows)), 1, _SKETCH_WINDOWS)
+    Spark interprets a lambda, and makes an object of every number in it and of every word that it reads from
+    a row. So the words are read once and delayed step by step, which puts a whole window at one index.
+    """
+
+    def lined_up(*delayed: Column) -> Column:
+        if len(delayed) < _WINDOW_WORDS:
+            return _let(_delayed(delayed[0]), lambda further: lined_up(further, *delayed))
+        *earlier, ends = delayed
+        hashes = F.transform(ends, lambda last, at: F.xxhash64(*[F.get(each, at) for each in earlier], last))
+        n_words = F.size(ends) - 1
+        return F.slice(hashes, 1 + F.greatest(F.least(n_words, F.lit(_WINDOW_WORDS)), F.lit(1)), F.size(ends))
+
+    return _let(_delayed(words), lined_up)
 
 
 def assess_quality(
@@ -208,13 +238,13 @@ def _judged(documents: DataFrame, carried: Column, model: QualityModel, rules: Q
             "words": F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)),
         }
-    )
+    ).withColumn("hashes", _window_hashes(F.col("words")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL_PATTERN)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _let(F.col("words"), _repeated_words),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("hashes")),
     }
     measures = {name: count.cast("long") for name, count in counts.items()}
     measured = split.withColumns(measures)
@@ -240,9 +270,13 @@ def _neighbours(entries: Column) -> list[Column]:
     return [F.slice(entries, first, F.greatest(F.size(entries) - 1, F.lit(0))) for first in (1, 2)]
 
 
+def _delayed(entries: Column, first: Column | None = None) -> Column:
+    """The entries after ``first``, or after a null. Around a lambda, ``array_prepend`` is far slower."""
+    return F.concat(F.array(F.lit(first)), entries)
+
+
 def _tokens(text: Column) -> Column:
-    """The tokens of a text, after an empty one that stands for its start."""
-    return F.array_prepend(F.regexp_extract_all(text, F.lit(_TOKEN_PATTERN), 0), "")
+    return F.regexp_extract_all(text, F.lit(_TOKEN_PATTERN), 0)
 
 
 def _ngram_buckets(current: Column, previous: Column, buckets: int) -> tuple[Column, Column]:
@@ -258,9 +292,8 @@ def _onset_bucket(token: Column, buckets: int) -> Column:
     return F.hash(F.substring(token, 1, 2), F.lit(0)).bitwiseAND(buckets - 1)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. Hashes find the candidates, and their words decide."""
-    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """How many words lie in a repeated window. ``_window_hashes`` find the candidates; their words decide."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + shift] for shift in range(_WINDOW_WORDS)]
@@ -273,14 +306,11 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW_WORDS)))
         return _sum(added, F.lit(0))
 
-    def repeated(hashes: Column) -> Column:
-        keys = F.transform(hashes, lambda each, start: F.shiftleft(each, 32).bitwiseOR(start))
-        alike = _twins(keys, lambda one, other: F.shiftrightunsigned(one.bitwiseXOR(other), 32) == 0)
-        candidates = F.transform(F.array_distinct(alike), spelled_out)
-        starts = F.sort_array(_twins(candidates, lambda one, other: one["words"] == other["words"])["start"])
-        return F.when(F.size(F.array_distinct(hashes)) < n_windows, _let(starts, covered)).otherwise(0)
-
-    return _let(F.transform(F.slice(words, 1, n_windows), lambda _, at: F.xxhash64(*window(at))), repeated)
+    keys = F.transform(hashes, lambda each, start: F.shiftleft(each, 32).bitwiseOR(start))
+    alike = _twins(keys, lambda one, other: F.shiftrightunsigned(one.bitwiseXOR(other), 32) == 0)
+    candidates = F.transform(F.array_distinct(alike), spelled_out)
+    starts = F.sort_array(_twins(candidates, lambda one, other: one["words"] == other["words"])["start"])
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered)).otherwise(0)
 
 
 def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import packing, quality, toxicity
 from orderloom.llm.mixing import Source
-from orderloom.llm.selection import matching
+from orderloom.llm.selection import joined
 from orderloom.llm.tokenizing import Encoder, tokenizer_path
 from orderloom.scaling.staging import checkpoint
 
@@ -45,7 +45,8 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """All documents as the raw corpus, and those labelled with ``quality`` 1 as the trusted ones."""
     trusted = checkpoint(labels.where(F.col("quality") == 1).select("doc_id").distinct())
-    return quality.fit_quality_model(documents, matching(documents, trusted))
+    marks = trusted.select("doc_id", F.lit(True).alias("_trusted"))
+    return quality.fit_quality_model(joined(documents, marks, ["doc_id"]), F.isnotnull("_trusted"))
 
 
 def source_weights(sources: list[Source]) -> list[int]:

@@ -18,6 +18,7 @@ from orderloom.llm.quality import (
 )
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_table, by_key, physical_plan, run_sql, values
+from tests.work import work_done
 
 NEUTRAL = QualityModel((0.0,) * 4)
 
@@ -134,6 +135,28 @@ def test_a_sketch_has_the_smallest_hashes_of_the_whole_windows(spark):
     assert values(split.select(quality._sketch(F.col("text")) == expected)) == [(True,)] * 3
 
 
+def test_a_sketch_counts_a_short_text_as_one_window(spark):
+    texts = documents(spark, [(n, " ".join("abcdefg"[:n])) for n in range(8)] + [(8, None)])
+    sizes = by_key(texts.withColumn("size", F.array_size(quality._sketch(F.col("text")))), "doc_id", "size")
+    assert [sizes[n] for n in range(9)] == [0, 1, 1, 1, 1, 1, 2, 3, None]
+
+
+def test_scoring_makes_no_copies_of_the_tokens(spark):
+    plan = physical_plan(NEUTRAL.scored(documents(spark, odd_rows()).repartition(2)))
+    assert "[!-@]" in plan and not re.search(r"array_insert|slice\(", plan)
+
+
+def test_trusting_rows_by_a_condition_gives_the_same_model_for_less_work(spark):
+    corpus = documents(spark, [(n, prose(n % 50, 80)) for n in range(100, 160)] + odd_rows())
+    is_trusted = F.col("doc_id") % 3 != 0
+    with work_done(spark) as as_table:
+        expected = fit_quality_model(corpus, corpus.where(is_trusted), bucket_bits=10)
+    with work_done(spark) as work:
+        found = fit_quality_model(corpus, is_trusted, bucket_bits=10)
+    assert found == expected
+    assert work.rows_shuffled < 0.75 * as_table.rows_shuffled
+
+
 def test_the_base_measures_equal_their_sql(spark, shop):
     found = queries.quality_verdicts(spark, shop).drop("kept", "log_ratio")
     assert_same_table(found.toArrow(), run_sql(queries.BASE_QUALITY_SQL, shop))
