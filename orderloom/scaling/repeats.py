@@ -38,7 +38,7 @@ def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
     content = [column for column, declared in zip(columns, frame.schema) if _hashes_alike(declared.dataType)]
     buckets = min(_BUCKETS_PER_TASK * likely_tasks(frame), _MOST_BUCKETS)
     hashed = frame.withColumn("_row_hash", F.pmod(F.xxhash64(F.lit(0), *content), F.lit(buckets << 32)))
-    repeated = checkpoint(_repeated_hashes(hashed.select("_row_hash")))
+    repeated = checkpoint(_repeated_hashes(hashed.select("_row_hash"), buckets // _BUCKETS_PER_TASK))
     if repeated.broadcastable:
         suspects, others = (lookup(hashed, repeated, ["_row_hash"], how) for how in ("semi", "anti"))
     else:
@@ -58,8 +58,8 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     return count_equal_rows(frame, "_copies").drop("_copies")
 
 
-def _repeated_hashes(hashes: DataFrame) -> DataFrame:
-    """Each ``_row_hash`` that occurs more than once.
+def _repeated_hashes(hashes: DataFrame, tasks: int) -> DataFrame:
+    """Each ``_row_hash`` that occurs more than once, found by that many ``tasks``.
 
     An aggregate would hold an entry for every row of a task. Here a task sorts about ``task_rows`` hashes at
     a time and sends them to their buckets in four bytes each, none more than twice. Buckets are searched
@@ -91,8 +91,8 @@ def _repeated_hashes(hashes: DataFrame) -> DataFrame:
         high_bits = parts["bucket"][0].as_py() << 32
         return pa.table({"_row_hash": distinct[counts > 1].astype(np.int64) | high_bits})
 
-    by_bucket = hashes.mapInArrow(in_runs, "bucket long, low_bits binary").groupBy("bucket")
-    return by_bucket.applyInArrow(repeated, "_row_hash long")
+    dealt = hashes.mapInArrow(in_runs, "bucket long, low_bits binary").repartition(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(repeated, "_row_hash long")
 
 
 def _hashes_alike(kind: DataType) -> bool:
