@@ -11,46 +11,60 @@ from pyspark.sql.types import AtomicType, DataType, StringType
 from orderloom.scaling.joins import lookup
 from orderloom.scaling.limits import likely_tasks, overfills_tasks, task_rows
 from orderloom.scaling.sieve import with_suspects
-from orderloom.scaling.staging import checkpoint
+from orderloom.scaling.staging import SizedTable, checkpoint
 from orderloom.schema import all_columns
 
 # A hash is a bucket and 32 more bits. A bucket gets about an eighth of the hashes that one task reads.
 _BUCKETS_PER_TASK = 8
 # Spark takes a source of unknown size to be huge, which would give every row a bucket of its own.
 _MOST_BUCKETS = 2**16
+# What ``checkpoint`` measures for a row that holds nothing but a hash.
+_HASH_ROW_BYTES = 16
+# A row with more copies than this is counted before they are shuffled. Few rows can have that many.
+_MOST_SHUFFLED_COPIES = 1000
+# Sifting lets some single rows through. One task can group those of this many scans.
+_SCANS_PER_TASK = 8
 
 
 def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
     """One row per set of equal rows, with the size of the set under ``name``; nulls equal nulls.
 
     Grouping keeps a task's whole share in memory. So a large table is first searched for repeated
-    hashes, and only the rows that may have one are grouped, by their values. It is then read three times,
-    and must give the same rows each time. Tasks count their own copies, so a much-repeated row overloads
-    none.
+    hashes, and only the rows that may have one are grouped, by their values. If those are too many for a
+    task, they are first dealt to tasks of about ``task_rows`` each. The table is read three or four times,
+    and must give the same rows each time. Tasks count their own copies of a much-repeated row, so it
+    overloads none.
     """
     columns = all_columns(frame)
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*columns).agg(F.count("*").alias(name))
+    def counted(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        return rows.groupBy(*dealt_by, *columns).agg(F.count("*").alias(name)).drop(*dealt_by)
 
     if not overfills_tasks(frame):
         return counted(frame)
     content = [column for column, declared in zip(columns, frame.schema) if _hashes_alike(declared.dataType)]
     buckets = min(_BUCKETS_PER_TASK * likely_tasks(frame), _MOST_BUCKETS)
     hashed = frame.withColumn("_row_hash", F.pmod(F.xxhash64(F.lit(0), *content), F.lit(buckets << 32)))
-    repeated = checkpoint(_repeated_hashes(hashed.select("_row_hash"), buckets // _BUCKETS_PER_TASK))
-    if repeated.broadcastable:
-        suspects, others = (lookup(hashed, repeated, ["_row_hash"], how) for how in ("semi", "anti"))
-    else:
-        sifted = with_suspects(hashed, repeated, ["_row_hash"])
-        suspects, others = sifted.where("_suspect"), sifted.where("NOT _suspect")
+    scans = buckets // _BUCKETS_PER_TASK
+    repeated = checkpoint(_repeated_hashes(hashed.select("_row_hash"), scans), copies=F.sum("count"))
+    suspects, others = _sift(hashed, repeated)
     # Grouping turns -0.0 into 0.0, and so does adding 0.
     as_grouped = [
         (column + F.lit(0).cast(kind)).alias(label) if kind in ("float", "double") else column
         for column, (label, kind) in zip(columns, frame.dtypes)
     ]
     single = others.select(*as_grouped, F.lit(1).cast("long").alias(name))
-    return single.union(counted(suspects))
+    spark = frame.sparkSession
+    if repeated.rows <= task_rows(spark):
+        return single.union(counted(suspects))
+
+    result = single
+    frequent = checkpoint(repeated.frame.where(F.col("count") > min(_MOST_SHUFFLED_COPIES, task_rows(spark))))
+    if frequent.rows:
+        much_repeated, suspects = _sift(suspects, frequent)
+        result = result.union(counted(much_repeated))
+    tasks = 1 + repeated.measures["copies"] // task_rows(spark) + scans // _SCANS_PER_TASK
+    return result.union(counted(suspects.repartition(tasks, "_row_hash"), "_row_hash"))
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:
@@ -58,21 +72,37 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     return count_equal_rows(frame, "_copies").drop("_copies")
 
 
+def _sift(hashed: DataFrame, wanted: SizedTable) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a ``wanted`` hash, and the others. Rows with one hash stay together."""
+    hashes = SizedTable(wanted.frame.select("_row_hash"), wanted.rows, wanted.rows * _HASH_ROW_BYTES)
+    if hashes.broadcastable:
+        return lookup(hashed, hashes, ["_row_hash"], "semi"), lookup(hashed, hashes, ["_row_hash"], "anti")
+    sifted = with_suspects(hashed, hashes, ["_row_hash"])
+    return sifted.where("_suspect").drop("_suspect"), sifted.where("NOT _suspect").drop("_suspect")
+
+
 def _repeated_hashes(hashes: DataFrame, tasks: int) -> DataFrame:
-    """Each ``_row_hash`` that occurs more than once, found by that many ``tasks``.
+    """Each ``_row_hash`` that occurs more than once, and its ``count``, found by that many ``tasks``.
 
     An aggregate would hold an entry for every row of a task. Here a task sorts about ``task_rows`` hashes at
-    a time and sends them to their buckets in four bytes each, none more than twice. Buckets are searched
-    one by one. The functions are nested so that executors need not import this package.
+    a time and sends each to its bucket in four bytes, and in eight more if it has further copies. Buckets
+    are searched one by one. The functions are nested so that executors need not import this package.
     """
     run_rows = task_rows(hashes.sparkSession)
 
+    def in_parts(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(numbers.astype("<u4"), starts[1:])], pa.binary())
+
+    def joined(parts: pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(parts.to_pylist()), "<u4")
+
     def packed(run: list[np.ndarray]) -> pa.RecordBatch:
         distinct, counts = np.unique(np.concatenate(run), return_counts=True)
-        sent = np.repeat(distinct, np.minimum(counts, 2))
-        buckets, starts = np.unique(sent >> 32, return_index=True)
-        parts = [part.tobytes() for part in np.split(sent.astype("<u4"), starts[1:])]
-        return pa.record_batch({"bucket": buckets, "low_bits": pa.array(parts, pa.binary())})
+        buckets, starts = np.unique(distinct >> 32, return_index=True)
+        copied = np.flatnonzero(counts > 1)
+        pairs = np.column_stack([distinct[copied], counts[copied] - 1])
+        low_bits, further = in_parts(distinct, starts), in_parts(pairs, np.searchsorted(copied, starts))
+        return pa.record_batch({"bucket": buckets, "low_bits": low_bits, "further": further})
 
     def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, held = [], 0
@@ -86,13 +116,15 @@ def _repeated_hashes(hashes: DataFrame, tasks: int) -> DataFrame:
             yield packed(run)
 
     def repeated(parts: pa.Table) -> pa.Table:
-        low_bits = np.frombuffer(b"".join(parts["low_bits"].to_pylist()), "<u4")
-        distinct, counts = np.unique(low_bits, return_counts=True)
-        high_bits = parts["bucket"][0].as_py() << 32
-        return pa.table({"_row_hash": distinct[counts > 1].astype(np.int64) | high_bits})
-
-    dealt = hashes.mapInArrow(in_runs, "bucket long, low_bits binary").repartition(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(repeated, "_row_hash long")
+        distinct, counts = np.unique(joined(parts["low_bits"]), return_counts=True)
+        copied, further = joined(parts["further"]).reshape(-1, 2).T
+        np.add.at(counts, np.searchsorted(distinct, copied), further)
+        whole = distinct[counts > 1].astype(np.int64) | parts["bucket"][0].as_py() << 32
+        return pa.table({"_row_hash": whole, "count": counts[counts > 1]})
+
+    runs = hashes.mapInArrow(in_runs, "bucket long, low_bits binary, further binary")
+    dealt = runs.repartition(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(repeated, "_row_hash long, count long")
 
 
 def _hashes_alike(kind: DataType) -> bool:

@@ -1,5 +1,6 @@
 """Finding equal rows in tables that are too large to group whole."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import audit, defects
@@ -42,6 +43,24 @@ def memory_growth(spark, job) -> float:
     return peaks[1] / peaks[0]
 
 
+def share_held_of_two_deliveries(spark, job) -> float:
+    """The memory of a job's largest task, over that after plain grouping. Each made-up order comes twice."""
+    columns = ["string(id % 150000) AS order_id", "timestamp_ntz'2024-01-05' AS order_date"]
+    texts = [name for name in ORDER_COLUMNS if not name.startswith("order_")]
+    columns += [f"repeat(string(id % 150000), 8) AS {name}" for name in texts]
+    raw = spark.range(300_000, numPartitions=2).selectExpr(*columns)
+
+    def digest(distinct):
+        return job(distinct).selectExpr("count(*)", "sum(hash(*))").first()
+
+    with work_done(spark) as grouping:
+        expected = digest(raw.distinct())
+    limits = {TASK_ROWS_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "256k"}
+    with settings(spark, limits), work_done(spark) as work:
+        assert digest(drop_duplicate_rows(raw)) == expected
+    return work.most_task_memory / grouping.most_task_memory
+
+
 def test_sifted_counts_equal_plain_grouping(spark, large_data_plans):
     same_hash = [("a", None, 1.0, [1]), (None, "a", 1.0, [1]), (None, "a", 1.0, [2])]
     zeros = [("z", "z", 0.0, None), ("z", "z", -0.0, None), ("lone", "z", -0.0, None)]
@@ -122,3 +141,20 @@ def test_adding_copies_to_more_rows_takes_no_more_memory(spark):
         return defects.inject_duplicates(drop_duplicate_rows(raw)).where("copy_no = 0")
 
     assert memory_growth(spark, originals) < 1.5
+
+
+def test_planting_defects_in_orders_delivered_twice_holds_few_in_a_task(spark):
+    assert share_held_of_two_deliveries(spark, defects.inject_defects) < 0.25
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_a_much_repeated_row_among_many_repeats_overloads_no_task(spark, broadcast):
+    key = "CASE WHEN id % 2 = 0 THEN NULL WHEN id < 30000 THEN id % 7000 ELSE id END"
+    number = "double(CASE WHEN id % 2 = 0 THEN 'NaN' WHEN id % 3 = 0 THEN '-0.0' ELSE '0.0' END)"
+    rows = spark.range(40_000, numPartitions=4).selectExpr(f"{key} AS count", f"{number} AS v")
+    expected = rows.groupBy(*rows.columns).agg(F.count("*").alias("n")).collect()
+    limits = {TASK_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": broadcast}
+    with settings(spark, limits), work_done(spark) as work:
+        found = count_equal_rows(rows, "n").collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert work.most_shuffled_to_a_task < 3000
