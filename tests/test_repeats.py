@@ -158,3 +158,7 @@ def test_a_much_repeated_row_among_many_repeats_overloads_no_task(spark, broadca
         found = count_equal_rows(rows, "n").collect()
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
     assert work.most_shuffled_to_a_task < 3000
+
+
+def test_adding_copies_to_orders_delivered_twice_holds_few_in_a_task(spark):
+    assert share_held_of_two_deliveries(spark, defects.inject_duplicates) < 0.25
