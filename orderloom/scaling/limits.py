@@ -63,3 +63,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unbuffered_partitions(spark: SparkSession) -> int:
+    """The most partitions to which a task can shuffle its rows without holding them in memory first."""
+    return max(1, int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))

@@ -1,5 +1,6 @@
 """Finding equal rows without holding or shuffling the many that occur only once."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType
 
 from orderloom.scaling.joins import lookup
-from orderloom.scaling.limits import likely_tasks, overfills_tasks, task_rows
+from orderloom.scaling.limits import likely_tasks, overfills_tasks, task_rows, unbuffered_partitions
 from orderloom.scaling.sieve import with_suspects
 from orderloom.scaling.staging import SizedTable, checkpoint
 from orderloom.schema import all_columns
@@ -24,6 +25,8 @@ _HASH_ROW_BYTES = 16
 _MOST_SHUFFLED_COPIES = 1000
 # Sifting lets some single rows through. One task can group those of this many scans.
 _SCANS_PER_TASK = 8
+# A task may buffer this many times ``task_rows`` for a shuffle. Less would take more passes over the table.
+_BUFFERED_LOADS = 2
 
 
 def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
@@ -32,8 +35,8 @@ def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
     Grouping keeps a task's whole share in memory. So a large table is first searched for repeated
     hashes, and only the rows that may have one are grouped, by their values. If those are too many for a
     task, they are first dealt to tasks of about ``task_rows`` each. The table is read three or four times,
-    and must give the same rows each time. Tasks count their own copies of a much-repeated row, so it
-    overloads none.
+    more often if dealing takes hundreds of tasks, and must give the same rows each time. Tasks count their
+    own copies of a much-repeated row, so it overloads none.
     """
     columns = all_columns(frame)
 
@@ -64,7 +67,9 @@ def count_equal_rows(frame: DataFrame, name: str) -> DataFrame:
         much_repeated, suspects = _sift(suspects, frequent)
         result = result.union(counted(much_repeated))
     tasks = 1 + repeated.measures["copies"] // task_rows(spark) + scans // _SCANS_PER_TASK
-    return result.union(counted(suspects.repartition(tasks, "_row_hash"), "_row_hash"))
+    for dealt in _deal(suspects, tasks):
+        result = result.union(counted(dealt, "_row_hash"))
+    return result
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:
@@ -81,6 +86,22 @@ def _sift(hashed: DataFrame, wanted: SizedTable) -> tuple[DataFrame, DataFrame]:
     return sifted.where("_suspect").drop("_suspect"), sifted.where("NOT _suspect").drop("_suspect")
 
 
+def _deal(hashed: DataFrame, tasks: int) -> list[DataFrame]:
+    """The rows dealt by their hash to that many ``tasks`` in all, in parts that share no hash.
+
+    A task that sends rows to many others buffers them all first. If it has too many for that, each part is
+    read in a pass of its own. There are just enough parts that one goes to few tasks or fits the buffer.
+    """
+    passes = math.ceil(tasks / unbuffered_partitions(hashed.sparkSession))
+    if passes > 1:
+        most_sent = hashed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+        passes = min(passes, math.ceil(most_sent / (_BUFFERED_LOADS * task_rows(hashed.sparkSession))))
+    if passes <= 1:
+        return [hashed.repartition(tasks, "_row_hash")]
+    parts = (hashed.where(F.col("_row_hash") % passes == part) for part in range(passes))
+    return [part.repartition(math.ceil(tasks / passes), "_row_hash") for part in parts]
+
+
 def _repeated_hashes(hashes: DataFrame, tasks: int) -> DataFrame:
     """Each ``_row_hash`` that occurs more than once, and its ``count``, found by that many ``tasks``.
 

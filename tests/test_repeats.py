@@ -162,3 +162,32 @@ def test_a_much_repeated_row_among_many_repeats_overloads_no_task(spark, broadca
 
 def test_adding_copies_to_orders_delivered_twice_holds_few_in_a_task(spark):
     assert share_held_of_two_deliveries(spark, defects.inject_duplicates) < 0.25
+
+
+def test_adding_copies_takes_no_more_memory_when_repeats_fill_hundreds_of_tasks(spark):
+    def digest(distinct):
+        return defects.inject_duplicates(distinct).selectExpr("count(*)", "sum(hash(*))").first()
+
+    # Made-up orders, each delivered twice.
+    columns = [f"repeat(string(id % 110000), 8) AS {name}" for name in ORDER_COLUMNS if name != "order_date"]
+    columns += ["timestamp_ntz'2024-01-05' AS order_date"]
+    raw = spark.range(220_000, numPartitions=2).selectExpr(*columns)
+    expected, peaks = digest(raw.distinct()), []
+    for tasks in (22, 220):
+        limits = {TASK_ROWS_SETTING: str(220_000 // tasks), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with settings(spark, limits), work_done(spark) as work:
+            assert digest(drop_duplicate_rows(raw)) == expected
+        peaks.append(work.most_task_memory)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+@pytest.mark.parametrize(("partitions", "most_scans"), [(2, 6), (128, 5)])
+def test_repeats_that_fill_hundreds_of_tasks_are_counted_exactly_in_few_scans(spark, partitions, most_scans):
+    key = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 10 = 1 THEN -id ELSE id % 1000 END"
+    number = "double(CASE WHEN id % 2 = 0 THEN 'NaN' WHEN id % 3 = 0 THEN '-0.0' ELSE '0.0' END)"
+    rows = spark.range(2560, numPartitions=partitions).selectExpr(f"{key} AS count", f"{number} AS v")
+    expected = rows.groupBy(*rows.columns).agg(F.count("*").alias("n")).collect()
+    with settings(spark, {TASK_ROWS_SETTING: "10"}), work_done(spark) as work:
+        found = count_equal_rows(rows, "n").collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert 0 < work.scans_of(2560) <= most_scans
